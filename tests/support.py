@@ -52,7 +52,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     table = result.toArrow()
     assert [name for name in result.columns if name in columns] == columns
     for name in set(result.columns) - set(columns):
-        assert all(re.fullmatch(OPEN_COLUMNS[name], str(value)) for value in table[name].to_pylist()), name
+        values = table[name].to_pylist()
+        assert all(re.fullmatch(OPEN_COLUMNS[name], str(value)) for value in values), name
+        assert len(set(values)) == len(values) or name == "message" or "first_record_no" in columns, name
 
     # Exact columns first, so that a last digit cannot change which rows are compared.
     order = sorted(range(len(columns)), key=lambda index: pa.types.is_floating(table[columns[index]].type))

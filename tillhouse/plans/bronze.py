@@ -4,6 +4,7 @@ Repeats collapse, an edited record is stored beside its old version, and nothing
 layer that stamps lineage; the later ones pass it on unchanged.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import record_hash
 from tillhouse.functions.names import normalize_columns
+from tillhouse.operators.running import number_rows
 from tillhouse.session import in_parallel
 from tillhouse.sources import documents, responses
 from tillhouse.sources.database import Database
@@ -39,16 +41,16 @@ def load_responses(lake: Lake, endpoint: str, answers: DataFrame) -> int:
     """Merge the records in one endpoint's stored answers into its raw table, and set failed answers aside."""
     own = answers.where(F.col("endpoint") == endpoint)
     records, failed = responses.read_records(own, responses.ENDPOINT_SCHEMAS[endpoint])
-    delivered = records.drop("position", *[name for name in answers.columns if name != "load_id"])
-    set_aside = partial(lake.rejected(f"{endpoint}_responses").insert_new, failed, ["response_id"])
-    return in_parallel(lake.spark, [partial(load, lake, endpoint, delivered), set_aside])[0]
+    lake.rejected(f"{endpoint}_responses").insert_new(failed, ["response_id"])
+    numbered = with_arrival_numbers(lake.bronze(endpoint), records, ["response_id", "position"])
+    return load(lake, endpoint, numbered.drop("position", *set(answers.columns) - {"load_id"}))
 
 
 def load_stock_export(lake: Lake, lines: DataFrame, load_id: int) -> int:
     """Merge the numbered lines of a stock export into the raw stock table, and set bad lines aside."""
-    good, bad = documents.parse_documents(lines)
-    set_aside = partial(lake.rejected("stock_lines").insert_new, as_load(bad, load_id), ["load_id", "line_no"])
-    return in_parallel(lake.spark, [partial(load, lake, "stock", as_load(good, load_id)), set_aside])[0]
+    good, bad = documents.parse_documents(as_load(lines, load_id))
+    lake.rejected("stock_lines").insert_new(bad, ["load_id", "line_no"])
+    return load(lake, "stock", with_arrival_numbers(lake.bronze("stock"), good, ["line_no"]).drop("line_no"))
 
 
 def load_database_sales(lake: Lake, database: Database, table: str, load_id: int) -> int:
@@ -61,6 +63,20 @@ def as_load(rows: DataFrame, load_id: int) -> DataFrame:
     return rows.withColumn("load_id", F.lit(load_id).cast("long"))
 
 
+def with_arrival_numbers(table: Table, delivered: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `record_no` to a delivery whose source has none, by load and then by `order`.
+
+    The numbers follow those in `table`, which makes these the current versions, unless it holds a later load.
+    """
+    start = 1
+    if table.exists():
+        lowest, highest, stored_load = table.read().agg(F.min("record_no"), F.max("record_no"), F.max("last_load_id")).first()
+        rows, delivered_load = delivered.agg(F.count("*"), F.max("load_id")).first()
+        if rows and highest is not None:
+            start = lowest - rows if delivered_load < stored_load else highest + 1
+    return number_rows(delivered, ["load_id", *order], "record_no", start)
+
+
 def record_fields(rows: DataFrame) -> list[str]:
     """The columns that belong to the record itself, in a source or in a layer."""
     return [name for name in rows.columns if name not in ARRIVAL + LINEAGE]

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.functions.names import normalize_columns
-from tillhouse.operators.running import number_rows
 from tillhouse.plans import bronze
+from tillhouse.plans.current import SALE_FIELDS
+from tillhouse.sale_entry.register import sales_table
+from tillhouse.session import materialize
 from tillhouse.sources import documents, http, responses
 from tillhouse.sources.database import Database
 from tillhouse.storage import Lake
@@ -18,43 +18,47 @@ from tillhouse.storage import Lake
 
 @dataclass(frozen=True)
 class LiveSources:
-    """Where the systems are. `stock` is the path of an export, or a collection's `uri`, `database` and `collection`."""
+    """Where the systems are.
+
+    `stock` is the path of an export, or a collection's `uri`, `database` and `collection`. Without a
+    `sales_database`, the sales are those that sale entry has registered in the lake.
+    """
 
     customer_urls: Sequence[str]
     product_urls: Sequence[str]
     stock: str | Mapping[str, str]
-    sales_database: Database
+    sales_database: Database | None = None
     sales_table: str = "sales"
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Self:
-        return cls(**{**settings, "sales_database": Database(**settings["sales_database"])})
+        database = settings.get("sales_database")
+        return cls(**{**settings, "sales_database": database and Database(**database)})
 
     def read(self, lake: Lake) -> dict[str, DataFrame]:
-        """Read everything as the next load of `lake`. A failed answer or a bad document fails the load."""
-        sources = {
-            "customers": _read_endpoint(lake, "customers", self.customer_urls),
-            "products": _read_endpoint(lake, "products", self.product_urls),
-            "stock": _numbered(lake, "stock", self._read_stock(lake), ["last_update_timestamp", "object_id"]),
-            "sales": self.sales_database.read(lake.spark, self.sales_table, split_by="sale_id"),
-        }
+        """Read everything as a new load of `lake`. A failed answer or a bad document fails the load."""
         load_id = time.time_ns() // 1_000_000
-        return {name: bronze.as_load(rows, load_id) for name, rows in sources.items()}
+        stock = bronze.as_load(self._stock(lake), load_id)
+        return {
+            "customers": _endpoint(lake, "customers", self.customer_urls, load_id),
+            "products": _endpoint(lake, "products", self.product_urls, load_id),
+            "stock": bronze.with_arrival_numbers(lake.bronze("stock"), stock, ["last_update_timestamp", "object_id"]),
+            "sales": bronze.as_load(self._sales(lake), load_id),
+        }
 
-    def _read_stock(self, lake: Lake) -> DataFrame:
+    def _stock(self, lake: Lake) -> DataFrame:
         if isinstance(self.stock, str):
             return documents.parse_documents(documents.read_export(lake.spark, self.stock)).strict()
-        return documents.read_collection(lake.spark, **self.stock)
+        return materialize(documents.read_collection(lake.spark, **self.stock))
 
-
-def _read_endpoint(lake: Lake, name: str, urls: Sequence[str]) -> DataFrame:
-    answers = http.fetch(lake.spark.createDataFrame(list(enumerate(urls)), "url_no bigint, url string"))
-    records = normalize_columns(responses.read_records(answers, responses.ENDPOINT_SCHEMAS[name]).strict())
-    return _numbered(lake, name, records, ["url_no", "position"]).drop("position", *answers.columns)
+    def _sales(self, lake: Lake) -> DataFrame:
+        if self.sales_database is None:
+            return sales_table(lake).read().select(*SALE_FIELDS)
+        return self.sales_database.read(lake.spark, self.sales_table, split_by="sale_id")
 
 
-def _numbered(lake: Lake, name: str, records: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give records arrival numbers above all stored ones, which makes them the current versions."""
-    stored = lake.bronze(name)
-    highest = stored.read().agg(F.max("record_no")).first()[0] if stored.exists() else None
-    return number_rows(records, order, "record_no", start=(highest or 0) + 1)
+def _endpoint(lake: Lake, name: str, urls: Sequence[str], load_id: int) -> DataFrame:
+    answers = http.fetch(lake.spark.createDataFrame(list(enumerate(urls)), "url_no bigint, url string"))
+    records = bronze.as_load(responses.read_records(answers, responses.ENDPOINT_SCHEMAS[name]).strict(), load_id)
+    numbered = bronze.with_arrival_numbers(lake.bronze(name), records, ["url_no", "position"])
+    return numbered.drop("position", *answers.columns)
