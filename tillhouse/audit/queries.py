@@ -13,7 +13,7 @@ from tillhouse.sources.extract import SOURCE_TABLES, Extract
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that drop out of the sales mart, and why."""
     data = RetailData(spark, data_dir)
-    return sales.orphans(data.sales, data.customers, data.products)
+    return sales.orphans(data.sale_records, data.customers, data.products)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def sale_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose price is far from the product's usual one."""
-    return sales.price_outliers(RetailData(spark, data_dir).sales)
+    return sales.price_outliers(RetailData(spark, data_dir).sale_records)
 
 
 def sale_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Sale ids are meant to be consecutive and unique; these jobs find and mend the places where they are not."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bits import highest_below, run_starts, single_bit
 from tillhouse.operators import running
 from tillhouse.operators.keyed import lookup_by
 from tillhouse.plans import current
@@ -21,18 +22,20 @@ def gaps(sale_records: DataFrame) -> DataFrame:
     words = (
         sale_records.where(sale_id.isNotNull())
         .groupBy(sale_id.bitwiseAND(~63).alias("base"))
-        .agg(F.bit_or(_bit(sale_id.bitwiseAND(63))).alias("bits"), F.max(sale_id).alias("top"))
+        .agg(F.bit_or(single_bit(sale_id.bitwiseAND(63))).alias("bits"), F.max(sale_id).alias("top"))
     )
     words = running.with_running(words, ["base"], top_before=running.previous(F.col("top")))
 
     bits, place = F.col("bits"), F.col("place")
-    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
-    starts = words.withColumn("place", F.explode(F.lit(list(range(64))))).where(F.getbit(run_starts, place) == 1)
-    lower_bits = bits.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), place)))
-    id_before = F.when(lower_bits == 0, F.col("top_before")).otherwise(F.col("base") + F.length(F.bin(lower_bits)) - 1)
+    starts = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    starts = starts.where(F.getbit(run_starts(bits), place) == 1)
+    id_before = F.coalesce(F.col("base") + highest_below(bits, place), F.col("top_before"))
     first, last = id_before + 1, F.try_subtract(F.col("base") + place, F.lit(1))
-    missing = starts.select(first.alias("first_missing"), last.alias("last_missing")).where("first_missing <= last_missing")
-    return missing.withColumn("missing_ids", F.try_add(F.try_subtract("last_missing", "first_missing"), F.lit(1)))
+    return (
+        starts.select(first.alias("first_missing"), last.alias("last_missing"))
+        .where(F.col("first_missing") <= F.col("last_missing"))
+        .withColumn("missing_ids", F.try_add(F.try_subtract("last_missing", "first_missing"), F.lit(1)))
+    )
 
 
 def repairs(sale_records: DataFrame) -> DataFrame:
@@ -48,7 +51,3 @@ def repairs(sale_records: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last(name) for name in _SENIORITY]
     numbered = running.number_rows(losers, order, "new_sale_id", start=(highest or 0) + 1)
     return numbered.select("new_sale_id", *current.SALE_FIELDS, "load_id")
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

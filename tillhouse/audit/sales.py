@@ -8,20 +8,20 @@ from tillhouse.functions.money import line_amount
 from tillhouse.functions.times import SHOP_ZONE, parse_local_time, to_utc, wall_clock_kind
 from tillhouse.operators import running
 from tillhouse.operators.keyed import lookup_by
+from tillhouse.plans import current
 from tillhouse.plans.current import SALE_FIELDS
-from tillhouse.session import materialize
+from tillhouse.session import materialize, write_through
 
 
-def orphans(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales that the mart's joins drop, with a state of 'missing', 'unknown' or 'ok' for each of their two ids."""
-    judged = _with_states(sales, customers, products).where(~F.col("in_mart"))
-    return judged.select(
-        *SALE_FIELDS,
-        line_amount().alias("amount"),
-        F.col("first_load_id").alias("load_id"),
-        "customer_state",
-        "product_state",
-    )
+def orphans(sale_records: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The sales that the mart's joins drop, with a state of 'missing', 'unknown' or 'ok' for each of their two ids.
+
+    Repeats are collapsed last, so only the orphans are shuffled for it.
+    """
+    states = ["customer_state", "product_state"]
+    dropped = _with_states(sale_records, customers, products).where(~F.col("in_mart"))
+    sales = dropped.groupBy(*SALE_FIELDS, *states).agg(F.min("load_id").alias("load_id"))
+    return sales.select(*SALE_FIELDS, line_amount().alias("amount"), "load_id", *states)
 
 
 def reconciliation(sale_records: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,14 +64,15 @@ def median_prices(sales: DataFrame) -> DataFrame:
     return middle.select("product_id", F.col("price").alias("median_price"))
 
 
-def price_outliers(sales: DataFrame, factor: float = 3) -> DataFrame:
+def price_outliers(sale_records: DataFrame, factor: float = 3) -> DataFrame:
     """The sales priced more than `factor` times above or below their product's median, as after a slipped point."""
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (
-        sales.join(materialize(median_prices(sales)), "product_id")
+        sale_records.join(write_through(median_prices(current.sales(sale_records))), "product_id")
         .select(*SALE_FIELDS, median, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
+        .distinct()
     )
 
 

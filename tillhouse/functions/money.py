@@ -11,7 +11,7 @@ def line_amount() -> Column:
 
 def line_cents() -> Column:
     """A sale's quantity times its price in whole cents, for totals that must not depend on summing order."""
-    return F.col("quantity") * F.round(F.col("price") * 100).cast("long")
+    return F.col("quantity") * F.floor(F.col("price") * 100 + 0.5)
 
 
 def money_text(price: Column, quantity: Column) -> Column:

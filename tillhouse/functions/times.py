@@ -11,6 +11,8 @@ from tillhouse.functions.text import matches
 SHOP_ZONE = "Europe/Berlin"
 MICROS_PER_SECOND = 1_000_000
 
+_SECONDS_PER_DAY = 86_400
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-5][0-9]"
 
@@ -47,14 +49,18 @@ def wall_clock_text(utc: Column, zone: str = SHOP_ZONE) -> Column:
 
 def wall_clock_kind(wall_clock: Column, zone: str = SHOP_ZONE) -> Column:
     """Whether a local time is 'plain', 'ambiguous' (shown twice), 'skipped' (never shown) or 'invalid' (null)."""
-    utc = to_utc(wall_clock, zone)
-    next_day = utc + F.expr("INTERVAL 24 HOURS")
-    by_next_offset = wall_clock - (to_wall_clock(next_day, zone) - next_day)
+
+    def offset_at(epoch_seconds: Column) -> Column:
+        return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), zone)) - epoch_seconds
+
+    shown = (wall_clock - F.expr(_EPOCH)).cast("long")
+    old, new = offset_at(shown - _SECONDS_PER_DAY), offset_at(shown + _SECONDS_PER_DAY)
+    under_old, under_new = offset_at(shown - old) == old, offset_at(shown - new) == new
     return (
         F.when(wall_clock.isNull(), "invalid")
-        .when(to_wall_clock(utc, zone) != wall_clock, "skipped")
-        .when((by_next_offset > utc) & (to_wall_clock(by_next_offset, zone) == wall_clock), "ambiguous")
-        .otherwise("plain")
+        .when((old == new) | (under_old != under_new), "plain")
+        .when(under_old, "ambiguous")
+        .otherwise("skipped")
     )
 
 
@@ -63,13 +69,8 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def epoch_micros(time: Column) -> Column:
-    """Microseconds since the start of 1970."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (seconds_between(epoch, time) * MICROS_PER_SECOND).cast("long")
-
-
 def time_slot(time: Column, seconds: int) -> Column:
     """The number of the slot that `time` falls in when the time line is cut every `seconds`."""
-    micros, width = epoch_micros(time), F.lit(seconds * MICROS_PER_SECOND)
+    micros = (seconds_between(F.expr(_EPOCH), time) * MICROS_PER_SECOND).cast("long")
+    width = F.lit(seconds * MICROS_PER_SECOND)
     return F.call_function("div", micros - F.pmod(micros, width), width)

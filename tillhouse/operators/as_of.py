@@ -1,20 +1,49 @@
-"""The as-of join: each row with the value that was in force at its time."""
+"""The as-of join: each row with the value that was in force at its time.
 
-from pyspark.sql import DataFrame
+`changes` holds one row per non-null key and time, under the same two column names as `rows`.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators import running
+from tillhouse.operators.keyed import large_groups, with_own_shuffle
+from tillhouse.session import materialize
+
+# The most changes of one key that each of its rows is compared with.
+SHORT_HISTORY = 200
 
 
-def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
-    """Add `value` from the latest change of the row's `key` that is not after its `time`; null if there is none.
+def as_of_join(
+    rows: DataFrame, changes: DataFrame, key: str, time: str, value: str, short_history: int = SHORT_HISTORY
+) -> DataFrame:
+    """Add the non-null `value` of the latest change of the row's `key` that is not after its `time`, if there is one.
 
-    `changes` holds one non-null value per non-null key and time. Both tables are merged into one sequence in
-    which values are carried forward, so a key that is hot on both sides costs their sum and not their product.
+    Keys that seldom change take a plain join. The rows and changes of any other key are merged into one sequence,
+    so a key that is hot on both sides costs their sum and not their product.
     """
+    changes = materialize(changes.select(key, time, value))
+    busy = large_groups(changes, [key], short_history)
+    joined = join_spans(rows.join(busy, key, "left_anti"), changes.join(busy, key, "left_anti"), key, time)
+    if not busy.isEmpty():
+        busy_rows, busy_changes = rows.join(busy, key, "left_semi"), changes.join(busy, key, "left_semi")
+        joined = joined.unionByName(_carry_forward(busy_rows, busy_changes, key, time, value))
+    return joined.select(*rows.columns, value)
+
+
+def join_spans(rows: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
+    """The as-of join for keys that are known to have few changes. It adds all other columns of `changes`."""
+    until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    spans = changes.withColumn("_until", until).withColumnsRenamed({key: "_key", time: "_from"})
+    inside = (F.col(time) >= F.col("_from")) & F.coalesce(F.col(time) < F.col("_until"), F.lit(True))
+    joined = rows.join(with_own_shuffle(spans, ["_key"]), (F.col(key) == F.col("_key")) & inside, "left")
+    return joined.drop("_key", "_from", "_until")
+
+
+def _carry_forward(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
     merged = rows.withColumn("_tie", F.xxhash64(*rows.columns)).unionByName(
-        changes.select(key, time, F.col(value).alias("_change")), allowMissingColumns=True
+        changes.withColumnRenamed(value, "_change"), allowMissingColumns=True
     )
     # A change has a null `_tie` and so comes before the rows of its instant, which the hash spreads over slices.
     carried = running.with_running(merged, [time, "_tie"], by=[key], **{value: running.last_known(F.col("_change"))})
-    return carried.where(F.col("_tie").isNotNull()).select(*rows.columns, value)
+    return carried.where(F.col("_tie").isNotNull()).drop("_tie", "_change")

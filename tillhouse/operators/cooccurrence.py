@@ -1,22 +1,28 @@
 """Exact counts of the groups that two items share, safe against groups of any size.
 
+`members` is a table of distinct rows, each an `item` and the columns that name a group it belongs to.
+
 Counting has to meet each pair that does occur, but two things keep a huge group from making that quadratic or
 lopsided. The largest groups are never paired up at all: each item carries its memberships in them as a bit mask.
 Any other group beyond `tile` items is cut into tiles that go to different tasks.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import lookup_by
-from tillhouse.session import materialize
+from tillhouse.functions.bits import single_bit
+from tillhouse.operators.keyed import large_groups, lookup_by
 
 TILE = 256
 
+# Masks of this many bits make at most 255 kinds of item, few enough to set each kind against each.
+_KIND_BITS = 8
+
 
-class Overlaps(NamedTuple):
+class _Overlaps(NamedTuple):
     """`pairs`: each `low` and `high` item that meet outside the masked groups, with the number of groups that they
     share in all (`shared`) and among the masked ones (`shared_masked`). `masks`: each `item` in a masked group, with
     its `mask`."""
@@ -25,64 +31,61 @@ class Overlaps(NamedTuple):
     masks: DataFrame
 
 
-def overlaps(members: DataFrame, masked_groups: int, tile: int = TILE) -> Overlaps:
-    """From distinct (`group`, `item`) rows, masking up to `masked_groups` (at most 63) of the groups beyond `tile`."""
-    sizes = members.groupBy("group").count()
-    wide = materialize(sizes.where(F.col("count") > tile))
-    by_size = [F.desc("count"), "group"]
-    widest = wide.orderBy(*by_size).limit(min(masked_groups, 63))
-    bits = widest.select("group", (F.row_number().over(Window.orderBy(*by_size)) - 1).alias("bit"))
-    if wide.isEmpty():
-        wide, bits = wide.limit(0), bits.limit(0)
-
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")))
-    masks = lookup_by(members.join(F.broadcast(bits), "group"), ["item"], mask.alias("mask"))
-    others = members.join(F.broadcast(bits), "group", "left_anti").join(wide, "group", "left")
-    stripes = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))
-    counted = _pairs(others.withColumn("stripes", stripes)).groupBy("low", "high").count()
-
-    shared_masked = F.zeroifnull(F.bit_count(F.col("low_mask").bitwiseAND(F.col("high_mask"))))
-    pairs = (
-        counted.join(masks.toDF("low", "low_mask"), "low", "left")
-        .join(masks.toDF("high", "high_mask"), "high", "left")
-        .select("low", "high", (F.col("count") + shared_masked).alias("shared"), shared_masked.alias("shared_masked"))
-    )
-    return Overlaps(pairs, masks)
-
-
-def frequent_pairs(members: DataFrame, min_groups: int, tile: int = TILE) -> DataFrame:
+def frequent_pairs(members: DataFrame, group: Sequence[str], min_groups: int, tile: int = TILE) -> DataFrame:
     """The pairs (`low`, `high`) that share at least `min_groups` groups, with that number as `shared`.
 
-    With one group fewer than that masked, each such pair still meets in a group that is not.
+    Rarer items are left out first. With one group fewer than `min_groups` masked, each pair that counts still
+    meets in a group that is not.
     """
     counts = lookup_by(members, ["item"], F.count("*").alias("groups"))
     frequent = members.join(counts.where(F.col("groups") >= min_groups), "item", "left_semi")
-    pairs = overlaps(frequent, min_groups - 1, tile).pairs
+    pairs = _overlaps(frequent, group, min(min_groups - 1, 63), tile).pairs
     return pairs.where(F.col("shared") >= min_groups).drop("shared_masked")
 
 
-def partner_counts(members: DataFrame, tile: int = TILE) -> DataFrame:
+def partner_counts(members: DataFrame, group: Sequence[str], tile: int = TILE) -> DataFrame:
     """For each `item` with any, the number of other items that it shares a group with, as `partners`."""
-    pairs, masks = overlaps(members, masked_groups=8, tile=tile)
-    unmasked = pairs.where(F.col("shared_masked") == 0).unpivot([], ["low", "high"], "end", "item")
-    # Eight bits make at most 255 kinds of item, and each meets all items of the kinds that overlap its own.
+    pairs, masks = _overlaps(members, group, _KIND_BITS, tile)
     kinds = dict(masks.groupBy("mask").count().collect())
-    reach = [sum(items for other, items in kinds.items() if other & mask) - 1 for mask in range(max(kinds, default=0) + 1)]
-    masked = masks.select("item", F.get(F.lit(reach), F.col("mask").cast("int")).alias("partners"))
-    together = masked.union(unmasked.select("item", F.lit(1)))
+    reach = [
+        sum(items for other, items in kinds.items() if other & mask) - 1 for mask in range(max(kinds, default=0) + 1)
+    ]
+    in_masked = masks.select("item", F.get(F.lit(reach), F.col("mask").cast("int")).alias("partners"))
+    only_elsewhere = pairs.where(F.col("shared_masked") == 0).unpivot([], ["low", "high"], "end", "item")
+    together = in_masked.union(only_elsewhere.select("item", F.lit(1)))
     return together.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Each group's pairs. Its items are dealt into `stripes`, and every two stripes make one tile."""
+def _overlaps(members: DataFrame, group: Sequence[str], masked_groups: int, tile: int) -> _Overlaps:
+    group, by_size = list(group), [F.desc("count"), *group]
+    wide = large_groups(members, group, tile)
+    widest = wide.orderBy(*by_size).limit(masked_groups)
+    bits = F.broadcast(widest.select(*group, (F.row_number().over(Window.orderBy(*by_size)) - 1).alias("bit")))
+
+    masks = lookup_by(members.join(bits, group), ["item"], F.bit_or(single_bit(F.col("bit"))).alias("mask"))
+    others = members.join(bits, group, "left_anti").join(wide, group, "left")
+    stripes = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))
+    counted = _pairs(others.withColumn("stripes", stripes), group).groupBy("low", "high").count()
+
+    shared_masked = F.zeroifnull(F.bit_count(F.col("low_mask").bitwiseAND(F.col("high_mask"))))
+    pairs = (
+        counted.join(masks.toDF("low", "low_mask"), "low", "left")
+        .join(masks.toDF("high", "high_mask"), "high", "left")
+        .select("low", "high", (F.col("count") + shared_masked).alias("shared"), shared_masked.alias("shared_masked"))
+    )
+    return _Overlaps(pairs, masks)
+
+
+def _pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The pairs of each tile. A group's items are dealt into `stripes`, and every two stripes make one tile."""
     own, other = F.col("own"), F.col("other")
     dealt = members.select(
-        "group",
+        *group,
         "item",
         F.pmod(F.xxhash64("item"), F.col("stripes")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)).alias("other"),
     )
-    tiles = dealt.groupBy("group", F.least(own, other).alias("row"), F.greatest(own, other).alias("column")).agg(
+    tiles = dealt.groupBy(*group, F.least(own, other).alias("row"), F.greatest(own, other).alias("column")).agg(
         F.collect_list(F.when(own <= other, F.col("item"))).alias("row_items"),
         F.collect_list(F.when(own >= other, F.col("item"))).alias("column_items"),
     )

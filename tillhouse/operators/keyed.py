@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most ids that are sent to every executor: 40 MB of them, at eight bytes each.
+from tillhouse.session import materialize
+
+# The most ids that are sent to every executor: 40 MB of values, and a few hundred as a hash table.
 BROADCAST_IDS = 5_000_000
 
 
@@ -17,6 +19,15 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if count <= BROADCAST_IDS else ids
 
 
+def large_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that have more than `limit` rows, with their `count`.
+
+    Usually there are none. The optimiser is then told so, and removes every join with the result.
+    """
+    sizes = materialize(frame.groupBy(*keys).count().where(F.col("count") > limit))
+    return sizes.limit(0) if sizes.isEmpty() else sizes
+
+
 def with_own_shuffle(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Prepare the result of an aggregate or window on `keys` for a join to a larger table on the same keys.
 

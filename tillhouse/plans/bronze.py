@@ -70,7 +70,8 @@ def with_arrival_numbers(table: Table, delivered: DataFrame, order: Sequence[str
     """
     start = 1
     if table.exists():
-        lowest, highest, stored_load = table.read().agg(F.min("record_no"), F.max("record_no"), F.max("last_load_id")).first()
+        stored = table.read().agg(F.min("record_no"), F.max("record_no"), F.max("last_load_id"))
+        lowest, highest, stored_load = stored.first()
         rows, delivered_load = delivered.agg(F.count("*"), F.max("load_id")).first()
         if rows and highest is not None:
             start = lowest - rows if delivered_load < stored_load else highest + 1
@@ -82,6 +83,11 @@ def record_fields(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ARRIVAL + LINEAGE]
 
 
+def holds_facts(rows: DataFrame) -> bool:
+    """Whether these are records like sales, of which none supersedes another, so that they need no arrival number."""
+    return "record_no" not in rows.columns
+
+
 def raw_records(name: str, delivered: DataFrame) -> DataFrame:
     """The distinct records of a delivery, with snake-case column names and their lineage.
 
@@ -91,10 +97,10 @@ def raw_records(name: str, delivered: DataFrame) -> DataFrame:
     fields = [column for column in delivered.columns if column not in ARRIVAL]
     if reserved := set(fields) & set(LINEAGE):
         raise ValueError(f"Source {name} uses column names that are reserved for lineage: {sorted(reserved)}")
-    if "record_no" in delivered.columns:
-        last_copy = [F.max_by("load_id", "record_no").alias("last_load_id"), F.max("record_no").alias("record_no")]
-    else:
+    if holds_facts(delivered):
         last_copy = [F.max("load_id").alias("last_load_id")]
+    else:
+        last_copy = [F.max_by("load_id", "record_no").alias("last_load_id"), F.max("record_no").alias("record_no")]
     return (
         delivered.groupBy(*fields)
         .agg(F.count("*").alias("copies"), F.min("load_id").alias("first_load_id"), *last_copy)
@@ -106,14 +112,14 @@ def raw_records(name: str, delivered: DataFrame) -> DataFrame:
 def merge(table: Table, records: DataFrame) -> int:
     """Merge `raw_records` into a raw table on their hash.
 
-    A record without an arrival number, such as a sale, is a fact: it is appended once and never touched again.
-    The others must remember their latest arrival, or an edit from A to B and back would leave B looking current.
-    Either way, `copies` counts within the delivery that wrote the row.
+    A fact is appended once and never touched again. Other records must remember their latest arrival, or an edit
+    from A to B and back would leave B looking current. Either way, `copies` counts within the delivery that wrote
+    the row.
     """
-    if "record_no" not in records.columns:
-        return table.insert_new(records, HASH_KEY)
+    if holds_facts(records):
+        return table.insert_new(records, HASH_KEY, span="sale_id" if "sale_id" in records.columns else None)
     if table.exists():
-        records = _news_to(table.read(), records)
+        records = _news_to(table.near(records, HASH_KEY), records)
     return table.upsert(records, HASH_KEY)
 
 

@@ -19,9 +19,11 @@ def sales(sale_records: DataFrame) -> DataFrame:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows whose `sale_date` can be read, with it as `sold_at`, `sale_day` and `sale_month` in shop time."""
+    # The optimiser would copy a plain column's expression into the filter, and every date would be parsed twice.
+    parsed_once = F.explode(F.array(parse_local_time(F.col("sale_date"))))
     day = F.col("sold_at").cast("date")
     return (
-        rows.withColumn("sold_at", parse_local_time(F.col("sale_date")))
+        rows.withColumn("sold_at", parsed_once)
         .where(F.col("sold_at").isNotNull())
         .withColumns({"sale_day": day, "sale_month": F.trunc(day, "month")})
     )

@@ -6,15 +6,13 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from tillhouse.storage import Lake, Table
+from tillhouse.storage.incremental import IdMark, id_mark
 
 BRONZE, SILVER, GOLD = "pipeline_bronze", "pipeline_silver", "pipeline_gold"
 SUCCESS, ERROR = "SUCCESS", "ERROR"
 
 SCHEMA = "id bigint, step string, status string, message string, execution_time timestamp_ntz, rows_written bigint"
 
-# Each entry is a file of its own until this many are gathered into one.
-_COMPACT_EVERY = 30
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -43,16 +41,14 @@ def record(lake: Lake, outcome: Outcome) -> None:
     """Append an entry with the next id and the current UTC time."""
     log = table(lake)
     log.create(SCHEMA)
+    last_id, version = id_mark(log, "id")
     now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-    log.append(
-        log.read().agg(
-            (F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"),
-            F.lit(outcome.step).alias("step"),
-            F.lit(outcome.status).alias("status"),
-            F.lit(outcome.message).alias("message"),
-            F.lit(now).cast("timestamp_ntz").alias("execution_time"),
-            F.lit(outcome.rows_written).cast("long").alias("rows_written"),
-        )
+    entry = lake.spark.range(1, numPartitions=1).select(
+        F.lit(last_id + 1).cast("long").alias("id"),
+        F.lit(outcome.step).alias("step"),
+        F.lit(outcome.status).alias("status"),
+        F.lit(outcome.message).alias("message"),
+        F.lit(now).cast("timestamp_ntz").alias("execution_time"),
+        F.lit(outcome.rows_written).cast("long").alias("rows_written"),
     )
-    if log.version() % _COMPACT_EVERY == 0:
-        log.compact()
+    log.append(entry, IdMark(last_id + 1, version + 1)._asdict())

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import capitalize
 from tillhouse.functions.times import parse_date
 from tillhouse.plans import sale_types
-from tillhouse.plans.bronze import HASH_KEY
+from tillhouse.plans.bronze import HASH_KEY, holds_facts
 from tillhouse.session import in_parallel
-from tillhouse.storage import Lake
-from tillhouse.storage.table import Progress
+from tillhouse.storage import Lake, Table
+from tillhouse.storage.commits import Progress
 
 
 @dataclass(frozen=True)
@@ -47,30 +47,42 @@ CLEANING = {
 
 
 def run(lake: Lake, strict: bool = False) -> int:
-    """The cleaning stage: take in what each raw table has gained since the last run. Returns the rows written."""
+    """The cleaning stage: merge in, on the hash, what each raw table has gained. Returns the rows written.
+
+    Sales that cannot be typed are set aside; with `strict` they fail the run before any sale is stored.
+    """
     return sum(in_parallel(lake.spark, [partial(catch_up, lake, name, strict) for name in CLEANING]))
 
 
 def catch_up(lake: Lake, name: str, strict: bool = False) -> int:
     """Bring one clean table up to date with its stored raw table."""
-    raw = lake.bronze(name)
-    since, version = lake.silver(name).progress("bronze"), raw.version()
+    raw, table = lake.bronze(name), lake.silver(name)
+    since, version = table.progress("bronze"), raw.version()
     if since == version:
         return 0
-    return store(lake, name, raw.changes(since, version), strict, {"bronze": version})
+    clean, progress = _cleaned(lake, name, raw.changes(since, version), strict), {"bronze": version}
+    if since and holds_facts(clean):
+        # The raw table has merged these on their hash already, so looking for them again would only rescan history.
+        return table.append(clean, progress)
+    return _merge(table, clean, progress)
 
 
-def store(lake: Lake, name: str, raw: DataFrame, strict: bool = False, progress: Progress | None = None) -> int:
-    """Clean raw records and merge them into the clean table on their hash.
+def store(lake: Lake, name: str, raw: DataFrame, strict: bool = False) -> int:
+    """Clean raw records that are not stored themselves, and merge them into a clean table that follows no raw one."""
+    return _merge(lake.silver(name), _cleaned(lake, name, raw, strict))
 
-    Sales that cannot be typed are set aside; with `strict` they fail the run before any sale is stored.
-    """
+
+def _cleaned(lake: Lake, name: str, raw: DataFrame, strict: bool) -> DataFrame:
     clean = CLEANING[name](raw)
-    if name == "sales" and sale_types.untyped_columns(clean):
-        screened = sale_types.typed_sales(clean)
-        if not strict:
-            lake.rejected("sales").insert_new(screened.rejected, HASH_KEY)
-        clean = screened.strict() if strict else screened.passed
-    table = lake.silver(name)
-    merge = table.upsert if "record_no" in clean.columns else table.insert_new
+    if name != "sales" or not sale_types.untyped_columns(clean):
+        return clean
+    screened = sale_types.typed_sales(clean)
+    if strict:
+        return screened.strict()
+    lake.rejected("sales").insert_new(screened.rejected, HASH_KEY)
+    return screened.passed
+
+
+def _merge(table: Table, clean: DataFrame, progress: Progress | None = None) -> int:
+    merge = table.insert_new if holds_facts(clean) else table.upsert
     return merge(clean, HASH_KEY, progress)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators import running
-from tillhouse.operators.keyed import lookup_by
+from tillhouse.operators.keyed import large_groups, lookup_by
 from tillhouse.plans.current import dated
 from tillhouse.session import materialize
 
@@ -37,12 +37,10 @@ def allocate(sales: DataFrame, products: DataFrame, stock: DataFrame, short_queu
     settled = []
     while True:
         waiting = materialize(waiting)
-        lengths = waiting.groupBy("sku").count()
-        long_queues = materialize(lengths.where(F.col("count") > short_queue))
+        long_queues = large_groups(waiting, ["sku"], short_queue)
+        settled.append(_walk(waiting.join(long_queues, "sku", "left_anti")))
         if long_queues.isEmpty():
-            settled.append(_walk(waiting))
             break
-        settled.append(_walk(waiting.join(long_queues, "sku", "left_anti")))
         first_part, waiting = _halve_stock(waiting.join(long_queues, "sku", "left_semi"))
         settled.append(first_part)
 

@@ -5,26 +5,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import cooccurrence
-from tillhouse.operators.keyed import BROADCAST_IDS, lookup_by
+from tillhouse.operators import centrality, cooccurrence
+from tillhouse.operators.keyed import lookup_by
 from tillhouse.plans.current import dated
 from tillhouse.session import materialize, write_through
 
+BASKET = ("customer_id", "sale_day")
+
 
 def basket_items(sales: DataFrame) -> DataFrame:
-    """Distinct rows of a basket (`group`) and a product id (`item`). Repeats in `sales` make no difference."""
-    bought = dated(sales.dropna(subset=["customer_id", "product_id"])).select("customer_id", "sale_day", "product_id")
-    basket = F.struct("customer_id", "sale_day")
-    return materialize(bought.distinct().select(basket.alias("group"), F.col("product_id").alias("item")))
+    """Distinct rows of a basket and a product id, as `item`. Repeats in `sales` make no difference."""
+    bought = dated(sales.dropna(subset=["customer_id", "product_id"]))
+    return write_through(bought.select(*BASKET, F.col("product_id").alias("item")).distinct())
 
 
 def bought_together(baskets: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that share at least `min_baskets` baskets, with confidence both ways and lift."""
     holding = lookup_by(baskets, ["item"], F.count("*"))
-    all_baskets = baskets.agg(F.count_distinct("group")).scalar()
+    all_baskets = baskets.agg(F.count_distinct(*BASKET)).scalar()
     confidence = F.col("baskets") / F.col("with_a")
     return (
-        cooccurrence.frequent_pairs(baskets, min_baskets)
+        cooccurrence.frequent_pairs(baskets, BASKET, min_baskets)
         .toDF("product_a", "product_b", "baskets")
         .join(holding.toDF("product_a", "with_a"), "product_a")
         .join(holding.toDF("product_b", "with_b"), "product_b")
@@ -45,17 +46,11 @@ def frequent_sets(baskets: DataFrame, min_baskets: int = 10) -> DataFrame:
     Sets grow by one product per step, as in Zaki's Eclat: two frequent sets that differ only in their last
     product are combined in each basket that holds both.
     """
-    pairs = materialize(cooccurrence.frequent_pairs(baskets, min_baskets))
+    pairs = write_through(cooccurrence.frequent_pairs(baskets, BASKET, min_baskets))
     found = [pairs.select(F.array("low", "high").alias("products"), F.col("shared").alias("baskets"))]
     occurrences = _pair_occurrences(baskets, pairs)
     while True:
-        siblings = occurrences.groupBy("group", "head").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        grown = siblings.select("*", F.posexplode("items").alias("index", "joined")).select(
-            "group",
-            F.array_append("head", F.col("joined")).alias("head"),
-            F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item"),
-        )
-        grown = write_through(grown)
+        grown = write_through(_grown_by_one(occurrences))
         counts = grown.groupBy("head", "item").agg(F.count("*").alias("baskets"))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
         if frequent.isEmpty():
@@ -71,36 +66,9 @@ def frequent_sets(baskets: DataFrame, min_baskets: int = 10) -> DataFrame:
 
 
 def copurchase_rank(baskets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank over products, two of which are linked once for every basket that they share.
-
-    The links are never built. A product's share of its score is summed per basket and handed back to the
-    basket's products, so an iteration costs as much as the basket rows, however large a basket is.
-    """
-    sizes = lookup_by(baskets, ["group"], (F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    shared = materialize(baskets.join(sizes, "group"))
-    products = materialize(shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets")))
-    count = products.count()
-
-    # The sum of a basket includes the product's own share; a private basket with a negative factor takes it out.
-    in_baskets = shared.join(products, "item").select("group.*", "item", "weight", F.lit(1).alias("factor"))
-    private = products.select("item", F.lit(None), "item", "weight", -F.col("baskets"))
-    hub = [F.col("customer_id").alias("hub"), F.coalesce(F.unix_date("sale_day"), F.lit(2**31 - 1)).alias("hub_day")]
-    links = in_baskets.union(private).select(*hub, "item", "weight", "factor")
-    few = count <= BROADCAST_IDS // 2
-    links = (links.repartition("hub", "hub_day") if few else links).persist()
-    try:
-        scores = products.select("item", "weight", F.lit(1 / max(count, 1)).alias("score"))
-        for done in range(1, iterations + 1):
-            shares = scores.select("item", (F.col("score") / F.col("weight")).alias("share"))
-            sums = links.join(F.broadcast(shares) if few else shares, "item").groupBy("hub", "hub_day").agg(F.sum("share").alias("sum"))
-            score = (1 - damping) / max(count, 1) + damping * F.sum(F.col("factor") * F.col("sum"))
-            scores = links.join(sums.hint("shuffle_hash") if few else sums, ["hub", "hub_day"]).groupBy("item", "weight").agg(score.alias("score"))
-            if done % 5 == 0 or done == iterations:
-                scores = materialize(scores)
-    finally:
-        links.unpersist()
-    neighbours = cooccurrence.partner_counts(shared.select("group", "item"))
-    return scores.join(neighbours, "item").select(
+    """Each product that shares a basket with another: how many such `neighbours` it has, and its PageRank `score`."""
+    scores = centrality.pagerank(baskets, BASKET, iterations, damping)
+    return scores.join(cooccurrence.partner_counts(baskets, BASKET), "item").select(
         F.col("item").alias("product_id"), F.col("partners").alias("neighbours"), "score"
     )
 
@@ -109,11 +77,20 @@ def _pair_occurrences(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each frequent pair in each basket that holds it, as a `head` of one product and a last `item`.
 
     The head is the product with fewer frequent partners. No head then has more items than the square root of
-    twice the number of pairs, which bounds the lists that `frequent_sets` gathers.
+    twice the number of pairs, which bounds the lists that `_grown_by_one` gathers.
     """
     ends = pairs.select("low", "high").toDF("item", "other").union(pairs.select("high", "low"))
     degrees = lookup_by(ends, ["item"], F.struct(F.count("*"), "item").alias("rank"))
     ranked = ends.join(degrees, "item").join(degrees.toDF("other", "other_rank"), "other")
     upward = ranked.where(F.col("rank") < F.col("other_rank")).select("item", "other")
-    wanted = baskets.join(upward, "item").select("group", F.array("item").alias("head"), F.col("other").alias("item"))
-    return wanted.join(baskets, ["group", "item"], "left_semi")
+    wanted = baskets.join(upward, "item").select(*BASKET, F.array("item").alias("head"), F.col("other").alias("item"))
+    return wanted.join(baskets, [*BASKET, "item"], "left_semi")
+
+
+def _grown_by_one(occurrences: DataFrame) -> DataFrame:
+    siblings = occurrences.groupBy(*BASKET, "head").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return siblings.select("*", F.posexplode("items").alias("index", "joined")).select(
+        *BASKET,
+        F.array_append("head", F.col("joined")).alias("head"),
+        F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item"),
+    )

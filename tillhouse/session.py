@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which lasts as long
+    as this process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
+        folder = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,9 +59,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def write_through(frame: DataFrame) -> DataFrame:
-    """`materialize` as Parquet, for loops with self-joins.
+    """`materialize` as Parquet, for rows that are read many times and for loops with self-joins.
 
-    A checkpoint keeps the planner's size estimate, which each self-join squares; files have their true size.
+    Files are read by column and have their true size, while a checkpoint keeps the planner's estimate, which each
+    self-join squares.
     """
     folder = scratch_folder(frame.sparkSession, "step")
     frame.write.parquet(folder)
@@ -92,3 +95,8 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)

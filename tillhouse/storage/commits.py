@@ -1,0 +1,68 @@
+"""Which folders make up a table.
+
+Plain Parquet has no merge, and overwriting a folder that a job also reads destroys it. So every write goes to a
+folder of its own, and a small commit file then names the folders to read:
+
+    <table>/data/write=<version>-<token>/part-*.parquet
+    <table>/commits/<version>.json
+
+A write that fails has no commit, so readers never see it. Nothing is changed or deleted in place.
+"""
+
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from tillhouse.storage.files import Folder, numbered
+
+Progress = Mapping[str, int]
+
+
+class Part(NamedTuple):
+    """A data folder. One with a `key` is a patch: its rows hide the older rows that have the same key."""
+
+    folder: str
+    rows: int
+    first_version: int
+    last_version: int
+    key: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A table at one version. Version 0 is a table that does not exist."""
+
+    version: int = 0
+    schema: StructType = field(default_factory=StructType)
+    partition_by: tuple[str, ...] = ()
+    parts: tuple[Part, ...] = ()
+    progress: Progress = field(default_factory=dict)
+
+    @property
+    def rows(self) -> int:
+        return sum(part.rows for part in self.parts)
+
+
+class Commits:
+    """The commit files of one table."""
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self._folder = Folder(spark, f"{table_path}/commits")
+
+    def latest_version(self) -> int:
+        return self._folder.last_number(".json")
+
+    def read(self, version: int) -> Commit:
+        stored = json.loads(self._folder.read_text(f"{numbered(version)}.json"))
+        parts = tuple(Part(*figures, key=tuple(key)) for *figures, key in stored["parts"])
+        schema = StructType.fromJson(stored["schema"])
+        return Commit(version, schema, tuple(stored["partition_by"]), parts, stored["progress"])
+
+    def publish(self, commit: Commit) -> None:
+        """Make a version visible, failing if another writer has taken its number."""
+        content = vars(commit) | {"schema": commit.schema.jsonValue()}
+        self._folder.create_text(f"{numbered(commit.version)}.json", json.dumps(content))

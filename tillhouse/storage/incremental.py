@@ -1,21 +1,28 @@
-"""Stored summaries that are updated from new rows alone, without going back to the rows behind them."""
+"""Stored figures that are updated from new rows alone, without going back to the rows behind them."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
-from tillhouse.storage.table import Progress, Table
+from tillhouse.storage.commits import Progress
+from tillhouse.storage.table import Table
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+class IdMark(NamedTuple):
+    """The highest id that a table held at one of its versions, or 0 if it held none."""
+
+    highest_id: int
+    highest_id_version: int
+
+
 def fold(table: Table, added: DataFrame, key: Sequence[str], combine: Step, progress: Progress | None = None) -> int:
     """For each key in `added`, replace its stored rows by `combine` of the stored and the added ones."""
-    if not table.exists():
-        return table.upsert(combine(added), key, progress)
-    together = added.unionByName(table.near(added, key))
-    return table.upsert(materialize(combine(together)), key, progress)
+    together = added.unionByName(table.near(added, key)) if table.exists() else added
+    return table.upsert(combine(together), key, progress)
 
 
 def fold_changes(table: Table, source: Table, key: Sequence[str], summarize: Step, combine: Step) -> int:
@@ -27,3 +34,14 @@ def fold_changes(table: Table, source: Table, key: Sequence[str], summarize: Ste
     if since and since == version:
         return 0
     return fold(table, summarize(source.changes(since, version)), key, combine, {"source": version})
+
+
+def id_mark(table: Table, column: str) -> IdMark:
+    """Where the ids of an append-only table stand. Given as the `progress` of a write, the mark spares the next call
+    from reading the rows before it."""
+    noted, version = IdMark(*map(table.progress, IdMark._fields)), table.version()
+    if noted.highest_id_version == version:
+        return noted
+    earlier = F.lit(noted.highest_id if noted.highest_id_version else None)
+    (highest,) = table.changes(noted.highest_id_version, version).agg(F.greatest(F.max(column), earlier)).first()
+    return IdMark(highest or 0, version)

@@ -1,68 +1,39 @@
-"""A Parquet table with the write modes that the layers need: append, insert if new, upsert and replace.
+"""A Parquet table with the write modes that the layers need: append, insert if new, upsert and replace."""
 
-Plain Parquet has no merge, and overwriting a folder that a job also reads destroys it. So every write goes to a
-folder of its own, and a small commit file then names the folders that make up the table:
-
-    <table>/data/write=<version>-<token>/part-*.parquet
-    <table>/commits/<version>.json
-
-A write that fails has no commit, so readers never see it. Nothing is changed or deleted in place. A table takes
-one writer at a time.
-"""
-
-import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
 from dataclasses import replace as amended
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.keyed import broadcast_if_few, lookup_by
+from tillhouse.operators.keyed import BROADCAST_IDS, lookup_by
 from tillhouse.session import empty_frame, materialize
+from tillhouse.storage.commits import Commit, Commits, Part, Progress
 from tillhouse.storage.files import Folder, numbered
 
-# Up to this many rows, rewriting a table costs less than working around it.
-SMALL_TABLE_ROWS = 250_000
+# Up to this many rows, joining a whole table costs less than narrowing it first.
+SMALL_TABLE_ROWS = 1_000_000
+
+# This many folders of about the same size are gathered into one.
+GATHERED_PARTS = 20
 
 # Stored with every row: the version that wrote it.
 _VERSION = "_version"
 
-Progress = Mapping[str, int]
+# Hashes are most of a layer's bytes. Snappy leaves them as they are, and the fastest zstd halves them.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class SchemaConflict(ValueError):
     """Incoming rows give a stored column another type."""
 
 
-class _Write(NamedTuple):
-    folder: str
-    version: int
-    rows: int
-    is_patch: bool
-
-
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: dict = field(default_factory=lambda: StructType().jsonValue())
-    partition_by: Sequence[str] = ()
-    writes: Sequence[_Write] = ()
-    key: Sequence[str] = ()
-    progress: Progress = field(default_factory=dict)
-
-    @property
-    def rows(self) -> int:
-        return sum(write.rows for write in self.writes)
-
-
 class Table:
-    """A stored table. Writes create it on first use, add new columns to it and return the rows they added.
+    """A stored table for one writer at a time. Writes create it, add new columns to it and return the rows they added.
 
     A write may carry `progress`, the versions of other tables that it has taken in. That is committed together
     with the rows, which lets a job read only the `changes` of its inputs and count each of them exactly once.
@@ -73,13 +44,13 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition_by = list(partition_by)
+        self._partition_by = tuple(partition_by)
         self._small_rows = small_rows
-        self._commits = Folder(spark, f"{self.path}/commits")
+        self._commits = Commits(spark, self.path)
 
     def version(self) -> int:
-        """The number of committed writes, which is 0 while the table does not exist."""
-        return self._commits.last_number(".json")
+        """The number of writes that changed the table, which is 0 while it does not exist."""
+        return self._commits.latest_version()
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -88,6 +59,10 @@ class Table:
         """The version of `source` that this table has taken in, or 0."""
         return self._commit().progress.get(source, 0)
 
+    def has_taken_in(self, progress: Progress) -> bool:
+        """Whether the table reflects exactly these versions of its inputs."""
+        return progress.items() <= self._commit().progress.items()
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now or at an earlier version. Later writes do not affect the returned frame."""
         return self._rows(self._existing_commit(version)).drop(_VERSION)
@@ -96,145 +71,172 @@ class Table:
         """Those rows of `read(version)` that were written after version `since`."""
         return self._rows(self._existing_commit(version), since).drop(_VERSION)
 
-    def near(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    def near(self, batch: DataFrame, key: Sequence[str], span: str | None = None) -> DataFrame:
         """All stored rows of the keys in `batch`, and possibly all rows of some other keys.
 
-        A large table is narrowed by hashes of the keys, so for a small batch it is scanned but never shuffled.
+        For a small batch, a large table is narrowed by hashes of the keys and so is never shuffled. `span` names an
+        id that follows from the key and rises over time; files with no id in the batch's range are not even read.
         """
         commit = self._existing_commit()
-        rows = self._rows(commit).drop(_VERSION)
         if commit.rows <= self._small_rows:
-            return rows
-        wanted = broadcast_if_few(batch.select(F.xxhash64(*key).alias("_wanted")))
-        return rows.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
-
-    def create(self, schema: StructType | str) -> None:
+            return self.read(commit.version)
+        rising = F.col(span) if span else F.lit(0)
+        size, low, high = batch.agg(F.count("*"), F.min(rising), F.max(rising)).first()
+        wanted = batch.select(F.xxhash64(*key).alias("_wanted"))
+
+        def narrowed(scan: DataFrame) -> DataFrame:
+            if not size:
+                return scan.limit(0)
+            in_range = scan.where(rising.between(low, high) | rising.isNull())
+            if size > BROADCAST_IDS:
+                return in_range
+            return in_range.join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+        return self._rows(commit, key=tuple(key), narrowed=narrowed).drop(_VERSION)
+
+    def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
         commit = self._commit()
         if not commit.version:
-            columns = empty_frame(self.spark, schema).schema
-            self._publish(amended(commit, version=1, schema=columns.jsonValue()))
+            self._commits.publish(amended(commit, version=1, schema=empty_frame(self.spark, schema).schema))
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
         return self._write(self._commit(), rows, progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make `rows` the whole table, even if there are none."""
-        emptied = amended(self._commit(), schema=StructType().jsonValue(), writes=(), key=())
-        return self._write(emptied, rows, progress)
+        return self._write(amended(self._commit(), schema=StructType(), parts=()), rows, progress)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> int:
-        """Append the rows whose key is not stored yet. `rows` must hold each key once."""
+    def insert_new(
+        self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None, span: str | None = None
+    ) -> int:
+        """Append the rows whose key is not stored yet. `rows` must hold each key once; for `span`, see `near`."""
         commit = self._commit()
         if commit.rows:
             rows = materialize(rows) if commit.rows > self._small_rows else rows
-            rows = rows.join(self.near(rows, key).select(*key), list(key), "left_anti").select(*rows.columns)
+            rows = rows.join(self.near(rows, key, span).select(*key), list(key), "left_anti").select(*rows.columns)
         return self._write(commit, rows, progress, required=key)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> int:
         """Put `rows` in the place of all stored rows with the same key, which must not be null.
 
-        A large or partitioned table only gets the batch added as a patch, whose keys hide the older rows when it
-        is read. It is rewritten once patches make up half of it, so the cost follows the batch and not the table.
+        Only the batch is written, as a patch. The table is rewritten once patches make up two thirds of it, so
+        over time the cost follows the batches and not the table.
         """
-        commit, key = self._commit(), list(key)
-        if not commit.rows:
-            return self._write(commit, rows, progress, required=key)
-        patched = sum(write.rows for write in commit.writes if write.is_patch)
-        small_rows = 0 if commit.partition_by else self._small_rows
-        if commit.rows > max(small_rows, 2 * patched) and list(commit.key) in ([], key):
-            return self._write(amended(commit, key=key), rows, progress, required=key, is_patch=True)
-        kept = self._rows(commit).join(rows.select(*key), key, "left_anti")
-        return self._write(amended(commit, writes=(), key=()), rows, progress, required=key, kept=kept)
+        commit = self._commit()
+        return self._write(commit, rows, progress, required=key, patch_key=tuple(key) if commit.rows else ())
 
     def compact(self) -> None:
-        """Rewrite many small writes and patches as one folder of well-sized files, changing no row."""
+        """Rewrite the table as one folder without patches, which makes it a plain scan to read. No row changes."""
         commit = self._existing_commit()
-        if len(commit.writes) > 1:
-            stored = self._rows(commit).hint("rebalance", *commit.partition_by)
-            self._write(amended(commit, writes=(), key=()), stored.drop(_VERSION).limit(0), kept=stored)
+        if len(commit.parts) > 1:
+            self._commits.publish(self._compacted(amended(commit, version=commit.version + 1)))
 
     def unused_folders(self, oldest_version: int) -> list[str]:
         """Data folders that no version from `oldest_version` on needs, for a retention job to remove."""
-        needed = {write.folder for write in self._existing_commit(oldest_version).writes}
+        needed = {part.folder for part in self._existing_commit(oldest_version).parts}
         older = f"write={numbered(oldest_version + 1)}"
         names = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name < older and name not in needed]
 
-    def _commit(self, version: int | None = None) -> _Commit:
+    def _commit(self, version: int | None = None) -> Commit:
         version = self.version() if version is None else version
-        if not version:
-            if set(Folder(self.spark, self.path).names()) - {"commits", "data"}:
-                raise FileExistsError(f"{self.path} holds files that are not a table")
-            return _Commit(partition_by=self._partition_by)
-        commit = _Commit(**json.loads(self._commits.read_text(f"{numbered(version)}.json")))
-        return amended(commit, writes=[_Write(*write) for write in commit.writes])
-
-    def _existing_commit(self, version: int | None = None) -> _Commit:
+        if version:
+            return self._commits.read(version)
+        if set(Folder(self.spark, self.path).names()) - {"commits", "data"}:
+            raise FileExistsError(f"{self.path} holds files that are not a table")
+        return Commit(partition_by=self._partition_by)
+
+    def _existing_commit(self, version: int | None = None) -> Commit:
         commit = self._commit(version)
         if not commit.version:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return commit
 
-    def _publish(self, commit: _Commit) -> None:
-        self._commits.create_text(f"{numbered(commit.version)}.json", json.dumps(asdict(commit)))
-
-    def _rows(self, commit: _Commit, since: int = 0) -> DataFrame:
-        writes = [write for write in commit.writes if write.version > since]
-        rows = self._scan(commit, writes)
-        # The oldest of the writes has nothing before it to hide.
-        patches = [write for write in writes[1:] if write.is_patch]
-        if patches:
-            newest = lookup_by(self._scan(commit, patches), commit.key, F.max(_VERSION).alias(_VERSION))
-            hidden = [rows[name] == newest[name] for name in commit.key] + [rows[_VERSION] < newest[_VERSION]]
+    def _rows(
+        self,
+        commit: Commit,
+        since: int = 0,
+        key: tuple[str, ...] = (),
+        narrowed: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+    ) -> DataFrame:
+        """The rows written after `since` that no patch hides. `narrowed` may leave out whole values of `key`."""
+        parts = [part for part in commit.parts if part.last_version > since]
+        rows = narrowed(self._scan(commit, parts))
+        oldest = min((part.first_version for part in parts), default=0)
+        patches = [part for part in parts if part.key and part.last_version > oldest]
+        for patch_key in sorted({part.key for part in patches}):
+            patched = self._scan(commit, [part for part in patches if part.key == patch_key])
+            patched = narrowed(patched) if patch_key == key else patched
+            newest = lookup_by(patched, patch_key, F.max(_VERSION).alias(_VERSION))
+            hidden = [rows[name] == newest[name] for name in patch_key] + [rows[_VERSION] < newest[_VERSION]]
             rows = rows.join(newest, hidden, "left_anti")
         return rows.where(F.col(_VERSION) > since) if since else rows
 
-    def _scan(self, commit: _Commit, writes: Sequence[_Write]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_VERSION, "long")
-        if not writes:
+    def _scan(self, commit: Commit, parts: Sequence[Part]) -> DataFrame:
+        schema = StructType(list(commit.schema)).add(_VERSION, "long")
+        if not parts:
             return empty_frame(self.spark, schema)
-        folders = [f"{self.path}/data/{write.folder}" for write in writes]
-        if not commit.partition_by:
-            return self.spark.read.schema(schema).parquet(*folders)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*schema.names)
+        reader = self.spark.read.schema(schema)
+        folders = [f"{self.path}/data/{part.folder}" for part in parts]
+        if commit.partition_by:
+            return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders)
 
     def _write(
         self,
-        base: _Commit,
+        base: Commit,
         rows: DataFrame,
-        progress: Progress | None = None,
-        *,
+        progress: Progress | None,
         required: Sequence[str] = (),
-        is_patch: bool = False,
-        kept: DataFrame | None = None,
+        patch_key: tuple[str, ...] = (),
     ) -> int:
-        """Write `rows`, and any `kept` stored rows, to a new folder and commit it on top of `base`."""
-        version = base.version + 1
-        schema = _widened(StructType.fromJson(base.schema), rows.schema)
-        rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        if kept is not None:
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-
+        """Write `rows` to a new folder and commit it on top of `base`, unless that would change nothing."""
+        version, schema = base.version + 1, _widened(base.schema, rows.schema)
         keyless = reduce(or_, [F.col(name).isNull() for name in required], F.lit(False))
         observation = Observation()
-        rows = rows.observe(
-            observation,
-            F.count("*").alias("rows"),
-            F.count_if(F.col(_VERSION) == version).alias("added"),
-            F.count_if(keyless).alias("keyless"),
-        )
-        folder = f"write={numbered(version)}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=base.partition_by or None)
+        counted = rows.observe(observation, F.count("*").alias("rows"), F.count_if(keyless).alias("keyless"))
+        folder = self._save(counted.withColumn(_VERSION, F.lit(version).cast("long")), version, base.partition_by)
         counts = observation.get
         if counts["keyless"]:
             raise ValueError(f"{counts['keyless']} rows for {self.path} have a null in the key {list(required)}")
 
-        writes = [*base.writes, _Write(folder, version, counts["rows"], is_patch)] if counts["rows"] else base.writes
-        progress = {**base.progress, **(progress or {})}
-        self._publish(amended(base, version=version, schema=schema.jsonValue(), writes=writes, progress=progress))
-        return counts["added"]
+        added = (Part(folder, counts["rows"], version, version, patch_key),) if counts["rows"] else ()
+        commit = amended(base, schema=schema, parts=base.parts + added, progress={**base.progress, **(progress or {})})
+        if commit != base:
+            self._commits.publish(self._tidied(amended(commit, version=version)))
+        return counts["rows"]
+
+    def _tidied(self, commit: Commit) -> Commit:
+        """Keep a table that is written every few minutes from piling up patches and small folders."""
+        if 3 * sum(part.rows for part in commit.parts if part.key) > 2 * commit.rows:
+            return self._compacted(commit)
+        alike = [part for part in commit.parts if _size_class(part) == _size_class(commit.parts[-1])]
+        if len(alike) >= GATHERED_PARTS:
+            return self._tidied(self._rewritten(commit, alike, self._scan(commit, alike), alike[0].key))
+        return commit
+
+    def _compacted(self, commit: Commit) -> Commit:
+        return self._rewritten(commit, commit.parts, self._rows(commit), patch_key=())
+
+    def _rewritten(self, commit: Commit, parts: Sequence[Part], rows: DataFrame, patch_key: tuple[str, ...]) -> Commit:
+        """The commit with `parts` exchanged for one folder of `rows`, in well-sized files."""
+        observation = Observation()
+        counted = rows.hint("rebalance", *commit.partition_by).observe(observation, F.count("*").alias("rows"))
+        folder = self._save(counted, commit.version, commit.partition_by)
+        versions = min(part.first_version for part in parts), max(part.last_version for part in parts)
+        others = [part for part in commit.parts if part not in parts]
+        return amended(commit, parts=(*others, Part(folder, observation.get["rows"], *versions, patch_key)))
+
+    def _save(self, rows: DataFrame, version: int, partition_by: Sequence[str]) -> str:
+        folder = f"write={numbered(version)}-{uuid.uuid4().hex[:8]}"
+        rows.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/data/{folder}", partitionBy=partition_by or None)
+        return folder
+
+
+def _size_class(part: Part) -> tuple:
+    """Patches of one key can be concatenated, and so can plain folders, because each row carries its version."""
+    return part.key, len(str(part.rows))
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

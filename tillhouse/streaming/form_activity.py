@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.times import MICROS_PER_SECOND, seconds_between, time_slot
 from tillhouse.operators import running
 from tillhouse.sale_entry.requests import each_once
-from tillhouse.storage import Lake
+from tillhouse.storage import Lake, Table
 from tillhouse.storage.incremental import fold_changes
 from tillhouse.streaming import runner
 from tillhouse.streaming.runner import INTERVAL, Interval
@@ -23,7 +23,7 @@ def start_customer_visits(lake: Lake, requests: DataFrame, interval: Interval =
     seen = lake.state("visit_requests")
 
     def handle(batch: DataFrame) -> None:
-        seen.insert_new(each_once(batch.dropna(subset="customer_name").drop("product_name")), ["request_id"])
+        _remember(seen, batch.dropna(subset="customer_name").drop("product_name"))
         fold_changes(lake.gold("customer_visits"), seen, ["customer_name"], visit_pieces, joined_visits)
 
     return runner.start(lake, "customer_visits", requests, handle, interval)
@@ -38,10 +38,12 @@ def start_double_submits(lake: Lake, requests: DataFrame, interval: Interval = I
     seen = lake.state("submit_requests")
 
     def handle(batch: DataFrame) -> None:
-        slotted = batch.dropna(subset=_PURCHASE).withColumn("slot", time_slot(F.col("requested_at"), DOUBLE_SUBMIT_SECONDS))
-        seen.insert_new(each_once(slotted), ["request_id"])
+        slot = time_slot(F.col("requested_at"), DOUBLE_SUBMIT_SECONDS)
+        slotted = batch.dropna(subset=_PURCHASE).withColumn("slot", slot)
+        _remember(seen, slotted)
         around = slotted.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
-        lake.gold("double_submits").upsert(double_submits(seen.near(around, [*_PURCHASE, "slot"])), ["request_id"])
+        neighbours = seen.near(around, [*_PURCHASE, "slot"], span="slot")
+        lake.gold("double_submits").upsert(double_submits(neighbours), ["request_id"])
 
     return runner.start(lake, "double_submits", requests, handle, interval)
 
@@ -89,3 +91,7 @@ def double_submits(requests: DataFrame) -> DataFrame:
         F.col("before.request_id").alias("previous_request_id"),
         (gap * MICROS_PER_SECOND).cast("long").alias("gap_micros"),
     )
+
+
+def _remember(seen: Table, requests: DataFrame) -> None:
+    seen.insert_new(each_once(requests), ["request_id"], span="request_id")

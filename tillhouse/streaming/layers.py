@@ -55,4 +55,5 @@ def start_registration(
     lake: Lake, requests: DataFrame, lookups: Lookups, interval: Interval = INTERVAL
 ) -> StreamingQuery:
     """Register each request exactly once as it arrives; later batches get higher sale ids."""
-    return runner.start(lake, "registration", requests, lambda batch: register.register(lake, batch, lookups), interval)
+    handle = partial(register.register, lake, lookups=lookups.materialized())
+    return runner.start(lake, "registration", requests, handle, interval)

@@ -58,7 +58,8 @@ def start_stock_available(
         in_parallel(lake.spark, [partial(add_sales, batch["sales"]), add_counts])
         available = marts.stock_available(sold.read(), products, counts.read())
         oversold = F.coalesce(F.col("available") < 0, F.lit(False)).alias("oversold")
-        lake.gold("live_stock").upsert(available.select("sku", "amount", "current_stock", "available", oversold), ["sku"])
+        figures = available.select("sku", "amount", "current_stock", "available", oversold)
+        lake.gold("live_stock").upsert(figures, ["sku"])
 
     return runner.start_together(lake, "live_stock", {"sales": sale_records, "stock": stock_feed}, handle, interval)
 
@@ -81,5 +82,5 @@ def start_unsold_products(
 
 def _count_once(seen: Table, sale_records: DataFrame, *columns: str) -> Table:
     """Append the sales that `seen` does not have yet, with just the columns that the job needs."""
-    seen.insert_new(bronze.raw_records("sales", sale_records).select(*bronze.HASH_KEY, *columns), bronze.HASH_KEY)
+    bronze.merge(seen, bronze.raw_records("sales", sale_records).select(*bronze.HASH_KEY, "sale_id", *columns))
     return seen

@@ -48,6 +48,11 @@ def start_together(
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
 
     def split(batch: DataFrame) -> None:
-        handle({source: batch.where(F.col(source).isNotNull()).select(f"{source}.*") for source in streams})
+        # Filters do not reach the files behind a batch, so without the cache each source would read all of them.
+        batch.persist()
+        try:
+            handle({source: batch.where(F.col(source).isNotNull()).select(f"{source}.*") for source in streams})
+        finally:
+            batch.unpersist()
 
     return start(lake, name, together, split, interval)
