@@ -21,7 +21,8 @@ def column_profile(source: DataFrame) -> DataFrame:
         )
         for number, (name, own) in enumerate(types.items())
     ]
-    values = source.select("load_id", F.inline(F.array(*cells))).groupBy("load_id", "column_no", *slots.values()).count()
+    spread = source.select("load_id", F.inline(F.array(*cells)))
+    values = spread.groupBy("load_id", "column_no", *slots.values()).count()
 
     filled = F.coalesce(*[F.when(F.col(slot).isNotNull(), True) for slot in slots.values()], F.lit(False))
     text, rows = F.col(slots["string"]), F.col("count")

@@ -5,8 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.audit import catalog, identities, profile, run_health, sale_ids, sales
+from tillhouse.audit import catalog, identities, profile, rejections, run_health, sale_ids, sales
+from tillhouse.plans import sale_types
 from tillhouse.plans.views import RetailData
+from tillhouse.sale_entry import requests
+from tillhouse.sale_entry.lookups import Lookups
+from tillhouse.sources import documents, responses
 from tillhouse.sources.extract import SOURCE_TABLES, Extract
 
 
@@ -22,6 +26,29 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.reconciliation(data.sale_records, data.customers, data.products)
 
 
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's sales were after each load, which tells when a month can be closed."""
+    return sales.month_completeness(RetailData(spark, data_dir).sales)
+
+
+def superseded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old versions of edited sales, which the mart counts beside the new ones."""
+    return sales.superseded(RetailData(spark, data_dir).sales)
+
+
+def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many answers, stock lines, text sales and requests a load would set aside, by reason."""
+    data = Extract(spark, data_dir)
+    screened = {
+        f"{endpoint}_responses": responses.endpoint_records(data.read("api_responses"), endpoint)
+        for endpoint in responses.ENDPOINT_SCHEMAS
+    }
+    screened["stock_lines"] = documents.parse_documents(data.read("stock_export"))
+    screened["sales"] = sale_types.typed_sales(data.read("sale_texts"))
+    screened["requests"] = requests.screen(data.read("sale_requests"), Lookups.from_extract(data))
+    return rejections.by_reason({source: rows.rejected for source, rows in screened.items()})
+
+
 def sale_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's time in UTC, with those flagged that daylight saving makes ambiguous or impossible."""
     return sales.times_in_utc(RetailData(spark, data_dir).sales)

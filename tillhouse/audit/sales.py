@@ -1,6 +1,6 @@
-"""Sales that the mart leaves out, or whose time or price cannot be taken at face value."""
+"""Sales that the mart leaves out, gets late or counts twice, or whose time or price cannot be taken at face value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
@@ -43,6 +43,27 @@ def reconciliation(sale_records: DataFrame, customers: DataFrame, products: Data
     )
 
 
+def month_completeness(sales: DataFrame) -> DataFrame:
+    """What each load added to each month, and the share of the month's sales that was `known` from then on."""
+    arrivals = current.dated(sales).groupBy("sale_month", F.col("first_load_id").alias("load_id"))
+    added = arrivals.agg(F.count("*").alias("new_sales"), sum_or_zero(line_amount()).alias("new_revenue"))
+    month, total = Window.partitionBy("sale_month"), F.sum("new_sales")
+    return added.withColumn("known", total.over(month.orderBy("load_id")) / total.over(month))
+
+
+def superseded(sales: DataFrame) -> DataFrame:
+    """The sales of which a later load brought an edited version, one with the same id and time.
+
+    An edit changes the hash, so the mart holds both versions and is too high by the `amount` of the old one.
+    """
+    same_sale = ["sale_id", "sale_date"]
+    identified = sales.dropna(subset=same_sale).withColumnRenamed("first_load_id", "load_id")
+    loads = lookup_by(identified, same_sale, F.min("load_id").alias("oldest"), F.max("load_id").alias("edit_load_id"))
+    edited = identified.join(loads.where(F.col("oldest") < F.col("edit_load_id")), same_sale)
+    outdated = edited.where(F.col("load_id") < F.col("edit_load_id"))
+    return outdated.select(*SALE_FIELDS, line_amount().alias("amount"), "load_id", "edit_load_id")
+
+
 def times_in_utc(sales: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Each sale's instant in UTC, and whether daylight saving makes its shop time ambiguous or impossible."""
     local = F.col("sold_at")

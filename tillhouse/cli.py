@@ -43,37 +43,28 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--lake", required=True, help="root folder of the stored tables")
         return options
 
-    def add_sources(options: argparse.ArgumentParser) -> None:
-        source = options.add_mutually_exclusive_group(required=True)
-        source.add_argument("--extract", help="folder of Parquet source tables")
-        source.add_argument("--live", type=Path, help="JSON file that says where the live sources are")
-
-    def add_retry(options: argparse.ArgumentParser) -> None:
-        options.add_argument("--attempts", type=int, default=refresh.Retry.attempts, help="tries per stage")
-        options.add_argument("--retry-pause", type=float, default=refresh.Retry.pause_seconds, metavar="SECONDS")
-
     options = command("refresh", _refresh, "run the raw, clean and mart stages in order")
-    add_sources(options)
-    add_retry(options)
+    _add_sources(options)
+    _add_retry(options)
     options.add_argument("--repeat", action="store_true", help="go on refreshing, also after a failed pass")
     options.add_argument("--pause", type=float, default=refresh.PAUSE_SECONDS, metavar="SECONDS")
 
     options = command("bronze", partial(_stage, run_log.BRONZE), "run the raw stage alone")
-    add_sources(options)
-    add_retry(options)
-    add_retry(command("silver", partial(_stage, run_log.SILVER), "run the cleaning stage alone"))
-    add_retry(command("gold", partial(_stage, run_log.GOLD), "run the mart stage alone"))
+    _add_sources(options)
+    _add_retry(options)
+    _add_retry(command("silver", partial(_stage, run_log.SILVER), "run the cleaning stage alone"))
+    _add_retry(command("gold", partial(_stage, run_log.GOLD), "run the mart stage alone"))
 
     options = command("stream", _stream, "keep all layers current from files as they land")
     options.add_argument("--landing", required=True, help=f"folder with the subfolders {', '.join(SOURCE_TABLES)}")
-    options.add_argument("--interval", default=runner.INTERVAL)
-    options.add_argument("--until-caught-up", dest="interval", action="store_const", const=runner.UNTIL_CAUGHT_UP)
-    add_retry(options)
+    _add_interval(options)
+    _add_retry(options)
 
-    options = command("register", _register, "turn sale requests into sales")
-    options.add_argument("--requests", required=True, help="Parquet table of requests")
-    options.add_argument("--customers", required=True, help="CSV files of the customer lookup")
-    options.add_argument("--products", required=True, help="CSV files of the price list")
+    _add_form_inputs(command("register", _register, "turn sale requests into sales"))
+
+    options = command("register-stream", _register_stream, "register sale requests as their files land")
+    _add_form_inputs(options)
+    _add_interval(options)
 
     options = command("export", _export, "export the registered sales as CSV, newest first")
     options.add_argument("--to", required=True, help="folder for the exports")
@@ -86,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name")
     options.add_argument("file", type=Path)
 
-    options = command("compact", _compact, "merge each table's small files, and list folders that are no longer used")
+    options = command("compact", _compact, "rewrite each table as one folder, and list the folders no longer in use")
     options.add_argument("--keep-versions", type=int, default=1000, help="versions that must stay readable")
 
     options = command("query", _query, "run a named query on an extract", on_lake=False)
@@ -98,6 +89,28 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_sources(options: argparse.ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--extract", help="folder of Parquet source tables")
+    source.add_argument("--live", type=Path, help="JSON file that says where the live sources are")
+
+
+def _add_retry(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--attempts", type=int, default=refresh.Retry.attempts, help="tries per stage")
+    options.add_argument("--retry-pause", type=float, default=refresh.Retry.pause_seconds, metavar="SECONDS")
+
+
+def _add_interval(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--interval", default=runner.INTERVAL, help="time between batches (default: %(default)s)")
+    options.add_argument("--until-caught-up", dest="interval", action="store_const", const=runner.UNTIL_CAUGHT_UP)
+
+
+def _add_form_inputs(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--requests", required=True, help="folder of Parquet files with requests")
+    options.add_argument("--customers", required=True, help="CSV files of the customer lookup")
+    options.add_argument("--products", required=True, help="CSV files of the price list")
+
+
 def _refresh(args: Namespace) -> int | None:
     lake = _lake(args)
     if args.repeat:
@@ -114,18 +127,25 @@ def _stage(step: str, args: Namespace) -> int:
 
 def _stream(args: Namespace) -> None:
     lake = _lake(args)
-    streams = {name: inputs.landed(lake.spark, f"{args.landing}/{name}", table) for name, table in SOURCE_TABLES.items()}
+    streams = {
+        name: inputs.landed(lake.spark, f"{args.landing}/{name}", table) for name, table in SOURCE_TABLES.items()
+    }
     layers.start_refresh(lake, streams, args.interval, _retry(args)).awaitTermination()
 
 
 def _register(args: Namespace) -> None:
     lake = _lake(args)
-    lookups = Lookups.from_files(*[lookup_files.read_files(lake.spark, path) for path in (args.customers, args.products)])
     requests = lake.spark.read.schema(SCHEMAS["sale_requests"]).parquet(args.requests)
-    accepted, rejected = register.register(lake, requests, lookups)
+    accepted, rejected = register.register(lake, requests, _lookups(lake, args))
     print(f"{accepted} requests accepted, {rejected} rejected")
 
 
+def _register_stream(args: Namespace) -> None:
+    lake = _lake(args)
+    requests = inputs.landed(lake.spark, args.requests, "sale_requests")
+    layers.start_registration(lake, requests, _lookups(lake, args), args.interval).awaitTermination()
+
+
 def _export(args: Namespace) -> None:
     print(export.export_sales(register.sales_table(_lake(args)).read(), args.to))
 
@@ -168,6 +188,10 @@ def _retry(args: Namespace) -> refresh.Retry:
     return refresh.Retry(args.attempts, args.retry_pause)
 
 
+def _lookups(lake: Lake, args: Namespace) -> Lookups:
+    return Lookups.from_files(*[lookup_files.read_files(lake.spark, path) for path in (args.customers, args.products)])
+
+
 def _sources(lake: Lake, args: Namespace) -> Sources:
     if args.extract:
         return Extract(lake.spark, args.extract).sources()

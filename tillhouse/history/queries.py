@@ -23,6 +23,12 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.version_history(feed, "customer_id", ["email", "region", "neighborhood"])
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each product's SKU, name and category, with the loads for which each was valid."""
+    feed = RetailData(spark, data_dir).cleaned("products")
+    return versions.version_history(feed, "product_id", ["sku", "product", "category"])
+
+
 def source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each full read of the three feeds added, edited or removed."""
     changes = [

@@ -34,9 +34,10 @@ def version_history(feed: DataFrame, id_column: str, tracked: Sequence[str]) ->
 def changes_between_loads(feed: DataFrame, id_column: str) -> DataFrame:
     """What each load 'added', 'edited' or 'removed' compared with the load before, and which columns it edited."""
     fields = sorted(record_fields(feed))
+    # One row per load, however large the feed is.
     by_load = Window.orderBy("load_id")
-    loads = feed.select("load_id").distinct()
-    loads = loads.withColumns({"load_before": F.lag("load_id").over(by_load), "load_after": F.lead("load_id").over(by_load)})
+    neighbours = {"load_before": F.lag("load_id").over(by_load), "load_after": F.lead("load_id").over(by_load)}
+    loads = feed.select("load_id").distinct().withColumns(neighbours)
 
     own = Window.partitionBy(id_column).orderBy("load_id")
     differing = [F.when(~F.col(name).eqNullSafe(F.lag(name).over(own)), name) for name in fields]

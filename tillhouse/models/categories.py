@@ -37,14 +37,17 @@ def impute(products: DataFrame) -> DataFrame:
     vote = F.array_min(F.transform("leaders", others))
     purity = -F.col("vote.negated") / (F.col("labelled") + F.col("known_category").isNull().cast("int"))
     votes = words.join(_leading_categories(words), "word").withColumn("vote", vote).where(F.col("vote.negated") < 0)
-    tallies = votes.groupBy("product_id", "vote.category").agg(F.sum((purity**2).cast("decimal(20,18)")).alias("weight"))
+    # Summed as decimals, so that no tie depends on the order of the rows.
+    weight = F.sum((purity**2).cast("decimal(8,7)"))
+    tallies = votes.groupBy("product_id", "vote.category").agg(weight.alias("weight"))
     winner = F.min(F.struct(-F.col("weight"), "category"))["category"].alias("predicted_category")
     return described.drop("words").join(tallies.groupBy("product_id").agg(winner), "product_id", "left")
 
 
 def _leading_categories(words: DataFrame) -> DataFrame:
     """Per word: its labelled products, and its two commonest categories, one of which leads whoever is left out."""
-    counts = words.dropna().groupBy("word", F.col("known_category").alias("category")).agg(F.count("*").alias("products"))
+    labelled = words.dropna().withColumnRenamed("known_category", "category")
+    counts = labelled.groupBy("word", "category").agg(F.count("*").alias("products"))
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("products"), "category"))
-    leaders = F.collect_list(F.when(F.col("rank") <= 2, F.struct("category", "products")))
-    return lookup_by(counts.withColumn("rank", rank), ["word"], F.sum("products").alias("labelled"), leaders.alias("leaders"))
+    leaders = F.collect_list(F.when(F.col("rank") <= 2, F.struct("category", "products"))).alias("leaders")
+    return lookup_by(counts.withColumn("rank", rank), ["word"], F.sum("products").alias("labelled"), leaders)

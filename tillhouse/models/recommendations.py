@@ -1,72 +1,89 @@
-"""Products that a customer has not bought yet, from what other customers bought close together.
+"""Products that a customer has not bought yet, from what people of similar taste buy.
 
-Each product is linked to the few that a customer took up just before and after it, so the evidence grows with
-the purchases and not with their pairs. The model is each product's strongest links. A customer's candidates are
-ranked by their links to what that customer bought, and all the rest by their number of buyers.
+Products are sorted into a few groups that tend to have the same buyers. A product's score for a customer is its
+number of buyers times how strongly that customer leans to its group. Products are never paired up, and every
+customer's best places are exact, because within a group the ranking is the same for everyone.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import with_days_ago
-from tillhouse.operators.keyed import lookup_by, with_own_shuffle
-from tillhouse.operators.running import number_rows
-from tillhouse.session import materialize
+from tillhouse.operators import running
+from tillhouse.operators.keyed import lookup_by
+from tillhouse.session import write_through
 
-NEARBY_PURCHASES = 5
-LINKS_PER_PRODUCT = 20
+GROUPS = 16
+SORTING_PASSES = 3
 
-# A longer purchase history is dealt into strands of about this length, each of which is put in order on its own.
-STRAND_LENGTH = 50_000
+# Every customer counts as having also made this many average purchases, which steadies a short history.
+PRIOR_PURCHASES = 3
+
+_PURCHASE = ["customer_id", "product_id"]
+
+# One task lists at most this many candidates of one customer and group.
+_RANKS_PER_BLOCK = 10_000
 
 
 def recommend(sales: DataFrame, places: int = 10, held_out_days: int = 90) -> DataFrame:
     """The best new products for each customer from the sales before the last `held_out_days`, and whether the
-    customer went on to buy each in those days."""
-    earlier = F.col("days_ago") >= held_out_days
-    purchases = materialize(
-        with_days_ago(sales.dropna(subset=["customer_id", "product_id"]))
-        .groupBy("customer_id", "product_id")
-        .agg(F.count_if(earlier).alias("times"), F.min("sold_at").alias("first_at"), F.bool_or(~earlier).alias("hit"))
-    )
-    known = purchases.where(F.col("times") > 0).drop("hit")
-    owned = lookup_by(known, ["customer_id"], F.count("*").alias("owned"))
-
-    linked = known.join(_links(known.join(owned, "customer_id")), "product_id").select(
-        "customer_id", F.col("linked_id").alias("product_id"), (F.sqrt("times") * F.col("strength")).alias("score")
-    )
-    candidates = (
-        linked.unionByName(_most_popular(known, owned, places), allowMissingColumns=True)
-        .unionByName(known.select("customer_id", "product_id", "times"), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"), F.max("times").alias("times"))
-        .where(F.col("times").isNull())
-    )
-    ranking = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("popularity"), "product_id")
-    best = candidates.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    tested = best.join(purchases.where("hit").select("customer_id", "product_id", "hit"), ["customer_id", "product_id"], "left")
-    return tested.select("customer_id", "place", "product_id", F.col("hit").isNotNull().alias("hit"))
-
-
-def _links(known: DataFrame) -> DataFrame:
-    """Each product's strongest links. Dividing by how often both ends are linked at all discounts best sellers."""
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / STRAND_LENGTH))
-    in_order = Window.partitionBy("customer_id", strand).orderBy("first_at", "product_id")
-    nearby = [shift("product_id", step).over(in_order) for shift in (F.lag, F.lead) for step in range(1, NEARBY_PURCHASES + 1)]
-    met = known.select("product_id", F.array(*nearby).alias("nearby")).select("product_id", F.explode("nearby").alias("linked_id"))
-    counts = met.dropna().groupBy("product_id", "linked_id").count()
-
-    buyers = lookup_by(known, ["product_id"], F.count("*").alias("buyers"))
-    strength = F.col("count") / F.sqrt(F.col("buyers") * F.col("linked_buyers"))
-    weighed = counts.join(buyers, "product_id").join(buyers.toDF("linked_id", "linked_buyers"), "linked_id")
-    strongest = Window.partitionBy("product_id").orderBy(F.desc("count"), F.desc("linked_buyers"), "linked_id")
-    kept = weighed.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= LINKS_PER_PRODUCT)
-    return with_own_shuffle(kept.select("product_id", "linked_id", strength.alias("strength")), ["product_id"])
-
-
-def _most_popular(known: DataFrame, owned: DataFrame, places: int) -> DataFrame:
-    """For each customer, enough of the most bought products to fill all places even if they own the first of them."""
-    buyers = known.groupBy("product_id").count()
-    ranked = number_rows(buyers, [F.desc("count"), "product_id"], "popularity").drop("count")
-    wanted = owned.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + places)).alias("popularity"))
-    return wanted.join(ranked, "popularity")
+    customer went on to buy each in those days. Repeats in `sales` make no difference."""
+    bought = with_days_ago(sales.dropna(subset=_PURCHASE))
+    purchases = write_through(bought.groupBy(*_PURCHASE).agg((F.max("days_ago") < held_out_days).alias("held_out")))
+    known = purchases.where(~F.col("held_out")).select(*_PURCHASE)
+    best = best_new_products(known, product_groups(known), places)
+    tested = best.join(purchases.where("held_out"), _PURCHASE, "left")
+    return tested.select("customer_id", "place", "product_id", F.col("held_out").isNotNull().alias("hit"))
+
+
+def product_groups(purchases: DataFrame) -> DataFrame:
+    """From distinct customer and product ids, each product's `buyers` and `group`.
+
+    Products start in arbitrary groups. In each pass a product moves to the group that its buyers' other purchases
+    favour most, compared with everyone's.
+    """
+    buyers = F.count("*").alias("buyers")
+    arbitrary = F.pmod(F.hash("product_id"), F.lit(GROUPS)).alias("group")
+    groups = write_through(purchases.groupBy("product_id").agg(buyers, arbitrary))
+    others = [F.col("owned")[group] - (F.col("group") == group).cast("int") for group in range(GROUPS)]
+    votes = [F.sum(count / F.col("purchases")) for count in others]
+    for _ in range(SORTING_PASSES):
+        favour = [F.struct(votes[group] / share, F.lit(group).alias("id")) for group, share in _shares(groups).items()]
+        if len(favour) < 2:
+            break
+        grouped = purchases.join(groups, "product_id")
+        with_tastes = grouped.join(_tastes(grouped), "customer_id")
+        groups = write_through(with_tastes.groupBy("product_id").agg(buyers, F.greatest(*favour)["id"].alias("group")))
+    return groups
+
+
+def best_new_products(purchases: DataFrame, groups: DataFrame, places: int) -> DataFrame:
+    """For each customer and `place`, the product with that rank of `score` among all that they have not bought."""
+    shares = _shares(groups)
+    share = F.get(F.lit([shares.get(group, 1.0) for group in range(GROUPS)]), "group")
+    tastes = _tastes(purchases.join(groups, "product_id"))
+    leanings = tastes.select("customer_id", F.posexplode("owned").alias("group", "owned"))
+
+    # Even if the customer owns a group's most bought products, this far down it there are `places` others.
+    depth = F.col("owned") + places
+    block_starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK)))
+    ranks = F.explode(F.sequence("start", F.least(F.col("start") + (_RANKS_PER_BLOCK - 1), depth)))
+    wanted = leanings.withColumn("start", block_starts).repartition("customer_id", "start").withColumn("rank", ranks)
+
+    ranked = running.with_running(groups, [F.desc("buyers"), "product_id"], by=["group"], rank=running.total(F.lit(1)))
+    candidates = wanted.join(write_through(ranked), ["group", "rank"]).join(purchases, _PURCHASE, "left_anti")
+    scored = candidates.withColumn("score", F.col("buyers") * (F.col("owned") / share + PRIOR_PURCHASES))
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return scored.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= places)
+
+
+def _tastes(grouped_purchases: DataFrame) -> DataFrame:
+    """Per customer: their `purchases`, and how many of each group they have `owned`."""
+    owned = F.array(*[F.count_if(F.col("group") == group) for group in range(GROUPS)])
+    return lookup_by(grouped_purchases, ["customer_id"], owned.alias("owned"), F.count("*").alias("purchases"))
+
+
+def _shares(groups: DataFrame) -> dict[int, float]:
+    """The share of all purchases that each group with a product holds."""
+    totals = dict(sorted(groups.groupBy("group").sum("buyers").collect()))
+    return {group: total / sum(totals.values()) for group, total in totals.items()}

@@ -25,10 +25,15 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     )
     latest = totals.agg(F.unix_date(F.max("last_day"))).first()[0]
     customers = totals.withColumn("recency_days", F.lit(latest).cast("int") - F.unix_date("last_day"))
+    in_one_segment = customers.select("customer_id", *_MEASURES, F.lit(0).alias("segment"))
     if latest is None:
-        return customers.select("customer_id", *_MEASURES, F.lit(0).alias("segment"))
+        return in_one_segment
 
-    points = customers.withColumn("logs", array_to_vector(F.array(*[F.log1p(name) for name in _MEASURES])))
-    points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
+    logs = customers.withColumn("logs", array_to_vector(F.array(*[F.log1p(name) for name in _MEASURES])))
+    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(logs)
+    if not any(scaler.std):
+        # Spark's k-means fails on a single distinct point.
+        return in_one_segment
+    points = scaler.transform(logs)
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).select("customer_id", *_MEASURES, "segment")

@@ -37,10 +37,15 @@ def load(lake: Lake, name: str, delivered: DataFrame) -> int:
     return merge(lake.bronze(name), raw_records(name, delivered))
 
 
+def load_deliveries(lake: Lake, answers: DataFrame, stock_lines: DataFrame, stock_load_id: int) -> int:
+    """Merge what arrives as JSON text: the stored answers of both endpoints and an export of the stock."""
+    jobs = [partial(load_responses, lake, endpoint, answers) for endpoint in responses.ENDPOINT_SCHEMAS]
+    return sum(in_parallel(lake.spark, [*jobs, partial(load_stock_export, lake, stock_lines, stock_load_id)]))
+
+
 def load_responses(lake: Lake, endpoint: str, answers: DataFrame) -> int:
     """Merge the records in one endpoint's stored answers into its raw table, and set failed answers aside."""
-    own = answers.where(F.col("endpoint") == endpoint)
-    records, failed = responses.read_records(own, responses.ENDPOINT_SCHEMAS[endpoint])
+    records, failed = responses.endpoint_records(answers, endpoint)
     lake.rejected(f"{endpoint}_responses").insert_new(failed, ["response_id"])
     numbered = with_arrival_numbers(lake.bronze(endpoint), records, ["response_id", "position"])
     return load(lake, endpoint, numbered.drop("position", *set(answers.columns) - {"load_id"}))

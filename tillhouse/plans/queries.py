@@ -9,10 +9,11 @@ from tillhouse.functions.hashing import record_hash
 from tillhouse.operators.keyed import lookup_by
 from tillhouse.plans import bronze, current, custom, gold, marts, refresh, sale_types, silver, summaries, undeclared
 from tillhouse.plans.publish import publish
+from tillhouse.plans.run_log import BRONZE
 from tillhouse.plans.views import RetailData
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.database import embedded_database
-from tillhouse.sources.extract import Extract, Sources, load_ids, split_at_last_load
+from tillhouse.sources.extract import Extract, Sources, last_load_id, load_ids, split_at_last_load
 from tillhouse.storage import Lake
 
 SELL_THROUGH_SQL = """
@@ -49,6 +50,19 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(*current.SALE_FIELDS, "region", "sku", "category", "change_kind")
 
 
+def refresh_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock mart after a refresh that takes in the feeds, and then the newer JSON answers and stock export."""
+    data, lake = Extract(spark, data_dir), Lake.scratch(spark)
+
+    def raw_stage() -> int:
+        written = bronze.run(lake, data.sources())
+        next_load = (last_load_id([data.read("stock_feed")]) or 0) + 1
+        return written + bronze.load_deliveries(lake, data.read("api_responses"), data.read("stock_export"), next_load)
+
+    refresh.raise_on_failure(refresh.run_stages(lake, refresh.stages(lake, data.sources) | {BRONZE: raw_stage}))
+    return lake.gold("stock").read()
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw stage alone; how each raw table grew with each load."""
     lake, sources = Lake.scratch(spark), Extract(spark, data_dir).sources()
@@ -256,7 +270,8 @@ def _cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _with_clean_layer(spark: SparkSession, sources: Sources) -> Lake:
     """A scratch lake that holds the clean tables of `sources`, without storing the raw ones on the way."""
     lake = Lake.scratch(spark)
-    in_parallel(spark, [partial(silver.store, lake, name, bronze.raw_records(name, rows)) for name, rows in sources.items()])
+    raw = {name: bronze.raw_records(name, rows) for name, rows in sources.items()}
+    in_parallel(spark, [partial(silver.store, lake, name, records) for name, records in raw.items()])
     return lake
 
 

@@ -64,9 +64,10 @@ def key_names(answers: DataFrame) -> DataFrame:
 
 def schema_history(answers: DataFrame) -> DataFrame:
     """Each endpoint's columns after each load: their type, whether they are new, and how many records filled them."""
-    seen = _fields(answers).groupBy("endpoint", "load_id", "field_name").agg(*_kind_range(), F.count("kind").alias("filled"))
-    seen = materialize(seen)
-    first_values = seen.where(F.col("filled") > 0).groupBy("endpoint", "field_name").agg(F.min("load_id").alias("since"))
+    per_load = _fields(answers).groupBy("endpoint", "load_id", "field_name")
+    seen = materialize(per_load.agg(*_kind_range(), F.count("kind").alias("filled")))
+    filled = seen.where(F.col("filled") > 0)
+    first_values = filled.groupBy("endpoint", "field_name").agg(F.min("load_id").alias("since"))
     columns = first_values.join(lookup_by(seen, ["endpoint", "load_id"]), "endpoint")
     so_far = Window.partitionBy("endpoint", "field_name").orderBy("load_id")
     return (

@@ -81,9 +81,8 @@ def _halve_stock(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     quantity = F.col("quantity")
     small = quantity <= F.shiftright("left", 1)
     small_units = F.when(small, quantity).otherwise(0)
-    queued = running.with_running(
-        waiting, _TURN, by=["sku"], place=running.total(F.lit(1)), taken=running.total(small_units.cast("decimal(28,0)"))
-    )
+    place, taken = running.total(F.lit(1)), running.total(small_units.cast("decimal(28,0)"))
+    queued = running.with_running(waiting, _TURN, by=["sku"], place=place, taken=taken)
     on_hand = F.col("left") - F.col("taken") + small_units
     queued = materialize(queued.withColumn("fits", quantity <= on_hand))
 

@@ -36,18 +36,20 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
 
     Repeated rows make no difference, so `sales` may be the records as delivered.
     """
-    months = dated(sales.dropna(subset="customer_id")).groupBy("customer_id").agg(F.collect_set("sale_month").alias("months"))
+    bought = dated(sales.dropna(subset="customer_id"))
+    months = bought.groupBy("customer_id").agg(F.collect_set("sale_month").alias("months"))
     active = materialize(
         months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("sale_month"))
         .groupBy("cohort_month", "sale_month")
         .count()
     )
     later = F.sequence("cohort_month", active.agg(F.max("sale_month")).scalar(), F.expr("INTERVAL 1 MONTH"))
-    calendar = active.select("cohort_month").distinct().select("*", F.posexplode(later).alias("months_later", "sale_month"))
+    cohorts = active.select("cohort_month").distinct()
+    calendar = cohorts.select("*", F.posexplode(later).alias("months_later", "sale_month"))
     # Everyone in a cohort buys in its first month, so no month counts more.
-    size = F.max("count").over(Window.partitionBy("cohort_month"))
+    size = F.max("count").over(Window.partitionBy("cohort_month")).alias("cohort_size")
     return (
         calendar.join(active, ["cohort_month", "sale_month"], "left")
-        .select("cohort_month", "months_later", size.alias("cohort_size"), F.zeroifnull("count").alias("active_customers"))
+        .select("cohort_month", "months_later", size, F.zeroifnull("count").alias("active_customers"))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )

@@ -24,8 +24,12 @@ def buyers_by_product(sales: DataFrame) -> DataFrame:
 
 def daily_buyer_sketches(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One sketch of the customers per category and day, from which any span of days can be answered."""
-    bought = dated(sales.dropna(subset="customer_id")).join(products.select("product_id", "category"), "product_id", "left")
-    return bought.groupBy("category", "sale_day").agg(F.hll_sketch_agg("customer_id", HLL_LOG_REGISTERS).alias("buyers"))
+    return (
+        dated(sales.dropna(subset="customer_id"))
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .groupBy("category", "sale_day")
+        .agg(F.hll_sketch_agg("customer_id", HLL_LOG_REGISTERS).alias("buyers"))
+    )
 
 
 def rolling_buyers(sketches: DataFrame, days: int = 30) -> DataFrame:
@@ -53,6 +57,7 @@ def hot_products(sale_records: DataFrame, share: float = 0.0045) -> DataFrame:
     """
     most = int(1 / (share - 3.5 / TRACKED_PRODUCTS)) + 1
     top = F.call_function("approx_top_k", F.col("product_id"), F.lit(most), F.lit(TRACKED_PRODUCTS))
-    per_load = sale_records.dropna(subset="product_id").groupBy("load_id").agg(F.count("*").alias("load_rows"), top.alias("top"))
+    named = sale_records.dropna(subset="product_id")
+    per_load = named.groupBy("load_id").agg(F.count("*").alias("load_rows"), top.alias("top"))
     counted = per_load.select("load_id", F.inline("top").alias("product_id", "estimated_rows"), "load_rows")
     return counted.where(F.col("estimated_rows") >= share * F.col("load_rows"))

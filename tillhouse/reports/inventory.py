@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
-from tillhouse.functions.times import SHOP_ZONE, parse_utc_time, to_wall_clock
+from tillhouse.functions.times import SHOP_ZONE, parse_local_time, parse_utc_time, to_wall_clock
 from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.keyed import last_per_key, lookup_by
+from tillhouse.plans import marts
 from tillhouse.plans.current import SALE_FIELDS, dated, latest_day
+from tillhouse.session import materialize
 
 
 def sale_margins(sales: DataFrame, products: DataFrame, stock_records: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
@@ -42,14 +44,16 @@ def warehouse_value(sales: DataFrame, products: DataFrame, stock: DataFrame) ->
     )
 
 
-def stock_cover(stock_mart: DataFrame, sales: DataFrame, products: DataFrame, days: int = 28) -> DataFrame:
+def stock_cover(sales: DataFrame, products: DataFrame, stock: DataFrame, days: int = 28) -> DataFrame:
     """How long each SKU's available stock lasts at the rate of the last `days`, and what as many more would lack."""
-    recent = dated(sales).where((F.datediff(latest_day(sales), "sale_day") < days) & (F.col("quantity") > 0))
-    per_product = recent.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    per_sku = per_product.join(products, "product_id").groupBy("sku").agg(F.sum("units").alias("units"))
+    quantity, day = F.col("quantity"), parse_local_time(F.col("sale_date")).cast("date")
+    recent = F.when((F.datediff(latest_day(sales), day) < days) & (quantity > 0), quantity)
+    sold = materialize(sales.groupBy("product_id").agg(F.sum(quantity).alias("quantity"), F.sum(recent).alias("units")))
+    per_sku = sold.join(products, "product_id").groupBy("sku").agg(F.sum("units").alias("units"))
     available, units = F.col("available"), F.zeroifnull("units")
     return (
-        stock_mart.where(available.isNotNull())
+        marts.stock_available(sold, products, stock)
+        .where(available.isNotNull())
         .join(per_sku, "sku", "left")
         .select(
             "sku",
@@ -63,11 +67,9 @@ def stock_cover(stock_mart: DataFrame, sales: DataFrame, products: DataFrame, da
 
 def movements(stock_records: DataFrame) -> DataFrame:
     """Per warehouse and load: the units that came in and went out since each SKU's count before, and stock-outs."""
-    position = ["sku", "warehouse_location"]
-    levels = last_per_key(stock_records.dropna(subset=["sku", "current_stock"]), [*position, "load_id"])
     level, before = F.col("current_stock"), F.col("level_before")
     return (
-        levels.withColumn("level_before", F.lag(level).over(Window.partitionBy(*position).orderBy("load_id")))
+        _levels(stock_records)
         .groupBy("warehouse_location", "load_id")
         .agg(
             F.count("*").alias("positions"),
@@ -76,3 +78,34 @@ def movements(stock_records: DataFrame) -> DataFrame:
             F.count_if((before > 0) & (level <= 0)).alias("ran_out"),
         )
     )
+
+
+def unexplained_stock(sales: DataFrame, products: DataFrame, stock_records: DataFrame) -> DataFrame:
+    """Per SKU and recount: how its stock changed, the units sold since the count before, and the rest.
+
+    Positive `unexplained_units` are deliveries; negative ones left the shelves without a sale.
+    """
+    counts = _levels(stock_records).select(
+        "sku", "load_id", F.lit(True).alias("counted"), (F.col("current_stock") - F.col("level_before")).alias("change")
+    )
+    sold = sales.groupBy("product_id", "first_load_id").agg(F.sum("quantity").alias("sold"))
+    sold = sold.join(products, "product_id").select("sku", F.col("first_load_id").alias("load_id"), "sold")
+    in_order = Window.partitionBy("sku").orderBy("load_id")
+    return (
+        counts.unionByName(sold, allowMissingColumns=True)
+        .groupBy("sku", "load_id")
+        .agg(F.bool_or("counted").alias("counted"), F.sum("change").alias("stock_change"), F.sum("sold").alias("sold"))
+        .withColumn("sold", F.zeroifnull(F.sum("sold").over(in_order)))
+        .where("counted")
+        .select("sku", "load_id", "stock_change", (F.col("sold") - F.lag("sold").over(in_order)).alias("units_sold"))
+        .where(F.col("stock_change").isNotNull())
+        .withColumn("unexplained_units", F.col("stock_change") + F.col("units_sold"))
+    )
+
+
+def _levels(stock_records: DataFrame) -> DataFrame:
+    """Each SKU's last count per warehouse and load, with its `level_before`."""
+    position = ["sku", "warehouse_location"]
+    levels = last_per_key(stock_records.dropna(subset=["sku", "current_stock"]), [*position, "load_id"])
+    in_order = Window.partitionBy(*position).orderBy("load_id")
+    return levels.withColumn("level_before", F.lag("current_stock").over(in_order))

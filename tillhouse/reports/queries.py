@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import marts
 from tillhouse.plans.views import RetailData
 from tillhouse.reports import allocation, baskets, customers, estimates, inventory, monthly, products, revenue
 from tillhouse.sources.extract import last_load_id
@@ -29,7 +28,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue by the customer's gender and age at the time of sale."""
     data = RetailData(spark, data_dir)
-    return revenue.by_age_and_gender(data.sales_mart, data.customers)
+    return revenue.by_age_and_gender(data.sales, data.customers, data.products)
 
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def warehouse_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each SKU's remaining stock lasts, and how much to reorder."""
     data = RetailData(spark, data_dir)
-    return inventory.stock_cover(marts.stock_available(data.sales, data.products, data.stock), data.sales, data.products)
+    return inventory.stock_cover(data.sales, data.products, data.stock)
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +99,12 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.movements(RetailData(spark, data_dir).read("stock_feed"))
 
 
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's change of stock between two counts, set against its sales, to find deliveries and losses."""
+    data = RetailData(spark, data_dir)
+    return inventory.unexplained_stock(data.sales, data.products, data.read("stock_feed"))
+
+
 def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's stock allocated to its sales in time order."""
     data = RetailData(spark, data_dir)

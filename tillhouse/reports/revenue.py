@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
+from tillhouse.functions.money import line_amount
 from tillhouse.plans.current import dated
 from tillhouse.session import materialize
 
@@ -60,14 +61,15 @@ def top_products_by_region(mart: DataFrame, products: DataFrame, places: int = 5
     return winners.select("region", "sale_month", "place", "product_id", "product", "units")
 
 
-def by_age_and_gender(mart: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales, buyers and revenue by gender and by the decade of the customer's age on the day of the sale."""
-    sales = dated(mart).join(customers.select("customer_id", "birth_date"), "customer_id")
-    age = _completed_years(F.col("birth_date").cast("date"), F.col("sale_day"))
-    return sales.groupBy((age - age % 10).alias("age_band"), "gender").agg(
+def by_age_and_gender(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The mart's sales, buyers and revenue by gender and by the decade of the customer's age on the day of the sale."""
+    people = customers.select("customer_id", "gender", F.col("birth_date").cast("date"))
+    bought = dated(sales).join(products, "product_id", "left_semi").join(people, "customer_id")
+    age = _completed_years(F.col("birth_date"), F.col("sale_day"))
+    return bought.groupBy((age - age % 10).alias("age_band"), "gender").agg(
         F.count("*").alias("sale_count"),
         F.count_distinct("customer_id").alias("buyers"),
-        sum_or_zero("amount").alias("revenue"),
+        sum_or_zero(line_amount()).alias("revenue"),
     )
 
 

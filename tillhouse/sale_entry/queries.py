@@ -1,9 +1,14 @@
 """The sale entry jobs, each run on an extract."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.plans import bronze, refresh
+from tillhouse.plans.current import SALE_FIELDS
 from tillhouse.plans.views import RetailData
-from tillhouse.sale_entry import export, register, requests
+from tillhouse.sale_entry import export, list_care, register, requests, stock_check
 from tillhouse.sale_entry.lookups import Lookups
 from tillhouse.session import scratch_folder
 from tillhouse.sources.extract import Extract
@@ -34,13 +39,57 @@ def register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after first use, with the lookups read from their CSV files."""
     data, lake = Extract(spark, data_dir), Lake.scratch(spark)
-    lookups = Lookups.from_files(data.lookup_files("customers"), data.lookup_files("products"))
-    register.register(lake, data.read("sale_requests"), lookups)
+    register.register(lake, data.read("sale_requests"), _lookups_from_files(data))
     return register.registered_sales(lake)
 
 
+def register_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the form to the mart: each registered request as the next refresh of the shop's sales table shows it."""
+    data, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    register.register(lake, data.read("sale_requests"), Lookups.from_extract(data))
+    sales = register.registered_sales(lake)
+    sources = data.sources() | {"sales": bronze.as_load(sales.select(*SALE_FIELDS), load_id=1)}
+    refresh.raise_on_failure(refresh.refresh(lake, lambda: sources))
+    shown = sales.select("request_id", "sale_id").join(lake.gold("sales").read(), "sale_id", "left")
+    in_mart = F.col("hash_key").isNotNull().alias("in_mart")
+    return shown.select("request_id", "sale_id", in_mart, "customer", "region", "sku", "category", "amount")
+
+
+def request_stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that would be left after each waiting request, and which requests would oversell."""
+    data = RetailData(spark, data_dir)
+    accepted = requests.screen(data.read("sale_requests"), Lookups.from_extract(data)).passed
+    return stock_check.stock_after_requests(accepted, data.sales, data.products, data.stock)
+
+
+def request_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that requests were refused for although a list has them in another spelling."""
+    return _for_both_lists(Extract(spark, data_dir), list_care.name_suggestions)
+
+
+def ambiguous_request_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested names that belong to several ids, so that sales may be booked on the wrong one."""
+    return _for_both_lists(Extract(spark, data_dir), list_care.ambiguous_names)
+
+
+def price_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the form would charge or book differently once the next edition of the price list is in use."""
+    data = Extract(spark, data_dir)
+    return list_care.price_changes(Lookups.from_extract(data).products, _lookups_from_files(data).products)
+
+
 def export_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales exported as CSV, newest first, and read back with their place in the export."""
     folder = scratch_folder(spark, "export")
     export.export_sales(RetailData(spark, data_dir).sales, folder)
     return export.read_export(spark, folder)
+
+
+def _lookups_from_files(data: Extract) -> Lookups:
+    return Lookups.from_files(data.lookup_files("customers"), data.lookup_files("products"))
+
+
+def _for_both_lists(data: Extract, check: Callable[[DataFrame, DataFrame, str], DataFrame]) -> DataFrame:
+    waiting = data.read("sale_requests")
+    customers = check(waiting, data.read("customer_list"), "customer")
+    return customers.union(check(waiting, data.read("price_list"), "product"))

@@ -72,6 +72,16 @@ requests AS (
     LEFT JOIN (SELECT * FROM price_list WHERE product_id IS NOT NULL
                QUALIFY line_no = min(line_no) OVER (PARTITION BY product_name)) USING (product_name)
 ),
+-- The usable lines of both lookups, and how many requests ask each for a name.
+list_entries AS (
+    FROM (SELECT 'customer' AS list_name, line_no, customer_id AS id, customer_name AS name FROM customer_list
+          UNION ALL SELECT 'product', line_no, product_id, product_name FROM price_list)
+    WHERE id IS NOT NULL AND name IS NOT NULL
+),
+requested_names AS (
+    SELECT 'customer' AS list_name, customer_name AS name, count(*) AS requests FROM requests GROUP BY ALL
+    UNION ALL SELECT 'product', product_name, count(*) FROM requests GROUP BY ALL
+),
 -- Each answer of the endpoints with its outcome, the objects of the good ones, and their keys.
 answers AS (
     SELECT *, CASE WHEN http_status IS NULL THEN 'unreachable'
@@ -83,7 +93,10 @@ answers AS (
                         CASE json_type(body) WHEN 'ARRAY' THEN json_extract(body, '$[*]') ELSE [body::JSON] END END AS objects
           FROM api_responses)
 ),
-answer_objects AS (SELECT response_id, endpoint, load_id, unnest(objects) AS o FROM answers WHERE outcome = 'ok'),
+answer_objects AS (
+    SELECT response_id, endpoint, load_id, unnest(objects) AS o, generate_subscripts(objects, 1) AS place
+    FROM answers WHERE outcome = 'ok'
+),
 answer_fields AS (
     SELECT endpoint, load_id, name, json_type(o, '/' || replace(replace(name, '~', '~0'), '/', '~1')) AS json_kind,
            json_extract_string(o, '/' || replace(replace(name, '~', '~0'), '/', '~1')) AS json_text
