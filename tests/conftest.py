@@ -32,6 +32,12 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def large_lake(spark: SparkSession, tmp_path) -> Lake:
+    """A lake that treats every table as large."""
+    return Lake(spark, str(tmp_path / "lake"), small_table_rows=0)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep a few rows spread over all partitions, as many rows would be."""

@@ -1,5 +1,7 @@
 """Extracts that the tests build. Every name, address and corrupted value here is made up for the tests."""
 
+import csv
+import io
 import json
 import random
 from collections.abc import Mapping, Sequence
@@ -12,21 +14,30 @@ from tests.support import arrow_table
 from tillhouse.sources.extract import SCHEMAS
 
 LOADS = (-3, 0, 4, 40)
-NAMES = ("Ona Velt", "ona velt", " Ona Velt", "Zoë Brum", "Zoë Brum", "", "  ", 'Pim "P", Jr', "Ib\nOs", "\U0001f6d2 Ux")
+NAMES = (
+    *("Ona Velt", "ona velt", " Ona Velt", "Zoë Brum", "Zoe\u0308 Brum"),
+    *("", "  ", 'Pim "P", Jr', "Ib\nOs", "\U0001f6d2 Ux"),
+)
 PLACES = ("bad ORLEN", "Bad orlen", " velm", "üBER-all", "", "Velm ", "łom")
 SKUS = (*(f"K-{number}" for number in range(12)), "k-1", "K-1 ", "")
+BIRTH_DATES = ("2000-02-29", "2005-03-01", "1995-02-28", "2030-01-01", "0001-01-01")
+ODD_DATES = ("0000-01-01", "2001-02-30", "2001-2-3", "1999")
 ODD_TIMES = (
     *("", " ", "2025-01-05", "05.01.2025 10:00", "2025-02-30 10:00:00", "2025-01-05 24:00:00", "2025-01-05 23:59:60"),
-    *("2025-01-05T10:00:00", "2025-1-5 1:00:00", " 2025-01-05 10:00:00", "2025-01-05 10:00:00\n", "0000-01-01 00:00:00"),
+    *("2025-01-05T10:00:00", "2025-1-5 1:00:00", " 2025-01-05 10:00:00", "2025-01-05 10:00:00\n"),
     *('a,"b"\\', "two\r\nlines", "lone\rreturn", "～", "\U0001f6d2", "2025-01-05 10:00:00.5", "#", '""', "NULL"),
-    *("2025-03-30 02:00:00", "2025-03-30 03:00:00", "2024-10-27 02:00:00", "2024-10-27 02:59:59", "2024-10-27 03:00:00"),
-    *("2025-03-09 02:30:00", "2025-02-28 12:00:00", "2025-03-01 00:00:00"),
+    *("2025-03-30 02:00:00", "2025-03-30 03:00:00", "2024-10-27 02:00:00", "2024-10-27 02:59:59"),
+    *("2024-10-27 03:00:00", "2025-03-09 02:30:00", "2025-02-28 12:00:00", "2025-03-01 00:00:00"),
+    "0000-01-01 00:00:00",
 )
 ODD_NUMBERS = (
-    *("7", "7.0", "7.", "+7", "-007", " 7 ", "7\t", "7\n", "2.5", "2.50", ".5", "1,50", "1e3", "1e999", "NaN", "nan", "", " "),
-    *("Infinity", "1d", "0x1F", "٧", "9007199254740993", "9223372036854775807", "9223372036854775808", "-0"),
+    *("7", "7.0", "7.", "+7", "-007", " 7 ", "7\t", "7\n", "2.5", "2.50", ".5", "1,50", "1e3", "1e999", "NaN", "nan"),
+    *("", " ", "Infinity", "1d", "0x1F", "٧", "9007199254740993", "9223372036854775807", "9223372036854775808", "-0"),
+)
+ODD_BODIES = (
+    *("", " ", "[]", "{}", "7", '"up"', "null", "[1]"),
+    *("[{}, null]", "[[]]", '[{"a": 1}', '{"a": 1} x', "{}{}", "{}]"),
 )
-ODD_BODIES = ("", " ", "[]", "{}", "7", '"up"', "null", "[1]", "[{}, null]", "[[]]", '[{"a": 1}', '{"a": 1} x', "{}{}", "{}]")
 
 
 def write(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
@@ -38,49 +49,91 @@ def write(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Few, colliding values: nulls anywhere, hot keys, negative ids, and arrival numbers unrelated to the loads."""
-    chance = random.Random(seed)
+    make = _AwkwardRows(seed)
+    sales, requests = [make.sale() for _ in range(1800)], [make.request(number) for number in range(-5, 300)]
+    return {
+        "sale_records": [(*make.choice(sales), make.choice(LOADS)) for _ in range(2500)],
+        "customer_feed": make.feed([make.customer() for _ in range(50)], 90),
+        "product_feed": make.feed([make.product() for _ in range(60)], 110),
+        "stock_feed": make.feed([make.stock_count() for _ in range(90)], 200, LOADS[1:]),
+        "sale_requests": make.choices(requests, k=500),
+        "price_list": make.numbered([make.price_line() for _ in range(40)]),
+        "customer_list": make.numbered([(make.pick(*range(9)), make.pick(*NAMES[::3], "")) for _ in range(30)]),
+        "api_responses": [make.answer(number) for number in range(-3, 300)],
+        "stock_export": make.numbered([(make.document(),) for _ in range(400)]),
+        "lookup_files": make.numbered([make.lookup_file() for _ in range(60)]),
+        "sale_texts": make.numbered([make.sale_text() for _ in range(500)]),
+        "run_log": make.numbered([make.log_entry() for _ in range(300)]),
+    }
+
+
+class _AwkwardRows(random.Random):
+    def pick(self, *values):
+        """One of the values, or now and then a null."""
+        return None if self.random() < 0.08 else self.choice(values)
 
-    def pick(*values):
-        return None if chance.random() < 0.08 else chance.choice(values)
+    def feed(self, records: list[tuple], rows: int, loads: Sequence[int] = LOADS) -> list[tuple]:
+        return [(number, self.choice(loads), *self.choice(records)) for number in self.sample(range(-50, 5000), rows)]
 
-    def feed(records: list[tuple], rows: int, loads: Sequence[int] = LOADS) -> list[tuple]:
-        return [(number, chance.choice(loads), *chance.choice(records)) for number in chance.sample(range(-50, 5000), rows)]
+    def numbered(self, records: list[tuple]) -> list[tuple]:
+        return [(number, *self.choice(records)) for number in self.sample(range(-9, 999), len(records))]
 
-    def numbered(records: list[tuple]) -> list[tuple]:
-        return [(number, *chance.choice(records)) for number in chance.sample(range(-9, 999), len(records))]
+    def moment(self) -> datetime:
+        days = self.choice((0, 1, 40, 130, 150, 154, 175))
+        return datetime(2024, 10, 27) + timedelta(days=days, minutes=30 * self.randrange(7))
 
-    def moment() -> datetime:
-        return datetime(2024, 10, 27) + timedelta(days=chance.choice((0, 1, 40, 130, 150, 154, 175)), minutes=30 * chance.randrange(7))
+    def customer(self) -> tuple:
+        email = self.pick(*(f"{letter}@x.test" for letter in "abcdefghijklm"), "A@x.test ", "", " ")
+        person = self.pick(*NAMES), email, self.pick("f", "F", "m"), self.pick(*BIRTH_DATES, *ODD_DATES)
+        return self.pick(*range(-1, 20)), *person, self.pick(*PLACES), self.pick(*NAMES[-2:])
 
-    def sale() -> tuple:
-        when = pick(*ODD_TIMES) if chance.random() < 0.15 else str(moment())
-        sale_id = pick(10, chance.randrange(-70, 1500), chance.randrange(-70, 1500))
-        product_id = pick(1, chance.randrange(5), chance.randrange(-2, 18))
-        return sale_id, pick(*range(-2, 22)), product_id, pick(-1, 0, 1, 1, 2, 3, 40), pick(0.0, 0.125, 2.5, 2.5, 7.5, 19.99, -1.0, 1e7), when
+    def product(self) -> tuple:
+        kind = self.pick(*PLACES), self.pick("a", "A"), self.pick("b", "b "), self.pick(2020, 2021)
+        return self.pick(*range(-1, 24)), self.pick(*NAMES, "long " * 8000), self.pick(*SKUS), *kind
 
-    def request(request_id: int) -> tuple:
-        start = datetime(2025, 10, 26) + timedelta(minutes=30 * chance.choice((0, 1, 2, 3, 7, 8, 20)))
-        when = start + timedelta(microseconds=chance.choice((0, 0, 1, 999_999, 10_000_000, 10_000_001, 25_000_000)))
-        return request_id, when, pick(*NAMES, *NAMES[:1] * 8), pick(*NAMES, *NAMES[:1] * 8), pick(-1, 0, 1, 1, 1, 3)
+    def stock_count(self) -> tuple:
+        time = self.pick("pending", "2024-02-31T00:00:00Z", "2024-10-27 00:30:00", *[f"{self.moment():%FT%TZ}"] * 20)
+        position = self.pick(*SKUS), self.pick("North", "north", "")
+        return f"id{self.randrange(25)}", *position, self.pick(-5, 0, 7, 90, 400), self.pick(0.0, 1.1, 2.3), time
 
-    def record(keys: Mapping[str, Sequence]) -> dict:
-        return {key: pick(*keys[key]) for key in chance.sample(sorted(keys), len(keys) - chance.randrange(3))}
+    def sale(self) -> tuple:
+        when = self.pick(*ODD_TIMES) if self.random() < 0.15 else str(self.moment())
+        sale_id = self.pick(10, self.randrange(-70, 1500), self.randrange(-70, 1500))
+        product_id = self.pick(1, self.randrange(5), self.randrange(-2, 18))
+        price = self.pick(0.0, 0.125, 2.5, 2.5, 7.5, 19.99, -1.0, 1e7)
+        return sale_id, self.pick(*range(-2, 22)), product_id, self.pick(-1, 0, 1, 1, 2, 3, 40), price, when
 
-    def spelled(value: object) -> str:
-        return json.dumps(value, indent=chance.choice((None, 1)), ensure_ascii=chance.random() < 0.5)
+    def sale_text(self) -> tuple:
+        return *[self.pick(*["1"] * 70, *ODD_NUMBERS) for _ in range(5)], self.pick(*ODD_TIMES[:3])
 
-    def answer(response_id: int) -> tuple:
-        endpoint, load_id = chance.choice(("customers", "products", "Other feed")), chance.choice(LOADS)
+    def request(self, request_id: int) -> tuple:
+        start = datetime(2025, 10, 26) + timedelta(minutes=30 * self.choice((0, 1, 2, 3, 7, 8, 20)))
+        when = start + timedelta(microseconds=self.choice((0, 0, 1, 999_999, 10_000_000, 10_000_001, 25_000_000)))
+        names = (*NAMES, *NAMES[:1] * 8)
+        return request_id, when, self.pick(*names), self.pick(*names), self.pick(-1, 0, 1, 1, 1, 3)
+
+    def price_line(self) -> tuple:
+        return self.pick(*range(26)), self.pick(*NAMES[:8]), self.pick(2.675, 0.005, 1e7, -1.005, 0.0001)
+
+    def log_entry(self) -> tuple:
+        step = f"pipeline_{self.choice(('bronze', 'silver', 'gold', 'Gold'))}"
+        return step, self.choice(("SUCCESS", "SUCCESS", "ERROR", "error")), None, self.moment()
+
+    def answer(self, response_id: int) -> tuple:
+        endpoint, load_id = self.choice(("customers", "products", "Other feed")), self.choice(LOADS)
         ids = (*[1, 2, 2**53 + 1] * 12, "7", 7.0, 2**63, True)
-        keys = {"customer_id": ids, "Email": ("a@x.test", 5, 2.5, False), "product_ID": ids, "sk u": SKUS[:2], "model_year": (2020,)}
+        keys = {"customer_id": ids, "Email": ("a@x.test", 5, 2.5, False)}
+        keys |= {"product_ID": ids, "sk u": SKUS[:2], "model_year": (2020,)}
         if load_id >= 0:
-            keys |= {"email": ("e",), " Eco--Score ": (1,) if load_id < 40 else (1.5,), "ecoScore": ([1], {"a": 1}), "a.b`c": (True,)}
-            keys |= {"load_id": (1,) if load_id < 4 else ("one",), "never": (None,), "": (1,), "Größe": ("L",)}
-        good = chance.choice((record(keys), [record(keys) for _ in range(3)]))
-        body = pick(*ODD_BODIES) if chance.random() < 0.35 else spelled(good)
-        return response_id, load_id, endpoint, f"https://feeds.test/{response_id}", pick(*[200] * 8, 399, 400, 503), body
-
-    def document() -> tuple:
+            keys |= {"email": ("e",), " Eco--Score ": (1,) if load_id < 40 else (1.5,), "ecoScore": ([1], {"a": 1})}
+            keys |= {"load_id": (1,) if load_id < 4 else ("one",), "never": (None,)}
+            keys |= {"": (1,), "Größe": ("L",), "a.b`c": (True,)}
+        good = self.choice((self._object(keys), [self._object(keys) for _ in range(3)]))
+        body = self.pick(*ODD_BODIES) if self.random() < 0.35 else self._json(good)
+        status = self.pick(*[200] * 8, 399, 400, 503)
+        return response_id, load_id, endpoint, f"https://feeds.test/{response_id}", status, body
+
+    def document(self) -> str | None:
         keys = {
             "_id": ({"$oid": "ab"}, "ab", 12, "12", {"$oid": 5}, 1.5, [1]),
             "sku": (*SKUS[:2], 5, True),
@@ -88,38 +141,20 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             "unit_cost_price": (5, 5.0, 0.1, 1e22, "5"),
             "SKU": ("other",),
         }
-        return (pick(*ODD_BODIES, '[{"_id": 1}]') if chance.random() < 0.15 else spelled(record(keys)),)
-
-    births = ("2000-02-29", "2005-03-01", "1995-02-28", "2030-01-01", "0001-01-01", "0000-01-01", "2001-02-30", "2001-2-3", "1999")
-    emails = (*(f"{letter}@x.test" for letter in "abcdefghijklm"), "A@x.test ", "", " ")
-    customers = [
-        (pick(*range(-1, 20)), pick(*NAMES), pick(*emails), pick("f", "F", "m"), pick(*births), pick(*PLACES), pick(*NAMES[-2:]))
-        for _ in range(50)
-    ]
-    products = [
-        (pick(*range(-1, 24)), pick(*NAMES, "long " * 8000), pick(*SKUS), pick(*PLACES), pick("a", "A"), pick("b", "b "), pick(2020, 2021))
-        for _ in range(60)
-    ]
-    updates = ("pending", "2024-02-31T00:00:00Z", "2024-10-27 00:30:00", *[f"{moment().isoformat()}Z" for _ in range(20)])
-    stock = [
-        (f"id{chance.randrange(25)}", pick(*SKUS), pick("North", "north", ""), pick(-5, 0, 7, 90, 400), pick(0.0, 1.1, 2.3), pick(*updates))
-        for _ in range(90)
-    ]
-    sales, requests = [sale() for _ in range(1800)], [request(number) for number in range(-5, 300)]
-    texts = [(*[pick(*["1"] * 70, *ODD_NUMBERS) for _ in range(5)], pick(*ODD_TIMES[:3])) for _ in range(500)]
-    return {
-        "sale_records": [(*chance.choice(sales), chance.choice(LOADS)) for _ in range(2500)],
-        "customer_feed": feed(customers, 90),
-        "product_feed": feed(products, 110),
-        "stock_feed": feed(stock, 200, LOADS[1:]),
-        "sale_requests": [chance.choice(requests) for _ in range(500)],
-        "price_list": numbered([(pick(*range(26)), pick(*NAMES[:8]), pick(2.675, 0.005, 1e7, -1.005, 0.0001)) for _ in range(40)]),
-        "customer_list": numbered([(pick(*range(9)), pick(*NAMES[:8])) for _ in range(30)]),
-        "api_responses": [answer(number) for number in range(-3, 300)],
-        "stock_export": numbered([document() for _ in range(400)]),
-        "sale_texts": numbered(texts),
-        "run_log": [
-            (number, f"pipeline_{chance.choice(('bronze', 'silver', 'gold', 'Gold'))}", chance.choice(("SUCCESS", "SUCCESS", "ERROR", "error")), None, moment())
-            for number in chance.sample(range(-9, 999), 300)
-        ],
-    }
+        return self.pick(*ODD_BODIES, '[{"_id": 1}]') if self.random() < 0.15 else self._json(self._object(keys))
+
+    def lookup_file(self) -> tuple:
+        thing = self.choice(("customer", "product"))
+        numbers = (*"123456789" * 4, *filter(str.isascii, ODD_NUMBERS))
+        columns = {f"{thing}_id": numbers, f"{thing}_name": (*NAMES[:4], *NAMES[5:9]), "price": numbers, "x,": ("y",)}
+        header, text = self.sample(sorted(columns), self.choice((2, 4, 4))), io.StringIO()
+        quoting = self.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
+        rows = [[self.choice(columns[name]) for name in self.pick(header) or ()] for _ in range(self.randrange(8))]
+        csv.writer(text, quoting=quoting, lineterminator=self.choice(("\n", "\r\n"))).writerows([header, *rows])
+        return f"{thing}s", self.pick(text.getvalue().encode("latin-1"))
+
+    def _object(self, keys: Mapping[str, Sequence]) -> dict:
+        return {key: self.pick(*keys[key]) for key in self.sample(sorted(keys), len(keys) - self.randrange(3))}
+
+    def _json(self, value: object) -> str:
+        return json.dumps(value, indent=self.choice((None, 1)), ensure_ascii=self.random() < 0.5)

@@ -2,18 +2,24 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.extract import SCHEMAS
 
 # Columns whose values SQL cannot state, and what each must look like instead.
-OPEN_COLUMNS = {"hash_key": r"[0-9a-f]{32}", "row_id": r"\w+:[0-9a-f]{32}", "message": r"(?s)pipeline_.+", "sale_id": r"-?\d+"}
+OPEN_COLUMNS = {
+    "hash_key": r"[0-9a-f]{32}",
+    "row_id": r"\w+:[0-9a-f]{32}",
+    "message": r"(?s)pipeline_.+",
+    "sale_id": r"-?\d+",
+}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -33,6 +39,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in table.columns], strict=True))
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(result, column)]
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, dtype: str = "string") -> list:
+    """What a column function makes of each value, in the order given."""
+    numbered = frame(spark, f"place int, value {dtype}", *enumerate(values))
+    return [result for _, result in rows_of(numbered.select("place", function(F.col("value"))))]
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
@@ -60,7 +76,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     order = sorted(range(len(columns)), key=lambda index: pa.types.is_floating(table[columns[index]].type))
     found = in_order(zip(*[table[columns[index]].to_pylist() for index in order], strict=True))
     expected = in_order([row[index] for index in order] for row in expected)
-    assert len(found) == len(expected), f"{len(found)} rows, not {len(expected)}: {list(set(found) ^ set(expected))[:4]}"
+    assert len(found) == len(expected), f"only on one side: {list(set(found) ^ set(expected))[:4]}"
     for got, wanted in zip(found, expected, strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
     return len(found)

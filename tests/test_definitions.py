@@ -1,19 +1,24 @@
 """Every query against its SQL definition, on ordinary, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_matches_sql
 from tillhouse import catalog, definitions
+from tillhouse.session import in_parallel
 
 QUERIES = catalog.queries()
 DEFINITIONS = definitions.load()
 
 
-@pytest.mark.parametrize("extract", ["small_extract", "awkward_extract", "empty_extract"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_returns_the_rows_of_its_definition(spark, request, name, extract):
-    data_dir = request.getfixturevalue(extract)
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+def test_query_returns_the_rows_of_its_definition(spark, small_extract, awkward_extract, empty_extract, name):
+    def compare(data_dir: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+    comparisons = [partial(compare, data_dir) for data_dir in (small_extract, awkward_extract, empty_extract)]
+    assert sum(in_parallel(spark, comparisons)) > 0
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINITIONS)))
