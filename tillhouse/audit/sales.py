@@ -7,7 +7,7 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import line_amount
 from tillhouse.functions.times import SHOP_ZONE, parse_local_time, to_utc, wall_clock_kind
 from tillhouse.operators import running
-from tillhouse.operators.keyed import lookup_by
+from tillhouse.operators.keyed import lookup_by, with_own_shuffle
 from tillhouse.plans import current
 from tillhouse.plans.current import SALE_FIELDS
 from tillhouse.session import materialize, write_through
@@ -89,8 +89,9 @@ def price_outliers(sale_records: DataFrame, factor: float = 3) -> DataFrame:
     """The sales priced more than `factor` times above or below their product's median, as after a slipped point."""
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
+    medians = write_through(median_prices(current.sales(sale_records)))
     return (
-        sale_records.join(write_through(median_prices(current.sales(sale_records))), "product_id")
+        with_own_shuffle(sale_records.join(medians, "product_id"), ["product_id"])
         .select(*SALE_FIELDS, median, direction.alias("direction"))
         .where(F.col("direction").isNotNull())
         .distinct()
@@ -103,4 +104,5 @@ def _with_states(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
         unmatched = F.when(F.col(id_column).isNull(), "missing").otherwise("unknown")
         matched = sales.join(known.select(id_column, F.lit("ok").alias(state)), id_column, "left")
         sales = matched.withColumn(state, F.coalesce(state, unmatched))
-    return sales.withColumn("in_mart", (F.col("customer_state") == "ok") & (F.col("product_state") == "ok"))
+    in_mart = (F.col("customer_state") == "ok") & (F.col("product_state") == "ok")
+    return with_own_shuffle(sales, ["customer_id", "product_id"]).withColumn("in_mart", in_mart)

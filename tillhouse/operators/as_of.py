@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators import running
-from tillhouse.operators.keyed import large_groups, with_own_shuffle
+from tillhouse.operators.keyed import large_groups, split_off, with_own_shuffle
 from tillhouse.session import materialize
 
 # The most changes of one key that each of its rows is compared with.
@@ -24,9 +24,10 @@ def as_of_join(
     """
     changes = materialize(changes.select(key, time, value))
     busy = large_groups(changes, [key], short_history)
-    joined = join_spans(rows.join(busy, key, "left_anti"), changes.join(busy, key, "left_anti"), key, time)
+    quiet_rows, busy_rows = split_off(rows, busy, key)
+    quiet_changes, busy_changes = split_off(changes, busy, key)
+    joined = join_spans(quiet_rows, quiet_changes, key, time)
     if not busy.isEmpty():
-        busy_rows, busy_changes = rows.join(busy, key, "left_semi"), changes.join(busy, key, "left_semi")
         joined = joined.unionByName(_carry_forward(busy_rows, busy_changes, key, time, value))
     return joined.select(*rows.columns, value)
 

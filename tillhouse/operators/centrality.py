@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import BROADCAST_IDS, lookup_by
+from tillhouse.operators.keyed import BROADCAST_IDS, lookup_by, with_own_shuffle
 from tillhouse.session import materialize, write_through
 
 # Up to this many items their scores are broadcast. It also bounds a group, which can then be summed where it lies.
@@ -58,5 +58,5 @@ def _totals_in_place(linked: DataFrame, shares: DataFrame, group: list[str]) ->
 
 
 def _totals_by_joins(linked: DataFrame, shares: DataFrame, group: list[str]) -> DataFrame:
-    held = linked.join(shares, "item")
+    held = with_own_shuffle(linked.join(shares, "item"), ["item"])
     return held.join(lookup_by(held, group, F.sum("share").alias("total")), group)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bits import single_bit
-from tillhouse.operators.keyed import large_groups, lookup_by
+from tillhouse.operators.keyed import large_groups, lookup_by, with_own_shuffle
 
 TILE = 256
 
@@ -39,7 +39,7 @@ def frequent_pairs(members: DataFrame, group: Sequence[str], min_groups: int, ti
     """
     counts = lookup_by(members, ["item"], F.count("*").alias("groups"))
     frequent = members.join(counts.where(F.col("groups") >= min_groups), "item", "left_semi")
-    pairs = _overlaps(frequent, group, min(min_groups - 1, 63), tile).pairs
+    pairs = _overlaps(with_own_shuffle(frequent, ["item"]), group, min(min_groups - 1, 63), tile).pairs
     return pairs.where(F.col("shared") >= min_groups).drop("shared_masked")
 
 

@@ -1,4 +1,4 @@
-"""One row per key, reduced on the map side so that a hot key never gathers in one task."""
+"""Work by key that never gathers a hot key in one task: reducing on the map side, and joins that can be split."""
 
 from collections.abc import Sequence
 
@@ -10,32 +10,40 @@ from tillhouse.session import materialize
 # The most ids that are sent to every executor: 40 MB of values, and a few hundred as a hash table.
 BROADCAST_IDS = 5_000_000
 
+# The same for keys that may be text.
+BROADCAST_KEYS = 100_000
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Count a table of integer ids, and mark it for broadcast if the count allows it."""
-    count = ids.count()
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
+    """Count a table of keys, and mark it for broadcast if there are at most `limit`.
+
+    If there are none, the optimiser is told so and removes every join with the result.
+    """
+    count = keys.count()
     if count == 0:
-        return ids.limit(0)
-    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+        return keys.limit(0)
+    return F.broadcast(keys) if count <= limit else keys
 
 
 def large_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The keys that have more than `limit` rows, with their `count`.
+    """The keys that have more than `limit` rows, with their `count`. Usually there are few or none."""
+    return broadcast_if_few(materialize(frame.groupBy(*keys).count().where(F.col("count") > limit)), BROADCAST_KEYS)
 
-    Usually there are none. The optimiser is then told so, and removes every join with the result.
-    """
-    sizes = materialize(frame.groupBy(*keys).count().where(F.col("count") > limit))
-    return sizes.limit(0) if sizes.isEmpty() else sizes
+
+def split_off(frame: DataFrame, groups: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not among `groups`, and the rows whose key is."""
+    outside, inside = (with_own_shuffle(frame.join(groups, key, how), [key]) for how in ("left_anti", "left_semi"))
+    return outside, inside
 
 
-def with_own_shuffle(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare the result of an aggregate or window on `keys` for a join to a larger table on the same keys.
+def with_own_shuffle(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the next step from relying on how `frame` is partitioned by `keys`.
 
-    Adaptive execution splits the hot partition of a join only when both inputs come straight from a shuffle.
-    An aggregate would pass its partitioning on to the join and so switch that off. Returning the keys through an
-    identity expression gives this side a small shuffle of its own, and costs nothing if it is broadcast.
+    Adaptive execution splits the hot partition of a join only if both inputs come straight from a shuffle, and by
+    default only if no later step reuses the join's partitioning. Passing the keys through an identity expression
+    sees to either, before or after the join, and costs nothing where the join is a broadcast.
     """
-    return lookup.withColumns({key: F.greatest(key, key) for key in keys})
+    return frame.withColumns({key: F.greatest(key, key) for key in keys})
 
 
 def lookup_by(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

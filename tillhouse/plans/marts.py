@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_amount
-from tillhouse.operators.keyed import last_per_key, lookup_by
+from tillhouse.operators.keyed import last_per_key, lookup_by, with_own_shuffle
 
 CUSTOMER_COLUMNS = ("customer_id", "customer", "gender", "region")
 PRODUCT_COLUMNS = ("sku", "product_id", "product", "category", "sub_category", "brand", "model_year")
@@ -23,6 +23,7 @@ def sales_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     return (
         sales.join(customers.select(*CUSTOMER_COLUMNS), "customer_id")
         .join(products.select(*PRODUCT_COLUMNS), "product_id")
+        .transform(with_own_shuffle, ["customer_id", "product_id"])
         .withColumn("amount", line_amount())
         .select("sale_id", *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, "quantity", "price", "amount", "sale_date", *lineage)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators import running
-from tillhouse.operators.keyed import large_groups, lookup_by
+from tillhouse.operators.keyed import large_groups, lookup_by, split_off, with_own_shuffle
 from tillhouse.plans.current import dated
 from tillhouse.session import materialize
 
@@ -38,10 +38,11 @@ def allocate(sales: DataFrame, products: DataFrame, stock: DataFrame, short_queu
     while True:
         waiting = materialize(waiting)
         long_queues = large_groups(waiting, ["sku"], short_queue)
-        settled.append(_walk(waiting.join(long_queues, "sku", "left_anti")))
+        short, long = split_off(waiting, long_queues, "sku")
+        settled.append(_walk(short))
         if long_queues.isEmpty():
             break
-        first_part, waiting = _halve_stock(waiting.join(long_queues, "sku", "left_semi"))
+        first_part, waiting = _halve_stock(long)
         settled.append(first_part)
 
     return (
@@ -89,7 +90,7 @@ def _halve_stock(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     fits = F.col("fits")
     after = (on_hand - F.when(fits, quantity).otherwise(0)).alias("left")
     turns = lookup_by(queued.where(fits != small), ["sku"], F.min(F.struct("place", after)).alias("turn"))
-    judged = queued.join(turns, "sku", "left")
+    judged = with_own_shuffle(queued.join(turns, "sku", "left"), ["sku"])
 
     passed = F.coalesce(F.col("place") > F.col("turn.place"), F.lit(False))
     waits, filled = passed & (quantity <= F.col("turn.left")), fits & ~passed

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import line_amount
+from tillhouse.operators.keyed import with_own_shuffle
 from tillhouse.plans.current import dated
 from tillhouse.session import materialize
 
@@ -64,7 +65,8 @@ def top_products_by_region(mart: DataFrame, products: DataFrame, places: int = 5
 def by_age_and_gender(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The mart's sales, buyers and revenue by gender and by the decade of the customer's age on the day of the sale."""
     people = customers.select("customer_id", "gender", F.col("birth_date").cast("date"))
-    bought = dated(sales).join(products, "product_id", "left_semi").join(people, "customer_id")
+    of_products = dated(sales).join(products.select("product_id"), "product_id")
+    bought = with_own_shuffle(of_products.join(people, "customer_id"), ["customer_id"])
     age = _completed_years(F.col("birth_date"), F.col("sale_day"))
     return bought.groupBy((age - age % 10).alias("age_band"), "gender").agg(
         F.count("*").alias("sale_count"),
