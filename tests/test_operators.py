@@ -102,6 +102,13 @@ def test_partner_counts_are_exact_across_masked_and_tiled_groups(members, shared
     assert dict(rows_of(cooccurrence.partner_counts(members, ["basket"], tile=4))) == expected
 
 
+def test_given_pairs_are_found_in_narrow_and_in_wide_groups(spark, groups, members, shared):
+    pairs = [(high, low) for (low, high), count in shared.items() if count >= 3]
+    found = cooccurrence.occurrences(members, ["basket"], frame(spark, "item bigint, other bigint", *pairs), tile=4)
+    expected = [(no, *pair) for no, items in enumerate(groups) for pair in pairs if set(pair) <= set(items)]
+    assert rows_of(found, "basket", "item", "other") == sorted(expected)
+
+
 def test_one_huge_group_is_never_paired_up(spark):
     huge = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     members = huge.union(frame(spark, "basket int, item bigint", (1, 4), (1, 5)))

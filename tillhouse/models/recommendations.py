@@ -5,7 +5,7 @@ number of buyers times how strongly that customer leans to its group. Products a
 customer's best places are exact, because within a group the ranking is the same for everyone.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import with_days_ago
@@ -61,22 +61,38 @@ def best_new_products(purchases: DataFrame, groups: DataFrame, places: int) -> D
     """For each customer and `place`, the product with that rank of `score` among all that they have not bought."""
     shares = _shares(groups)
     share = F.get(F.lit([shares.get(group, 1.0) for group in range(GROUPS)]), "group")
-    tastes = _tastes(purchases.join(groups, "product_id"))
-    leanings = tastes.select("customer_id", F.posexplode("owned").alias("group", "owned"))
-
-    # Even if the customer owns a group's most bought products, this far down it there are `places` others.
-    depth = F.col("owned") + places
-    block_starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_BLOCK)))
-    ranks = F.explode(F.sequence("start", F.least(F.col("start") + (_RANKS_PER_BLOCK - 1), depth)))
-    wanted = leanings.withColumn("start", block_starts).repartition("customer_id", "start").withColumn("rank", ranks)
-
-    ranked = running.with_running(groups, [F.desc("buyers"), "product_id"], by=["group"], rank=running.total(F.lit(1)))
-    candidates = wanted.join(write_through(ranked), ["group", "rank"]).join(purchases, _PURCHASE, "left_anti")
-    scored = candidates.withColumn("score", F.col("buyers") * (F.col("owned") / share + PRIOR_PURCHASES))
+    score = F.col("buyers") * (F.col("owned") / share + PRIOR_PURCHASES)
+    by_buyers = [F.desc("buyers"), "product_id"]
+    ranked = write_through(running.with_running(groups, by_buyers, by=["group"], rank=running.total(F.lit(1))))
+    contenders = _contenders(_tastes(purchases.join(groups, "product_id")), ranked, score, places)
+    scored = contenders.join(purchases, _PURCHASE, "left_anti")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return scored.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= places)
 
 
+def _contenders(tastes: DataFrame, ranked: DataFrame, score: Column, places: int) -> DataFrame:
+    """The products that could be among each customer's best, with their `score`.
+
+    Down to a group's `depth` there are `places` products that the customer does not own. So nothing deeper can
+    win, and neither can a product of any group that scores less than the one at that depth.
+    """
+    leanings = tastes.select("customer_id", F.posexplode("owned").alias("group", "owned"))
+    at_depth = ranked.select("group", F.col("rank").alias("depth"), "buyers")
+    block_end = F.least(F.col("start") + (_RANKS_PER_BLOCK - 1), F.col("depth"))
+    return (
+        leanings.withColumn("depth", F.col("owned") + places)
+        .join(at_depth, ["group", "depth"], "left")
+        .withColumn("to_beat", F.zeroifnull(F.max(score).over(Window.partitionBy("customer_id"))))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
+        .drop("buyers")
+        .repartition("customer_id", "start")
+        .withColumn("rank", F.explode(F.sequence("start", block_end)))
+        .join(ranked, ["group", "rank"])
+        .where(score >= F.col("to_beat"))
+        .select(*_PURCHASE, score.alias("score"))
+    )
+
+
 def _tastes(grouped_purchases: DataFrame) -> DataFrame:
     """Per customer: their `purchases`, and how many of each group they have `owned`."""
     owned = F.array(*[F.count_if(F.col("group") == group) for group in range(GROUPS)])

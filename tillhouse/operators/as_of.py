@@ -24,8 +24,8 @@ def as_of_join(
     """
     changes = materialize(changes.select(key, time, value))
     busy = large_groups(changes, [key], short_history)
-    quiet_rows, busy_rows = split_off(rows, busy, key)
-    quiet_changes, busy_changes = split_off(changes, busy, key)
+    quiet_rows, busy_rows = split_off(rows, busy, [key])
+    quiet_changes, busy_changes = split_off(changes, busy, [key])
     joined = join_spans(quiet_rows, quiet_changes, key, time)
     if not busy.isEmpty():
         joined = joined.unionByName(_carry_forward(busy_rows, busy_changes, key, time, value))

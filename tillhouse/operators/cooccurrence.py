@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bits import single_bit
-from tillhouse.operators.keyed import large_groups, lookup_by, with_own_shuffle
+from tillhouse.operators.keyed import large_groups, lookup_by, split_off, with_own_shuffle
 
 TILE = 256
 
@@ -56,6 +56,18 @@ def partner_counts(members: DataFrame, group: Sequence[str], tile: int = TILE) -
     return together.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
+def occurrences(members: DataFrame, group: Sequence[str], pairs: DataFrame, tile: int = TILE) -> DataFrame:
+    """Each of the given pairs (`item`, `other`) with each group that holds both.
+
+    A group beyond `tile` items is only searched for each item's given partners.
+    """
+    group, as_other = list(group), {"item": "other"}
+    narrow, wide = split_off(members, large_groups(members, group, tile), group)
+    in_narrow = narrow.join(narrow.withColumnsRenamed(as_other), group).join(pairs, ["item", "other"], "left_semi")
+    in_wide = wide.join(pairs, "item").join(wide.withColumnsRenamed(as_other), [*group, "other"], "left_semi")
+    return in_narrow.unionByName(in_wide)
+
+
 def _overlaps(members: DataFrame, group: Sequence[str], masked_groups: int, tile: int) -> _Overlaps:
     group, by_size = list(group), [F.desc("count"), *group]
     wide = large_groups(members, group, tile)
@@ -85,10 +97,9 @@ def _pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
         F.pmod(F.xxhash64("item"), F.col("stripes")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)).alias("other"),
     )
-    tiles = dealt.groupBy(*group, F.least(own, other).alias("row"), F.greatest(own, other).alias("column")).agg(
-        F.collect_list(F.when(own <= other, F.col("item"))).alias("row_items"),
-        F.collect_list(F.when(own >= other, F.col("item"))).alias("column_items"),
-    )
-    met = tiles.withColumn("a", F.explode("row_items")).withColumn("b", F.explode("column_items"))
-    once = met.where((F.col("row") != F.col("column")) | (F.col("a") < F.col("b")))
-    return once.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    tiles = dealt.select(*group, F.least(own, other).alias("row"), F.greatest(own, other).alias("column"), "item", own)
+    # A broadcast would leave all tiles of an item in the task that read it.
+    across = tiles.withColumnsRenamed({"item": "partner", "own": "other"}).hint("merge")
+    once = (own < other) | ((F.col("row") == F.col("column")) & (F.col("item") < F.col("partner")))
+    met = tiles.join(across, [*group, "row", "column"]).where(once)
+    return met.select(F.least("item", "partner").alias("low"), F.greatest("item", "partner").alias("high"))

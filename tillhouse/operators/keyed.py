@@ -30,10 +30,10 @@ def large_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     return broadcast_if_few(materialize(frame.groupBy(*keys).count().where(F.col("count") > limit)), BROADCAST_KEYS)
 
 
-def split_off(frame: DataFrame, groups: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is not among `groups`, and the rows whose key is."""
-    outside, inside = (with_own_shuffle(frame.join(groups, key, how), [key]) for how in ("left_anti", "left_semi"))
-    return outside, inside
+def split_off(frame: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are not among `groups`, and the rows whose keys are."""
+    outside, inside = (frame.join(groups, list(keys), how) for how in ("left_anti", "left_semi"))
+    return with_own_shuffle(outside, keys), with_own_shuffle(inside, keys)
 
 
 def with_own_shuffle(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

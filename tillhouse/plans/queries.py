@@ -11,7 +11,7 @@ from tillhouse.plans import bronze, current, custom, gold, marts, refresh, sale_
 from tillhouse.plans.publish import publish
 from tillhouse.plans.run_log import BRONZE
 from tillhouse.plans.views import RetailData
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import in_parallel, materialize, write_through
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.extract import Extract, Sources, last_load_id, load_ids, split_at_last_load
 from tillhouse.storage import Lake
@@ -200,31 +200,16 @@ def gold_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three marts published to a throwaway database, and figures per category as read back from it."""
     data = RetailData(spark, data_dir)
-    sales = materialize(bronze.raw_records("sales", data.sale_records))
     rows = [
-        marts.sales_mart(sales, data.customers, data.products),
-        marts.stock_available(sales, data.products, data.stock),
-        marts.unsold_products(sales, _product_records(data)),
+        marts.sales_mart(bronze.raw_records("sales", data.sale_records), data.customers, data.products),
+        marts.stock_available(data.sales, data.products, data.stock),
+        marts.unsold_products(data.sale_records, _product_records(data)),
     ]
-    tables = dict(zip(gold.MARTS, in_parallel(spark, [partial(materialize, mart) for mart in rows]), strict=True))
+    tables = dict(zip(gold.MARTS, in_parallel(spark, [partial(write_through, mart) for mart in rows]), strict=True))
     with embedded_database(spark) as database:
         publish(database, tables)
-        read_back = [
-            database.read(spark, f"gold.{name}", split_by="product_id").select(
-                F.lit(name).alias("table_name"), "category", "product_id", "product", "brand"
-            )
-            for name in tables
-        ]
-        return materialize(
-            reduce(DataFrame.union, read_back)
-            .groupBy("table_name", "category")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct("product_id").alias("products"),
-                F.count_if(F.col("brand").isNull()).alias("null_brands"),
-                F.max(F.length("product")).alias("longest_name"),
-            )
-        )
+        published = {name: database.read(spark, f"gold.{name}", split_by="product_id") for name in tables}
+        return materialize(summaries.category_figures(published))
 
 
 def sql_defined_mart(spark: SparkSession, data_dir: str) -> DataFrame:

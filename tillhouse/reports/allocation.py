@@ -15,7 +15,7 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators import running
 from tillhouse.operators.keyed import large_groups, lookup_by, split_off, with_own_shuffle
 from tillhouse.plans.current import dated
-from tillhouse.session import materialize
+from tillhouse.session import write_through
 
 # The longest queue that one task walks through, a few megabytes.
 SHORT_QUEUE = 100_000
@@ -36,9 +36,9 @@ def allocate(sales: DataFrame, products: DataFrame, stock: DataFrame, short_queu
     )
     settled = []
     while True:
-        waiting = materialize(waiting)
+        waiting = write_through(waiting)
         long_queues = large_groups(waiting, ["sku"], short_queue)
-        short, long = split_off(waiting, long_queues, "sku")
+        short, long = split_off(waiting, long_queues, ["sku"])
         settled.append(_walk(short))
         if long_queues.isEmpty():
             break
@@ -85,7 +85,7 @@ def _halve_stock(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
     place, taken = running.total(F.lit(1)), running.total(small_units.cast("decimal(28,0)"))
     queued = running.with_running(waiting, _TURN, by=["sku"], place=place, taken=taken)
     on_hand = F.col("left") - F.col("taken") + small_units
-    queued = materialize(queued.withColumn("fits", quantity <= on_hand))
+    queued = write_through(queued.withColumn("fits", quantity <= on_hand))
 
     fits = F.col("fits")
     after = (on_hand - F.when(fits, quantity).otherwise(0)).alias("left")

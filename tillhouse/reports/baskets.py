@@ -77,20 +77,17 @@ def _pair_occurrences(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each frequent pair in each basket that holds it, as a `head` of one product and a last `item`.
 
     The head is the product with fewer frequent partners. No head then has more items than the square root of
-    twice the number of pairs, which bounds the lists that `_grown_by_one` gathers.
+    twice the number of pairs, however large a basket is.
     """
     ends = pairs.select("low", "high").toDF("item", "other").union(pairs.select("high", "low"))
     degrees = lookup_by(ends, ["item"], F.struct(F.count("*"), "item").alias("rank"))
     ranked = ends.join(degrees, "item").join(degrees.toDF("other", "other_rank"), "other")
-    upward = ranked.where(F.col("rank") < F.col("other_rank")).select("item", "other")
-    wanted = baskets.join(upward, "item").select(*BASKET, F.array("item").alias("head"), F.col("other").alias("item"))
-    return wanted.join(baskets, [*BASKET, "item"], "left_semi")
+    upward = write_through(ranked.where(F.col("rank") < F.col("other_rank")).select("item", "other"))
+    held = cooccurrence.occurrences(baskets.join(degrees, "item", "left_semi"), BASKET, upward)
+    return held.select(*BASKET, F.array("item").alias("head"), F.col("other").alias("item"))
 
 
 def _grown_by_one(occurrences: DataFrame) -> DataFrame:
-    siblings = occurrences.groupBy(*BASKET, "head").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return siblings.select("*", F.posexplode("items").alias("index", "joined")).select(
-        *BASKET,
-        F.array_append("head", F.col("joined")).alias("head"),
-        F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item"),
-    )
+    siblings = occurrences.withColumnRenamed("item", "joined").join(occurrences, [*BASKET, "head"])
+    ordered = siblings.where(F.col("joined") < F.col("item"))
+    return ordered.select(*BASKET, F.array_append("head", F.col("joined")).alias("head"), "item")
