@@ -72,6 +72,11 @@ def test_a_broken_endpoint_fails_the_refresh_and_stores_nothing(lake, run, saved
     assert "products.json" in message and lake.tables("bronze") == {}
 
 
+@pytest.mark.parametrize("stage", ["silver", "gold"])
+def test_a_stage_fails_without_the_layer_before_it(run, stage):
+    assert run(stage, "--attempts", 1) == 1
+
+
 def test_requests_can_be_registered_as_a_stream(lake, run, form_inputs):
     run("register-stream", *form_inputs, "--until-caught-up")
     assert rows_of(register.registered_sales(lake), "sale_id", "price") == [(1, 2.5)]

@@ -6,7 +6,7 @@ import pytest
 from tests.shop import lookups, request, sale
 from tests.support import frame, rows_of
 from tillhouse.sale_entry import export, list_care, register
-from tillhouse.sale_entry.lookups import first_match
+from tillhouse.sale_entry.lookups import Lookups, first_match
 
 
 def test_the_first_line_with_an_id_wins_even_without_a_price(spark):
@@ -25,6 +25,12 @@ def test_ids_continue_after_the_highest_and_a_rerun_uses_none(spark, large_lake)
     assert rows_of(large_lake.rejected("requests").read(), "request_id", "reason") == [(3, "bad_quantity")]
 
 
+def test_requests_refused_for_a_missing_lookup_are_registered_once_it_is_there(spark, lake):
+    requests = frame(spark, "sale_requests", request(1))
+    empty = Lookups.from_lists(frame(spark, "customer_list"), frame(spark, "price_list"))
+    assert [register.register(lake, requests, known) for known in (empty, lookups(spark))] == [(0, 1), (1, 0)]
+
+
 def test_ids_follow_utc_through_the_repeated_autumn_hour(spark, lake):
     times = {1: datetime(2025, 10, 26, 1, 10), 2: datetime(2025, 10, 26, 0, 50)}
     requests = [(request_id, time, "Ona", "Kite", 1) for request_id, time in times.items()]

@@ -9,7 +9,7 @@ from functools import partial
 from pathlib import Path
 
 from tillhouse import catalog
-from tillhouse.plans import custom, gold, refresh, run_log
+from tillhouse.plans import custom, refresh, run_log
 from tillhouse.plans.live import LiveSources
 from tillhouse.plans.publish import publish
 from tillhouse.sale_entry import export, register
@@ -69,9 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     options = command("export", _export, "export the registered sales as CSV, newest first")
     options.add_argument("--to", required=True, help="folder for the exports")
 
-    options = command("publish", _publish, "copy the three marts to a relational schema")
+    options = command("publish", _publish, "copy the marts, or the tables of another area, to a relational schema")
     options.add_argument("--database", type=Path, required=True, help="JSON file with the JDBC url and options")
-    options.add_argument("--schema", default="gold")
+    options.add_argument("--area", choices=AREAS, default="gold")
+    options.add_argument("--schema", help="by default the name of the area")
 
     options = command("sql", _sql, "store the result of a SQL text over the layers as a mart")
     options.add_argument("name")
@@ -136,8 +137,8 @@ def _stream(args: Namespace) -> None:
 def _register(args: Namespace) -> None:
     lake = _lake(args)
     requests = lake.spark.read.schema(SCHEMAS["sale_requests"]).parquet(args.requests)
-    accepted, rejected = register.register(lake, requests, _lookups(lake, args))
-    print(f"{accepted} requests accepted, {rejected} rejected")
+    stored = register.register(lake, requests, _lookups(lake, args))
+    print(f"Stored {stored.new_sales} new sales and {stored.new_rejections} new rejections")
 
 
 def _register_stream(args: Namespace) -> None:
@@ -152,7 +153,7 @@ def _export(args: Namespace) -> None:
 
 def _publish(args: Namespace) -> None:
     lake, database = _lake(args), Database(**json.loads(args.database.read_text()))
-    publish(database, {name: lake.gold(name).read() for name in gold.MARTS}, args.schema)
+    publish(database, {name: table.read() for name, table in lake.tables(args.area).items()}, args.schema or args.area)
 
 
 def _sql(args: Namespace) -> None:

@@ -6,6 +6,7 @@ A thing keeps its last record even if later loads leave it out, because the sour
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.evaluation import once
 from tillhouse.functions.times import parse_local_time
 from tillhouse.operators.keyed import last_per_key
 
@@ -19,11 +20,9 @@ def sales(sale_records: DataFrame) -> DataFrame:
 
 def dated(rows: DataFrame) -> DataFrame:
     """The rows whose `sale_date` can be read, with it as `sold_at`, `sale_day` and `sale_month` in shop time."""
-    # The optimiser would copy a plain column's expression into the filter, and every date would be parsed twice.
-    parsed_once = F.explode(F.array(parse_local_time(F.col("sale_date"))))
     day = F.col("sold_at").cast("date")
     return (
-        rows.withColumn("sold_at", parsed_once)
+        rows.withColumn("sold_at", once(parse_local_time(F.col("sale_date"))))
         .where(F.col("sold_at").isNotNull())
         .withColumns({"sale_day": day, "sale_month": F.trunc(day, "month")})
     )

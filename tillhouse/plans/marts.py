@@ -29,6 +29,11 @@ def sales_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     )
 
 
+def stock_held(stock: DataFrame) -> DataFrame:
+    """Each SKU's `current_stock` in all warehouses together."""
+    return stock.groupBy("sku").agg(F.sum("current_stock").alias("current_stock"))
+
+
 def units_sold(sales: DataFrame) -> DataFrame:
     """The total `quantity` of each product with a sale. It can stand in for the sales in the next two marts."""
     named = sales.where(F.col("product_id").isNotNull())
@@ -43,8 +48,7 @@ def stock_available(sales: DataFrame, products: DataFrame, stock: DataFrame) ->
     described = [F.min_by(name, "product_id").alias(name) for name in STOCK_PRODUCT_COLUMNS]
     sold = units_sold(sales).join(products, "product_id")
     per_sku = sold.groupBy("sku").agg(*described, F.sum("quantity").alias("amount"))
-    held = stock.groupBy("sku").agg(F.sum("current_stock").alias("current_stock"))
-    return with_available(per_sku.join(held, "sku"))
+    return with_available(per_sku.join(stock_held(stock), "sku"))
 
 
 def unsold_products(sales: DataFrame, product_records: DataFrame) -> DataFrame:

@@ -51,6 +51,8 @@ def run(lake: Lake, strict: bool = False) -> int:
 
     Sales that cannot be typed are set aside; with `strict` they fail the run before any sale is stored.
     """
+    if not any(lake.bronze(name).exists() for name in CLEANING):
+        raise FileNotFoundError(f"There is no raw layer in {lake.root}")
     return sum(in_parallel(lake.spark, [partial(catch_up, lake, name, strict) for name in CLEANING]))
 
 

@@ -91,7 +91,7 @@ def store_endpoints(lake: Lake, answers: DataFrame) -> dict[str, list[str]]:
     """
 
     def store_endpoint(endpoint: str, load_ids: list[int]) -> tuple[str, list[str]]:
-        table = lake.bronze(_free_name(f"api_{endpoint}", taken=()))
+        table = lake.bronze(_table_name(endpoint))
         for load_id in sorted(load_ids):
             store_load(table, answers.where((F.col("endpoint") == endpoint) & (F.col("load_id") == load_id)), load_id)
         conflicts = conflicting_keys(table)
@@ -114,7 +114,7 @@ def store_load(table: Table, answers: DataFrame, load_id: int, max_columns: int
             after[json_key] = before[json_key]._replace(data_type=_combined(before[json_key].data_type, data_type))
         else:
             taken = {"load_id", "_other", "_version", *(key.column for key in after.values())}
-            after[json_key] = _StoredKey(_free_name(json_key, taken, exact=False), json_key, data_type)
+            after[json_key] = _StoredKey(_column_name(json_key, taken), json_key, data_type)
 
     rows = answers.select("load_id", F.explode("objects").alias("object")).select(
         "load_id",
@@ -169,9 +169,16 @@ def _stored_keys(table: Table) -> dict[str, _StoredKey]:
     return {metadata["json_key"]: _StoredKey(**metadata) for metadata in described}
 
 
-def _free_name(raw: str, taken: Container[str], exact: bool = True) -> str:
-    """The snake-case name, with a digest of `raw` added if it is taken or, where `exact`, differs from `raw`."""
-    name = snake_case(raw)
-    if name and name not in taken and (name == raw or not exact):
-        return name
-    return f"{name}_{hashlib.md5(raw.encode()).hexdigest()[:8]}"
+def _table_name(endpoint: str) -> str:
+    name = f"api_{endpoint}"
+    return name if name == snake_case(name) else _unmistakable(name)
+
+
+def _column_name(json_key: str, taken: Container[str]) -> str:
+    name = snake_case(json_key)
+    return name if name and name not in taken else _unmistakable(json_key)
+
+
+def _unmistakable(raw: str) -> str:
+    """A snake-case name that other spellings of `raw` do not get."""
+    return f"{snake_case(raw)}_{hashlib.md5(raw.encode()).hexdigest()[:8]}"

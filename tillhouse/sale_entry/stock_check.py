@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators import running
 from tillhouse.operators.keyed import with_own_shuffle
 from tillhouse.plans import marts
@@ -13,8 +12,8 @@ def stock_after_requests(accepted: DataFrame, sales: DataFrame, products: DataFr
     """Each accepted request for a stocked SKU, with what is left of it once this and all earlier requests are sold."""
     skus = products.select("product_id", "sku")
     sold = marts.units_sold(sales).join(skus, "product_id").groupBy("sku").agg(F.sum("quantity").alias("sold"))
-    held = stock.groupBy("sku").agg(sum_or_zero("current_stock").alias("held"))
-    opening = held.join(sold, "sku", "left").select("sku", (F.col("held") - F.zeroifnull("sold")).alias("available"))
+    available = (F.zeroifnull("current_stock") - F.zeroifnull("sold")).alias("available")
+    opening = marts.stock_held(stock).join(sold, "sku", "left").select("sku", available)
     stocked = skus.join(with_own_shuffle(opening, ["sku"]), "sku")
 
     order = ["requested_at", "request_id"]

@@ -24,12 +24,17 @@ GATHERED_PARTS = 20
 # Stored with every row: the version that wrote it.
 _VERSION = "_version"
 
-# Hashes are most of a layer's bytes. Snappy leaves them as they are, and the fastest zstd halves them.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Hashes are most of a layer's bytes. Snappy and dictionaries gain nothing on them, and the fastest zstd halves them.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary#hash_key": "false",
+    "parquet.enable.dictionary#row_id": "false",
+}
 
 
 class SchemaConflict(ValueError):
-    """Incoming rows give a stored column another type."""
+    """Incoming rows do not fit the stored columns."""
 
 
 class Table:
@@ -241,6 +246,8 @@ def _size_class(part: Part) -> tuple:
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones."""
+    if _VERSION in incoming.names:
+        raise SchemaConflict(f"Column {_VERSION} is reserved")
     types = {column.name: column.dataType.simpleString() for column in stored}
     for column in incoming:
         arriving = column.dataType.simpleString()

@@ -49,17 +49,21 @@ def start_stock_available(
     """Keep each SKU's remaining stock, and whether it is `oversold`, in the mart `live_stock`."""
     sold, counts = lake.state("live_units_sold"), lake.state("live_stock_counts")
 
+    def summarize(sales: DataFrame) -> DataFrame:
+        per_product = marts.units_sold(sales).join(products.dropna(subset="sku"), "product_id")
+        return per_product.select("sku", F.col("quantity").alias("amount"))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sku").agg(F.sum("amount").alias("amount"))
+
     def add_sales(batch: DataFrame) -> None:
         counted = _count_once(lake.state("live_stock_sales"), batch, "product_id", "quantity")
-        fold_changes(sold, counted, ["product_id"], marts.units_sold, combine=marts.units_sold)
+        fold_changes(sold, counted, ["sku"], summarize, combine)
 
     def handle(batch: Sources) -> None:
         add_counts = partial(fold, counts, batch["stock"], ["sku"], current.stock)
         in_parallel(lake.spark, [partial(add_sales, batch["sales"]), add_counts])
-        available = marts.stock_available(sold.read(), products, counts.read())
-        oversold = F.coalesce(F.col("available") < 0, F.lit(False)).alias("oversold")
-        figures = available.select("sku", "amount", "current_stock", "available", oversold)
-        lake.gold("live_stock").upsert(figures, ["sku"])
+        _update_live_stock(lake.gold("live_stock"), sold, counts)
 
     return runner.start_together(lake, "live_stock", {"sales": sale_records, "stock": stock_feed}, handle, interval)
 
@@ -84,3 +88,13 @@ def _count_once(seen: Table, sale_records: DataFrame, *columns: str) -> Table:
     """Append the sales that `seen` does not have yet, with just the columns that the job needs."""
     bronze.merge(seen, bronze.raw_records("sales", sale_records).select(*bronze.HASH_KEY, "sale_id", *columns))
     return seen
+
+
+def _update_live_stock(mart: Table, sold: Table, counts: Table) -> None:
+    """Upsert the SKUs whose units sold or whose counts have changed since the mart was last written."""
+    sold_skus = sold.changes(mart.progress("sold")).select("sku")
+    touched = sold_skus.union(counts.changes(mart.progress("counts")).select("sku"))
+    held = marts.stock_held(counts.near(touched, ["sku"]))
+    rows = marts.with_available(sold.near(touched, ["sku"]).join(held, "sku"))
+    oversold = F.coalesce(F.col("available") < 0, F.lit(False))
+    mart.upsert(rows.withColumn("oversold", oversold), ["sku"], {"sold": sold.version(), "counts": counts.version()})

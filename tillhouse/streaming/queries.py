@@ -61,7 +61,7 @@ def stream_stock_available(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's remaining stock from streams of sales and stock counts."""
     data, lake = RetailData(spark, data_dir), Lake.scratch(spark)
     sales, stock = _replayed_all(data, "sale_records", "stock_feed")
-    products = materialize(data.products)
+    products = materialize(data.products.select("product_id", "sku"))
     live_marts.start_stock_available(lake, sales, stock, products, UNTIL_CAUGHT_UP).awaitTermination()
     return lake.gold("live_stock").read()
 
