@@ -44,13 +44,13 @@ def frequent_sets(baskets: DataFrame, min_baskets: int = 10) -> DataFrame:
     """Every set of two or more products that at least `min_baskets` baskets contain.
 
     Sets grow by one product per step, as in Zaki's Eclat: two frequent sets that differ only in their last
-    product are combined in each basket that holds both.
+    product, those two being a frequent pair, are combined in each basket that holds both.
     """
     pairs = write_through(cooccurrence.frequent_pairs(baskets, BASKET, min_baskets))
     found = [pairs.select(F.array("low", "high").alias("products"), F.col("shared").alias("baskets"))]
     occurrences = _pair_occurrences(baskets, pairs)
     while True:
-        grown = write_through(_grown_by_one(occurrences))
+        grown = write_through(_grown_by_one(occurrences, pairs))
         counts = grown.groupBy("head", "item").agg(F.count("*").alias("baskets"))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
         if frequent.isEmpty():
@@ -87,7 +87,8 @@ def _pair_occurrences(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     return held.select(*BASKET, F.array("item").alias("head"), F.col("other").alias("item"))
 
 
-def _grown_by_one(occurrences: DataFrame) -> DataFrame:
-    siblings = occurrences.withColumnRenamed("item", "joined").join(occurrences, [*BASKET, "head"])
-    ordered = siblings.where(F.col("joined") < F.col("item"))
-    return ordered.select(*BASKET, F.array_append("head", F.col("joined")).alias("head"), "item")
+def _grown_by_one(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
+    lower, higher = (occurrences.withColumnRenamed("item", end) for end in ("low", "high"))
+    siblings = lower.join(higher, [*BASKET, "head"]).where(F.col("low") < F.col("high"))
+    possible = siblings.join(pairs, ["low", "high"], "left_semi")
+    return possible.select(*BASKET, F.array_append("head", F.col("low")).alias("head"), F.col("high").alias("item"))

@@ -39,6 +39,9 @@ SOURCE_TABLES = {
     "sales": "sale_records",
 }
 
+# Tables of whole payloads, which cost far more to parse than their compressed size tells Spark.
+_PAYLOAD_TABLES = ("api_responses", "stock_export", "lookup_files")
+
 Sources = Mapping[str, DataFrame]
 
 
@@ -51,7 +54,11 @@ class Extract:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _PAYLOAD_TABLES and rows.rdd.getNumPartitions() < cores:
+            return rows.repartition(cores)
+        return rows
 
     def sources(self, *names: str) -> dict[str, DataFrame]:
         """The named sources of the refresh, or all four."""
