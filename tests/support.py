@@ -14,12 +14,7 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.extract import SCHEMAS
 
 # Columns whose values SQL cannot state, and what each must look like instead.
-OPEN_COLUMNS = {
-    "hash_key": r"[0-9a-f]{32}",
-    "row_id": r"\w+:[0-9a-f]{32}",
-    "message": r"(?s)pipeline_.+",
-    "sale_id": r"-?\d+",
-}
+OPEN_COLUMNS = {"message": r"(?s)pipeline_.+", "sale_id": r"-?\d+"}
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -70,7 +65,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     for name in set(result.columns) - set(columns):
         values = table[name].to_pylist()
         assert all(re.fullmatch(OPEN_COLUMNS[name], str(value)) for value in values), name
-        assert len(set(values)) == len(values) or name == "message" or "first_record_no" in columns, name
+        assert len(set(values)) == len(values) or name == "message", name
 
     # Exact columns first, so that a last digit cannot change which rows are compared.
     order = sorted(range(len(columns)), key=lambda index: pa.types.is_floating(table[columns[index]].type))

@@ -1,7 +1,8 @@
 WITH price_lines AS (
     SELECT * FROM price_list WHERE product_id IS NOT NULL QUALIFY line_no = min(line_no) OVER (PARTITION BY product_id)
 )
-SELECT 'not_priced' AS issue, product_id::VARCHAR AS subject FROM products LEFT JOIN price_lines USING (product_id) WHERE price IS NULL
+SELECT 'not_priced' AS issue, product_id::VARCHAR AS subject FROM products LEFT JOIN price_lines USING (product_id)
+WHERE price IS NULL
 UNION SELECT 'not_in_catalog', product_id::VARCHAR FROM price_lines ANTI JOIN products USING (product_id)
 UNION SELECT 'name_differs', product_id::VARCHAR FROM products JOIN price_lines USING (product_id)
       WHERE product IS DISTINCT FROM product_name

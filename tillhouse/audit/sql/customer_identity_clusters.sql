@@ -1,5 +1,6 @@
 WITH RECURSIVE marks AS (
-    SELECT customer_id, nullif(lower(trim(email, ' ')), '') AS email, nullif(lower(trim(c.customer, ' ')), '') AS name, birth_date
+    SELECT customer_id, nullif(lower(trim(email, ' ')), '') AS email, nullif(lower(trim(c.customer, ' ')), '') AS name,
+           birth_date
     FROM customers c
 ), links AS (
     SELECT a.customer_id, b.customer_id AS other FROM marks a JOIN marks b USING (email)

@@ -6,6 +6,7 @@ WITH timed AS (
     FROM run_log WINDOW by_id AS (ORDER BY id)
 )
 SELECT execution_time::DATE AS log_day, step, count(*) AS runs, count(*) FILTER (status = 'ERROR') AS errors,
-       max(execution_time) FILTER (status = 'SUCCESS') AS last_success, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds
+       max(execution_time) FILTER (status = 'SUCCESS') AS last_success, avg(seconds) AS mean_seconds,
+       max(seconds) AS max_seconds
 FROM timed
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, row_number() OVER (ORDER BY sale_id, load_id, sale_date, customer_id, product_id, quantity, price) AS place FROM sales
+    SELECT *, row_number()
+               OVER (ORDER BY sale_id, load_id, sale_date, customer_id, product_id, quantity, price) AS place FROM sales
 ), losers AS (
     SELECT * FROM placed QUALIFY sale_id IS NULL OR place > min(place) OVER (PARTITION BY sale_id)
 )

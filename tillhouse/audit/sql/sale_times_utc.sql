@@ -5,6 +5,7 @@ WITH readings AS (
     FROM sales
 )
 SELECT sale_id, customer_id, product_id, quantity, price, sale_date,
-       CASE WHEN sold_at IS NULL THEN 'invalid' ELSE ['skipped', 'plain', 'ambiguous'][len(instants) + 1] END AS time_kind,
+       CASE WHEN sold_at IS NULL THEN 'invalid'
+           ELSE ['skipped', 'plain', 'ambiguous'][len(instants) + 1] END AS time_kind,
        instants[1] AS sold_at_utc
 FROM readings

@@ -1,5 +1,6 @@
 WITH delivered AS (
-    SELECT 'customers' AS table_name, load_id, record_no, customer_id::VARCHAR AS entity_id, to_json(f) AS record FROM customer_feed f
+    SELECT 'customers' AS table_name, load_id, record_no, customer_id::VARCHAR AS entity_id, to_json(f) AS record
+    FROM customer_feed f
     UNION ALL SELECT 'products', load_id, record_no, product_id::VARCHAR, to_json(f) FROM product_feed f
     UNION ALL SELECT 'stock', load_id, record_no, object_id, to_json(f) FROM stock_feed f
 ), steps AS (

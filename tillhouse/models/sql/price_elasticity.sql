@@ -7,6 +7,7 @@ WITH months AS (
     SELECT category, product_id, x - avg(x) OVER own AS dx, y - avg(y) OVER own AS dy
     FROM months WINDOW own AS (PARTITION BY product_id) QUALIFY min(x) OVER own < max(x) OVER own
 )
-SELECT category, count(DISTINCT product_id) AS products, count(*) AS observations, sum(dx * dy) / sum(dx * dx) AS elasticity
+SELECT category, count(DISTINCT product_id) AS products, count(*) AS observations,
+       sum(dx * dy) / sum(dx * dx) AS elasticity
 FROM centred
 GROUP BY category

@@ -1,5 +1,6 @@
 WITH emails AS (
-    SELECT record_no, customer_id, lower(trim(email, ' ')) AS email, load_id FROM customer_feed WHERE customer_id IS NOT NULL
+    SELECT record_no, customer_id, lower(trim(email, ' ')) AS email, load_id FROM customer_feed
+    WHERE customer_id IS NOT NULL
 )
 SELECT 'append' AS write_mode, * EXCLUDE (load_id) FROM emails
 UNION ALL

@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT 'customers' AS table_name, count(*) AS row_count, NULL::BIGINT AS units FROM clean_customers WHERE is_last_copy
+    SELECT 'customers' AS table_name, count(*) AS row_count, NULL::BIGINT AS units FROM clean_customers
+    WHERE is_last_copy
     UNION ALL SELECT 'products', count(*), NULL FROM clean_products WHERE is_last_copy
     UNION ALL SELECT 'stock', count(*), sum(current_stock)::BIGINT
               FROM (SELECT DISTINCT * EXCLUDE (record_no, load_id) FROM stock_feed)

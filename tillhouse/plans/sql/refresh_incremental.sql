@@ -15,4 +15,5 @@ SELECT sale_id, customer_id, product_id, quantity, price, sale_date, m.region, m
 FROM sales_mart m LEFT JOIN old_customers c USING (customer_id) LEFT JOIN old_products p USING (product_id)
 WHERE m.load_id = (FROM last_load) OR c.record_no IS NULL OR p.record_no IS NULL
    OR (m.customer, m.gender, m.region, m.sku, m.product, m.category, m.sub_category, m.brand, m.model_year)
-      IS DISTINCT FROM (c.customer, c.gender, c.region, p.sku, p.product, p.category, p.sub_category, p.brand, p.model_year)
+      IS DISTINCT FROM (c.customer, c.gender, c.region, p.sku, p.product, p.category, p.sub_category, p.brand,
+          p.model_year)

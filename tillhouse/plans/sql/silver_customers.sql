@@ -1,2 +1 @@
--- Without hash_key, whose digits are the library's own.
 SELECT * EXCLUDE (is_last_copy) FROM clean_customers WHERE is_last_copy

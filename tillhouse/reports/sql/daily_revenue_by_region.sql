@@ -1,7 +1,9 @@
 WITH daily AS (
-    SELECT m.region, sale_day, count(*) AS sale_count, sum(amount) AS revenue FROM sales_mart m WHERE sale_day IS NOT NULL GROUP BY ALL
+    SELECT m.region, sale_day, count(*) AS sale_count, sum(amount) AS revenue FROM sales_mart m
+    WHERE sale_day IS NOT NULL GROUP BY ALL
 ), calendar AS (
-    SELECT r.region, unnest((SELECT generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY) FROM daily))::DATE AS sale_day
+    SELECT r.region, unnest((SELECT generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)
+               FROM daily))::DATE AS sale_day
     FROM (SELECT DISTINCT d.region FROM daily d) r
 )
 SELECT c.region, c.sale_day, coalesce(sale_count, 0) AS sale_count, coalesce(d.revenue, 0) AS revenue,

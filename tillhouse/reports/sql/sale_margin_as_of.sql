@@ -6,5 +6,6 @@ WITH costs AS (
       AND regexp_full_match(last_update_timestamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ')
     GROUP BY ALL
 )
-SELECT sale_id, customer_id, product_id, quantity, price, sale_date, p.sku, unit_cost, quantity * (price - unit_cost) AS margin
+SELECT sale_id, customer_id, product_id, quantity, price, sale_date, p.sku, unit_cost,
+       quantity * (price - unit_cost) AS margin
 FROM dated_sales LEFT JOIN products p USING (product_id) ASOF LEFT JOIN costs c ON c.sku = p.sku AND sold_at >= since

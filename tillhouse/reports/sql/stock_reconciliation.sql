@@ -6,7 +6,8 @@ WITH levels AS (
            current_stock - lag(current_stock) OVER (PARTITION BY sku, warehouse_location ORDER BY load_id) AS moved
     FROM levels
 ), counts AS (
-    SELECT sku, load_id, sum(moved)::BIGINT AS stock_change, lag(load_id) OVER (PARTITION BY sku ORDER BY load_id) AS since
+    SELECT sku, load_id, sum(moved)::BIGINT AS stock_change,
+           lag(load_id) OVER (PARTITION BY sku ORDER BY load_id) AS since
     FROM moves GROUP BY sku, load_id
 )
 SELECT c.sku, c.load_id, stock_change, coalesce(sum(quantity), 0)::BIGINT AS units_sold,

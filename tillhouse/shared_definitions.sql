@@ -1,10 +1,18 @@
 WITH RECURSIVE
--- Each sale once, with its time if that can be read.
+-- Each sale once, with its time if that can be read. Its hash spells the price as the JVM prints a double.
 sales AS (
     SELECT sale_id, customer_id, product_id, quantity, price, sale_date,
            min(load_id) AS load_id, max(load_id) AS last_load_id, count(*) AS copies, quantity * price AS amount,
-           CASE WHEN regexp_full_match(sale_date, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AND sale_date >= '0001'
-                THEN try_cast(sale_date AS TIMESTAMP) END AS sold_at
+           CASE WHEN regexp_full_match(sale_date, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+               AND sale_date >= '0001'
+                THEN try_cast(sale_date AS TIMESTAMP) END AS sold_at,
+           md5('{' || concat_ws(',',
+               '"customer_id":' || customer_id,
+               '"price":' || CASE WHEN price = 0 THEN '0.0'
+                                  WHEN abs(price) >= 1e-3 AND abs(price) < 1e7 THEN price::VARCHAR
+                                  ELSE regexp_replace(printf('%.14E', price), '(\.\d+?)0*E\+?(-?)0*', '\1E\2') END,
+               '"product_id":' || product_id, '"quantity":' || quantity,
+               '"sale_date":' || to_json(sale_date), '"sale_id":' || sale_id) || '}') AS hash_key
     FROM sale_records
     GROUP BY sale_id, customer_id, product_id, quantity, price, sale_date
 ),
@@ -22,24 +30,29 @@ clean_customers AS (
                upper(lower(region)[1]) || lower(region)[2:] AS region,
                CASE WHEN regexp_full_match(birth_date, '\d{4}-\d\d-\d\d') AND birth_date >= '0001'
                     THEN try_cast(birth_date AS TIMESTAMP) END AS birth_date),
+           md5(json_merge_patch('{}', to_json(
+               struct_pack(f.birth_date, f.customer, customer_id, email, gender, neighborhood, f.region)))) AS hash_key,
            record_no = max(record_no) OVER (
-               PARTITION BY customer_id, f.customer, email, gender, f.birth_date, f.region, neighborhood) AS is_last_copy
+               PARTITION BY customer_id, f.customer, email, gender, f.birth_date, f.region, neighborhood
+           ) AS is_last_copy
     FROM customer_feed f
 ),
 clean_products AS (
     SELECT record_no, load_id, product_id, product, sk_u AS sku, upper(category[1]) || lower(category[2:]) AS category,
            sub_category, brand, model_year,
+           md5(json_merge_patch('{}', to_json(
+               struct_pack(brand, f.category, model_year, product, product_id, sk_u, sub_category)))) AS hash_key,
            record_no = max(record_no) OVER (
                PARTITION BY product_id, product, sk_u, f.category, sub_category, brand, model_year) AS is_last_copy
     FROM product_feed f
 ),
 -- The current row of each customer, product and stock position.
 customers AS (
-    SELECT * EXCLUDE (load_id, is_last_copy) FROM clean_customers WHERE customer_id IS NOT NULL
+    SELECT * EXCLUDE (load_id, hash_key, is_last_copy) FROM clean_customers WHERE customer_id IS NOT NULL
     QUALIFY record_no = max(record_no) OVER (PARTITION BY customer_id)
 ),
 products AS (
-    SELECT * EXCLUDE (load_id, is_last_copy) FROM clean_products WHERE product_id IS NOT NULL
+    SELECT * EXCLUDE (load_id, hash_key, is_last_copy) FROM clean_products WHERE product_id IS NOT NULL
     QUALIFY record_no = max(record_no) OVER (PARTITION BY product_id)
 ),
 stock AS (
@@ -52,7 +65,8 @@ sales_mart AS (
     FROM sales s JOIN customers c USING (customer_id) JOIN products p USING (product_id)
 ),
 stock_mart AS (
-    SELECT p.sku, product_id, product, category, brand, model_year, amount, current_stock, current_stock - amount AS available
+    SELECT p.sku, product_id, product, category, brand, model_year, amount, current_stock,
+           current_stock - amount AS available
     FROM (SELECT min(product_id) AS product_id, sum(quantity)::BIGINT AS amount
           FROM sales JOIN products USING (product_id) GROUP BY sku)
     JOIN products p USING (product_id)
@@ -87,10 +101,12 @@ answers AS (
     SELECT *, CASE WHEN http_status IS NULL THEN 'unreachable'
                    WHEN http_status >= 400 THEN 'http_error'
                    WHEN objects IS NULL THEN 'bad_json'
-                   WHEN len(list_filter(objects, lambda o: json_type(o) IS DISTINCT FROM 'OBJECT')) > 0 THEN 'not_records'
+                   WHEN len(list_filter(objects,
+                       lambda o: json_type(o) IS DISTINCT FROM 'OBJECT')) > 0 THEN 'not_records'
                    ELSE 'ok' END AS outcome
     FROM (SELECT *, CASE WHEN json_valid(body) THEN
-                        CASE json_type(body) WHEN 'ARRAY' THEN json_extract(body, '$[*]') ELSE [body::JSON] END END AS objects
+                        CASE json_type(body) WHEN 'ARRAY' THEN json_extract(body, '$[*]')
+                            ELSE [body::JSON] END END AS objects
           FROM api_responses)
 ),
 answer_objects AS (

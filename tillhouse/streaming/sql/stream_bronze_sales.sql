@@ -1,2 +1 @@
--- Without hash_key, whose digits are the library's own.
-SELECT sale_id, customer_id, product_id, quantity, price, sale_date FROM sales
+SELECT sale_id, customer_id, product_id, quantity, price, sale_date, hash_key FROM sales

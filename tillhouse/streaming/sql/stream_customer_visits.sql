@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, requested_at > lag(requested_at) OVER (PARTITION BY customer_name ORDER BY requested_at) + INTERVAL 30 MINUTE AS starts
+    SELECT *, requested_at > lag(requested_at)
+               OVER (PARTITION BY customer_name ORDER BY requested_at) + INTERVAL 30 MINUTE AS starts
     FROM requests WHERE customer_name IS NOT NULL
 )
 SELECT customer_name, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS requests,
