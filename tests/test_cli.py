@@ -7,7 +7,7 @@ import pytest
 
 from tests.shop import request, sale
 from tests.support import frame, rows_of, values_of
-from tillhouse import catalog, cli
+from tillhouse import cli
 from tillhouse.plans import run_log
 from tillhouse.sale_entry import export, register
 from tillhouse.sources.database import embedded_database
@@ -65,6 +65,14 @@ def test_a_sale_travels_from_the_form_to_the_reporting_database(spark, lake, run
     assert values_of(export.read_export(spark, str(tmp_path / "exports")), "quantity") == [3]
 
 
+def test_a_newly_declared_field_becomes_a_column_and_leaves_other_hashes_alone(lake, run, saved, live):
+    run("bronze", "--live", live)
+    saved("products.json", [{"product_ID": 3, "sk u": "K-3"}, {"product_ID": 4, "weightGrams": 80}])
+    saved(live.name, json.loads(live.read_text()) | {"extra_fields": {"products": "weightGrams bigint"}})
+    assert [run("bronze", "--live", live), run("silver")] == [0, 0]
+    assert rows_of(lake.silver("products").read(), "product_id", "weight_grams") == [(3, None), (4, None), (4, 80)]
+
+
 def test_a_broken_endpoint_fails_the_refresh_and_stores_nothing(lake, run, saved, live):
     saved("products.json", '[{"product_ID": 3')
     assert run("refresh", "--live", live, "--attempts", 1) == 1
@@ -90,9 +98,12 @@ def test_the_layers_can_follow_landing_files(spark, lake, run, tmp_path):
     assert values_of(lake.silver("sales").read(), "sale_id") == [1]
 
 
-@pytest.mark.usefixtures("run")
-def test_named_queries_are_listed_and_can_be_stored(spark, small_extract, tmp_path, capsys):
+def test_the_documented_list_of_queries_is_current(capsys):
     cli.main(["list"])
-    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.queries())
+    assert capsys.readouterr().out == (Path(__file__).parent.parent / "QUERIES.md").read_text()
+
+
+@pytest.mark.usefixtures("run")
+def test_the_result_of_a_named_query_can_be_stored(spark, small_extract, tmp_path):
     cli.main(["query", "row_hash", "--extract", small_extract, "--output", str(tmp_path / "result")])
     assert "hash_key" in spark.read.parquet(str(tmp_path / "result")).columns

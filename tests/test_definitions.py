@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillhouse import catalog, definitions
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, scratch_folder
+from tillhouse.storage import Lake
 
 QUERIES = catalog.queries()
 DEFINITIONS = definitions.load()
@@ -21,6 +22,15 @@ def test_query_returns_the_rows_of_its_definition(spark, small_extract, awkward_
     assert sum(in_parallel(spark, comparisons)) > 0
 
 
+def test_incremental_jobs_return_the_same_rows_when_every_table_counts_as_large(spark, awkward_extract, monkeypatch):
+    def compare(name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, awkward_extract), DEFINITIONS[name], awkward_extract)
+
+    monkeypatch.setattr(Lake, "scratch", lambda spark: Lake(spark, scratch_folder(spark, "lake"), small_table_rows=0))
+    names = [name for name in DEFINITIONS if name.startswith("stream_") or name == "refresh_incremental"]
+    assert all(in_parallel(spark, [partial(compare, name) for name in names]))
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINITIONS)))
 def test_query_without_a_definition_finds_nothing_in_empty_tables(spark, empty_extract, name):
     assert QUERIES[name](spark, empty_extract).collect() == []

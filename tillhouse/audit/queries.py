@@ -15,29 +15,29 @@ from tillhouse.sources.extract import SOURCE_TABLES, Extract
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that drop out of the sales mart, and why."""
+    """Finds the revenue that the mart lacks because a sale's customer or product is missing or unknown."""
     data = RetailData(spark, data_dir)
     return sales.orphans(data.sale_records, data.customers, data.products)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, every source sales row as a repeat, an orphan or a row of the mart."""
+    """Proves for each month that delivered rows equal repeats plus orphans plus mart rows."""
     data = RetailData(spark, data_dir)
     return sales.reconciliation(data.sale_records, data.customers, data.products)
 
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each month's sales were after each load, which tells when a month can be closed."""
+    """Shows how complete each month's sales were after each load, which tells when a month can be closed."""
     return sales.month_completeness(RetailData(spark, data_dir).sales)
 
 
 def superseded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old versions of edited sales, which the mart counts beside the new ones."""
+    """Finds the old versions of edited sales, which the mart counts beside the new ones."""
     return sales.superseded(RetailData(spark, data_dir).sales)
 
 
 def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many answers, stock lines, text sales and requests a load would set aside, by reason."""
+    """Counts by reason what a load would set aside, to show which source needs attention."""
     data = Extract(spark, data_dir)
     screened = {
         f"{endpoint}_responses": responses.endpoint_records(data.read("api_responses"), endpoint)
@@ -50,33 +50,33 @@ def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's time in UTC, with those flagged that daylight saving makes ambiguous or impossible."""
+    """Places each sale on the UTC time line, marking those that a clock change leaves in doubt."""
     return sales.times_in_utc(RetailData(spark, data_dir).sales)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales whose price is far from the product's usual one."""
+    """Finds likely typing errors: prices over three times, or under a third of, the product's median."""
     return sales.price_outliers(RetailData(spark, data_dir).sale_records)
 
 
 def sale_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges missing from the sale ids, which point to lost or deleted sales."""
+    """Finds the runs of ids that no sale has, where sales may have been lost on the way."""
     return sale_ids.gaps(Extract(spark, data_dir).read("sale_records"))
 
 
 def sale_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh ids for the sales whose id is missing or was handed out twice."""
+    """Proposes new ids for sales that have none or share one, so that `sale_id` can become a key."""
     return sale_ids.repairs(Extract(spark, data_dir).read("sale_records"))
 
 
 def catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disagreements between the product source, the price list and the stock collection."""
+    """Cross-checks catalogue, price list and stock for products that cannot be sold or counted properly."""
     data = RetailData(spark, data_dir)
     return catalog.inconsistencies(data.products, data.read("price_list"), data.read("stock_feed"))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, variety and length of every column of the four sources, per load."""
+    """Measures every source column in every load, so that a source that starts to misbehave stands out."""
     data = Extract(spark, data_dir)
     profiles = [
         profile.column_profile(data.read(name)).select(F.lit(name).alias("table_name"), "*")
@@ -86,15 +86,15 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person behind each customer id."""
+    """Finds the person behind several customer accounts, so that nobody is counted or mailed twice."""
     return identities.identity_clusters(RetailData(spark, data_dir).customers)
 
 
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily runs, failures and durations of each refresh stage."""
+    """Sums up the run log by day and stage, to show whether refreshes are getting slower or less reliable."""
     return run_health.daily_health(Extract(spark, data_dir).read("run_log"))
 
 
 def refresh_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which refreshes kept failing."""
+    """Lists each spell of failed refreshes and how long readers went without fresh marts."""
     return run_health.outages(Extract(spark, data_dir).read("run_log"))

@@ -6,16 +6,38 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "sources", "sale_entry", "history", "audit", "reports", "models", "streaming")
+TOPICS = {
+    "plans": "The refresh",
+    "sources": "Lookup files",
+    "sale_entry": "Sale entry",
+    "streaming": "Streams",
+    "history": "History",
+    "audit": "Audits",
+    "reports": "Reports",
+    "models": "Models",
+}
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def queries() -> dict[str, Query]:
-    modules = [importlib.import_module(f"tillhouse.{package}.queries") for package in PACKAGES]
+    """Each query by its name. It takes a session and the folder of an extract."""
+    return {name: query for package in TOPICS for name, query in _queries_of(package).items()}
+
+
+def overview() -> str:
+    """What each query is for, by topic, as Markdown."""
+    lines = ["# Named queries"]
+    for package, topic in TOPICS.items():
+        lines += ["", f"## {topic}", ""]
+        lines += [f"- `{name}`: {query.__doc__}" for name, query in _queries_of(package).items()]
+    return "\n".join(lines)
+
+
+def _queries_of(package: str) -> dict[str, Query]:
+    module = importlib.import_module(f"tillhouse.{package}.queries")
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -177,8 +177,7 @@ def _query(args: Namespace) -> None:
 
 
 def _list(_: Namespace) -> None:
-    for name, query in catalog.queries().items():
-        print(f"{name}: {query.__doc__}")
+    print(catalog.overview())
 
 
 def _lake(args: Namespace) -> Lake:

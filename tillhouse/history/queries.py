@@ -18,19 +18,19 @@ _ID_COLUMNS = {"customers": "customer_id", "products": "product_id", "stock": "o
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each customer's contact details, with the loads for which each was valid."""
+    """Tells where each customer could be reached at any load, from the changes between full reads."""
     feed = RetailData(spark, data_dir).cleaned("customers")
     return versions.version_history(feed, "customer_id", ["email", "region", "neighborhood"])
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each product's SKU, name and category, with the loads for which each was valid."""
+    """Tells which SKU, name and category each product had at any load, for reading older documents."""
     feed = RetailData(spark, data_dir).cleaned("products")
     return versions.version_history(feed, "product_id", ["sku", "product", "category"])
 
 
 def source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each full read of the three feeds added, edited or removed."""
+    """Compares each read of a feed with the one before, which is the only way to see deletions."""
     changes = [
         versions.changes_between_loads(feed, _ID_COLUMNS[name]).select(F.lit(name).alias("table_name"), "*")
         for name, feed in Extract(spark, data_dir).sources(*_ID_COLUMNS).items()
@@ -39,20 +39,20 @@ def source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale with the region and category that were known when it was loaded."""
+    """Gives each sale the region and category of its own load, for reports that must not change afterwards."""
     data = RetailData(spark, data_dir)
     return lineage.sales_as_of_load(data.sales, data.cleaned("customers"), data.cleaned("products"))
 
 
 def sale_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row of the sales mart traced to the loads and source records it came from."""
+    """Explains a mart row: when its sale came, which records describe it, and since when it could be shown."""
     data = RetailData(spark, data_dir)
     sales = CLEANING["sales"](bronze.raw_records("sales", data.sale_records))
     return lineage.sale_lineage(sales, data.read("customer_feed"), data.read("product_feed"))
 
 
 def unsold_products_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored unsold list after it was replaced for each load in turn."""
+    """Replays the unsold list load by load, to show how long products wait for their first sale."""
     data, stored = RetailData(spark, data_dir), Lake.scratch(spark).gold("unsold_products")
     products = data.cleaned("products")
     history = UnsoldHistory(products, data.sale_records)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import capitalize, trim_to_null
-from tillhouse.operators.keyed import lookup_by
+from tillhouse.operators.keyed import with_own_shuffle
 from tillhouse.session import materialize
 
 # A word that every product has, so that one without any known word falls to the commonest category.
@@ -49,5 +49,7 @@ def _leading_categories(words: DataFrame) -> DataFrame:
     labelled = words.dropna().withColumnRenamed("known_category", "category")
     counts = labelled.groupBy("word", "category").agg(F.count("*").alias("products"))
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("products"), "category"))
-    leaders = F.collect_list(F.when(F.col("rank") <= 2, F.struct("category", "products"))).alias("leaders")
-    return lookup_by(counts.withColumn("rank", rank), ["word"], F.sum("products").alias("labelled"), leaders)
+    top_two = counts.withColumn("rank", rank).where(F.col("rank") <= 2)
+    leaders = top_two.groupBy("word").agg(F.collect_list(F.struct("category", "products")).alias("leaders"))
+    totals = counts.groupBy("word").agg(F.sum("products").alias("labelled"))
+    return with_own_shuffle(totals.join(leaders, "word"), ["word"])

@@ -7,31 +7,31 @@ from tillhouse.plans.views import RetailData
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's weekly demand, forecast for the latest four weeks and set beside what was sold."""
+    """Predicts units per product and week for planning orders, beside what the last four weeks really sold."""
     return demand.forecast(RetailData(spark, data_dir).sales)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for each customer, tested on the latest 90 days."""
+    """Picks ten untried products per customer, and marks those that they bought in the last 90 days."""
     return recommendations.recommend(RetailData(spark, data_dir).sales)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of buying again within 90 days, tested on the latest 90."""
+    """Estimates who will return within 90 days, so that the others can be won back in time."""
     return repeat_purchase.predict(RetailData(spark, data_dir).sale_records)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five customer segments from recency, frequency and spending."""
+    """Clusters buyers into five kinds by their habits, for campaigns that treat them differently."""
     return segments.segment_customers(RetailData(spark, data_dir).sales)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category that each product's name and brand suggest."""
+    """Guesses each product's category from its name and brand, to fill gaps and to question odd entries."""
     return categories.impute(RetailData(spark, data_dir).products)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's response of monthly demand to price changes."""
+    """Estimates by how many percent a category's units change when a price rises by one percent."""
     data = RetailData(spark, data_dir)
     return elasticity.by_category(data.sales, data.products)

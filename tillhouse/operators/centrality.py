@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import BROADCAST_IDS, lookup_by, with_own_shuffle
-from tillhouse.session import materialize, write_through
+from tillhouse.session import materialize, shuffle_partitions, write_through
 
 # Up to this many items their scores are broadcast. It also bounds a group, which can then be summed where it lies.
 FEW_ITEMS = BROADCAST_IDS // 2
@@ -48,8 +48,7 @@ def pagerank(
 
 
 def _grouped_in_memory(linked: DataFrame, group: list[str], rows: int) -> DataFrame:
-    most = int(linked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(math.ceil(rows / _ROWS_PER_TASK), most)
+    tasks = min(math.ceil(rows / _ROWS_PER_TASK), shuffle_partitions(linked.sparkSession))
     return linked.repartition(tasks, *group).sortWithinPartitions(*group).persist()
 
 

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,18 @@ from tillhouse.sources import documents, http, responses
 from tillhouse.sources.database import Database
 from tillhouse.storage import Lake
 
+# Where one load has two records for the same thing, the last in this order is the current one.
+_ANSWER_ORDER = ("url_no", "position")
+_STOCK_ORDER = ("last_update_timestamp", "object_id")
+
 
 @dataclass(frozen=True)
 class LiveSources:
     """Where the systems are.
 
     `stock` is the path of an export, or a collection's `uri`, `database` and `collection`. Without a
-    `sales_database`, the sales are those that sale entry has registered in the lake.
+    `sales_database`, the sales are those that sale entry has registered in the lake. `extra_fields` declares keys
+    that the 'customers', 'products' or 'stock' have gained, such as 'loyaltyTier string'; they become new columns.
     """
 
     customer_urls: Sequence[str]
@@ -29,6 +34,7 @@ class LiveSources:
     stock: str | Mapping[str, str]
     sales_database: Database | None = None
     sales_table: str = "sales"
+    extra_fields: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Self:
@@ -38,27 +44,31 @@ class LiveSources:
     def read(self, lake: Lake) -> dict[str, DataFrame]:
         """Read everything as a new load of `lake`. A failed answer or a bad document fails the load."""
         load_id = time.time_ns() // 1_000_000
-        stock = bronze.as_load(self._stock(lake), load_id)
         return {
-            "customers": _endpoint(lake, "customers", self.customer_urls, load_id),
-            "products": _endpoint(lake, "products", self.product_urls, load_id),
-            "stock": bronze.with_arrival_numbers(lake.bronze("stock"), stock, ["last_update_timestamp", "object_id"]),
+            "customers": self._endpoint(lake, "customers", self.customer_urls, load_id),
+            "products": self._endpoint(lake, "products", self.product_urls, load_id),
+            "stock": self._stock(lake, load_id),
             "sales": bronze.as_load(self._sales(lake), load_id),
         }
 
-    def _stock(self, lake: Lake) -> DataFrame:
+    def _endpoint(self, lake: Lake, name: str, urls: Sequence[str], load_id: int) -> DataFrame:
+        answers = http.fetch(lake.spark.createDataFrame(list(enumerate(urls)), "url_no bigint, url string"))
+        records = responses.read_records(answers, self._schema(name, responses.ENDPOINT_SCHEMAS[name])).strict()
+        numbered = bronze.with_arrival_numbers(lake.bronze(name), bronze.as_load(records, load_id), _ANSWER_ORDER)
+        return numbered.drop("position", *answers.columns)
+
+    def _stock(self, lake: Lake, load_id: int) -> DataFrame:
+        schema = self._schema("stock", documents.STOCK_SCHEMA)
         if isinstance(self.stock, str):
-            return documents.parse_documents(documents.read_export(lake.spark, self.stock)).strict()
-        return materialize(documents.read_collection(lake.spark, **self.stock))
+            records = documents.parse_documents(documents.read_export(lake.spark, self.stock), schema).strict()
+        else:
+            records = materialize(documents.read_collection(lake.spark, schema=schema, **self.stock))
+        return bronze.with_arrival_numbers(lake.bronze("stock"), bronze.as_load(records, load_id), _STOCK_ORDER)
 
     def _sales(self, lake: Lake) -> DataFrame:
         if self.sales_database is None:
             return sales_table(lake).read().select(*SALE_FIELDS)
         return self.sales_database.read(lake.spark, self.sales_table, split_by="sale_id")
 
-
-def _endpoint(lake: Lake, name: str, urls: Sequence[str], load_id: int) -> DataFrame:
-    answers = http.fetch(lake.spark.createDataFrame(list(enumerate(urls)), "url_no bigint, url string"))
-    records = bronze.as_load(responses.read_records(answers, responses.ENDPOINT_SCHEMAS[name]).strict(), load_id)
-    numbered = bronze.with_arrival_numbers(lake.bronze(name), records, ["url_no", "position"])
-    return numbered.drop("position", *answers.columns)
+    def _schema(self, name: str, usual_fields: str) -> str:
+        return f"{usual_fields}, {self.extra_fields[name]}" if name in self.extra_fields else usual_fields

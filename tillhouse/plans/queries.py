@@ -33,14 +33,14 @@ GROUP BY brand, model_year
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One full pass from the four sources to the three marts; the size of each table afterwards."""
+    """Builds a whole lake in one logged pass, and returns each table's rows and units as a health check."""
     lake = Lake.scratch(spark)
     refresh.raise_on_failure(refresh.refresh(lake, Extract(spark, data_dir).sources))
     return summaries.table_sizes(lake)
 
 
 def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A refresh with the last load on top of layers that hold the earlier ones; the mart rows that it changed."""
+    """Applies the last load to a lake of the earlier ones, and returns the mart rows that it added or restated."""
     lake = Lake.scratch(spark)
     earlier, last = split_at_last_load(Extract(spark, data_dir).sources())
     refresh.raise_on_failure(refresh.refresh(lake, lambda: earlier))
@@ -51,7 +51,7 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock mart after a refresh that takes in the feeds, and then the newer JSON answers and stock export."""
+    """Refreshes from the feeds and then the newer JSON deliveries, and returns the resulting stock mart."""
     data, lake = Extract(spark, data_dir), Lake.scratch(spark)
 
     def raw_stage() -> int:
@@ -64,24 +64,24 @@ def refresh_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw stage alone; how each raw table grew with each load."""
+    """Stores the four sources raw, and returns how much of each load was new."""
     lake, sources = Lake.scratch(spark), Extract(spark, data_dir).sources()
     bronze.run(lake, sources)
     return summaries.raw_growth(lake, sources)
 
 
 def bronze_api_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw customers table, unpacked from the endpoint's answers."""
+    """Stores the customers found in the endpoint's answers, leaving out any answer that cannot be trusted."""
     return _unpacked(spark, data_dir, "customers")
 
 
 def bronze_api_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw products table, unpacked from the endpoint's answers."""
+    """Stores the products found in the endpoint's answers, leaving out any answer that cannot be trusted."""
     return _unpacked(spark, data_dir, "products")
 
 
 def bronze_stock_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw stock table, loaded from an export of the document collection."""
+    """Stores the good lines of a stock export, with every kind of document id turned into text."""
     lake = Lake.scratch(spark)
     bronze.load_stock_export(lake, Extract(spark, data_dir).read("stock_export"), load_id=1)
     stored = lake.bronze("stock").read()
@@ -89,7 +89,7 @@ def bronze_stock_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered customer record's content hash, its first copy and its number of copies."""
+    """Shows which delivered customer records the raw layer takes for the same, by the hash that it merges on."""
     feed = Extract(spark, data_dir).read("customer_feed")
     hashed = feed.select("record_no", record_hash(bronze.record_fields(feed)).alias("hash_key"))
     copies = lookup_by(hashed, ["hash_key"], F.min("record_no").alias("first_record_no"), F.count("*").alias("copies"))
@@ -97,19 +97,19 @@ def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column name that each key of the endpoints' records gets, and which of them collide."""
+    """Previews the column that each JSON key would become, so that clashes are known before a load fails."""
     return undeclared.key_names(undeclared.good_answers(Extract(spark, data_dir).read("api_responses")))
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The endpoints' records stored without a declared schema; the columns and types after each load."""
+    """Stores the endpoints' records with whatever keys they have, and returns how the columns developed."""
     answers = undeclared.good_answers(Extract(spark, data_dir).read("api_responses"))
     undeclared.store_endpoints(Lake.scratch(spark), answers)
     return undeclared.schema_history(answers)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning stage over a stored raw layer; how much it changed in each table."""
+    """Cleans a stored raw layer, and returns how many rows of each table needed it."""
     lake = Lake.scratch(spark)
     bronze.run(lake, Extract(spark, data_dir).sources())
     silver.run(lake)
@@ -117,22 +117,22 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every customer, with the region capitalised and the birth date parsed."""
+    """Stores all customer versions with regions in one case and real birth dates, so that they can be grouped."""
     return _cleaned(spark, data_dir, "customers")
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every product, with the SKU column renamed and the category capitalised."""
+    """Stores all product versions with categories in one case and a `sku` that stock can be joined on."""
     return _cleaned(spark, data_dir, "products")
 
 
 def silver_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every stock document, without the document id."""
+    """Stores all stock counts without their document ids, which mean nothing outside the source."""
     return _cleaned(spark, data_dir, "stock")
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of a sales table that arrived as text, typed; those that cannot be typed are set aside."""
+    """Stores sales that arrived as text with proper numbers, setting aside those that would lose digits."""
     lake, texts = Lake.scratch(spark), Extract(spark, data_dir).read("sale_texts")
     records = texts.groupBy(*current.SALE_FIELDS).agg(F.min("row_no").alias("row_no"))
     silver.store(lake, "sales", materialize(records.withColumn("hash_key", record_hash(current.SALE_FIELDS))))
@@ -140,19 +140,19 @@ def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of the text sales table that cannot be typed, and why."""
+    """Names each unreadable number in the text sales and its fault, as a work list for the source's owner."""
     return sale_types.cast_errors(Extract(spark, data_dir).read("sale_texts"), row_key="row_no")
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart stage over a stored clean layer; each product as the three marts show it."""
+    """Builds the marts from a stored clean layer, and lines up what the three say about each product."""
     lake = _with_clean_layer(spark, Extract(spark, data_dir).sources())
     gold.run(lake)
     return summaries.products_across_marts(lake)
 
 
 def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales mart: every sale with its customer, its product and its amount."""
+    """Stores the table that most reports start from: each sale beside its current customer and product."""
     data, mart = RetailData(spark, data_dir), Lake.scratch(spark).gold("sales")
     sales = bronze.raw_records("sales", data.sale_records)
     mart.upsert(marts.sales_mart(sales, data.customers, data.products), bronze.HASH_KEY)
@@ -160,14 +160,14 @@ def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_stock_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock mart: each SKU's stock in all warehouses less all units sold."""
+    """Stores how many units of each SKU remain once everything sold is taken off its counts."""
     mart = Lake.scratch(spark).gold("stock")
     mart.upsert(_stock_available(Extract(spark, data_dir).sources()), ["sku"])
     return mart.read()
 
 
 def gold_stock_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock mart of the earlier loads after an upsert with that of all loads, and what became of each SKU."""
+    """Brings an older stock mart up to date, and tells for each SKU what that did to its row."""
     mart = Lake.scratch(spark).gold("stock")
     sources = Extract(spark, data_dir).sources("sales", "products", "stock")
     earlier, _ = split_at_last_load(sources)
@@ -178,27 +178,27 @@ def gold_stock_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_stock_by_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each single sale against each warehouse's stock of its SKU."""
+    """Tells for each sale whether each warehouse could have served it alone, ignoring all other sales."""
     data = RetailData(spark, data_dir)
     return marts.stock_by_sale(data.sales, data.products, data.stock)
 
 
 def gold_stock_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's latest stock count less its last sale."""
+    """Stores each SKU's newest count less its newest sale, for shops that recount after every sale."""
     data, mart = RetailData(spark, data_dir), Lake.scratch(spark).gold("stock")
     mart.upsert(marts.stock_after_last_sale(data.sale_records, data.products, data.stock), ["sku"])
     return mart.read()
 
 
 def gold_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unsold list: every version of each product that was never sold."""
+    """Stores every record of the products that nobody has bought, as candidates for delisting."""
     data, mart = RetailData(spark, data_dir), Lake.scratch(spark).gold("unsold_products")
     mart.replace(marts.unsold_products(data.sale_records, _product_records(data)))
     return mart.read().drop("hash_key", "row_id")
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three marts published to a throwaway database, and figures per category as read back from it."""
+    """Rehearses publishing: copies the marts to an in-process database and sums up what arrived there."""
     data = RetailData(spark, data_dir)
     rows = [
         marts.sales_mart(bronze.raw_records("sales", data.sale_records), data.customers, data.products),
@@ -213,13 +213,13 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_defined_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sell-through by brand and model year, as a mart that a SQL text defines over the clean layer."""
+    """Stores a mart written in plain SQL, which tells how much of each brand's yearly range has sold at all."""
     lake = _with_clean_layer(spark, Extract(spark, data_dir).sources("sales", "products"))
     return custom.store_sql_mart(lake, "sell_through", SELL_THROUGH_SQL).read()
 
 
 def custom_table_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A list of customers' email addresses, declared once in each write mode and loaded load by load."""
+    """Loads one user-defined email list in each of the three write modes, to show how they differ."""
 
     def emails(customers: DataFrame) -> DataFrame:
         known = customers.where(F.col("customer_id").isNotNull())

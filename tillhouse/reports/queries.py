@@ -10,29 +10,29 @@ from tillhouse.storage import Lake
 
 
 def daily_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per region, with quiet days filled in and a trailing seven-day total."""
+    """Gives each region an unbroken daily revenue series and a weekly sum, ready to be charted."""
     return revenue.daily_by_region(RetailData(spark, data_dir).sales_mart)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, buyers and revenue by category, sub-category and brand, with subtotals and a grand total."""
+    """Totals the mart at every level of the range, from a single brand up to the whole shop, for drilling down."""
     return revenue.rollup(RetailData(spark, data_dir).sales_mart)
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of each region and month."""
+    """Names the five products that moved most units in each region each month, for local assortments."""
     data = RetailData(spark, data_dir)
     return revenue.top_products_by_region(data.sales_mart, data.products)
 
 
 def revenue_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and revenue by the customer's gender and age at the time of sale."""
+    """Shows who the shop lives on, by gender and by how old buyers were when they bought."""
     data = RetailData(spark, data_dir)
     return revenue.by_age_and_gender(data.sales, data.customers, data.products)
 
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly product summary of the earlier loads, after it was brought up to date with the last."""
+    """Corrects stored monthly totals for a late load, and shows how many sales each total gained."""
     records, summary = RetailData(spark, data_dir).sale_records, monthly.summary_table(Lake.scratch(spark))
     last = last_load_id([records]) or 0
     monthly.build(summary, records.where(F.col("load_id") < last))
@@ -42,93 +42,93 @@ def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's price history, recovered from its sales."""
+    """Reconstructs when each product cost what, since the price list itself keeps no history."""
     return products.price_periods(RetailData(spark, data_dir).sales)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by revenue and classed A, B or C."""
+    """Separates the few products that earn 80% of revenue (A) from the next 15% (B) and the rest (C)."""
     return products.abc_classes(RetailData(spark, data_dir).sales)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buying customer scored from 1 to 5 on recency, frequency and spending."""
+    """Grades buyers in fifths by how lately, how often and how much they bought, for choosing whom to address."""
     return customers.rfm_scores(RetailData(spark, data_dir).sales)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's first-time buyers that buys again in each later month."""
+    """Follows each month's new buyers through the later months, to show how well the shop keeps them."""
     return customers.cohort_retention(RetailData(spark, data_dir).sale_records)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that customers buy on the same day, for cross-selling."""
+    """Finds products that often share a basket and how far beyond chance, to offer one with the other."""
     return baskets.bought_together(baskets.basket_items(RetailData(spark, data_dir).sale_records))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of products that are often bought on the same day, as candidates for bundles."""
+    """Finds combinations of any size that ten or more baskets hold, which might sell as a bundle."""
     return baskets.frequent_sets(baskets.basket_items(RetailData(spark, data_dir).sale_records))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of joint purchases."""
+    """Scores products by PageRank over shared baskets, to see which ones bring other sales with them."""
     return baskets.copurchase_rank(baskets.basket_items(RetailData(spark, data_dir).sale_records))
 
 
 def sale_margin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gross margin of each sale at the unit cost in force when it was made."""
+    """Works out what each sale earned, using the cost recorded before it rather than today's."""
     data = RetailData(spark, data_dir)
     return inventory.sale_margins(data.sales, data.products, data.read("stock_feed"))
 
 
 def warehouse_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock and its value per warehouse, and how much of it is in products that never sold."""
+    """Values each warehouse at cost, and shows the money that lies idle in goods nobody buys."""
     data = RetailData(spark, data_dir)
     return inventory.warehouse_value(data.sale_records, data.products, data.stock)
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each SKU's remaining stock lasts, and how much to reorder."""
+    """Tells buyers when each SKU runs out at the pace of the last four weeks, and what to order for four more."""
     data = RetailData(spark, data_dir)
     return inventory.stock_cover(data.sales, data.products, data.stock)
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inflow, outflow and stock-outs per warehouse and load."""
+    """Infers from consecutive counts how much went in and out of each warehouse, and what ran out."""
     return inventory.movements(RetailData(spark, data_dir).read("stock_feed"))
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's change of stock between two counts, set against its sales, to find deliveries and losses."""
+    """Sets each SKU's change of stock against its sales, to find deliveries and unexplained losses."""
     data = RetailData(spark, data_dir)
     return inventory.unexplained_stock(data.sales, data.products, data.read("stock_feed"))
 
 
 def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's stock allocated to its sales in time order."""
+    """Replays the sales against the stock, to show what a check at the till would have turned away."""
     data = RetailData(spark, data_dir)
     return allocation.allocate(data.sales, data.products, data.stock)
 
 
 def approx_buyers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each product's different customers."""
+    """Gauges each product's reach in customers with a sketch, at a fraction of an exact count's cost."""
     return estimates.buyers_by_product(RetailData(spark, data_dir).sale_records)
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each category's buyers over the trailing 30 days, from stored daily sketches."""
+    """Stores a sketch of buyers per category and day, and merges them into a 30-day audience."""
     data, sketches = RetailData(spark, data_dir), Lake.scratch(spark).gold("daily_buyers")
     sketches.replace(estimates.daily_buyer_sketches(data.sale_records, data.products))
     return estimates.rolling_buyers(sketches.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and upper quantiles of sale amounts per category."""
+    """Gauges what an ordinary, a large and an exceptional sale is worth in each category, without sorting."""
     data = RetailData(spark, data_dir)
     return estimates.amount_quantiles(data.sales, data.products)
 
 
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that dominate each load of sales, with approximate counts."""
+    """Spots in one pass the products that crowd a load, which are also the keys that skew its joins."""
     return estimates.hot_products(RetailData(spark, data_dir).sale_records)

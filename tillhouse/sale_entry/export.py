@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.running import number_file_rows
 from tillhouse.plans.current import SALE_FIELDS
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage.files import Folder, numbered
 
 SCHEMA = "sale_id bigint, customer_id bigint, product_id bigint, quantity bigint, price double, sale_date string"
@@ -18,6 +19,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -25,12 +27,17 @@ _DIALECT = {
 
 _NEWEST_FIRST = ("sale_date", "sale_id", "customer_id", "product_id", "quantity", "price")
 
+# Spark numbers its files with five digits, and any longer number would sort out of turn.
+_MOST_FILES = 100_000
+
 
 def export_sales(sales: DataFrame, folder: str) -> str:
     """Write the sales newest first, within each file and from file to file. Returns the folder of the files."""
-    target = f"{folder}/{numbered(Folder(sales.sparkSession, folder).last_number() + 1)}"
-    ordered = sales.select(*SALE_FIELDS).orderBy(*[F.desc_nulls_first(name) for name in _NEWEST_FIRST])
-    ordered.write.csv(target, emptyValue="", **_DIALECT)
+    spark, order = sales.sparkSession, [F.desc_nulls_first(name) for name in _NEWEST_FIRST]
+    target = f"{folder}/{numbered(Folder(spark, folder).last_number() + 1)}"
+    file_limit = [_MOST_FILES] if shuffle_partitions(spark) > _MOST_FILES else []
+    ordered = sales.select(*SALE_FIELDS).repartitionByRange(*file_limit, *order).sortWithinPartitions(*order)
+    ordered.write.options(**_DIALECT).csv(target, emptyValue="")
     return target
 
 

@@ -16,20 +16,20 @@ from tillhouse.storage import Lake
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request, accepted or with the first reason to refuse it."""
+    """Tells whether each request would become a sale and, if not, what its sender has to correct first."""
     data = Extract(spark, data_dir)
     validated = requests.validate(data.read("sale_requests"), Lookups.from_extract(data))
     return validated.select("request_id", "customer_name", "product_name", "quantity", "accepted", "reject_reason")
 
 
 def quote_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit price, total and local time of each request."""
+    """Prices each request as the form would show it to the buyer, without registering anything."""
     data = Extract(spark, data_dir)
     return requests.quote(data.read("sale_requests"), Lookups.from_extract(data))
 
 
 def register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that the requests add to a table of the existing sales."""
+    """Registers the valid requests after the existing sales, and returns the new rows."""
     data, lake = Extract(spark, data_dir), Lake.scratch(spark)
     register.take_over(lake, data.read("sale_records"))
     register.register(lake, data.read("sale_requests"), Lookups.from_extract(data))
@@ -37,14 +37,14 @@ def register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table after first use, with the lookups read from their CSV files."""
+    """Opens a new shop: reads the lookups from CSV, creates the sales table and registers from id 1."""
     data, lake = Extract(spark, data_dir), Lake.scratch(spark)
     register.register(lake, data.read("sale_requests"), _lookups_from_files(data))
     return register.registered_sales(lake)
 
 
 def register_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the form to the mart: each registered request as the next refresh of the shop's sales table shows it."""
+    """Registers the requests and refreshes, to show which new sales reach the mart and how they look there."""
     data, lake = Extract(spark, data_dir), Lake.scratch(spark)
     register.register(lake, data.read("sale_requests"), Lookups.from_extract(data))
     sales = register.registered_sales(lake)
@@ -56,30 +56,30 @@ def register_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock that would be left after each waiting request, and which requests would oversell."""
+    """Warns which waiting requests would oversell their SKU, which registration does not check."""
     data = RetailData(spark, data_dir)
     accepted = requests.screen(data.read("sale_requests"), Lookups.from_extract(data)).passed
     return stock_check.stock_after_requests(accepted, data.sales, data.products, data.stock)
 
 
 def request_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that requests were refused for although a list has them in another spelling."""
+    """Proposes the listed name behind each refused one that differs only in case, spaces or Unicode form."""
     return _for_both_lists(Extract(spark, data_dir), list_care.name_suggestions)
 
 
 def ambiguous_request_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested names that belong to several ids, so that sales may be booked on the wrong one."""
+    """Finds requested names that belong to several ids, whose sales may be booked on the wrong one."""
     return _for_both_lists(Extract(spark, data_dir), list_care.ambiguous_names)
 
 
 def price_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the form would charge or book differently once the next edition of the price list is in use."""
+    """Previews what the form would charge or book differently with the next edition of the price list."""
     data = Extract(spark, data_dir)
     return list_care.price_changes(Lookups.from_extract(data).products, _lookups_from_files(data).products)
 
 
 def export_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sales exported as CSV, newest first, and read back with their place in the export."""
+    """Writes the download of all sales with the latest on top, and reads it back to show what it holds."""
     folder = scratch_folder(spark, "export")
     export.export_sales(RetailData(spark, data_dir).sales, folder)
     return export.read_export(spark, folder)

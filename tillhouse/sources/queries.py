@@ -7,10 +7,10 @@ from tillhouse.sources.extract import Extract
 
 
 def load_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct id, name and price triples in the product lookup's CSV files."""
+    """Reads the prices that the sale form offers, each at the place where its files first name it."""
     return lookup_files.price_list(Extract(spark, data_dir).lookup_files("products"))
 
 
 def load_customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the customer lookup's CSV files, with their place in them."""
+    """Reads the customers that the sale form offers, with the file order that decides between namesakes."""
     return lookup_files.customer_list(Extract(spark, data_dir).lookup_files("customers"))

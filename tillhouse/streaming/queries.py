@@ -17,7 +17,7 @@ from tillhouse.streaming.runner import UNTIL_CAUGHT_UP
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales mart after the four sources were streamed through all three layers."""
+    """Streams the four sources through all layers without rereading history, and returns the sales mart."""
     lake = Lake.scratch(spark)
     streams = _replayed_all(Extract(spark, data_dir), *SOURCE_TABLES.values())
     layers.start_refresh(lake, dict(zip(SOURCE_TABLES, streams, strict=True)), UNTIL_CAUGHT_UP).awaitTermination()
@@ -26,14 +26,14 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales table after a stream of sales has landed in it."""
+    """Streams sales into the raw layer, where a copy is recognised no matter how much later it comes."""
     lake = Lake.scratch(spark)
     layers.start_raw_sales(lake, replayed(Extract(spark, data_dir), "sale_records"), UNTIL_CAUGHT_UP).awaitTermination()
     return lake.bronze("sales").read().select(*current.SALE_FIELDS, "hash_key")
 
 
 def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current, cleaned row per customer from a stream of customer records."""
+    """Keeps an address book of each customer's newest record, in whatever order records arrive."""
     lake, feed = Lake.scratch(spark), replayed(Extract(spark, data_dir), "customer_feed")
     layers.start_current_customers(lake, feed, UNTIL_CAUGHT_UP).awaitTermination()
     details = ["customer", "email", "gender", "birth_date", "region", "neighborhood"]
@@ -41,7 +41,7 @@ def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that a stream of requests adds to a table of the existing sales."""
+    """Turns a stream of requests into sales, so that a sale gets its id within one batch of being asked for."""
     data, lake = Extract(spark, data_dir), Lake.scratch(spark)
     register.take_over(lake, data.read("sale_records"))
     requests = replayed(data, "sale_requests")
@@ -50,7 +50,7 @@ def stream_register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and revenue per local hour and category, corrected as late sales arrive."""
+    """Feeds a dashboard of takings per hour and category, in which a late sale still counts for its hour."""
     data, lake = RetailData(spark, data_dir), Lake.scratch(spark)
     products = materialize(data.products.select("product_id", "category"))
     live_marts.start_hourly_revenue(lake, replayed(data, "sale_records"), products, UNTIL_CAUGHT_UP).awaitTermination()
@@ -58,7 +58,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stock_available(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's remaining stock from streams of sales and stock counts."""
+    """Follows sales and recounts as they come, so that an oversold SKU shows before the next refresh."""
     data, lake = RetailData(spark, data_dir), Lake.scratch(spark)
     sales, stock = _replayed_all(data, "sale_records", "stock_feed")
     products = materialize(data.products.select("product_id", "sku"))
@@ -67,7 +67,7 @@ def stream_stock_available(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unsold list from streams of products and sales."""
+    """Follows products and sales as they come, so that the unsold list never waits for a refresh."""
     lake = Lake.scratch(spark)
     products, sales = _replayed_all(Extract(spark, data_dir), "product_feed", "sale_records")
     # State partitions are never coalesced, and each writes a file per batch, so take one per core.
@@ -78,14 +78,14 @@ def stream_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The form's requests grouped into customer visits."""
+    """Joins requests at most half an hour apart into visits, since the form takes one product at a time."""
     lake, requests = Lake.scratch(spark), replayed(Extract(spark, data_dir), "sale_requests")
     form_activity.start_customer_visits(lake, requests, UNTIL_CAUGHT_UP).awaitTermination()
     return lake.gold("customer_visits").read()
 
 
 def stream_double_submits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The double clicks on the sale form."""
+    """Flags a request that repeats the one before it within ten seconds, as a likely accident."""
     lake, requests = Lake.scratch(spark), replayed(Extract(spark, data_dir), "sale_requests")
     form_activity.start_double_submits(lake, requests, UNTIL_CAUGHT_UP).awaitTermination()
     return lake.gold("double_submits").read()
