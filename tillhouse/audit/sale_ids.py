@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.bits import highest_below, run_starts, single_bit
+from tillhouse.functions.bits import below, highest, run_starts, single_bit
 from tillhouse.operators import running
 from tillhouse.operators.keyed import lookup_by
 from tillhouse.plans import current
@@ -29,7 +29,7 @@ def gaps(sale_records: DataFrame) -> DataFrame:
     bits, place = F.col("bits"), F.col("place")
     starts = words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
     starts = starts.where(F.getbit(run_starts(bits), place) == 1)
-    id_before = F.coalesce(F.col("base") + highest_below(bits, place), F.col("top_before"))
+    id_before = F.coalesce(F.col("base") + highest(below(bits, place)), F.col("top_before"))
     first, last = id_before + 1, F.try_subtract(F.col("base") + place, F.lit(1))
     return (
         starts.select(first.alias("first_missing"), last.alias("last_missing"))

@@ -1,20 +1,46 @@
-"""Sets of up to 64 members, held as the bits of one integer."""
+"""Sets of small numbers as bits: up to 64 in one integer, and more in a *mask*, which is an array of such words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD = 64
+
 
 def single_bit(place: Column) -> Column:
     """The set of just `place`, which runs from 0 to 63."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    return _shifted(1, place)
+
+
+def below(bits: Column, place: Column) -> Column:
+    """The members of `bits` that are less than `place`, which may be any number."""
+    inside = bits.bitwiseAND(F.bitwise_not(_shifted(-1, place)))
+    return F.when(place <= 0, 0).when(place >= WORD, bits).otherwise(inside)
 
 
-def highest_below(bits: Column, place: Column) -> Column:
-    """The highest member of `bits` that is less than `place`; null if there is none."""
-    lower = bits.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), place)))
-    return F.when(lower != 0, F.length(F.bin(lower)) - 1)
+def highest(bits: Column) -> Column:
+    """The highest member of `bits`; null if there is none."""
+    return F.when(bits != 0, F.length(F.bin(bits)) - 1)
 
 
 def run_starts(bits: Column) -> Column:
     """The members of `bits` whose predecessor is not one."""
     return bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+
+
+def mask_of(place: Column, words: int) -> Column:
+    """An aggregate: the mask of all values of `place`."""
+    bit = single_bit(place % WORD)
+    return F.array(*[F.bit_or(F.when(F.floor(place / WORD) == word, bit).otherwise(0)) for word in range(words)])
+
+
+def mask_below(mask: Column, place: Column) -> Column:
+    return F.transform(mask, lambda bits, word: below(bits, place - word * WORD))
+
+
+def common_count(mask: Column, other: Column, words: int) -> Column:
+    """The number of members that two masks have in common."""
+    return sum((F.bit_count(F.get(mask, word).bitwiseAND(F.get(other, word))) for word in range(words)), F.lit(0))
+
+
+def _shifted(bits: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("long"), places.cast("int"))

@@ -1,59 +1,54 @@
-"""Exact counts of the groups that two items share, safe against groups of any size.
+"""Exact counts of the groups that two items share, without listing all pairs of a large group.
 
 `members` is a table of distinct rows, each an `item` and the columns that name a group it belongs to.
 
-Counting has to meet each pair that does occur, but two things keep a huge group from making that quadratic or
-lopsided. The largest groups are never paired up at all: each item carries its memberships in them as a bit mask.
-Any other group beyond `tile` items is cut into tiles that go to different tasks.
+A group of up to `tile` items is simply joined with itself. Wider ones are *masked*: each item carries its
+memberships in them as bits, so that what two items share there is read off their masks rather than counted. Should
+there be more wide groups than a mask holds, the smallest are joined after all, in tiles that go to different tasks.
 """
 
+import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.bits import single_bit
-from tillhouse.operators.keyed import large_groups, lookup_by, split_off, with_own_shuffle
+from tillhouse.functions import bits
+from tillhouse.functions.evaluation import once
+from tillhouse.operators.keyed import broadcast_if_few, large_groups, lookup_by, split_off, with_own_shuffle
+from tillhouse.operators.running import number_rows
+from tillhouse.session import materialize, write_through
 
 TILE = 256
 
-# Masks of this many bits make at most 255 kinds of item, few enough to set each kind against each.
-_KIND_BITS = 8
+# Enough for one customer to fill a wide basket every day for almost three years.
+MASKED_GROUPS = 1024
 
-
-class _Overlaps(NamedTuple):
-    """`pairs`: each `low` and `high` item that meet outside the masked groups, with the number of groups that they
-    share in all (`shared`) and among the masked ones (`shared_masked`). `masks`: each `item` in a masked group, with
-    its `mask`."""
-
-    pairs: DataFrame
-    masks: DataFrame
+# Each of Spark's bitmaps takes 4 KB, so these come to 80 MB.
+_BROADCAST_BITMAPS = 20_000
 
 
 def frequent_pairs(members: DataFrame, group: Sequence[str], min_groups: int, tile: int = TILE) -> DataFrame:
-    """The pairs (`low`, `high`) that share at least `min_groups` groups, with that number as `shared`.
-
-    Rarer items are left out first. With one group fewer than `min_groups` masked, each pair that counts still
-    meets in a group that is not.
-    """
+    """The pairs (`low`, `high`) that share at least `min_groups` groups, with that number as `shared`."""
     counts = lookup_by(members, ["item"], F.count("*").alias("groups"))
     frequent = members.join(counts.where(F.col("groups") >= min_groups), "item", "left_semi")
-    pairs = _overlaps(with_own_shuffle(frequent, ["item"]), group, min(min_groups - 1, 63), tile).pairs
-    return pairs.where(F.col("shared") >= min_groups).drop("shared_masked")
+    groups = _MaskedGroups(with_own_shuffle(frequent, ["item"]), group, tile)
+
+    meetings = groups.unmasked_meetings().withColumn("met", F.lit(1))
+    candidates = meetings.union(groups.pairs_sharing_masked(min_groups).withColumn("met", F.lit(0)))
+    pairs = groups.with_masked_count(candidates.groupBy("low", "high").agg(F.sum("met").alias("met")))
+    shared = F.col("met") + F.col("masked_count")
+    return pairs.where(shared >= min_groups).select("low", "high", shared.alias("shared"))
 
 
 def partner_counts(members: DataFrame, group: Sequence[str], tile: int = TILE) -> DataFrame:
     """For each `item` with any, the number of other items that it shares a group with, as `partners`."""
-    pairs, masks = _overlaps(members, group, _KIND_BITS, tile)
-    kinds = dict(masks.groupBy("mask").count().collect())
-    reach = [
-        sum(items for other, items in kinds.items() if other & mask) - 1 for mask in range(max(kinds, default=0) + 1)
-    ]
-    in_masked = masks.select("item", F.get(F.lit(reach), F.col("mask").cast("int")).alias("partners"))
-    only_elsewhere = pairs.where(F.col("shared_masked") == 0).unpivot([], ["low", "high"], "end", "item")
-    together = in_masked.union(only_elsewhere.select("item", F.lit(1)))
-    return together.groupBy("item").agg(F.sum("partners").alias("partners"))
+    groups = _MaskedGroups(members, group, tile)
+    pairs = groups.with_masked_count(groups.unmasked_meetings().distinct()).where(F.col("masked_count") == 0)
+    partners = pairs.select(F.explode(F.array("low", "high")).alias("item"), F.lit(1).alias("partners"))
+    if groups.count:
+        partners = partners.union(groups.masked_partners())
+    return partners.groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
 def occurrences(members: DataFrame, group: Sequence[str], pairs: DataFrame, tile: int = TILE) -> DataFrame:
@@ -68,38 +63,88 @@ def occurrences(members: DataFrame, group: Sequence[str], pairs: DataFrame, tile
     return in_narrow.unionByName(in_wide)
 
 
-def _overlaps(members: DataFrame, group: Sequence[str], masked_groups: int, tile: int) -> _Overlaps:
-    group, by_size = list(group), [F.desc("count"), *group]
-    wide = large_groups(members, group, tile)
-    widest = wide.orderBy(*by_size).limit(masked_groups)
-    bits = F.broadcast(widest.select(*group, (F.row_number().over(Window.orderBy(*by_size)) - 1).alias("bit")))
-
-    masks = lookup_by(members.join(bits, group), ["item"], F.bit_or(single_bit(F.col("bit"))).alias("mask"))
-    others = members.join(bits, group, "left_anti").join(wide, group, "left")
-    stripes = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))
-    counted = _pairs(others.withColumn("stripes", stripes), group).groupBy("low", "high").count()
-
-    shared_masked = F.zeroifnull(F.bit_count(F.col("low_mask").bitwiseAND(F.col("high_mask"))))
-    pairs = (
-        counted.join(masks.toDF("low", "low_mask"), "low", "left")
-        .join(masks.toDF("high", "high_mask"), "high", "left")
-        .select("low", "high", (F.col("count") + shared_masked).alias("shared"), shared_masked.alias("shared_masked"))
-    )
-    return _Overlaps(pairs, masks)
-
-
-def _pairs(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The pairs of each tile. A group's items are dealt into `stripes`, and every two stripes make one tile."""
+class _MaskedGroups:
+    """The members of the `count` widest groups, which are numbered by `bit` from the largest on, and of the others."""
+
+    def __init__(self, members: DataFrame, group: Sequence[str], tile: int):
+        self._group, by_size = list(group), [F.desc("count"), *group]
+        wide = large_groups(members, group, tile)
+        self.count = min(wide.count(), MASKED_GROUPS)
+        self._words = max(math.ceil(self.count / bits.WORD), 1)
+
+        bit = F.row_number().over(Window.orderBy(*by_size)) - 1
+        widest = F.broadcast(wide.orderBy(*by_size).limit(self.count).select(*group, bit.alias("bit")))
+        stripes = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1)).alias("stripes")
+        marked = members.join(wide, self._group, "left").join(widest, self._group, "left")
+        masked = marked.where(F.col("bit").isNotNull()).select("bit", "item", stripes)
+        self._masked = write_through(masked) if self.count else masked.limit(0)
+        self._unmasked = marked.where(F.col("bit").isNull()).select(*group, "item", stripes)
+        self._masks = lookup_by(self._masked, ["item"], bits.mask_of(F.col("bit"), self._words).alias("mask"))
+
+    def unmasked_meetings(self) -> DataFrame:
+        """A `low` and a `high` item for every unmasked group that holds both."""
+        return _meetings(self._unmasked, self._group).select("low", "high")
+
+    def with_masked_count(self, pairs: DataFrame) -> DataFrame:
+        """Add the number of masked groups that each pair shares."""
+        count = bits.common_count(F.col("low_mask"), F.col("high_mask"), self._words)
+        return (
+            pairs.join(self._masks.toDF("low", "low_mask"), "low", "left")
+            .join(self._masks.toDF("high", "high_mask"), "high", "left")
+            .select(*pairs.columns, F.zeroifnull(count).alias("masked_count"))
+        )
+
+    def pairs_sharing_masked(self, groups: int) -> DataFrame:
+        """The pairs that share at least so many masked groups. Only these leave the join, and each only once.
+
+        A pair is reported by the group that brings it to that number. So an item enters a group only if it is in
+        enough larger ones, and the very largest groups are never searched at all.
+        """
+        larger, needed = F.col("larger"), groups - 1
+        entered = (
+            self._masked.join(self._masks, "item")
+            .select(*self._masked.columns, once(bits.mask_below(F.col("mask"), F.col("bit"))).alias("larger"))
+            .where(bits.common_count(larger, larger, self._words) >= needed)
+        )
+        reached = bits.common_count(larger, F.col("partner_larger"), self._words) == needed
+        return _meetings(entered, ["bit"], carried=["larger"]).where(reached).select("low", "high")
+
+    def masked_partners(self) -> DataFrame:
+        """For each `item` in a masked group, the number of other items in the union of its masked groups.
+
+        The union is taken over bitmaps of the groups, and only once for all items that have the same mask.
+        """
+        items = write_through(number_rows(self._masks, ["item"], "number"))
+        placed = self._masked.join(items, "item").groupBy("bit", F.bitmap_bucket_number("number").alias("bucket"))
+        bitmaps = materialize(placed.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")))
+        kinds = lookup_by(items, ["mask"], F.min("item").alias("kind"))
+        # Sorted before the bitmaps are attached, so that these are neither shuffled nor sorted if they are few.
+        wanted = (
+            kinds.join(self._masked.withColumnRenamed("item", "kind"), "kind")
+            .join(bitmaps.drop("bitmap"), "bit")
+            .repartition("kind", "bucket")
+            .sortWithinPartitions("kind", "bucket")
+        )
+        unions = (
+            wanted.join(broadcast_if_few(bitmaps, _BROADCAST_BITMAPS), ["bit", "bucket"])
+            .groupBy("kind", "bucket")
+            .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("items"))
+        )
+        partners = lookup_by(unions, ["kind"], (F.sum("items") - 1).alias("partners"))
+        return items.join(kinds, "mask").join(partners, "kind").select("item", "partners")
+
+
+def _meetings(members: DataFrame, group: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """Join each group with itself. Its items are dealt into `stripes`, and every two stripes make one tile."""
     own, other = F.col("own"), F.col("other")
-    dealt = members.select(
-        *group,
-        "item",
-        F.pmod(F.xxhash64("item"), F.col("stripes")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)).alias("other"),
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("item"), F.col("stripes"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1))
     )
-    tiles = dealt.select(*group, F.least(own, other).alias("row"), F.greatest(own, other).alias("column"), "item", own)
+    sides = ["item", "own", *carried]
+    tiles = dealt.select(*group, F.least(own, other).alias("row"), F.greatest(own, other).alias("column"), *sides)
     # A broadcast would leave all tiles of an item in the task that read it.
-    across = tiles.withColumnsRenamed({"item": "partner", "own": "other"}).hint("merge")
-    once = (own < other) | ((F.col("row") == F.col("column")) & (F.col("item") < F.col("partner")))
-    met = tiles.join(across, [*group, "row", "column"]).where(once)
-    return met.select(F.least("item", "partner").alias("low"), F.greatest("item", "partner").alias("high"))
+    across = tiles.withColumnsRenamed({name: f"partner_{name}" for name in sides}).hint("merge")
+    item, partner = F.col("item"), F.col("partner_item")
+    one_way = (own < F.col("partner_own")) | ((F.col("row") == F.col("column")) & (item < partner))
+    met = tiles.join(across, [*group, "row", "column"]).where(one_way)
+    return met.withColumns({"low": F.least(item, partner), "high": F.greatest(item, partner)})
