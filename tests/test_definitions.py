@@ -1,36 +1,68 @@
 """Every query against its SQL definition, on ordinary, awkward and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 import pytest
+from pyspark import inheritable_thread_target
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 from tillhouse import catalog, definitions
+from tillhouse.plans import refresh
 from tillhouse.session import in_parallel, scratch_folder
+from tillhouse.sources.extract import Extract, split_at_last_load
 from tillhouse.storage import Lake
 
 QUERIES = catalog.queries()
 DEFINITIONS = definitions.load()
 
+RUN_ON_A_LAKE = (
+    *("orphan_sales", "month_completeness", "superseded_sales", "price_outliers", "sale_id_repair"),
+    *("customer_identity_clusters", "daily_revenue_by_region", "revenue_rollup", "top_products_by_region"),
+    *("revenue_by_age_and_gender", "restate_monthly_revenue", "warehouse_stock_value", "stock_cover"),
+    *("stock_allocation", "price_elasticity"),
+)
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_returns_the_rows_of_its_definition(spark, small_extract, awkward_extract, empty_extract, name):
-    def compare(data_dir: str) -> int:
-        return assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
 
-    comparisons = [partial(compare, data_dir) for data_dir in (small_extract, awkward_extract, empty_extract)]
-    assert sum(in_parallel(spark, comparisons)) > 0
+def _compare(spark, name: str, extract: str, data_dir: str | None = None) -> int:
+    return assert_matches_sql(QUERIES[name](spark, data_dir or extract), DEFINITIONS[name], extract)
 
 
-def test_incremental_jobs_return_the_same_rows_when_every_table_counts_as_large(spark, awkward_extract, monkeypatch):
-    def compare(name: str) -> int:
-        return assert_matches_sql(QUERIES[name](spark, awkward_extract), DEFINITIONS[name], awkward_extract)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_extract, awkward_extract, empty_extract) -> Iterator[dict[str, Future]]:
+    """The rows compared for each selected query. Several run at a time, since one alone leaves most cores idle."""
 
-    monkeypatch.setattr(Lake, "scratch", lambda spark: Lake(spark, scratch_folder(spark, "lake"), small_table_rows=0))
-    names = [name for name in DEFINITIONS if name.startswith("stream_") or name == "refresh_incremental"]
-    assert all(in_parallel(spark, [partial(compare, name) for name in names]))
+    def on_all_extracts(name: str) -> int:
+        return sum(_compare(spark, name, extract) for extract in (small_extract, awkward_extract, empty_extract))
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(inheritable_thread_target(spark)(on_all_extracts), name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_returns_the_rows_of_its_definition(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINITIONS)))
 def test_query_without_a_definition_finds_nothing_in_empty_tables(spark, empty_extract, name):
     assert QUERIES[name](spark, empty_extract).collect() == []
+
+
+def test_incremental_jobs_return_the_same_rows_when_every_table_counts_as_large(spark, awkward_extract, monkeypatch):
+    monkeypatch.setattr(Lake, "scratch", lambda spark: Lake(spark, scratch_folder(spark, "lake"), small_table_rows=0))
+    names = [name for name in DEFINITIONS if name.startswith("stream_") or name == "refresh_incremental"]
+    assert all(in_parallel(spark, [partial(_compare, spark, name, awkward_extract) for name in names]))
+
+
+def test_a_lake_gives_the_same_reports_as_the_extract_it_was_loaded_from(spark, lake, awkward_extract):
+    for delivered in split_at_last_load(Extract(spark, awkward_extract).sources()):
+        refresh.raise_on_failure(refresh.refresh(lake, delivered.copy))
+    on_the_lake = [partial(_compare, spark, name, awkward_extract, lake.root) for name in RUN_ON_A_LAKE]
+    assert all(in_parallel(spark, on_the_lake))
+    assert rows_of(QUERIES["run_log_health"](spark, lake.root).groupBy().sum("runs", "errors")) == [(6, 0)]
+    with pytest.raises(ValueError, match="needs sale_records as it was delivered"):
+        QUERIES["layer_reconciliation"](spark, lake.root)

@@ -1,4 +1,4 @@
-"""The audits, each run on an extract."""
+"""The audits, each run on an extract or, unless it needs the deliveries themselves, on a lake."""
 
 from functools import reduce
 
@@ -7,38 +7,38 @@ from pyspark.sql import functions as F
 
 from tillhouse.audit import catalog, identities, profile, rejections, run_health, sale_ids, sales
 from tillhouse.plans import sale_types
-from tillhouse.plans.views import RetailData
+from tillhouse.plans.views import retail_data
 from tillhouse.sale_entry import requests
 from tillhouse.sale_entry.lookups import Lookups
 from tillhouse.sources import documents, responses
-from tillhouse.sources.extract import SOURCE_TABLES, Extract
+from tillhouse.sources.extract import SOURCE_TABLES
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the revenue that the mart lacks because a sale's customer or product is missing or unknown."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return sales.orphans(data.sale_records, data.customers, data.products)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proves for each month that delivered rows equal repeats plus orphans plus mart rows."""
-    data = RetailData(spark, data_dir)
-    return sales.reconciliation(data.sale_records, data.customers, data.products)
+    data = retail_data(spark, data_dir)
+    return sales.reconciliation(data.read("sale_records"), data.customers, data.products)
 
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how complete each month's sales were after each load, which tells when a month can be closed."""
-    return sales.month_completeness(RetailData(spark, data_dir).sales)
+    return sales.month_completeness(retail_data(spark, data_dir).sales)
 
 
 def superseded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the old versions of edited sales, which the mart counts beside the new ones."""
-    return sales.superseded(RetailData(spark, data_dir).sales)
+    return sales.superseded(retail_data(spark, data_dir).sales)
 
 
 def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts by reason what a load would set aside, to show which source needs attention."""
-    data = Extract(spark, data_dir)
+    data = retail_data(spark, data_dir)
     screened = {
         f"{endpoint}_responses": responses.endpoint_records(data.read("api_responses"), endpoint)
         for endpoint in responses.ENDPOINT_SCHEMAS
@@ -51,33 +51,33 @@ def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places each sale on the UTC time line, marking those that a clock change leaves in doubt."""
-    return sales.times_in_utc(RetailData(spark, data_dir).sales)
+    return sales.times_in_utc(retail_data(spark, data_dir).sales)
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds likely typing errors: prices over three times, or under a third of, the product's median."""
-    return sales.price_outliers(RetailData(spark, data_dir).sale_records)
+    return sales.price_outliers(retail_data(spark, data_dir).sale_records)
 
 
 def sale_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the runs of ids that no sale has, where sales may have been lost on the way."""
-    return sale_ids.gaps(Extract(spark, data_dir).read("sale_records"))
+    return sale_ids.gaps(retail_data(spark, data_dir).sale_records)
 
 
 def sale_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposes new ids for sales that have none or share one, so that `sale_id` can become a key."""
-    return sale_ids.repairs(Extract(spark, data_dir).read("sale_records"))
+    return sale_ids.repairs(retail_data(spark, data_dir).sale_records)
 
 
 def catalog_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-checks catalogue, price list and stock for products that cannot be sold or counted properly."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return catalog.inconsistencies(data.products, data.read("price_list"), data.read("stock_feed"))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures every source column in every load, so that a source that starts to misbehave stands out."""
-    data = Extract(spark, data_dir)
+    data = retail_data(spark, data_dir)
     profiles = [
         profile.column_profile(data.read(name)).select(F.lit(name).alias("table_name"), "*")
         for name in SOURCE_TABLES.values()
@@ -87,14 +87,14 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the person behind several customer accounts, so that nobody is counted or mailed twice."""
-    return identities.identity_clusters(RetailData(spark, data_dir).customers)
+    return identities.identity_clusters(retail_data(spark, data_dir).customers)
 
 
 def run_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums up the run log by day and stage, to show whether refreshes are getting slower or less reliable."""
-    return run_health.daily_health(Extract(spark, data_dir).read("run_log"))
+    return run_health.daily_health(retail_data(spark, data_dir).log)
 
 
 def refresh_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists each spell of failed refreshes and how long readers went without fresh marts."""
-    return run_health.outages(Extract(spark, data_dir).read("run_log"))
+    return run_health.outages(retail_data(spark, data_dir).log)

@@ -81,9 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     options = command("compact", _compact, "rewrite each table as one folder, and list the folders no longer in use")
     options.add_argument("--keep-versions", type=int, default=1000, help="versions that must stay readable")
 
-    options = command("query", _query, "run a named query on an extract", on_lake=False)
+    options = command("query", _query, "run a named query", on_lake=False)
     options.add_argument("name", choices=catalog.queries(), metavar="name")
-    options.add_argument("--extract", required=True)
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--extract", help="folder of Parquet source tables")
+    source.add_argument("--lake", help="a refreshed lake, which will do for most reports, audits and models")
     options.add_argument("--output", help="new folder for the result as Parquet; without it, some rows are shown")
 
     command("list", _list, "list the named queries", on_lake=False)
@@ -169,7 +171,7 @@ def _compact(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    result = catalog.queries()[args.name](build_session(), args.extract)
+    result = catalog.queries()[args.name](build_session(), args.extract or args.lake)
     if args.output:
         result.write.parquet(args.output)
     else:

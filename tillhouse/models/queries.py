@@ -1,37 +1,37 @@
-"""The models, each trained and tested on an extract."""
+"""The models, each trained and tested on an extract or a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import categories, demand, elasticity, recommendations, repeat_purchase, segments
-from tillhouse.plans.views import RetailData
+from tillhouse.plans.views import retail_data
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicts units per product and week for planning orders, beside what the last four weeks really sold."""
-    return demand.forecast(RetailData(spark, data_dir).sales)
+    return demand.forecast(retail_data(spark, data_dir).sales)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks ten untried products per customer, and marks those that they bought in the last 90 days."""
-    return recommendations.recommend(RetailData(spark, data_dir).sales)
+    return recommendations.recommend(retail_data(spark, data_dir).sales)
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates who will return within 90 days, so that the others can be won back in time."""
-    return repeat_purchase.predict(RetailData(spark, data_dir).sale_records)
+    return repeat_purchase.predict(retail_data(spark, data_dir).sale_records)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters buyers into five kinds by their habits, for campaigns that treat them differently."""
-    return segments.segment_customers(RetailData(spark, data_dir).sales)
+    return segments.segment_customers(retail_data(spark, data_dir).sales)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guesses each product's category from its name and brand, to fill gaps and to question odd entries."""
-    return categories.impute(RetailData(spark, data_dir).products)
+    return categories.impute(retail_data(spark, data_dir).products)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates by how many percent a category's units change when a price rises by one percent."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return elasticity.by_category(data.sales, data.products)

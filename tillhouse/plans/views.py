@@ -1,12 +1,13 @@
-"""The clean, current view of an extract, computed on the fly for jobs that need no stored layers."""
+"""What reports, audits and models read: distinct sales and current things, from an extract or from a lake."""
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import current, marts
+from tillhouse.plans import current, marts, run_log
 from tillhouse.plans.silver import CLEANING
 from tillhouse.sources.extract import SOURCE_TABLES, Extract
+from tillhouse.storage import Lake
 
 
 class RetailData(Extract):
@@ -40,3 +41,52 @@ class RetailData(Extract):
     @cached_property
     def sales_mart(self) -> DataFrame:
         return marts.sales_mart(self.sales, self.customers, self.products)
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return self.read("run_log")
+
+
+class StoredRetailData(RetailData):
+    """The same rows from a refreshed lake, where the shuffle that collapses repeats and the joins are already done."""
+
+    def __init__(self, lake: Lake):
+        super().__init__(lake.spark, lake.root)
+        self._lake = lake
+
+    def read(self, name: str) -> DataFrame:
+        raise ValueError(f"This job needs {name} as it was delivered, which an extract has but a lake does not")
+
+    @cached_property
+    def sale_records(self) -> DataFrame:
+        return self.sales.withColumnRenamed("first_load_id", "load_id")
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        return self._lake.silver("sales").read().select(*current.SALE_FIELDS, "first_load_id")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return current.customers(self._lake.silver("customers").read())
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return current.products(self._lake.silver("products").read())
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        return current.stock(self._lake.silver("stock").read())
+
+    @cached_property
+    def sales_mart(self) -> DataFrame:
+        return self._lake.gold("sales").read()
+
+    @cached_property
+    def log(self) -> DataFrame:
+        return run_log.table(self._lake).read()
+
+
+def retail_data(spark: SparkSession, folder: str) -> RetailData:
+    """The view of `folder`, which is an extract or the root of a refreshed lake."""
+    lake = Lake(spark, folder)
+    return StoredRetailData(lake) if lake.gold("sales").exists() else RetailData(spark, folder)

@@ -1,6 +1,6 @@
 """What is bought together. A basket is the set of products that one customer buys on one day."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import centrality, cooccurrence
 from tillhouse.operators.keyed import lookup_by
 from tillhouse.plans.current import dated
-from tillhouse.session import materialize, write_through
+from tillhouse.session import in_parallel, materialize, write_through
 
 BASKET = ("customer_id", "sale_day")
 
@@ -67,8 +67,12 @@ def frequent_sets(baskets: DataFrame, min_baskets: int = 10) -> DataFrame:
 
 def copurchase_rank(baskets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product that shares a basket with another: how many such `neighbours` it has, and its PageRank `score`."""
-    scores = centrality.pagerank(baskets, BASKET, iterations, damping)
-    return scores.join(cooccurrence.partner_counts(baskets, BASKET), "item").select(
+    jobs = [
+        partial(centrality.pagerank, baskets, BASKET, iterations, damping),
+        lambda: materialize(cooccurrence.partner_counts(baskets, BASKET)),
+    ]
+    scores, partners = in_parallel(baskets.sparkSession, jobs)
+    return scores.join(partners, "item").select(
         F.col("item").alias("product_id"), F.col("partners").alias("neighbours"), "score"
     )
 

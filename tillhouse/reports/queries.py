@@ -1,9 +1,9 @@
-"""The reports, each run on an extract."""
+"""The reports, each run on an extract or, unless it needs the deliveries themselves, on a lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.views import RetailData
+from tillhouse.plans.views import retail_data
 from tillhouse.reports import allocation, baskets, customers, estimates, inventory, monthly, products, revenue
 from tillhouse.sources.extract import last_load_id
 from tillhouse.storage import Lake
@@ -11,29 +11,29 @@ from tillhouse.storage import Lake
 
 def daily_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each region an unbroken daily revenue series and a weekly sum, ready to be charted."""
-    return revenue.daily_by_region(RetailData(spark, data_dir).sales_mart)
+    return revenue.daily_by_region(retail_data(spark, data_dir).sales_mart)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals the mart at every level of the range, from a single brand up to the whole shop, for drilling down."""
-    return revenue.rollup(RetailData(spark, data_dir).sales_mart)
+    return revenue.rollup(retail_data(spark, data_dir).sales_mart)
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names the five products that moved most units in each region each month, for local assortments."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return revenue.top_products_by_region(data.sales_mart, data.products)
 
 
 def revenue_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows who the shop lives on, by gender and by how old buyers were when they bought."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return revenue.by_age_and_gender(data.sales, data.customers, data.products)
 
 
 def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrects stored monthly totals for a late load, and shows how many sales each total gained."""
-    records, summary = RetailData(spark, data_dir).sale_records, monthly.summary_table(Lake.scratch(spark))
+    records, summary = retail_data(spark, data_dir).sale_records, monthly.summary_table(Lake.scratch(spark))
     last = last_load_id([records]) or 0
     monthly.build(summary, records.where(F.col("load_id") < last))
     before = summary.version()
@@ -43,92 +43,92 @@ def restate_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstructs when each product cost what, since the price list itself keeps no history."""
-    return products.price_periods(RetailData(spark, data_dir).sales)
+    return products.price_periods(retail_data(spark, data_dir).sales)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separates the few products that earn 80% of revenue (A) from the next 15% (B) and the rest (C)."""
-    return products.abc_classes(RetailData(spark, data_dir).sales)
+    return products.abc_classes(retail_data(spark, data_dir).sales)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grades buyers in fifths by how lately, how often and how much they bought, for choosing whom to address."""
-    return customers.rfm_scores(RetailData(spark, data_dir).sales)
+    return customers.rfm_scores(retail_data(spark, data_dir).sales)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follows each month's new buyers through the later months, to show how well the shop keeps them."""
-    return customers.cohort_retention(RetailData(spark, data_dir).sale_records)
+    return customers.cohort_retention(retail_data(spark, data_dir).sale_records)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds products that often share a basket and how far beyond chance, to offer one with the other."""
-    return baskets.bought_together(baskets.basket_items(RetailData(spark, data_dir).sale_records))
+    return baskets.bought_together(baskets.basket_items(retail_data(spark, data_dir).sale_records))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds combinations of any size that ten or more baskets hold, which might sell as a bundle."""
-    return baskets.frequent_sets(baskets.basket_items(RetailData(spark, data_dir).sale_records))
+    return baskets.frequent_sets(baskets.basket_items(retail_data(spark, data_dir).sale_records))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores products by PageRank over shared baskets, to see which ones bring other sales with them."""
-    return baskets.copurchase_rank(baskets.basket_items(RetailData(spark, data_dir).sale_records))
+    return baskets.copurchase_rank(baskets.basket_items(retail_data(spark, data_dir).sale_records))
 
 
 def sale_margin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Works out what each sale earned, using the cost recorded before it rather than today's."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return inventory.sale_margins(data.sales, data.products, data.read("stock_feed"))
 
 
 def warehouse_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values each warehouse at cost, and shows the money that lies idle in goods nobody buys."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return inventory.warehouse_value(data.sale_records, data.products, data.stock)
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells buyers when each SKU runs out at the pace of the last four weeks, and what to order for four more."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return inventory.stock_cover(data.sales, data.products, data.stock)
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infers from consecutive counts how much went in and out of each warehouse, and what ran out."""
-    return inventory.movements(RetailData(spark, data_dir).read("stock_feed"))
+    return inventory.movements(retail_data(spark, data_dir).read("stock_feed"))
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets each SKU's change of stock against its sales, to find deliveries and unexplained losses."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return inventory.unexplained_stock(data.sales, data.products, data.read("stock_feed"))
 
 
 def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the sales against the stock, to show what a check at the till would have turned away."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return allocation.allocate(data.sales, data.products, data.stock)
 
 
 def approx_buyers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauges each product's reach in customers with a sketch, at a fraction of an exact count's cost."""
-    return estimates.buyers_by_product(RetailData(spark, data_dir).sale_records)
+    return estimates.buyers_by_product(retail_data(spark, data_dir).sale_records)
 
 
 def approx_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores a sketch of buyers per category and day, and merges them into a 30-day audience."""
-    data, sketches = RetailData(spark, data_dir), Lake.scratch(spark).gold("daily_buyers")
+    data, sketches = retail_data(spark, data_dir), Lake.scratch(spark).gold("daily_buyers")
     sketches.replace(estimates.daily_buyer_sketches(data.sale_records, data.products))
     return estimates.rolling_buyers(sketches.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauges what an ordinary, a large and an exceptional sale is worth in each category, without sorting."""
-    data = RetailData(spark, data_dir)
+    data = retail_data(spark, data_dir)
     return estimates.amount_quantiles(data.sales, data.products)
 
 
 def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spots in one pass the products that crowd a load, which are also the keys that skew its joins."""
-    return estimates.hot_products(RetailData(spark, data_dir).sale_records)
+    return estimates.hot_products(retail_data(spark, data_dir).read("sale_records"))
