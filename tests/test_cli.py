@@ -8,7 +8,7 @@ import pytest
 from tests.shop import request, sale
 from tests.support import frame, rows_of, values_of
 from tillhouse import cli
-from tillhouse.plans import run_log
+from tillhouse.plans import bronze, run_log
 from tillhouse.sale_entry import export, register
 from tillhouse.sources.database import embedded_database
 from tillhouse.sources.extract import SOURCE_TABLES
@@ -85,6 +85,11 @@ def test_a_stage_fails_without_the_layer_before_it(run, stage):
     assert run(stage, "--attempts", 1) == 1
 
 
+def test_strict_cleaning_fails_where_the_default_sets_a_sale_aside(spark, lake, run):
+    bronze.load(lake, "sales", frame(spark, "quantity string, load_id bigint", ("two", 1)))
+    assert [run("silver", "--strict", "--attempts", 1), run("silver")] == [1, 0]
+
+
 def test_requests_can_be_registered_as_a_stream(lake, run, form_inputs):
     run("register-stream", *form_inputs, "--until-caught-up")
     assert rows_of(register.registered_sales(lake), "sale_id", "price") == [(1, 2.5)]

@@ -40,7 +40,7 @@ def gaps(sale_records: DataFrame) -> DataFrame:
 
 def repairs(sale_records: DataFrame) -> DataFrame:
     """The sales whose id is missing or belongs to an earlier sale, each with a `new_sale_id` above all others."""
-    highest = sale_records.agg(F.max("sale_id")).first()[0]
+    last_id = sale_records.agg(F.max("sale_id")).first()[0]
     repeated = lookup_by(sale_records, ["sale_id"], F.count("*").alias("rows")).where(F.col("rows") > 1)
     contested = sale_records.join(repeated, "sale_id", "left_semi").unionByName(sale_records.where("sale_id IS NULL"))
     sales = materialize(current.sales(contested).withColumnRenamed("first_load_id", "load_id"))
@@ -49,5 +49,5 @@ def repairs(sale_records: DataFrame) -> DataFrame:
     keepers = lookup_by(sales, ["sale_id"], F.min(seniority).alias("keeper"))
     losers = sales.join(keepers, "sale_id", "left").where(~F.col("keeper").eqNullSafe(seniority)).drop("keeper")
     order = [F.asc_nulls_last(name) for name in _SENIORITY]
-    numbered = running.number_rows(losers, order, "new_sale_id", start=(highest or 0) + 1)
+    numbered = running.number_rows(losers, order, "new_sale_id", start=(last_id or 0) + 1)
     return numbered.select("new_sale_id", *current.SALE_FIELDS, "load_id")

@@ -9,7 +9,7 @@ from functools import partial
 from pathlib import Path
 
 from tillhouse import catalog
-from tillhouse.plans import custom, refresh, run_log
+from tillhouse.plans import bronze, custom, gold, refresh, run_log, silver
 from tillhouse.plans.live import LiveSources
 from tillhouse.plans.publish import publish
 from tillhouse.sale_entry import export, register
@@ -22,6 +22,7 @@ from tillhouse.storage.lake import AREAS, Lake
 from tillhouse.streaming import inputs, layers, runner
 
 Command = Callable[[Namespace], int | None]
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,23 +44,39 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--lake", required=True, help="root folder of the stored tables")
         return options
 
+    _add_refresh_commands(command)
+    _add_sale_entry_commands(command)
+    _add_reporting_commands(command)
+    return parser
+
+
+def _add_refresh_commands(command: AddCommand) -> None:
     options = command("refresh", _refresh, "run the raw, clean and mart stages in order")
     _add_sources(options)
     _add_retry(options)
     options.add_argument("--repeat", action="store_true", help="go on refreshing, also after a failed pass")
     options.add_argument("--pause", type=float, default=refresh.PAUSE_SECONDS, metavar="SECONDS")
 
-    options = command("bronze", partial(_stage, run_log.BRONZE), "run the raw stage alone")
+    options = command("bronze", _bronze, "run the raw stage alone")
     _add_sources(options)
     _add_retry(options)
-    _add_retry(command("silver", partial(_stage, run_log.SILVER), "run the cleaning stage alone"))
-    _add_retry(command("gold", partial(_stage, run_log.GOLD), "run the mart stage alone"))
+
+    options = command("silver", _silver, "run the cleaning stage alone")
+    options.add_argument("--strict", action="store_true", help="fail on a sale that cannot be typed")
+    _add_retry(options)
+
+    _add_retry(command("gold", _gold, "run the mart stage alone"))
 
     options = command("stream", _stream, "keep all layers current from files as they land")
     options.add_argument("--landing", required=True, help=f"folder with the subfolders {', '.join(SOURCE_TABLES)}")
     _add_interval(options)
     _add_retry(options)
 
+    options = command("compact", _compact, "rewrite each table as one folder, and list the folders no longer in use")
+    options.add_argument("--keep-versions", type=int, default=1000, help="versions that must stay readable")
+
+
+def _add_sale_entry_commands(command: AddCommand) -> None:
     _add_form_inputs(command("register", _register, "turn sale requests into sales"))
 
     options = command("register-stream", _register_stream, "register sale requests as their files land")
@@ -69,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     options = command("export", _export, "export the registered sales as CSV, newest first")
     options.add_argument("--to", required=True, help="folder for the exports")
 
+
+def _add_reporting_commands(command: AddCommand) -> None:
     options = command("publish", _publish, "copy the marts, or the tables of another area, to a relational schema")
     options.add_argument("--database", type=Path, required=True, help="JSON file with the JDBC url and options")
     options.add_argument("--area", choices=AREAS, default="gold")
@@ -78,9 +97,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name")
     options.add_argument("file", type=Path)
 
-    options = command("compact", _compact, "rewrite each table as one folder, and list the folders no longer in use")
-    options.add_argument("--keep-versions", type=int, default=1000, help="versions that must stay readable")
-
     options = command("query", _query, "run a named query", on_lake=False)
     options.add_argument("name", choices=catalog.queries(), metavar="name")
     source = options.add_mutually_exclusive_group(required=True)
@@ -89,7 +105,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="new folder for the result as Parquet; without it, some rows are shown")
 
     command("list", _list, "list the named queries", on_lake=False)
-    return parser
 
 
 def _add_sources(options: argparse.ArgumentParser) -> None:
@@ -121,10 +136,21 @@ def _refresh(args: Namespace) -> int | None:
     return int(refresh.refresh(lake, partial(_sources, lake, args), _retry(args))[-1].error is not None)
 
 
-def _stage(step: str, args: Namespace) -> int:
+def _bronze(args: Namespace) -> int:
+    return _run_alone(args, run_log.BRONZE, lambda lake: bronze.run(lake, _sources(lake, args)))
+
+
+def _silver(args: Namespace) -> int:
+    return _run_alone(args, run_log.SILVER, partial(silver.run, strict=args.strict))
+
+
+def _gold(args: Namespace) -> int:
+    return _run_alone(args, run_log.GOLD, gold.run)
+
+
+def _run_alone(args: Namespace, step: str, stage: Callable[[Lake], int]) -> int:
     lake = _lake(args)
-    stage = refresh.stages(lake, partial(_sources, lake, args))[step]
-    (outcome,) = refresh.run_stages(lake, {step: stage}, _retry(args))
+    (outcome,) = refresh.run_stages(lake, {step: partial(stage, lake)}, _retry(args))
     return int(outcome.error is not None)
 
 

@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running refreshes and streams would otherwise keep every checkpoint they ever took.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with the products, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
