@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates a costly expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,8 @@ def once(value: Column) -> Column:
     The optimiser copies an ordinary column's expression into every later filter on it, but not a generator's.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, however often `use` refers to it, inside lambdas too."""
+    return F.transform(F.array(value), use)[0]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import lookup_by
-from tillhouse.session import write_through
+from tillhouse.session import Steps, write_through
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The lowest node of a component is not listed itself, and neither is a node without edges.
     """
     links = edges.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
-    links = write_through(links.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(links):
-        links = write_through(_small_star(_large_star(links)))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with Steps(edges.sparkSession) as steps:
+        links = steps.write(links.where(F.col("high") != F.col("low")).distinct())
+        while not _only_stars(links):
+            links = steps.advance(links, _small_star(_large_star(links)))
+        return write_through(links.select(F.col("high").alias("node"), F.col("low").alias("component")))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -45,4 +46,4 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other link."""
     ends = links.unpivot([], ["high", "low"], "end", "node")
     degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("end") == "high").alias("points"))
-    return degrees.where(F.col("points") & (F.col("links") > 1)).isEmpty()
+    return degrees.where(F.col("points") & (F.col("links") > 1)).count() == 0

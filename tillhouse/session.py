@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -74,9 +75,48 @@ def write_through(frame: DataFrame) -> DataFrame:
     Files are read by column and have their true size, while a checkpoint keeps the planner's estimate, which each
     self-join squares.
     """
-    folder = scratch_folder(frame.sparkSession, "step")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _written(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+class Steps:
+    """Intermediate tables that last until the end of a `with` block, or until they are freed.
+
+    They lie in a new subfolder of the shared folder, and only that subfolder is ever removed. Whatever must outlive
+    the block goes through `write_through`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = scratch_folder(spark, "steps")
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove(self._root)
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Compute `frame` once as Parquet and return a scan of it."""
+        folder = f"{self._root}/{uuid.uuid4().hex}"
+        table = _written(frame, folder)
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that `write` returned and that nothing will read again."""
+        for table in tables:
+            self._remove(self._folders.pop(table))
+
+    def advance(self, table: DataFrame, successor: DataFrame) -> DataFrame:
+        """One turn of a loop: write `successor`, then free the `table` that it was made from."""
+        written = self.write(successor)
+        self.free(table)
+        return written
+
+    def _remove(self, folder: str) -> None:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -107,6 +147,11 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.set(name, value)
 
 
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
