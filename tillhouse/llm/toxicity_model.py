@@ -2,11 +2,10 @@
 
 A word's vector is the sum of an embedding of the whole word and embeddings of its characters, taken as trigrams and
 as growing prefixes, so unseen inflections of a known stem are recognised. The network of `gru` reads each window of
-words, and a text is as toxic as its worst window.
+words, and the evidence of a text's few worst windows adds up, so that one doubtful word need not condemn it.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,13 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillhouse.llm import arrays, gru
+from tillhouse.llm.shingle_sets import shingle_sets
 
 WINDOW_WORDS = 32
 WINDOW_STRIDE = 24
+DECIDING_WINDOWS = 4
 
 # ASCII characters other than letters and digits separate words.
 _SEPARATED = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
-_NO_WORD = -1
+_NO_WORD = _NO_WINDOW = -1
+# The logit of a short text against which nothing speaks.
+_INNOCENCE = -3.5
 # Windows are always scored so many at a time, so that rounding does not depend on a text's neighbours.
 _SCORED_WINDOWS = 512
 _EMBEDDED_WORDS = 8192
@@ -30,15 +33,15 @@ _EMBEDDED_WORDS = 8192
 
 @dataclass(frozen=True)
 class Training:
-    """Sizes and schedule. An epoch picks the window that counts for each text and takes `steps` batches of those."""
+    """Sizes and schedule. An epoch picks each text's deciding windows and takes `steps` batches of texts."""
 
-    embedding_size: int = 16
-    hidden_size: int = 16
-    max_features: int = 1 << 16
+    embedding_size: int = 8
+    hidden_size: int = 8
+    max_features: int = 1 << 15
     min_texts_per_feature: int = 3
-    epochs: int = 6
+    epochs: int = 4
     steps: int = 60
-    batch_size: int = 128
+    batch_size: int = 64
     rate: float = 0.02
     embedding_rate: float = 0.3
     seed: int = 0
@@ -82,7 +85,7 @@ class ToxicityModel(NamedTuple):
         words = tokenized(texts)
         windows, offsets = windows_of(words)
         logits = self.window_logits(word_features(words.distinct).numbered(self.vocabulary), windows)
-        return gru.sigmoid(np.maximum.reduceat(logits, offsets[:-1]).astype(np.float64))
+        return _chances(logits[_deciding(logits, offsets)].astype(np.float64), np.diff(offsets))
 
     def window_logits(self, features: Features, windows: np.ndarray) -> np.ndarray:
         vectors = features.summed(self.embeddings)
@@ -131,11 +134,12 @@ def word_features(words: pa.Array) -> Features:
 def fit(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityModel:
     """Learn from texts labelled 0 or 1. The same texts in the same order give the same model.
 
-    A label says nothing about where a text is toxic. So each epoch trains on each text's highest-scoring window: the
-    likeliest reason for a 1, and the hardest case of a 0. Without texts, the model calls everything harmless.
+    A label says nothing about where a text is toxic. So each epoch trains on each text's highest-scoring windows: the
+    likeliest reasons for a 1, and the hardest cases of a 0. Without texts, the model calls everything harmless.
     """
     random = np.random.default_rng(training.seed)
-    words = tokenized(texts)
+    originals = _without_near_copies(texts)
+    words, labels = tokenized(texts.take(originals)), labels[originals]
     hashed = word_features(words.distinct)
     vocabulary, evidence = _vocabulary(words, hashed, labels, training)
     embeddings = random.normal(0, 0.01, (len(vocabulary), training.embedding_size)).astype(np.float32)
@@ -152,13 +156,54 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMode
             logits = features.summed(evidence[:, None])[:, 0][windows].max(axis=1)
         else:
             logits = model.window_logits(features, windows)
-        worst = windows[[start + logits[start:end].argmax() for start, end in pairwise(offsets)]]
-        decay = 1 - epoch / training.epochs
-        for batch in _batches(random, len(labels), training):
-            _learn(model, optimizer, features, worst[batch], labels[batch], training, decay)
+        deciding, decay = _deciding(logits, offsets), 1 - epoch / training.epochs
+        for chosen in np.resize(random.permutation(len(labels)), (training.steps, training.batch_size)):
+            batch = _Batch(windows[deciding[chosen].ravel()], np.diff(offsets)[chosen], labels[chosen])
+            _learn(model, optimizer, features, batch, training.rate * decay, training.embedding_rate * decay)
     return model
 
 
+class _Batch(NamedTuple):
+    """The deciding windows of several texts, how many windows each text has in all, and its label."""
+
+    windows: np.ndarray
+    window_counts: np.ndarray
+    labels: np.ndarray
+
+
+def _deciding(logits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row per text with its highest-scoring windows, filled up with `_NO_WINDOW`."""
+    order = np.lexsort([-logits, np.repeat(offsets[:-1], np.diff(offsets))])
+    places = offsets[:-1, None] + np.arange(DECIDING_WINDOWS)
+    return np.where(places < offsets[1:, None], order.take(places, mode="clip"), _NO_WINDOW)
+
+
+def _counted(window_counts: np.ndarray) -> np.ndarray:
+    return np.arange(DECIDING_WINDOWS) < window_counts[:, None]
+
+
+def _chances(logits: np.ndarray, window_counts: np.ndarray) -> np.ndarray:
+    """A window's evidence is the softplus of its logit, so harmless ones neither add nor excuse anything.
+
+    A long text has more occasions for a false alarm, and needs a little more evidence.
+    """
+    evidence = (np.logaddexp(0, logits) * _counted(window_counts)).sum(axis=1)
+    return gru.sigmoid(_INNOCENCE - 0.5 * np.log(window_counts) + evidence)
+
+
+def _without_near_copies(texts: pa.Array) -> np.ndarray:
+    """The texts whose smallest shingle hashes are mostly new. Copies of a toxic text would make all its words suspect."""
+    originals, seen = [], set()
+    for rows in arrays.portions(texts, 1 << 20):
+        hashes, offsets = shingle_sets(texts[rows], 3)
+        for row, (start, end) in enumerate(pairwise(offsets), rows.start):
+            smallest = set(hashes[start:end][:16].tolist())
+            if 3 * len(smallest & seen) <= len(smallest):
+                originals.append(row)
+                seen |= smallest
+    return np.array(originals, np.int64)
+
+
 def _vocabulary(
     words: arrays.Words, hashed: Features, labels: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -185,35 +230,28 @@ def _vocabulary(
     return coded.dictionary.to_numpy()[common[best]], evidence[best].astype(np.float32)
 
 
-def _batches(random: np.random.Generator, size: int, training: Training) -> Iterator[np.ndarray]:
-    return iter(np.resize(random.permutation(size), (training.steps, min(training.batch_size, size))))
-
-
 def _inputs(vectors: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     steps = np.ascontiguousarray(windows.T)
     return vectors.take(steps, axis=0), (steps != _NO_WORD).astype(vectors.dtype)
 
 
 def _learn(
-    model: ToxicityModel,
-    optimizer: gru.Adam,
-    features: Features,
-    windows: np.ndarray,
-    labels: np.ndarray,
-    training: Training,
-    decay: float,
+    model: ToxicityModel, optimizer: gru.Adam, features: Features, batch: _Batch, rate: float, embedding_rate: float
 ) -> None:
     """One step against the cross-entropy. Embeddings take plain gradient steps, so that rare ones barely move."""
-    is_word = windows != _NO_WORD
-    local = np.full_like(windows, _NO_WORD)
-    words, local[is_word] = np.unique(windows[is_word], return_inverse=True)
+    is_word = batch.windows != _NO_WORD
+    windows = np.full_like(batch.windows, _NO_WORD)
+    words, windows[is_word] = np.unique(batch.windows[is_word], return_inverse=True)
     used = features.of(words)
     vectors = used.summed(model.embeddings)
-    logits, backward = gru.logits_with_gradients(model.parameters, *_inputs(vectors, local))
-    gradients, d_inputs = backward((gru.sigmoid(logits) - labels.astype(np.float32)) / len(labels))
-    optimizer.step(gradients, training.rate * decay)
-
-    sizes, steps = np.diff(used.offsets), local.T.ravel() % len(vectors)
+    logits, backward = gru.logits_with_gradients(model.parameters, *_inputs(vectors, windows))
+    logits = logits.reshape(-1, DECIDING_WINDOWS)
+    errors = (_chances(logits, batch.window_counts) - batch.labels) / len(batch.labels)
+    d_logits = errors[:, None] * gru.sigmoid(logits) * _counted(batch.window_counts)
+    gradients, d_inputs = backward(d_logits.astype(np.float32).ravel())
+    optimizer.step(gradients, rate)
+
+    sizes, steps = np.diff(used.offsets), windows.T.ravel() % len(vectors)
     for column, d_column in zip(model.embeddings.T, d_inputs.reshape(len(steps), -1).T, strict=True):
-        d_words = np.bincount(steps, d_column, len(vectors))[:-1] * (training.embedding_rate * decay)
-        np.subtract.at(column, used.values, np.repeat(d_words.astype(np.float32), sizes))
+        d_words = np.bincount(steps, d_column, len(vectors))[:-1]
+        column -= embedding_rate * np.bincount(used.values, np.repeat(d_words, sizes), len(column))
