@@ -1,5 +1,7 @@
 import time
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -30,3 +32,23 @@ def test_parallel_jobs_have_all_ended_when_one_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.in_parallel(spark, [lambda: 1 / 0, slow])
     assert ended == ["slow"]
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_ends(spark):
+    name = "spark.sql.variant.allowDuplicateKeys"
+    first, second = (session.using_settings(spark, {name: "true"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
+
+
+def test_a_loop_holds_one_table_at_a_time_and_leaves_none(spark):
+    with session.Steps(spark) as steps:
+        table = steps.write(spark.range(1))
+        for _ in range(2):
+            table = steps.advance(table, table.union(table))
+        root = Path(urlparse(table.inputFiles()[0]).path).parents[1]
+        assert (table.count(), len(list(root.iterdir()))) == (4, 1)
+    assert not root.exists() and root.parent.exists()

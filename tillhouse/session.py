@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting that a block has changed: its own value, then the owner and value of each open block.
+_claims: dict[tuple[SparkSession, str], list[tuple[object, str]]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`."""
@@ -136,15 +141,22 @@ def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block. Blocks of several threads may overlap and end in any order."""
+    claims = {(spark, name): (object(), value) for name, value in settings.items()}
+    with _settings_lock:
+        for (_, name), claim in claims.items():
+            _claims.setdefault((spark, name), [(None, spark.conf.get(name))]).append(claim)
+            spark.conf.set(name, claim[1])
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for (_, name), claim in claims.items():
+                remaining = _claims[spark, name]
+                remaining.remove(claim)
+                spark.conf.set(name, remaining[-1][1])
+                if len(remaining) == 1:
+                    del _claims[spark, name]
 
 
 def _written(frame: DataFrame, folder: str) -> DataFrame:
