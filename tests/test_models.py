@@ -1,6 +1,7 @@
 """The models on days and labels that they have not seen."""
 
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -110,3 +111,25 @@ def test_one_sale_is_enough_for_every_model(spark):
     assert rows_of(repeat_purchase.predict(sales), "customer_id", "bought_again") == [(1, True)]
     assert rows_of(demand.forecast(sales), "week_no", "actual_units") == [(1, 0), (2, 0), (3, 0), (4, 1)]
     assert rows_of(recommendations.recommend(sales)) == []
+
+
+def _days_back(days: int) -> str:
+    return str(datetime(2025, 9, 30) - timedelta(days=days))
+
+
+def test_a_short_history_still_trains_and_none_at_all_warns(spark, caplog):
+    # Those who came once came last, so recency alone would rank them above the regulars.
+    visits = [_days_back(days) for days in (149, 140, 130, 110, 0)]
+    regulars = [sale(None, buyer, sale_date=visit) for buyer in range(10) for visit in visits]
+    once = [sale(None, buyer, sale_date=_days_back(121 if buyer < 20 else 91)) for buyer in range(10, 30)]
+    chances = repeat_purchase.predict(frame(spark, "sale_records", *regulars, *once)).toPandas()
+    assert chances.probability[chances.bought_again].min() > chances.probability[~chances.bought_again].max()
+    assert not caplog.records
+    repeat_purchase.predict(frame(spark, "sale_records", sale(1)))
+    assert "Nothing tells" in caplog.text
+
+
+def test_the_forecast_learns_from_every_cut_off_of_the_history(spark):
+    columns = "product_id int, weeks_ago long, sales long, units long, log_units double"
+    weekly = frame(spark, columns, (1, 74, 1, 1, 0.0))
+    assert rows_of(demand._seen_from_cutoffs(weekly, 4), "cutoff") == [(weeks,) for weeks in range(4, 75, 4)]

@@ -1,12 +1,12 @@
 """Weekly demand per product.
 
 A product's *rate* is its recent sales per week times its typical quantity, which a rare bulk order hardly moves.
-The model learns, from earlier cut-off dates of all products together, the median multiple of that rate that was
+The model learns, from every earlier cut-off date of all products, the median multiple of that rate that was
 then sold in a week. A median minimises absolute error, and it is learned per order of magnitude of the rate,
 because slow sellers sell nothing in most weeks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import sum_or_zero
@@ -14,7 +14,6 @@ from tillhouse.models.holdout import with_days_ago
 from tillhouse.session import materialize
 
 HALF_LIFE_WEEKS = 8
-TRAINING_CUTOFFS = 3
 
 
 def forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
@@ -26,7 +25,7 @@ def forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
         .groupBy("product_id", F.floor(F.col("days_ago") / 7).alias("weeks_ago"))
         .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum(F.log("quantity")).alias("log_units"))
     )
-    views = materialize(_seen_from(weekly, [weeks * step for step in range(1, TRAINING_CUTOFFS + 2)], weeks))
+    views = materialize(_seen_from_cutoffs(weekly, weeks))
 
     examples = views.where(F.col("cutoff") > weeks).select("band", "rate", F.explode("following").alias("units"))
     multiples = examples.groupBy("band").agg(F.percentile_approx(F.try_divide("units", "rate"), 0.5).alias("multiple"))
@@ -41,8 +40,12 @@ def forecast(sales: DataFrame, weeks: int = 4) -> DataFrame:
     )
 
 
-def _seen_from(weekly: DataFrame, cutoffs: list[int], weeks: int) -> DataFrame:
-    """Per cut-off and product sold by then: its rate at that time, and its units in each of the `following` weeks."""
+def _seen_from_cutoffs(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Per cut-off and product sold by then: its rate at that time, and its units in each of the `following` weeks.
+
+    The cut-offs lie `weeks` apart and go back to the product's first sale, so each later week is an example once.
+    """
+    oldest = F.max("weeks_ago").over(Window.partitionBy("product_id"))
     age = F.col("weeks_ago") - F.col("cutoff")
     known = age >= 0
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
@@ -52,7 +55,8 @@ def _seen_from(weekly: DataFrame, cutoffs: list[int], weeks: int) -> DataFrame:
     typical_quantity = F.exp(F.sum(F.when(known, F.col("log_units"))) / F.sum(F.when(known, F.col("sales"))))
     units = [sum_or_zero(F.when(age == -week, F.col("units"))) for week in range(weeks + 1)]
     return (
-        weekly.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        weekly.withColumn("oldest", F.greatest(oldest, F.lit(weeks)))
+        .withColumn("cutoff", F.explode(F.sequence(F.lit(weeks), "oldest", F.lit(weeks))))
         .groupBy("product_id", "cutoff")
         .agg(
             (sales_per_week * typical_quantity).alias("rate"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.models.holdout import with_days_ago
 from tillhouse.operators import running
 from tillhouse.operators.keyed import lookup_by
-from tillhouse.session import write_through
+from tillhouse.session import Steps, write_through
 
 GROUPS = 16
 SORTING_PASSES = 3
@@ -21,7 +21,7 @@ PRIOR_PURCHASES = 3
 
 _PURCHASE = ["customer_id", "product_id"]
 
-# One task lists at most this many candidates of one customer and group.
+# One task lists at most this many candidates of one customer and group. So many ranks per group are broadcast.
 _RANKS_PER_BLOCK = 10_000
 
 
@@ -44,17 +44,19 @@ def product_groups(purchases: DataFrame) -> DataFrame:
     """
     buyers = F.count("*").alias("buyers")
     arbitrary = F.pmod(F.hash("product_id"), F.lit(GROUPS)).alias("group")
-    groups = write_through(purchases.groupBy("product_id").agg(buyers, arbitrary))
     others = [F.col("owned")[group] - (F.col("group") == group).cast("int") for group in range(GROUPS)]
     votes = [F.sum(count / F.col("purchases")) for count in others]
-    for _ in range(SORTING_PASSES):
-        favour = [F.struct(votes[group] / share, F.lit(group).alias("id")) for group, share in _shares(groups).items()]
-        if len(favour) < 2:
-            break
-        grouped = purchases.join(groups, "product_id")
-        with_tastes = grouped.join(_tastes(grouped), "customer_id")
-        groups = write_through(with_tastes.groupBy("product_id").agg(buyers, F.greatest(*favour)["id"].alias("group")))
-    return groups
+    with Steps(purchases.sparkSession) as steps:
+        groups = steps.write(purchases.groupBy("product_id").agg(buyers, arbitrary))
+        for _ in range(SORTING_PASSES):
+            shares = _shares(groups)
+            if len(shares) < 2:
+                break
+            favour = [F.struct(votes[group] / share, F.lit(group).alias("id")) for group, share in shares.items()]
+            grouped = purchases.join(groups, "product_id")
+            per_product = grouped.join(_tastes(grouped), "customer_id").groupBy("product_id")
+            groups = steps.advance(groups, per_product.agg(buyers, F.greatest(*favour)["id"].alias("group")))
+        return write_through(groups)
 
 
 def best_new_products(purchases: DataFrame, groups: DataFrame, places: int) -> DataFrame:
@@ -64,7 +66,7 @@ def best_new_products(purchases: DataFrame, groups: DataFrame, places: int) -> D
     score = F.col("buyers") * (F.col("owned") / share + PRIOR_PURCHASES)
     by_buyers = [F.desc("buyers"), "product_id"]
     ranked = write_through(running.with_running(groups, by_buyers, by=["group"], rank=running.total(F.lit(1))))
-    contenders = _contenders(_tastes(purchases.join(groups, "product_id")), ranked, score, places)
+    contenders = _contenders(write_through(_tastes(purchases.join(groups, "product_id"))), ranked, score, places)
     scored = contenders.join(purchases, _PURCHASE, "left_anti")
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return scored.select("customer_id", place.alias("place"), "product_id", "score").where(F.col("place") <= places)
@@ -75,23 +77,29 @@ def _contenders(tastes: DataFrame, ranked: DataFrame, score: Column, places: int
 
     Down to a group's `depth` there are `places` products that the customer does not own. So nothing deeper can
     win, and neither can a product of any group that scores less than the one at that depth.
+
+    Nearly all customers need only the head of each ranking, which is broadcast. Deeper ranks are joined in blocks.
     """
-    leanings = tastes.select("customer_id", F.posexplode("owned").alias("group", "owned"))
-    at_depth = ranked.select("group", F.col("rank").alias("depth"), "buyers")
-    block_end = F.least(F.col("start") + (_RANKS_PER_BLOCK - 1), F.col("depth"))
-    return (
-        leanings.withColumn("depth", F.col("owned") + places)
-        .join(at_depth, ["group", "depth"], "left")
+    head = F.broadcast(ranked.where(F.col("rank") <= _RANKS_PER_BLOCK))
+    leanings = (
+        tastes.repartition("customer_id")
+        .select("customer_id", F.posexplode("owned").alias("group", "owned"))
+        .withColumn("depth", F.col("owned") + places)
+        .join(head.select("group", F.col("rank").alias("depth"), "buyers"), ["group", "depth"], "left")
         .withColumn("to_beat", F.zeroifnull(F.max(score).over(Window.partitionBy("customer_id"))))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))))
         .drop("buyers")
-        .repartition("customer_id", "start")
-        .withColumn("rank", F.explode(F.sequence("start", block_end)))
-        .join(ranked, ["group", "rank"])
-        .where(score >= F.col("to_beat"))
-        .select(*_PURCHASE, score.alias("score"))
     )
 
+    def listed(blocks: DataFrame, products: DataFrame) -> DataFrame:
+        ranks = F.sequence("start", F.least(F.col("start") + (_RANKS_PER_BLOCK - 1), F.col("depth")))
+        found = blocks.withColumn("rank", F.explode(ranks)).join(products, ["group", "rank"])
+        return found.where(score >= F.col("to_beat")).select(*_PURCHASE, score.alias("score"))
+
+    later_starts = F.sequence(F.lit(_RANKS_PER_BLOCK + 1), "depth", F.lit(_RANKS_PER_BLOCK))
+    deep = leanings.where(F.col("depth") > _RANKS_PER_BLOCK).withColumn("start", F.explode(later_starts))
+    from_head = listed(leanings.withColumn("start", F.lit(1)), head)
+    return from_head.union(listed(deep.repartition("customer_id", "start"), ranked))
+
 
 def _tastes(grouped_purchases: DataFrame) -> DataFrame:
     """Per customer: their `purchases`, and how many of each group they have `owned`."""

@@ -1,12 +1,15 @@
 """The chance that a customer buys again soon, by logistic regression on how recently and often they have bought.
 
 The held-out days must not inform the model, so it is trained one horizon earlier: on what was known then, against
-who bought in the horizon that followed.
+who bought in the horizon that followed. A history too short for that is split in half, and the chance learned for the
+shorter span is compounded to the full one.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.holdout import with_days_ago
@@ -14,40 +17,46 @@ from tillhouse.session import materialize
 
 _RECENT_SPANS = (30, 90, 180)
 
+logger = logging.getLogger(__name__)
+
 
 def predict(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """For each customer known before the last `horizon_days`: the `probability` of a sale in them, and whether
     there was one. Repeats in `sales` make no difference."""
-    days = with_days_ago(sales.dropna(subset="customer_id")).select("customer_id", "days_ago").distinct()
-    views = materialize(_seen_from(days, [horizon_days, 2 * horizon_days], horizon_days))
-    training, current = (views.where(F.col("cutoff") == cutoff) for cutoff in (2 * horizon_days, horizon_days))
-
-    if training.select("bought_again").distinct().count() < 2:
-        # Too little history to learn from, so recency alone decides.
-        probability = F.exp(-F.col("recency") / horizon_days)
-    else:
-        examples = training.select(array_to_vector("features"), F.col("bought_again").cast("double"))
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.toDF("features", "label"))
-        terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients)]
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    days = materialize(with_days_ago(sales.dropna(subset="customer_id")).select("customer_id", "days_ago").distinct())
+    known_days = (days.agg(F.max("days_ago")).first()[0] or 0) + 1 - horizon_days
+    training_days = max(min(horizon_days, known_days // 2), 1)
+    learned = _learned_chance(materialize(_seen_from(days, horizon_days + training_days, training_days, horizon_days)))
+    probability = 1 - F.pow(1 - learned, horizon_days / training_days)
+    current = _seen_from(days, horizon_days, horizon_days, horizon_days)
     return current.select("customer_id", "bought_again", probability.alias("probability"))
 
 
-def _seen_from(days: DataFrame, cutoffs: list[int], horizon_days: int) -> DataFrame:
-    """Per cut-off and customer known by then: features of their shopping days so far, and what happened next."""
-    age = F.col("days_ago") - F.col("cutoff")
+def _learned_chance(training: DataFrame) -> Column:
+    customers, returning = training.agg(F.count("*"), F.count_if("bought_again")).first()
+    if returning in (0, customers):
+        logger.warning("Nothing tells returning customers from others: %d of %d came back", returning, customers)
+        return F.lit((returning + 1) / (customers + 2))
+    examples = training.select(array_to_vector("features"), F.col("bought_again").cast("double"))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.toDF("features", "label"))
+    terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _seen_from(days: DataFrame, cutoff: int, following_days: int, horizon_days: int) -> DataFrame:
+    """Per customer known `cutoff` days ago: features of their shopping days until then, and what happened next."""
+    age = F.col("days_ago") - cutoff
     known_age = F.when(age >= 0, age)
     recency, tenure, visits = F.min(known_age), F.max(known_age), F.count(known_age)
     # How many visits the customer would have made since the last one, had they kept their earlier pace.
     missed = recency * visits / (tenure - recency + horizon_days)
     features = [recency, tenure, visits, missed, *[F.count_if(known_age < span) for span in _RECENT_SPANS]]
     return (
-        days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .groupBy("customer_id", "cutoff")
+        days.groupBy("customer_id")
         .agg(
             recency.alias("recency"),
             F.array(*[F.log1p(feature) for feature in features]).alias("features"),
-            F.bool_or(age.between(-horizon_days, -1)).alias("bought_again"),
+            F.bool_or(age.between(-following_days, -1)).alias("bought_again"),
         )
         .where(F.col("recency").isNotNull())
     )
