@@ -76,9 +76,8 @@ def test_components_follow_long_chains_and_wide_stars(spark, chance):
 
 
 @pytest.fixture
-def groups(chance, monkeypatch) -> list[list[int]]:
-    """Narrow groups, and more wide ones than the masks hold, which in turn is more than one word."""
-    monkeypatch.setattr(cooccurrence, "MASKED_GROUPS", 70)
+def groups(chance) -> list[list[int]]:
+    """Narrow groups, and more wide ones than one block of a mask holds."""
     sizes = [30, *[12] * 11, *[5] * 66, *[chance.randint(1, 4) for _ in range(60)]]
     return [chance.sample(range(-5, 45), size) for size in sizes] + [[99]]
 

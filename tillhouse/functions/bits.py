@@ -1,4 +1,7 @@
-"""Sets of small numbers as bits: up to 64 in one integer, and more in a *mask*, which is an array of such words."""
+"""Sets of small numbers as bits: up to 64 in one integer, and any number in a *mask*.
+
+A mask maps each block of 64 numbers that has a member to such an integer, so its size follows its members.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,19 +30,22 @@ def run_starts(bits: Column) -> Column:
     return bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
 
 
-def mask_of(place: Column, words: int) -> Column:
-    """An aggregate: the mask of all values of `place`."""
-    bit = single_bit(place % WORD)
-    return F.array(*[F.bit_or(F.when(F.floor(place / WORD) == word, bit).otherwise(0)) for word in range(words)])
+def block_of(place: Column) -> Column:
+    return F.floor(place / WORD)
 
 
 def mask_below(mask: Column, place: Column) -> Column:
-    return F.transform(mask, lambda bits, word: below(bits, place - word * WORD))
+    reached = F.map_filter(mask, lambda block, _: block * WORD < place)
+    return F.transform_values(reached, lambda block, bits: below(bits, place - block * WORD))
+
+
+def member_count(mask: Column) -> Column:
+    return F.aggregate(F.array_compact(F.map_values(mask)), F.lit(0), lambda count, bits: count + F.bit_count(bits))
 
 
-def common_count(mask: Column, other: Column, words: int) -> Column:
+def common_count(mask: Column, other: Column) -> Column:
     """The number of members that two masks have in common."""
-    return sum((F.bit_count(F.get(mask, word).bitwiseAND(F.get(other, word))) for word in range(words)), F.lit(0))
+    return member_count(F.map_zip_with(mask, other, lambda _, bits, other_bits: bits.bitwiseAND(other_bits)))
 
 
 def _shifted(bits: int, places: Column) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import BROADCAST_IDS, lookup_by, with_own_shuffle
-from tillhouse.session import materialize, shuffle_partitions, write_through
+from tillhouse.session import Steps, materialize, shuffle_partitions
 
-# Up to this many items their scores are broadcast. It also bounds a group, which can then be summed where it lies.
+# Up to this many items their scores are broadcast, and groups that each fit a task are summed where they lie.
 FEW_ITEMS = BROADCAST_IDS // 2
 
 _ROWS_PER_TASK = 50_000
@@ -23,25 +23,32 @@ def pagerank(
     members: DataFrame, group: Sequence[str], iterations: int, damping: float, few_items: int = FEW_ITEMS
 ) -> DataFrame:
     """From distinct rows of the `group` columns and an `item`, the `score` of each item that has a link."""
-    group = list(group)
+    with Steps(members.sparkSession) as steps:
+        return materialize(_iterated(steps, members, list(group), iterations, damping, few_items))
+
+
+def _iterated(
+    steps: Steps, members: DataFrame, group: list[str], iterations: int, damping: float, few_items: int
+) -> DataFrame:
     sizes = lookup_by(members, group, (F.count("*") - 1).alias("others"))
-    linked = write_through(members.join(sizes.where(F.col("others") > 0), group))
+    linked = steps.write(members.join(sizes.where(F.col("others") > 0), group))
     weight = F.sum("others").alias("weight")
-    weights = materialize(linked.groupBy("item").agg(weight, F.count("*").alias("groups")))
-    items, rows = weights.agg(F.count("*"), F.sum("groups")).first()
+    extent = F.count("*").alias("groups"), F.max("others").alias("most")
+    weights = steps.write(linked.groupBy("item").agg(weight, *extent))
+    items, rows, widest = weights.agg(F.count("*"), F.sum("groups"), F.max("most")).first()
     if not items:
         return weights.select("item", F.lit(0.0).alias("score"))
 
-    if items <= few_items:
-        linked, with_totals, cut_lineage = _grouped_in_memory(linked, group, rows), _totals_in_place, materialize
-    else:
-        with_totals, cut_lineage = _totals_by_joins, write_through
+    with_totals = _totals_by_joins
+    if items <= few_items and widest < _ROWS_PER_TASK:
+        linked, with_totals = _grouped_in_memory(linked, group, rows), _totals_in_place
     score = (1 - damping) / items + damping * F.sum(F.col("total") - F.col("share"))
-    scores = weights.withColumn("score", F.lit(1 / items))
+    scores = steps.advance(weights, weights.withColumn("score", F.lit(1 / items)))
     try:
         for _ in range(iterations):
             shares = scores.select("item", (F.col("score") / F.col("weight")).alias("share"))
-            scores = cut_lineage(with_totals(linked, shares, group).groupBy("item").agg(weight, score.alias("score")))
+            per_item = with_totals(linked, shares, group).groupBy("item")
+            scores = steps.advance(scores, per_item.agg(weight, score.alias("score")))
     finally:
         linked.unpersist()
     return scores.select("item", "score")

@@ -3,27 +3,29 @@
 `members` is a table of distinct rows, each an `item` and the columns that name a group it belongs to.
 
 A group of up to `tile` items is simply joined with itself. Wider ones are *masked*: each item carries its
-memberships in them as bits, so that what two items share there is read off their masks rather than counted. Should
-there be more wide groups than a mask holds, the smallest are joined after all, in tiles that go to different tasks.
+memberships in them as bits, so that what two items share there is read off their masks rather than counted.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import bits
 from tillhouse.functions.evaluation import once
-from tillhouse.operators.keyed import broadcast_if_few, large_groups, lookup_by, split_off, with_own_shuffle
+from tillhouse.operators.keyed import (
+    BROADCAST_KEYS,
+    broadcast_if_few,
+    large_groups,
+    lookup_by,
+    split_off,
+    with_own_shuffle,
+)
 from tillhouse.operators.running import number_rows
 from tillhouse.session import materialize, write_through
 
 TILE = 256
 
-# Enough for one customer to fill a wide basket every day for almost three years.
-MASKED_GROUPS = 1024
-
 # Each of Spark's bitmaps takes 4 KB, so these come to 80 MB.
 _BROADCAST_BITMAPS = 20_000
 
@@ -64,22 +66,23 @@ def occurrences(members: DataFrame, group: Sequence[str], pairs: DataFrame, tile
 
 
 class _MaskedGroups:
-    """The members of the `count` widest groups, which are numbered by `bit` from the largest on, and of the others."""
+    """The members of the `count` wide groups, which are numbered by `bit` from the largest on, and of the others."""
 
     def __init__(self, members: DataFrame, group: Sequence[str], tile: int):
-        self._group, by_size = list(group), [F.desc("count"), *group]
+        self._group = list(group)
         wide = large_groups(members, group, tile)
-        self.count = min(wide.count(), MASKED_GROUPS)
-        self._words = max(math.ceil(self.count / bits.WORD), 1)
-
-        bit = F.row_number().over(Window.orderBy(*by_size)) - 1
-        widest = F.broadcast(wide.orderBy(*by_size).limit(self.count).select(*group, bit.alias("bit")))
-        stripes = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1)).alias("stripes")
-        marked = members.join(wide, self._group, "left").join(widest, self._group, "left")
-        masked = marked.where(F.col("bit").isNotNull()).select("bit", "item", stripes)
+        self.count = wide.count()
+        numbered = broadcast_if_few(number_rows(wide, [F.desc("count"), *group], "bit", start=0), BROADCAST_KEYS)
+        stripes = F.ceil(F.col("count") / tile).alias("stripes")
+        masked = members.join(numbered, self._group).select("bit", "item", stripes)
         self._masked = write_through(masked) if self.count else masked.limit(0)
-        self._unmasked = marked.where(F.col("bit").isNull()).select(*group, "item", stripes)
-        self._masks = lookup_by(self._masked, ["item"], bits.mask_of(F.col("bit"), self._words).alias("mask"))
+        self._unmasked = members.join(wide, self._group, "left_anti").withColumn("stripes", F.lit(1))
+
+        bit = F.col("bit")
+        words = self._masked.groupBy("item", bits.block_of(bit)).agg(F.bit_or(bits.single_bit(bit % bits.WORD)))
+        blocks = F.sort_array(F.collect_list(F.struct("block", "word"))).alias("blocks")
+        masks = lookup_by(words.toDF("item", "block", "word"), ["item"], blocks)
+        self._blocks, self._masks = masks, masks.select("item", F.map_from_entries("blocks").alias("mask"))
 
     def unmasked_meetings(self) -> DataFrame:
         """A `low` and a `high` item for every unmasked group that holds both."""
@@ -87,7 +90,7 @@ class _MaskedGroups:
 
     def with_masked_count(self, pairs: DataFrame) -> DataFrame:
         """Add the number of masked groups that each pair shares."""
-        count = bits.common_count(F.col("low_mask"), F.col("high_mask"), self._words)
+        count = bits.common_count(F.col("low_mask"), F.col("high_mask"))
         return (
             pairs.join(self._masks.toDF("low", "low_mask"), "low", "left")
             .join(self._masks.toDF("high", "high_mask"), "high", "left")
@@ -104,9 +107,9 @@ class _MaskedGroups:
         entered = (
             self._masked.join(self._masks, "item")
             .select(*self._masked.columns, once(bits.mask_below(F.col("mask"), F.col("bit"))).alias("larger"))
-            .where(bits.common_count(larger, larger, self._words) >= needed)
+            .where(bits.member_count(larger) >= needed)
         )
-        reached = bits.common_count(larger, F.col("partner_larger"), self._words) == needed
+        reached = bits.common_count(larger, F.col("partner_larger")) == needed
         return _meetings(entered, ["bit"], carried=["larger"]).where(reached).select("low", "high")
 
     def masked_partners(self) -> DataFrame:
@@ -114,10 +117,10 @@ class _MaskedGroups:
 
         The union is taken over bitmaps of the groups, and only once for all items that have the same mask.
         """
-        items = write_through(number_rows(self._masks, ["item"], "number"))
+        items = write_through(number_rows(self._blocks, ["item"], "number"))
         placed = self._masked.join(items, "item").groupBy("bit", F.bitmap_bucket_number("number").alias("bucket"))
         bitmaps = materialize(placed.agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bitmap")))
-        kinds = lookup_by(items, ["mask"], F.min("item").alias("kind"))
+        kinds = lookup_by(items, ["blocks"], F.min("item").alias("kind"))
         # Sorted before the bitmaps are attached, so that these are neither shuffled nor sorted if they are few.
         wanted = (
             kinds.join(self._masked.withColumnRenamed("item", "kind"), "kind")
@@ -131,7 +134,7 @@ class _MaskedGroups:
             .agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias("items"))
         )
         partners = lookup_by(unions, ["kind"], (F.sum("items") - 1).alias("partners"))
-        return items.join(kinds, "mask").join(partners, "kind").select("item", "partners")
+        return items.join(kinds, "blocks").join(partners, "kind").select("item", "partners")
 
 
 def _meetings(members: DataFrame, group: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.operators import running
 from tillhouse.operators.keyed import large_groups, lookup_by, split_off, with_own_shuffle
 from tillhouse.plans.current import dated
-from tillhouse.session import write_through
+from tillhouse.session import Steps, write_through
 
 # The longest queue that one task walks through, a few megabytes.
 SHORT_QUEUE = 100_000
@@ -35,19 +35,22 @@ def allocate(sales: DataFrame, products: DataFrame, stock: DataFrame, short_queu
         .select("sku", "opening_stock", F.col("opening_stock").alias("left"), *_TURN)
     )
     settled = []
-    while True:
-        waiting = write_through(waiting)
-        long_queues = large_groups(waiting, ["sku"], short_queue)
-        short, long = split_off(waiting, long_queues, ["sku"])
-        settled.append(_walk(short))
-        if long_queues.isEmpty():
-            break
-        first_part, waiting = _halve_stock(long)
-        settled.append(first_part)
+    with Steps(sales.sparkSession) as steps:
+        waiting = steps.write(waiting)
+        while True:
+            long_queues = large_groups(waiting, ["sku"], short_queue)
+            short, long = split_off(waiting, long_queues, ["sku"])
+            if long_queues.isEmpty():
+                break
+            queued = steps.write(_queued(long))
+            first_part, still_waiting = _halve_stock(queued)
+            settled.append(steps.write(_walk(short).unionByName(first_part)))
+            waiting = steps.advance(waiting, still_waiting.select(*waiting.columns))
+            steps.free(queued)
+        outcomes = write_through(reduce(DataFrame.unionByName, settled, _walk(short)))
 
     return (
-        reduce(DataFrame.unionByName, settled)
-        .groupBy("sku", "opening_stock")
+        outcomes.groupBy("sku", "opening_stock")
         .agg(
             F.sum("filled").alias("filled_sales"),
             F.sum("refused").alias("refused_sales"),
@@ -73,21 +76,23 @@ def _walk(waiting: DataFrame) -> DataFrame:
     return walked.select("sku", "opening_stock", "outcome.*")
 
 
-def _halve_stock(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _queued(waiting: DataFrame) -> DataFrame:
+    """Each sale's `place` in its queue, and what would be `on_hand` if just the `small` ones before it were filled."""
+    small = F.col("quantity") <= F.shiftright("left", 1)
+    small_units = F.when(small, F.col("quantity")).otherwise(0)
+    place, taken = running.total(F.lit(1)), running.total(small_units.cast("decimal(28,0)"))
+    queued = running.with_running(waiting, _TURN, by=["sku"], place=place, taken=taken)
+    return queued.withColumns({"small": small, "on_hand": F.col("left") - F.col("taken") + small_units})
+
+
+def _halve_stock(queued: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Settle each queue up to its turning point. Returns the outcome so far and the sales that still wait.
 
     Call a sale small if it takes at most half of the stock. Small sales are filled and large ones refused until
     the first small one that does not fit or the first large one that does; either leaves less than half.
     """
-    quantity = F.col("quantity")
-    small = quantity <= F.shiftright("left", 1)
-    small_units = F.when(small, quantity).otherwise(0)
-    place, taken = running.total(F.lit(1)), running.total(small_units.cast("decimal(28,0)"))
-    queued = running.with_running(waiting, _TURN, by=["sku"], place=place, taken=taken)
-    on_hand = F.col("left") - F.col("taken") + small_units
-    queued = write_through(queued.withColumn("fits", quantity <= on_hand))
-
-    fits = F.col("fits")
+    quantity, small, on_hand = F.col("quantity"), F.col("small"), F.col("on_hand")
+    fits = quantity <= on_hand
     after = (on_hand - F.when(fits, quantity).otherwise(0)).alias("left")
     turns = lookup_by(queued.where(fits != small), ["sku"], F.min(F.struct("place", after)).alias("turn"))
     judged = with_own_shuffle(queued.join(turns, "sku", "left"), ["sku"])
@@ -104,4 +109,4 @@ def _halve_stock(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.min(F.when(~filled, F.col("sold_at"))).alias("first_refused"),
         )
     )
-    return outcome, judged.where(waits).withColumn("left", F.col("turn.left").cast("long")).select(*waiting.columns)
+    return outcome, judged.where(waits).withColumn("left", F.col("turn.left").cast("long"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import centrality, cooccurrence
 from tillhouse.operators.keyed import lookup_by
 from tillhouse.plans.current import dated
-from tillhouse.session import in_parallel, materialize, write_through
+from tillhouse.session import Steps, in_parallel, materialize, write_through
 
 BASKET = ("customer_id", "sale_day")
 
@@ -44,25 +44,30 @@ def frequent_sets(baskets: DataFrame, min_baskets: int = 10) -> DataFrame:
     """Every set of two or more products that at least `min_baskets` baskets contain.
 
     Sets grow by one product per step, as in Zaki's Eclat: two frequent sets that differ only in their last
-    product, those two being a frequent pair, are combined in each basket that holds both.
+    product, those two being a frequent pair, make a candidate, which is looked for in the baskets of the first.
+    Candidates are counted before anything is stored, so only the occurrences of frequent sets ever are.
     """
-    pairs = write_through(cooccurrence.frequent_pairs(baskets, BASKET, min_baskets))
-    found = [pairs.select(F.array("low", "high").alias("products"), F.col("shared").alias("baskets"))]
-    occurrences = _pair_occurrences(baskets, pairs)
-    while True:
-        grown = write_through(_grown_by_one(occurrences, pairs))
-        counts = grown.groupBy("head", "item").agg(F.count("*").alias("baskets"))
-        frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
-        if frequent.isEmpty():
-            break
-        found.append(frequent.select(F.array_append("head", F.col("item")), "baskets"))
-        occurrences = grown.join(frequent, ["head", "item"], "left_semi")
-
-    return reduce(DataFrame.union, found).select(
-        F.array_join(F.sort_array("products").cast("array<string>"), ",").alias("product_ids"),
-        F.size("products").alias("set_size"),
-        "baskets",
-    )
+    with Steps(baskets.sparkSession) as steps:
+        pairs = steps.write(cooccurrence.frequent_pairs(baskets, BASKET, min_baskets))
+        found = [pairs.select(F.array("low", "high").alias("products"), F.col("shared").alias("baskets"))]
+        upward = steps.write(_upward(pairs))
+        in_pairs = pairs.select(F.explode(F.array("low", "high")).alias("item")).distinct()
+        paired = baskets.join(in_pairs, "item", "left_semi")
+        as_set = F.array("item").alias("head"), F.col("other").alias("item")
+        sets = upward.select(*as_set)
+        occurrences = steps.write(cooccurrence.occurrences(paired, BASKET, upward).select(*BASKET, *as_set))
+        while True:
+            grown = _grown_by_one(occurrences, sets, pairs)
+            counts = grown.groupBy("head", "item").agg(F.count("*").alias("baskets"))
+            sets = steps.write(counts.where(F.col("baskets") >= min_baskets))
+            if sets.isEmpty():
+                break
+            found.append(sets.select(F.array_append("head", F.col("item")), "baskets"))
+            occurrences = steps.advance(occurrences, grown.join(sets, ["head", "item"], "left_semi"))
+
+        ids = F.array_join(F.sort_array("products").cast("array<string>"), ",").alias("product_ids")
+        all_sets = reduce(DataFrame.union, found)
+        return write_through(all_sets.select(ids, F.size("products").alias("set_size"), "baskets"))
 
 
 def copurchase_rank(baskets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -77,22 +82,22 @@ def copurchase_rank(baskets: DataFrame, iterations: int = 20, damping: float = 0
     )
 
 
-def _pair_occurrences(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each frequent pair in each basket that holds it, as a `head` of one product and a last `item`.
+def _upward(pairs: DataFrame) -> DataFrame:
+    """Each frequent pair as the `item` with fewer frequent partners and the `other`.
 
-    The head is the product with fewer frequent partners. No head then has more items than the square root of
-    twice the number of pairs, however large a basket is.
+    No item then has more others than the square root of twice the number of pairs, however large a basket is.
     """
     ends = pairs.select("low", "high").toDF("item", "other").union(pairs.select("high", "low"))
     degrees = lookup_by(ends, ["item"], F.struct(F.count("*"), "item").alias("rank"))
     ranked = ends.join(degrees, "item").join(degrees.toDF("other", "other_rank"), "other")
-    upward = write_through(ranked.where(F.col("rank") < F.col("other_rank")).select("item", "other"))
-    held = cooccurrence.occurrences(baskets.join(degrees, "item", "left_semi"), BASKET, upward)
-    return held.select(*BASKET, F.array("item").alias("head"), F.col("other").alias("item"))
+    return ranked.where(F.col("rank") < F.col("other_rank")).select("item", "other")
 
 
-def _grown_by_one(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
-    lower, higher = (occurrences.withColumnRenamed("item", end) for end in ("low", "high"))
-    siblings = lower.join(higher, [*BASKET, "head"]).where(F.col("low") < F.col("high"))
-    possible = siblings.join(pairs, ["low", "high"], "left_semi")
-    return possible.select(*BASKET, F.array_append("head", F.col("low")).alias("head"), F.col("high").alias("item"))
+def _grown_by_one(occurrences: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The occurrences of the candidates that frequent `sets`, each a `head` and a last `item`, give rise to."""
+    as_low, as_high = {"item": "low"}, {"item": "high"}
+    partnered = sets.select("head", "item").withColumnsRenamed(as_low).join(pairs.select("low", "high"), "low")
+    candidates = partnered.join(sets.withColumnsRenamed(as_high), ["head", "high"], "left_semi")
+    tried = occurrences.withColumnsRenamed(as_low).join(candidates, ["head", "low"])
+    held = tried.join(occurrences.withColumnsRenamed(as_high), [*BASKET, "head", "high"], "left_semi")
+    return held.select(*BASKET, F.array_append("head", F.col("low")).alias("head"), F.col("high").alias("item"))
