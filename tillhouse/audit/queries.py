@@ -44,7 +44,7 @@ def rejected_input(spark: SparkSession, data_dir: str) -> DataFrame:
         for endpoint in responses.ENDPOINT_SCHEMAS
     }
     screened["stock_lines"] = documents.parse_documents(data.read("stock_export"))
-    screened["sales"] = sale_types.typed_sales(data.read("sale_texts"))
+    screened["sales"] = sale_types.typed_sales(data.read("sale_texts").drop("row_no").distinct())
     screened["requests"] = requests.screen(data.read("sale_requests"), Lookups.from_extract(data))
     return rejections.by_reason({source: rows.rejected for source, rows in screened.items()})
 

@@ -83,11 +83,11 @@ def movements(stock_records: DataFrame) -> DataFrame:
 def unexplained_stock(sales: DataFrame, products: DataFrame, stock_records: DataFrame) -> DataFrame:
     """Per SKU and recount: how its stock changed, the units sold since the count before, and the rest.
 
-    Positive `unexplained_units` are deliveries; negative ones left the shelves without a sale.
+    Positive `unexplained_units` are deliveries; negative ones left the shelves without a sale. A SKU's stock is the
+    total of each warehouse's last count so far, so one that misses a load keeps its level and a transfer cancels out.
     """
-    counts = _levels(stock_records).select(
-        "sku", "load_id", F.lit(True).alias("counted"), (F.col("current_stock") - F.col("level_before")).alias("change")
-    )
+    change = F.col("current_stock") - F.zeroifnull("level_before")
+    counts = _levels(stock_records).select("sku", "load_id", F.lit(True).alias("counted"), change.alias("change"))
     sold = sales.groupBy("product_id", "first_load_id").agg(F.sum("quantity").alias("sold"))
     sold = sold.join(products, "product_id").select("sku", F.col("first_load_id").alias("load_id"), "sold")
     in_order = Window.partitionBy("sku").orderBy("load_id")
@@ -98,7 +98,7 @@ def unexplained_stock(sales: DataFrame, products: DataFrame, stock_records: Data
         .withColumn("sold", F.zeroifnull(F.sum("sold").over(in_order)))
         .where("counted")
         .select("sku", "load_id", "stock_change", (F.col("sold") - F.lag("sold").over(in_order)).alias("units_sold"))
-        .where(F.col("stock_change").isNotNull())
+        .where(F.col("units_sold").isNotNull())
         .withColumn("unexplained_units", F.col("stock_change") + F.col("units_sold"))
     )
 

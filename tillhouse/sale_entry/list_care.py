@@ -12,7 +12,7 @@ from tillhouse.operators.keyed import first_per_key
 def name_suggestions(requests: DataFrame, lines: DataFrame, thing: str) -> DataFrame:
     """The requested names that the list has only in another case, spacing or Unicode form, with its first such line."""
     entries = _entries(lines, thing)
-    loose = F.collate(F.trim("name"), "UNICODE_CI")
+    loose = F.collate(F.trim(F.regexp_replace("name", r"[\s\p{Z}]+", " ")), "UNICODE_CI")
     unknown = _requested(requests, thing).join(entries, "name", "left_anti").withColumn("loose", loose)
     spellings = entries.select(loose.alias("loose"), "line_no", "id", F.col("name").alias("listed_name"))
     return unknown.join(first_per_key(spellings, ["loose"], order="line_no"), "loose").select(

@@ -9,15 +9,26 @@ from tillhouse.plans import marts
 
 
 def stock_after_requests(accepted: DataFrame, sales: DataFrame, products: DataFrame, stock: DataFrame) -> DataFrame:
-    """Each accepted request for a stocked SKU, with what is left of it once this and all earlier requests are sold."""
+    """Every accepted request, with what is left of its SKU once this and all earlier requests are sold.
+
+    That is known only where `stock_state` is 'counted'. Otherwise it is 'unknown_sku' if the product source gives
+    the product none, 'unstocked' if no warehouse lists the SKU, or 'unknown_count' if none states a number.
+    """
     skus = products.select("product_id", "sku")
     sold = marts.units_sold(sales).join(skus, "product_id").groupBy("sku").agg(F.sum("quantity").alias("sold"))
-    available = (F.zeroifnull("current_stock") - F.zeroifnull("sold")).alias("available")
-    opening = marts.stock_held(stock).join(sold, "sku", "left").select("sku", available)
-    stocked = skus.join(with_own_shuffle(opening, ["sku"]), "sku")
+    available = (F.col("current_stock") - F.zeroifnull("sold")).alias("available")
+    opening = marts.stock_held(stock).join(sold, "sku", "left").select("sku", available, F.lit(True).alias("listed"))
+    stocked = skus.join(with_own_shuffle(opening, ["sku"]), "sku", "left")
 
     order = ["requested_at", "request_id"]
-    queue = accepted.select(*order, "product_id", "quantity").join(stocked, "product_id")
+    queue = accepted.select(*order, "product_id", "quantity").join(stocked, "product_id", "left")
     queue = running.with_running(queue, order, by=["sku"], wanted=running.total(F.col("quantity")))
     left = F.col("available") - F.col("wanted")
-    return queue.select("request_id", "sku", "quantity", left.alias("left_after"), (left < 0).alias("oversells"))
+    state = (
+        F.when(F.col("sku").isNull(), "unknown_sku")
+        .when(F.col("listed").isNull(), "unstocked")
+        .when(left.isNull(), "unknown_count")
+        .otherwise("counted")
+    )
+    checked = queue.withColumns({"left_after": left, "oversells": left < 0, "stock_state": state})
+    return checked.select("request_id", "sku", "quantity", "left_after", "oversells", "stock_state")
