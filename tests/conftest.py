@@ -32,12 +32,6 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture
-def large_lake(spark: SparkSession, tmp_path) -> Lake:
-    """A lake that treats every table as large."""
-    return Lake(spark, str(tmp_path / "lake"), small_table_rows=0)
-
-
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep a few rows spread over all partitions, as many rows would be."""
@@ -47,12 +41,12 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def small_extract() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _given_extract("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_extract() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _given_extract("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +57,9 @@ def awkward_extract(spark: SparkSession, tmp_path_factory: pytest.TempPathFactor
 @pytest.fixture(scope="session")
 def empty_extract(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return extracts.write(tmp_path_factory.mktemp("empty"), {})
+
+
+def _given_extract(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the extract {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

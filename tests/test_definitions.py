@@ -10,9 +10,9 @@ from pyspark import inheritable_thread_target
 from tests.support import assert_matches_sql, rows_of
 from tillhouse import catalog, definitions
 from tillhouse.plans import refresh
-from tillhouse.session import in_parallel, scratch_folder
+from tillhouse.session import in_parallel
 from tillhouse.sources.extract import Extract, split_at_last_load
-from tillhouse.storage import Lake
+from tillhouse.storage import table
 
 QUERIES = catalog.queries()
 DEFINITIONS = definitions.load()
@@ -52,8 +52,8 @@ def test_query_without_a_definition_finds_nothing_in_empty_tables(spark, empty_e
     assert QUERIES[name](spark, empty_extract).collect() == []
 
 
-def test_incremental_jobs_return_the_same_rows_when_every_table_counts_as_large(spark, awkward_extract, monkeypatch):
-    monkeypatch.setattr(Lake, "scratch", lambda spark: Lake(spark, scratch_folder(spark, "lake"), small_table_rows=0))
+def test_incremental_jobs_return_the_same_rows_when_no_keys_are_broadcast(spark, awkward_extract, monkeypatch):
+    monkeypatch.setattr(table, "BROADCAST_BYTES", 0)
     names = [name for name in DEFINITIONS if name.startswith("stream_") or name == "refresh_incremental"]
     assert all(in_parallel(spark, [partial(_compare, spark, name, awkward_extract) for name in names]))
 

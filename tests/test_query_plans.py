@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tillhouse.plans import bronze, current, marts
+from tillhouse.plans import bronze, current, gold, marts
 from tillhouse.plans.views import RetailData
 from tillhouse.reports import revenue
 from tillhouse.session import using_settings
@@ -65,8 +65,19 @@ def test_top_products_are_cut_before_the_shuffle(data, plan_of):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(top))
 
 
-def test_a_small_batch_neither_shuffles_nor_fully_reads_a_large_table(spark, large_lake, plan_of):
-    table = large_lake.bronze("sales")
+def test_a_small_batch_neither_shuffles_nor_fully_reads_a_large_table(spark, lake, plan_of):
+    table = lake.bronze("sales")
     table.append(spark.range(1000))
     plan = plan_of(table.near(frame(spark, "id bigint", (990,), (1005,)), ["id"], span="id"))
     assert "GreaterThanOrEqual(id,990)" in plan and "hashpartitioning" not in plan
+
+
+def test_one_edited_customer_reads_only_part_of_the_sales_files(spark, lake):
+    sales = lake.silver("sales")
+    sales.append(spark.range(400_000, numPartitions=2).select((F.col("id") % 1000).alias("customer_id"), "id"))
+    changed, unchanged = (frame(spark, "id bigint, is_new boolean", *ids) for ids in ([(7, False)], []))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        affected = gold.affected_sales(sales.read().withColumnRenamed("id", "product_id"), changed, unchanged)
+        assert len(affected.collect()) == 400
+    scan = affected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000

@@ -1,16 +1,19 @@
 """The three stages, followed record by record over several passes."""
 
+import json
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import customer, product, sale, sources, stock_count
 from tests.support import frame, rows_of, values_of
-from tillhouse.plans import bronze, gold, refresh, run_log, sale_types, silver
+from tillhouse.plans import bronze, dimensions, erasure, gold, new_fields, refresh, run_log, sale_types, silver
 from tillhouse.sources.screening import BadInput
 from tillhouse.storage import Lake
-from tillhouse.storage.lake import LAYERS
+from tillhouse.storage.lake import AREAS, LAYERS
 
 FIRST_LOAD = {
     "customers": [customer(1, 1), customer(2, 1)],
@@ -30,6 +33,12 @@ def _versions(lake: Lake, *layers: str) -> dict[str, int]:
     return {table.path: table.version() for layer in layers for table in lake.tables(layer).values()}
 
 
+def _answers(spark, bodies: dict[int, list[dict]]):
+    """One made-up answer of the customer endpoint per load."""
+    rows = [(load, load, "customers", "https://feeds.test", 200, json.dumps(body)) for load, body in bodies.items()]
+    return frame(spark, "api_responses", *rows)
+
+
 @pytest.fixture
 def pauses(monkeypatch) -> list[float]:
     taken = []
@@ -37,8 +46,7 @@ def pauses(monkeypatch) -> list[float]:
     return taken
 
 
-def test_a_pass_fills_eleven_tables_and_a_repeat_changes_none(large_lake):
-    lake = large_lake
+def test_a_pass_fills_eleven_tables_and_a_repeat_changes_none(lake):
     assert _refresh(lake, **FIRST_LOAD) == [6, 6, 3]
     assert rows_of(lake.gold("sales").read(), "sale_id", "region", "category", "amount") == [(1, "Velm", "Toys", 7.5)]
     assert rows_of(lake.gold("stock").read(), "sku", "available") == [("K-1", 92)]
@@ -53,8 +61,7 @@ def test_a_pass_fills_eleven_tables_and_a_repeat_changes_none(large_lake):
     assert log == [(entry_id, "SUCCESS", rows) for entry_id, rows in enumerate([6, 6, 3, 0, 0, 0], start=1)]
 
 
-def test_later_passes_follow_edits_late_customers_and_first_sales(large_lake):
-    lake = large_lake
+def test_later_passes_follow_edits_late_customers_and_first_sales(lake):
     _refresh(lake, **FIRST_LOAD)
     _refresh(lake, customers=[customer(3, 1, "orlen", 2), customer(4, 9, "ux", 2)], sales=[sale(3, 9, 2, load_id=2)])
     assert rows_of(lake.gold("sales").read(), "sale_id", "region") == [(1, "Orlen"), (2, "Ux"), (3, "Ux")]
@@ -63,7 +70,7 @@ def test_later_passes_follow_edits_late_customers_and_first_sales(large_lake):
     version = lake.gold("sales").version()
     _refresh(lake, customers=[customer(5, 1, "velm", 3), customer(6, 9, "UX", 3)])
     assert rows_of(lake.gold("sales").changes(version), "sale_id", "region") == [(1, "Velm")]
-    history = lake.silver("customers").read().where("customer_id = 1")
+    history = bronze.with_lineage(lake, "customers", lake.silver("customers").read()).where("customer_id = 1")
     assert rows_of(history, "record_no", "first_load_id", "last_load_id") == [(3, 2, 2), (5, 1, 3)]
 
 
@@ -100,7 +107,75 @@ def test_refreshing_goes_on_after_a_failed_pass(lake, pauses):
 def test_deliveries_may_arrive_out_of_order(spark, lake):
     for record in (customer(8, 1, load_id=3), customer(2, 1, load_id=1)):
         bronze.load(lake, "customers", frame(spark, "customer_feed", record))
-    assert rows_of(lake.bronze("customers").read(), "record_no", "first_load_id", "last_load_id") == [(8, 1, 3)]
+    stored = bronze.with_lineage(lake, "customers", lake.bronze("customers").read())
+    assert rows_of(stored, "record_no", "first_load_id", "last_load_id", "copies") == [(8, 1, 3, 2)]
+
+
+@pytest.mark.parametrize("batches", [[(1, 2, 3)], [(1,), (3,), (2, 3)]], ids=["at once", "late"])
+def test_current_rows_copies_and_lineage_do_not_depend_on_batching(spark, lake, batches):
+    # Customer 1 is last seen in the late load, and customer 2 changes back after it.
+    regions = {1: {1: "a", 2: "a"}, 2: {1: "b", 2: "b"}, 3: {2: "a"}}
+    for loads in batches:
+        bodies = {load: [{"customer_id": who, "region": at} for who, at in regions[load].items()] for load in loads}
+        bronze.load_responses(lake, "customers", _answers(spark, bodies))
+        bronze.load(lake, "sales", frame(spark, "sale_records", *[sale(1, load_id=load) for load in loads]))
+        silver.run(lake)
+
+    assert rows_of(dimensions.read(lake, "customers"), "customer_id", "region") == [(1, "B"), (2, "A")]
+    customers, sales = (bronze.with_lineage(lake, name, lake.silver(name).read()) for name in ("customers", "sales"))
+    lineage = ("copies", "first_load_id", "last_load_id")
+    expected = [(1, "A", 1, 1, 1), (1, "B", 1, 2, 2), (2, "A", 2, 1, 3), (2, "B", 1, 2, 2)]
+    assert (rows_of(customers, "customer_id", "region", *lineage), rows_of(sales, *lineage)) == (expected, [(3, 1, 3)])
+
+
+def test_an_unchanged_full_read_under_a_new_load_writes_no_record_again(lake):
+    _refresh(lake, **FIRST_LOAD)
+    tables = [lake.gold("sales"), lake.gold("stock"), *[dimensions.table(lake, name) for name in dimensions.KEYS]]
+    before = _versions(lake, "bronze", "silver"), [table.read().inputFiles() for table in tables]
+    _refresh(
+        lake,
+        customers=[customer(3, 1, load_id=2)],
+        products=[product(3, 1, load_id=2), product(4, 2, load_id=2)],
+        stock=[stock_count(2, "K-1", 100, load_id=2)],
+        sales=[sale(1, quantity=3, load_id=2)],
+    )
+    assert (_versions(lake, "bronze", "silver"), [table.read().inputFiles() for table in tables]) == before
+    assert rows_of(lake.gold("unsold_products").read(), "product_id", "record_no") == [(2, 4)]
+
+
+def test_undeclared_keys_reach_the_clean_layer_and_an_edit_to_one_is_a_new_record(spark, lake, caplog):
+    first = [{"customer_id": 1, "region": "velm"}, {"customer_id": 2, "tier": 5, "tags": {"a": 1, "b": 1e22}}]
+    respelled = {"tags": {"b": 10**22, "a": 1.0}, "tier": 5.0, "customer_id": 2}
+    second = [respelled, {"customer_id": 2, "tier": "5", "email": 1}]
+    for load_id, records, new in ((1, first, 2), (2, [first[0] | {"tier": None}, *second], 1)):
+        assert bronze.load_responses(lake, "customers", _answers(spark, {load_id: records}), other_keys=True) == new
+    silver.run(lake)
+
+    columns = new_fields.columns_by_key(lake.silver("customers").schema())
+    assert rows_of(lake.silver("customers").read(), "customer_id", "region", "tier", "tags", columns["email"]) == [
+        (1, "Velm", None, None, None),
+        (2, None, '"5"', None, "1"),
+        (2, None, "5", f'{{"a":1,"b":{10**22}}}', None),
+    ]
+    assert "'email' collides" in caplog.text and "'tier'" in caplog.text and "number, string" in caplog.text
+
+
+def test_an_erased_customer_leaves_no_trace_but_their_sales(spark, lake):
+    load = FIRST_LOAD | {"customers": [customer(1, 1, "secretville"), customer(2, 9)]}
+    _refresh(lake, **load)
+    lake.gold("emails").append(frame(spark, "customer_id bigint, email string", (1, "secretville@x.test"), (9, None)))
+    ids = frame(spark, "customer_id bigint", (1,), (1,), (77,), (None,))
+    obsolete = [Path(path) for path in erasure.erase_customers(lake, ids)]
+    before = _versions(lake, *AREAS)
+    erasure.erase_customers(lake, ids)
+    assert _versions(lake, *AREAS) == before
+
+    _refresh(lake, customers=[customer(3, 1, "secretville", load_id=2)], sales=[sale(3, load_id=2)])
+    sales = rows_of(lake.gold("sales").read(), "sale_id", "customer_id", "region", "amount")
+    assert sales == [(1, 1, None, 7.5), (2, 9, "Velm", 12.5), (3, 1, None, 2.5)]
+    files = Path(lake.root).rglob("*.parquet")
+    holding = [file for file in files if "ecretville" in str(pq.read_table(file).to_pylist())]
+    assert holding and all(any(map(file.is_relative_to, obsolete)) for file in holding)
 
 
 def test_json_deliveries_set_bad_input_aside_and_can_be_repeated(spark, lake):
@@ -112,7 +187,7 @@ def test_json_deliveries_set_bad_input_aside_and_can_be_repeated(spark, lake):
         (2, 1, "products", "https://feeds.test/2", 503, "[]"),
     )
     lines = frame(spark, "stock_export", (1, '{"_id": 1}'), (2, '{"_id"'))
-    assert [bronze.load_deliveries(lake, answers, lines, stock_load_id=1) for _ in range(2)][0] == 2
+    assert [bronze.load_deliveries(lake, answers, lines, stock_load_id=1) for _ in range(2)] == [2, 0]
     assert rows_of(lake.bronze("products").read(), "product_id", "sk_u") == [(1, "K-1")]
     assert values_of(lake.bronze("stock").read(), "object_id") == ["1"]
     assert rows_of(lake.rejected("products_responses").read(), "response_id", "reason") == [(2, "http_error")]
@@ -129,6 +204,12 @@ def test_cleaning_skips_absent_columns_and_passes_unknown_ones(spark):
     assert rows_of(cleaned) == [("Bad orlen", "gOLD")]
 
 
+def test_the_two_case_rules_differ_for_a_dotted_capital_i(spark):
+    regions = frame(spark, "region string", ("İZMIR",))
+    cleaned = [values_of(rules["customers"](regions), "region") for rules in (silver.CLEANING, silver.DIRECT_CASE)]
+    assert cleaned == [["I\u0307zmir"], ["İzmir"]]
+
+
 def test_untypable_sales_fail_a_strict_run_and_are_set_aside_otherwise(spark, lake):
     texts = frame(spark, "sale_id string, quantity string", ("1", "7.0"), ("2", "2.5"))
     bronze.load(lake, "sales", bronze.as_load(texts, 1))

@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.shop import sale
 from tests.support import frame, rows_of, values_of
+from tillhouse.plans import current
 from tillhouse.plans.views import RetailData
-from tillhouse.reports import allocation, baskets, estimates, monthly, queries
+from tillhouse.reports import allocation, baskets, estimates, inventory, monthly, queries
 
 
 def test_long_queues_are_allocated_as_if_served_one_by_one(spark, many_partitions):
@@ -57,6 +59,26 @@ def test_restating_rewrites_only_months_with_added_sales_and_can_be_repeated(spa
     assert rows_of(summary.read(), "sale_month", "sale_count") == [(date(2025, 1, 1), 2), (date(2025, 2, 1), 1)]
 
 
+def test_restating_march_leaves_the_files_of_other_months_alone(spark, lake):
+    earlier = [sale(month, sale_date=f"2025-0{month}-05 10:00:00") for month in (1, 2, 3)]
+    march = [sale(item, product_id=item, sale_date="2025-03-05 10:00:00", load_id=2) for item in range(10, 40)]
+    summary = monthly.summary_table(lake)
+    monthly.build(summary, frame(spark, "sale_records", *earlier))
+    before = set(summary.read().inputFiles())
+    monthly.restate(summary, frame(spark, "sale_records", *earlier, *march), since_load_id=2)
+    assert before & set(summary.read().inputFiles()) == {file for file in before if "2025-03" not in file} != set()
+    assert summary.read().count() == 33
+
+
+def test_a_transfer_or_a_missed_count_is_no_loss_of_stock(spark):
+    counts = [(1, 1, "North", 100), (2, 2, "North", 40), (3, 2, "South", 60), (4, 3, "North", 35), (5, 4, "South", 58)]
+    stock = frame(spark, "record_no bigint, load_id bigint, warehouse_location string, current_stock bigint", *counts)
+    sales = frame(spark, "product_id bigint, first_load_id bigint, quantity bigint", (1, 3, 5))
+    products = frame(spark, "product_id bigint, sku string", (1, "K"))
+    found = inventory.unexplained_stock(sales, products, stock.withColumn("sku", F.lit("K")))
+    assert rows_of(found, "load_id", "unexplained_units") == [(2, 0), (3, 0), (4, -2)]
+
+
 @pytest.fixture(scope="module")
 def busy_sales(spark):
     """Enough customers, products and amounts that every sketch has to approximate."""
@@ -118,3 +140,34 @@ def test_buyer_estimates_hold_on_an_extract(spark, medium_extract):
     named = RetailData(spark, medium_extract).sale_records.dropna(subset=["product_id", "customer_id"])
     exact = named.groupBy("product_id").agg(F.count_distinct("customer_id"))
     _assert_close_counts(dict(rows_of(queries.approx_buyers_by_product(spark, medium_extract))), dict(rows_of(exact)))
+
+
+def test_rolling_buyers_hold_when_answered_from_stored_sketches(spark, small_extract):
+    data = RetailData(spark, small_extract)
+    bought = current.dated(data.sales.dropna(subset="customer_id")).join(data.products, "product_id", "left")
+    purchases = rows_of(bought, "category", "sale_day", "customer_id")
+    exact = {
+        (category, day): len({who for kind, when, who in purchases if kind == category and 0 <= (day - when).days < 30})
+        for category, day in {purchase[:2] for purchase in purchases}
+    }
+    estimated = rows_of(queries.approx_rolling_buyers(spark, small_extract))
+    _assert_close_counts({row[:2]: row[2] for row in estimated}, exact)
+
+
+def test_amount_quantiles_hold_on_an_extract(spark, small_extract):
+    data = RetailData(spark, small_extract)
+    sold = data.sales.join(data.products, "product_id").groupBy("category")
+    amounts = dict(rows_of(sold.agg(F.sort_array(F.collect_list(F.col("quantity") * F.col("price"))))))
+    quantiles = rows_of(queries.approx_amount_quantiles(spark, small_extract))
+    assert len(quantiles) == 3 * len(amounts)
+    for category, pct, count, amount in quantiles:
+        below, up_to = bisect_left(amounts[category], amount), bisect_right(amounts[category], amount)
+        assert count == len(amounts[category]) and below - 1 <= pct * count / 100 <= up_to + 1
+
+
+def test_hot_products_hold_on_an_extract(spark, small_extract):
+    sold = rows_of(RetailData(spark, small_extract).sale_records.dropna(subset="product_id"), "load_id", "product_id")
+    load_rows = Counter(load_id for load_id, _ in sold)
+    shares = {key: rows / load_rows[key[0]] for key, rows in Counter(sold).items()}
+    found = set(rows_of(queries.approx_hot_products(spark, small_extract), "load_id", "product_id"))
+    assert {key for key in shares if shares[key] >= 0.005} <= found <= {key for key in shares if shares[key] >= 0.004}

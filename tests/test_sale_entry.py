@@ -1,12 +1,15 @@
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from tests.shop import lookups, request, sale
+from tests.shop import NOON, lookups, request, sale, stock_count
 from tests.support import frame, rows_of
-from tillhouse.sale_entry import export, list_care, register
+from tillhouse.sale_entry import export, list_care, register, stock_check
+from tillhouse.sale_entry.database_sales import register_in_database
 from tillhouse.sale_entry.lookups import Lookups, first_match
+from tillhouse.sources.database import Database, embedded_database
 
 
 def test_the_first_line_with_an_id_wins_even_without_a_price(spark):
@@ -14,15 +17,15 @@ def test_the_first_line_with_an_id_wins_even_without_a_price(spark):
     assert rows_of(first_match(lines, "product_name", "product_id", "price")) == [("Kite", 9, None)]
 
 
-def test_ids_continue_after_the_highest_and_a_rerun_uses_none(spark, large_lake):
-    register.take_over(large_lake, frame(spark, "sale_records", sale(10), sale(None)))
+def test_ids_continue_after_the_highest_and_a_rerun_uses_none(spark, lake):
+    register.take_over(lake, frame(spark, "sale_records", sale(10), sale(None)))
     first = [request(1, seconds=5), request(2), request(2), request(3, quantity=0)]
     for requests, expected in ((first, (2, 1)), (first, (0, 0)), ([*first, request(4, seconds=-60)], (1, 0))):
-        assert register.register(large_lake, frame(spark, "sale_requests", *requests), lookups(spark)) == expected
+        assert register.register(lake, frame(spark, "sale_requests", *requests), lookups(spark)) == expected
 
-    stored = rows_of(register.sales_table(large_lake).read(), "sale_id", "request_id")
+    stored = rows_of(register.sales_table(lake).read(), "sale_id", "request_id")
     assert stored == [(None, None), (10, None), (11, 2), (12, 1), (13, 4)]
-    assert rows_of(large_lake.rejected("requests").read(), "request_id", "reason") == [(3, "bad_quantity")]
+    assert rows_of(lake.rejected("requests").read(), "request_id", "reason") == [(3, "bad_quantity")]
 
 
 def test_requests_refused_for_a_missing_lookup_are_registered_once_it_is_there(spark, lake):
@@ -40,13 +43,13 @@ def test_ids_follow_utc_through_the_repeated_autumn_hour(spark, lake):
 
 
 def test_an_unreadable_sales_table_fails_and_is_left_alone(spark, lake):
-    # A commit file that was cut off, made up for the test.
-    commit = Path(lake.shop("sales").path, "commits", "0000000001.json")
-    commit.parent.mkdir(parents=True)
-    commit.write_text('{"version"')
+    # A pointer file that was cut off, made up for the test.
+    pointer = Path(lake.shop("sales").path, "pointers", "0000000001.json")
+    pointer.parent.mkdir(parents=True)
+    pointer.write_text('{"version"')
     with pytest.raises(ValueError):
         register.register(lake, frame(spark, "sale_requests", request(1)), lookups(spark))
-    assert [file for file in Path(lake.root).rglob("*") if file.is_file()] == [commit]
+    assert [file for file in Path(lake.root).rglob("*") if file.is_file()] == [pointer]
 
 
 def test_a_name_is_suggested_across_case_spaces_and_unicode_form_but_not_accents(spark):
@@ -56,8 +59,51 @@ def test_a_name_is_suggested_across_case_spaces_and_unicode_form_but_not_accents
     assert rows_of(list_care.name_suggestions(requests, lines, "customer")) == [("customer", names[1], 2, "Zoë", 5)]
 
 
+def test_a_name_is_suggested_across_inner_spaces(spark):
+    requests = frame(spark, "sale_requests", request(1, customer_name="Ona  \tVelt"))
+    suggested = list_care.name_suggestions(requests, frame(spark, "customer_list", (1, 5, "Ona Velt")), "customer")
+    assert rows_of(suggested, "listed_id") == [(5,)]
+
+
+def test_every_accepted_request_is_checked_even_without_known_stock(spark):
+    accepted = [(number, NOON, product_id, 4) for number, product_id in enumerate([1, 1, 2, 3, 4])]
+    checked = stock_check.stock_after_requests(
+        frame(spark, "request_id bigint, requested_at timestamp_ntz, product_id bigint, quantity bigint", *accepted),
+        frame(spark, "sale_records", sale(1, quantity=3)),
+        frame(spark, "product_id bigint, sku string", (1, "K-1"), (2, "K-2"), (3, "K-3")),
+        frame(spark, "stock_feed", stock_count(1, "K-1", 10), stock_count(2, "K-2", None)),
+    )
+    assert rows_of(checked, "request_id", "left_after", "oversells", "stock_state") == [
+        (0, 3, False, "counted"),
+        (1, -1, True, "counted"),
+        (2, None, None, "unknown_count"),
+        (3, None, None, "unstocked"),
+        (4, None, None, "unknown_sku"),
+    ]
+
+
+def test_ids_continue_from_a_text_table_and_an_interrupted_delivery_is_completed(spark, lake, monkeypatch):
+    old = [("10", "bad", None, None, None, None), ("9", *"1111", ""), ("99x", *"1111", "")]
+    requests = frame(spark, "sale_requests", request(1), request(2, quantity=0))
+    with embedded_database(spark) as database:
+        database.create(frame(spark, "sale_texts", *[(0, *row) for row in old]).drop("row_no"), "sales")
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Database, "append", Mock(side_effect=ConnectionError))
+            register_in_database(lake, database, "sales", requests, lookups(spark))
+        for _ in range(2):
+            assert register_in_database(lake, database, "sales", requests, lookups(spark)) == (0, 0)
+        stored = rows_of(database.read(spark, "sales", "sale_id"))
+    assert stored == [old[0], ("11", "7", "3", "1", "2.5", "2025-10-01 14:00:00"), *old[1:]]
+
+
+def test_registration_fails_rather_than_let_ids_overflow(spark, lake):
+    with pytest.raises(Exception, match="exceed 64 bits"):
+        register.register(lake, frame(spark, "sale_requests", request(1)), lookups(spark), highest_elsewhere=2**63 - 1)
+    assert register.registered_sales(lake).isEmpty()
+
+
 def test_an_export_is_ordered_across_files_and_replaces_the_one_before(spark, tmp_path, many_partitions):
-    export.export_sales(frame(spark, "sale_records", sale(99)), str(tmp_path))
+    earlier = export.export_sales(frame(spark, "sale_records", sale(99)), str(tmp_path))
     sales = [sale(day, sale_date=f"2025-01-{day} 10:00:00") for day in range(10, 30)]
     folder = export.export_sales(frame(spark, "sale_records", *sales), str(tmp_path))
 
@@ -68,6 +114,7 @@ def test_an_export_is_ordered_across_files_and_replaces_the_one_before(spark, tm
     assert [int(line.split(",")[0]) for lines in files for line in lines[1:]] == newest_first
     read_back = rows_of(export.read_export(spark, str(tmp_path)), "row_position", "sale_id")
     assert read_back == list(enumerate(newest_first, start=1))
+    assert export.superseded_exports(spark, str(tmp_path)) == [earlier, f"{earlier}.current"]
 
 
 def test_an_unfinished_export_is_not_served(spark, tmp_path):

@@ -3,10 +3,14 @@
 import csv
 import io
 import re
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows_of
+from tillhouse.plans import bronze
 from tillhouse.sale_entry import queries as sale_entry_queries
 from tillhouse.sources import documents, http, lookup_files, queries, responses
 from tillhouse.sources.database import Database, embedded_database
@@ -24,6 +28,11 @@ def test_each_answer_gets_the_first_outcome_that_applies(spark):
         (200, "{} {}"): ("bad_json", None),
         (200, "{}, 1"): ("bad_json", None),
         (200, "{'a': 1}"): ("bad_json", None),
+        (200, "[{}], [1]"): ("bad_json", None),
+        (200, '{"a": 01.5}'): ("bad_json", None),
+        (200, '{"a": NaN}'): ("bad_json", None),
+        (200, "{1.5: 2}"): ("bad_json", None),
+        (200, "[1.5]"): ("not_records", None),
         (200, "[{}, 1]"): ("not_records", None),
         (200, "null"): ("not_records", None),
         (200, "[]"): ("ok", 0),
@@ -43,6 +52,34 @@ def test_an_answer_is_taken_whole_or_not_at_all(spark):
     assert rows_of(rejected, "no", "reason") == [(2, "wrong_type")]
 
 
+def test_json_in_a_text_field_has_sorted_keys_and_keeps_its_digits(spark):
+    values = {
+        '{"b": 2.50, "a": {"d": null, "c": "\\u00e9 1.5"}}': '{"a":{"c":"é 1.5","d":null},"b":2.50}',
+        "1e400": "1e400",
+        "0." + "1" * 50: "0." + "1" * 50,
+        '"{1.5\\" 2.5"': '{1.5" 2.5',
+        "-7": "-7",
+        "true": "true",
+        "null": None,
+    }
+    body = "[" + ",".join(f'{{"id": 9223372036854775807, "note": {value}}}' for value in values) + "]"
+    records = responses.read_records(frame(spark, ANSWER, (1, 200, body)).drop("id"), "id bigint, note string").strict()
+    assert rows_of(records, "id", "position", "note") == [(2**63 - 1, *note) for note in enumerate(values.values())]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_an_array_too_large_for_one_variant_is_read_whole(spark):
+    element = F.concat(F.lit('{"note":"'), F.repeat(F.col("id").cast("string"), 1_000_000), F.lit('"},'))
+    body = F.concat(F.lit("["), F.repeat(element, 140), F.lit("{}]"))
+    answers = spark.range(1, numPartitions=1).select(F.lit(200).alias("http_status"), body.alias("body"))
+    assert rows_of(responses.outcomes(answers), "outcome", "record_count") == [("ok", 141)]
+
+
+def test_an_http_error_gives_its_status_without_a_body(monkeypatch):
+    monkeypatch.setattr(http, "urlopen", Mock(side_effect=HTTPError("https://feeds.test", 503, "busy", None, None)))
+    assert http.http_get("https://feeds.test") == (503, None)
+
+
 def test_addresses_are_fetched_and_a_strict_load_names_the_one_that_failed(spark, tmp_path):
     (tmp_path / "good.json").write_text('{"id": 1}', encoding="utf-8-sig")
     urls = [((tmp_path / name).as_uri(),) for name in ("good.json", "missing.json")]
@@ -61,7 +98,7 @@ def test_document_ids_become_text_and_bad_lines_keep_their_number(spark):
     assert rows_of(bad, "line_no", "reason") == [(4, "bad_id"), (5, "bad_id"), (6, "wrong_type"), (7, "bad_json")]
 
 
-def test_a_database_table_is_read_whole_in_parallel_ranges(spark):
+def test_a_database_table_is_read_whole_in_parallel(spark):
     rows = [(None, "no id"), (-(2**62), ""), (1, None), (2, "Köln "), (2**62, "x" * 40_000)]
     with embedded_database(spark) as database:
         database.append(frame(spark, "id bigint, note string", *rows), "notes")
@@ -69,10 +106,32 @@ def test_a_database_table_is_read_whole_in_parallel_ranges(spark):
         assert (rows_of(stored), stored.rdd.getNumPartitions()) == (rows, database.connections)
 
 
-def test_a_database_table_with_text_ids_is_read_too(spark):
+@pytest.mark.parametrize("id_type", ["string", "bigint"])
+def test_text_ids_and_ids_with_an_outlier_are_spread_over_all_connections(spark, id_type):
+    numbers = frame(spark, "id bigint", *[(number,) for number in (*range(80), 2**62, None)])
+    ids = numbers.select(F.col("id").cast(id_type))
+    with embedded_database(spark) as database:
+        database.append(ids, "ids")
+        stored = database.read(spark, "ids", split_by="id")
+        sizes = [size for _, size in rows_of(stored.groupBy(F.spark_partition_id()).count())]
+        assert (rows_of(stored), len(sizes)) == (rows_of(ids), database.connections) and max(sizes) < 20
+
+
+def test_database_sales_are_merged_into_the_raw_table_once(spark, lake):
     with embedded_database(spark) as database:
-        database.append(frame(spark, "id string", ("9",), ("10",)), "texts")
-        assert rows_of(database.read(spark, "texts", split_by="id")) == [("10",), ("9",)]
+        database.append(frame(spark, "sale_id string, price string", ("1", "2"), ("1", "2"), ("x ", None)), "sales")
+        assert [bronze.load_database_sales(lake, database, "sales", load_id=1) for _ in range(2)] == [2, 0]
+    stored = bronze.with_lineage(lake, "sales", lake.bronze("sales").read())
+    assert rows_of(stored, "sale_id", "copies") == [("1", 2), ("x ", 1)]
+
+
+def test_a_live_collection_is_asked_for_with_its_schema_and_its_id_renamed(spark):
+    session = Mock()
+    reader = session.read.format.return_value
+    reader.options.return_value.schema.side_effect = lambda schema: Mock(load=lambda: frame(spark, schema))
+    stock = documents.read_collection(session, "mongodb://stock.test", "shop", "stock", "sku string")
+    assert stock.columns == ["object_id", "sku"]
+    assert reader.options.call_args.kwargs["connection.uri"] == "mongodb://stock.test"
 
 
 def test_a_password_does_not_show_in_logs():

@@ -1,6 +1,5 @@
 """The write modes of a stored table, and what they guarantee when something goes wrong."""
 
-import random
 from pathlib import Path
 
 import pytest
@@ -10,14 +9,14 @@ from tests.support import frame, rows_of, values_of
 from tillhouse.storage import SchemaConflict, Table
 from tillhouse.storage import table as table_module
 from tillhouse.storage.files import Folder
-from tillhouse.storage.incremental import fold_changes, id_mark
+from tillhouse.storage.incremental import fold, fold_changes, id_mark
 
 PAIR = "id bigint, value string"
 
 
 @pytest.fixture
-def table(large_lake) -> Table:
-    return large_lake.gold("things")
+def table(lake) -> Table:
+    return lake.gold("things")
 
 
 def test_upsert_replaces_matching_rows_whole_and_keeps_the_others(spark, table):
@@ -43,9 +42,9 @@ def test_an_interrupted_write_leaves_the_old_table_readable(spark, table):
     assert (rows_of(table.read()), table.progress("source")) == ([(1, "a")], 0)
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 100])
-def test_insert_new_adds_only_unseen_keys(spark, table, monkeypatch, broadcast_ids):
-    monkeypatch.setattr(table_module, "BROADCAST_IDS", broadcast_ids)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_insert_new_adds_only_unseen_keys(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(table_module, "BROADCAST_BYTES", broadcast_bytes)
     table.insert_new(frame(spark, PAIR, (1, "a"), (5, "b"), (None, "c")), ["value"], span="id")
     again = frame(spark, PAIR, (5, "b"), (None, "c"), (6, "d"))
     assert [table.insert_new(again, ["value"], span="id") for _ in range(2)] == [1, 0]
@@ -94,41 +93,50 @@ def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
-def test_many_small_writes_are_gathered_without_changing_rows_or_history(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "GATHERED_PARTS", 3)
-    chance, expected = random.Random(3), dict.fromkeys(range(100), 1)
-    table.append(frame(spark, "id bigint, version int", *expected.items()))
-    for version in range(2, 13):
-        batch = dict.fromkeys(chance.sample([1, 2, 3, 102], 2) if version % 2 else [100 + version], version)
-        rows = frame(spark, "id bigint, version int", *batch.items()).coalesce(1)
-        assert (table.upsert(rows, ["id"]) if version % 2 else table.append(rows)) == len(batch)
-        expected |= batch
+def test_an_upsert_rewrites_only_the_files_with_its_keys_and_leaves_a_plain_scan(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "with space"))
+    table.append(spark.range(40, numPartitions=4).withColumn("value", F.lit("a")))
+    first_files = set(table.read().inputFiles())
+    for key, untouched in ((5, 3), (6, 3), (25, 2)):
+        table.upsert(frame(spark, PAIR, (key, "b")), ["id"])
+        assert len(first_files & set(table.read().inputFiles())) == untouched
 
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
-    assert rows_of(table.read()) == sorted(expected.items())
-    assert rows_of(table.changes(since=6)) == sorted(item for item in expected.items() if item[1] > 6)
+    assert rows_of(table.read()) == [(key, "b" if key in (5, 6, 25) else "a") for key in range(40)]
+    assert "Join" not in table.read()._jdf.queryExecution().optimizedPlan().toString()
+    unused = [Path(path) for path in table.unused_paths(table.version())]
+    left = [file for file in tmp_path.rglob("*.parquet") if not any(map(file.is_relative_to, unused))]
+    assert {file.name for file in left} == {Path(file).name for file in table.read().inputFiles()}
 
 
-def test_patches_are_folded_in_once_they_outweigh_the_table(spark, table):
-    for value in "abcd":
-        table.upsert(frame(spark, PAIR, (1, value)), ["id"])
-    assert rows_of(spark.read.parquet(*table.read().inputFiles()), "value") == [("d",)]
+def test_deleting_removes_rows_once(spark, table):
+    table.append(frame(spark, PAIR, (1, "a"), (2, "b"), (None, "c")))
+    for _ in range(2):
+        table.delete(frame(spark, "id bigint", (2,), (3,), (None,)), ["id"])
+    assert (rows_of(table.read()), table.version()) == ([(None, "c"), (1, "a")], 2)
 
 
-def test_compaction_keeps_the_rows_and_frees_only_the_old_folders(spark, table):
+def test_compaction_keeps_rows_and_history_and_frees_all_older_folders(spark, table):
     table.append(frame(spark, PAIR, (1, "a"), (2, "b")))
     table.upsert(frame(spark, PAIR, (2, "c")), ["id"])
     table.compact()
     assert rows_of(table.read()) == [(1, "a"), (2, "c")]
     assert rows_of(table.changes(since=1)) == [(2, "c")]
-    assert [len(table.unused_folders(oldest)) for oldest in (2, 3)] == [0, 2]
+    assert [len(table.unused_paths(oldest)) for oldest in (1, 3)] == [0, 3]
 
 
-def test_folding_changes_counts_each_row_once(spark, large_lake):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_folding_one_key_writes_one_row_whichever_join_is_used(spark, table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(table_module, "BROADCAST_BYTES", broadcast_bytes)
+    table.append(spark.range(50_000))
+    assert fold(table, spark.range(7, 8), ["id"], lambda rows: rows.distinct()) == 1
+    assert (values_of(table.changes(since=1), "id"), table.read().count()) == ([7], 50_000)
+
+
+def test_folding_changes_counts_each_row_once(spark, lake):
     def totals(rows):
         return rows.groupBy("id").agg(F.sum("units").alias("units"))
 
-    source, summary = large_lake.state("rows"), large_lake.state("totals")
+    source, summary = lake.state("rows"), lake.state("totals")
     for batch in ([(1, 2), (2, 5)], [(1, 3)], []):
         source.append(frame(spark, "id bigint, units bigint", *batch))
         fold_changes(summary, source, ["id"], totals, totals)

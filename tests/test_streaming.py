@@ -14,7 +14,7 @@ from tests.support import arrow_table, frame, rows_of, values_of
 from tillhouse.plans import refresh, run_log, silver
 from tillhouse.sale_entry import register
 from tillhouse.sources.extract import SCHEMAS, SOURCE_TABLES, Extract
-from tillhouse.storage import Lake
+from tillhouse.storage import Lake, Table
 from tillhouse.streaming import form_activity, inputs, layers, live_marts, runner
 from tillhouse.streaming.runner import UNTIL_CAUGHT_UP
 
@@ -51,14 +51,13 @@ class Landing:
         self.deliver()
 
 
-@pytest.fixture
-def lake(large_lake) -> Lake:
-    return large_lake
+def _written_after_first_batch(table: Table, column: str) -> list:
+    return values_of(table.changes(since=1), column)
 
 
 @pytest.fixture
 def products(spark):
-    return silver.CLEANING["products"](frame(spark, "product_feed", product(1, 1)))
+    return silver.CLEANING["products"](frame(spark, "product_feed", product(1, 1), product(2, 2)))
 
 
 def test_a_replayed_table_comes_whole_in_several_batches(spark, lake, small_extract):
@@ -79,6 +78,7 @@ def test_a_sale_enters_the_mart_when_its_customer_arrives(lake):
     assert rows_of(lake.gold("sales").read(), "sale_id", "region") == [(1, "Velm"), (2, "Velm")]
     assert values_of(lake.gold("stock").read(), "available") == [8]
     assert values_of(run_log.table(lake).read(), "status") == ["SUCCESS"] * 9
+    assert _written_after_first_batch(lake.silver("sales"), "sale_id") == [2]
 
 
 def test_a_late_copy_of_a_sale_adds_nothing(lake):
@@ -86,6 +86,7 @@ def test_a_late_copy_of_a_sale_adds_nothing(lake):
     job.deliver(sale_records=[sale(1), sale(None)])
     job.deliver_and_crash(sale_records=[sale(1, load_id=9), sale(None, load_id=9), sale(1, quantity=2)])
     assert rows_of(lake.bronze("sales").read(), "sale_id", "quantity") == [(None, 1), (1, 1), (1, 2)]
+    assert _written_after_first_batch(lake.bronze("sales"), "quantity") == [2]
 
 
 def test_an_older_customer_record_that_comes_later_changes_nothing(lake):
@@ -94,6 +95,7 @@ def test_an_older_customer_record_that_comes_later_changes_nothing(lake):
     job.deliver_and_crash(customer_feed=[customer(4, 1, "old"), customer(7, 2, "new"), customer(8, None)])
     assert values_of(lake.silver("current_customers").read(), "region") == ["New", "New", "Only"]
     assert values_of(lake.rejected("customers").read(), "record_no") == [8]
+    assert _written_after_first_batch(lake.silver("current_customers"), "customer_id") == [1, 2]
 
 
 def test_a_replayed_batch_of_requests_uses_no_ids(spark, lake):
@@ -106,33 +108,39 @@ def test_a_replayed_batch_of_requests_uses_no_ids(spark, lake):
 
 def test_a_late_sale_corrects_its_hour(lake, products):
     job = Landing(lake, live_marts.start_hourly_revenue, "sale_records", products=products)
-    job.deliver(sale_records=[sale(1), sale(2, product_id=99)])
+    job.deliver(sale_records=[sale(1), sale(2, product_id=99), sale(4, quantity=2, sale_date="2025-01-06 10:00:00")])
     job.deliver_and_crash(sale_records=[sale(1), sale(3, quantity=3, sale_date="2025-01-05 10:59:59")])
     hours = rows_of(lake.gold("hourly_revenue").read(), "category", "sale_count", "units", "revenue")
-    assert hours == [(None, 1, 1, 2.5), ("Toys", 2, 4, 10.0)]
+    assert hours == [(None, 1, 1, 2.5), ("Toys", 1, 2, 5.0), ("Toys", 2, 4, 10.0)]
+    assert _written_after_first_batch(lake.gold("hourly_revenue"), "units") == [1, 4]
 
 
 def test_stock_follows_both_sales_and_recounts(lake, products):
     job = Landing(lake, live_marts.start_stock_available, "sale_records", "stock_feed", products=products)
-    job.deliver(sale_records=[sale(1, quantity=3)], stock_feed=[stock_count(1, "K-1", 100)])
+    counts = [stock_count(0, "K-2", 9), stock_count(1, "K-1", 100)]
+    job.deliver(sale_records=[sale(0, product_id=2), sale(1, quantity=3)], stock_feed=counts)
     job.deliver_and_crash(sale_records=[sale(2, quantity=5)], stock_feed=[stock_count(2, "K-1", 7)])
-    assert rows_of(lake.gold("live_stock").read()) == [("K-1", 8, 7, -1, True)]
+    assert rows_of(lake.gold("live_stock").read()) == [("K-1", 8, 7, -1, True), ("K-2", 1, 9, 8, False)]
+    assert _written_after_first_batch(lake.gold("live_stock"), "sku") == ["K-1"]
 
 
 def test_a_sold_product_leaves_the_unsold_list_for_good(lake):
     job = Landing(lake, live_marts.start_unsold_products, "product_feed", "sale_records")
-    job.deliver(product_feed=[product(1, 1), product(2, 2)], sale_records=[sale(1, product_id=3)])
-    assert values_of(lake.gold("live_unsold_products").read(), "product_id") == [1, 2]
+    job.deliver(product_feed=[product(0, 9), product(1, 1), product(2, 2)], sale_records=[sale(1, product_id=3)])
+    assert values_of(lake.gold("live_unsold_products").read(), "product_id") == [1, 2, 9]
     job.deliver_and_crash(product_feed=[product(3, 1), product(4, 2, "new"), product(5, 3)], sale_records=[sale(2)])
-    assert rows_of(lake.gold("live_unsold_products").read(), "product_id", "sku") == [(2, "new")]
+    assert rows_of(lake.gold("live_unsold_products").read(), "product_id", "sku") == [(2, "new"), (9, "K-9")]
+    assert _written_after_first_batch(lake.gold("live_unsold_products"), "product_id") == [2]
 
 
 def test_a_late_request_joins_two_visits(lake):
     job = Landing(lake, form_activity.start_customer_visits, "sale_requests")
-    job.deliver(sale_requests=[request(1), request(2, seconds=3600)])
-    assert lake.gold("customer_visits").read().count() == 2
+    job.deliver(sale_requests=[request(0, customer_name="Ib"), request(1), request(2, seconds=3600)])
+    assert lake.gold("customer_visits").read().count() == 3
     job.deliver_and_crash(sale_requests=[request(1), request(3, seconds=1800, quantity=-4)])
-    assert rows_of(lake.gold("customer_visits").read()) == [("Ona", NOON, NOON.replace(hour=13), 3, 2)]
+    visits = [("Ib", NOON, NOON, 1, 1), ("Ona", NOON, NOON.replace(hour=13), 3, 2)]
+    assert rows_of(lake.gold("customer_visits").read()) == visits
+    assert _written_after_first_batch(lake.gold("customer_visits"), "customer_name") == ["Ona"]
 
 
 def test_a_late_request_corrects_the_double_submits(lake):
@@ -141,3 +149,6 @@ def test_a_late_request_corrects_the_double_submits(lake):
     assert rows_of(lake.gold("double_submits").read()) == [(2, 1, 10_000_000)]
     job.deliver_and_crash(sale_requests=[request(1, seconds=5), request(4, seconds=9), request(5, seconds=26)])
     assert rows_of(lake.gold("double_submits").read()) == [(2, 4, 6_000_000), (3, 5, 8_000_000), (4, 1, 4_000_000)]
+    version = lake.gold("double_submits").version()
+    job.deliver(sale_requests=[request(6, seconds=35)])
+    assert rows_of(lake.gold("double_submits").changes(version)) == [(6, 3, 1_000_000)]

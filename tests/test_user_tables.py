@@ -1,5 +1,7 @@
 """Tables whose rule, query or columns the library does not know in advance, and their publication."""
 
+import json
+
 import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
@@ -45,10 +47,26 @@ def test_undeclared_records_gain_columns_widen_numbers_and_keep_conflicts_apart(
     assert rows_of(stored) == [(1, 1.0, "7", None), (2, 1.5, '"7"', True)]
 
 
-def test_keys_beyond_the_column_limit_are_kept_in_a_map(spark, lake):
-    table = lake.bronze("wide")
-    undeclared.store_load(table, _answers(spark, '{"a": 1, "b": 2, "c": 3}'), load_id=1, max_columns=2)
-    assert rows_of(table.read().select("a", "b", F.to_json("_other"))) == [(1, 2, '{"c":3}')]
+def test_every_key_becomes_a_column_and_a_conflict_in_the_last_is_named(spark, lake):
+    record = {f"k{number:04}": number for number in range(1500)}
+    answers = _answers(spark, json.dumps([record, {"k1499": "text"}]))
+    assert undeclared.store_endpoints(lake, answers) == {"toys": ["k1499"]}
+    assert lake.bronze("api_toys").read().columns == ["load_id", *record]
+    assert rows_of(lake.bronze("api_toys").read(), "k1498") == [(None,), (1498,)]
+
+
+def test_a_later_publication_writes_only_new_and_changed_rows(spark):
+    def published(database, stock: list[tuple], unsold: list[tuple]) -> dict[str, int]:
+        tables = {"stock": frame(spark, "sku string, units int", *stock), "unsold": frame(spark, "id int", *unsold)}
+        return publish(database, tables, keys={"stock": ["sku"]})
+
+    later = [("a", 1), ("a ", 2), ("b", None)]
+    with embedded_database(spark) as database:
+        assert published(database, [("a", 1), ("b", 2), ("old", 3)], [(1,)]) == {"stock": 3, "unsold": 1}
+        assert [published(database, later, [])["stock"] for _ in range(2)] == [2, 0]
+        assert rows_of(database.read(spark, "gold.stock", "merge_key"), "sku", "units") == [*later, ("old", 3)]
+        assert database.read(spark, "gold.unsold", "id").isEmpty()
+        assert database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 2
 
 
 def test_publishing_twice_leaves_each_row_once_and_unchanged(spark):

@@ -9,12 +9,13 @@ from functools import partial
 from pathlib import Path
 
 from tillhouse import catalog
-from tillhouse.plans import bronze, custom, gold, refresh, run_log, silver
+from tillhouse.plans import bronze, custom, erasure, gold, refresh, run_log, sale_types, silver
 from tillhouse.plans.live import LiveSources
-from tillhouse.plans.publish import publish
+from tillhouse.plans.publish import MART_KEYS, publish
 from tillhouse.sale_entry import export, register
+from tillhouse.sale_entry.database_sales import register_in_database
 from tillhouse.sale_entry.lookups import Lookups
-from tillhouse.session import build_session
+from tillhouse.session import build_session, materialize
 from tillhouse.sources import lookup_files
 from tillhouse.sources.database import Database
 from tillhouse.sources.extract import SCHEMAS, SOURCE_TABLES, Extract, Sources
@@ -72,23 +73,29 @@ def _add_refresh_commands(command: AddCommand) -> None:
     _add_interval(options)
     _add_retry(options)
 
-    options = command("compact", _compact, "rewrite each table as one folder, and list the folders no longer in use")
+    options = command("compact", _compact, "rewrite each table as one folder, and list the paths no longer in use")
     options.add_argument("--keep-versions", type=int, default=1000, help="versions that must stay readable")
 
+    options = command("erase", _erase, "erase customers from all layers, and list the old paths to remove")
+    options.add_argument("--ids", required=True, help="text files with one customer id per line")
+
 
 def _add_sale_entry_commands(command: AddCommand) -> None:
-    _add_form_inputs(command("register", _register, "turn sale requests into sales"))
+    options = command("register", _register, "turn sale requests into sales")
+    _add_form_inputs(options)
+    _add_sales_database(options)
 
     options = command("register-stream", _register_stream, "register sale requests as their files land")
     _add_form_inputs(options)
     _add_interval(options)
 
-    options = command("export", _export, "export the registered sales as CSV, newest first")
+    options = command("export", _export, "export the sales as CSV, newest first, and list the exports it supersedes")
     options.add_argument("--to", required=True, help="folder for the exports")
+    _add_sales_database(options)
 
 
 def _add_reporting_commands(command: AddCommand) -> None:
-    options = command("publish", _publish, "copy the marts, or the tables of another area, to a relational schema")
+    options = command("publish", _publish, "merge the marts, or the tables of another area, into a relational schema")
     options.add_argument("--database", type=Path, required=True, help="JSON file with the JDBC url and options")
     options.add_argument("--area", choices=AREAS, default="gold")
     options.add_argument("--schema", help="by default the name of the area")
@@ -129,6 +136,11 @@ def _add_form_inputs(options: argparse.ArgumentParser) -> None:
     options.add_argument("--products", required=True, help="CSV files of the price list")
 
 
+def _add_sales_database(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--database", type=Path, help="JSON file with the JDBC url, if the sales are kept there")
+    options.add_argument("--table", default="sales", help="the sales table in that database")
+
+
 def _refresh(args: Namespace) -> int | None:
     lake = _lake(args)
     if args.repeat:
@@ -165,7 +177,10 @@ def _stream(args: Namespace) -> None:
 def _register(args: Namespace) -> None:
     lake = _lake(args)
     requests = lake.spark.read.schema(SCHEMAS["sale_requests"]).parquet(args.requests)
-    stored = register.register(lake, requests, _lookups(lake, args))
+    if args.database:
+        stored = register_in_database(lake, _database(args), args.table, requests, _lookups(lake, args))
+    else:
+        stored = register.register(lake, requests, _lookups(lake, args))
     print(f"Stored {stored.new_sales} new sales and {stored.new_rejections} new rejections")
 
 
@@ -176,12 +191,25 @@ def _register_stream(args: Namespace) -> None:
 
 
 def _export(args: Namespace) -> None:
-    print(export.export_sales(register.sales_table(_lake(args)).read(), args.to))
+    lake = _lake(args)
+    if args.database:
+        sales = sale_types.typed_sales(materialize(_database(args).read(lake.spark, args.table, "sale_id"))).strict()
+    else:
+        sales = register.sales_table(lake).read()
+    print("current", export.export_sales(sales, args.to))
+    for path in export.superseded_exports(lake.spark, args.to):
+        print("superseded", path)
 
 
 def _publish(args: Namespace) -> None:
-    lake, database = _lake(args), Database(**json.loads(args.database.read_text()))
-    publish(database, {name: table.read() for name, table in lake.tables(args.area).items()}, args.schema or args.area)
+    tables = {name: table.read() for name, table in _lake(args).tables(args.area).items()}
+    publish(_database(args), tables, args.schema or args.area, MART_KEYS if args.area == "gold" else None)
+
+
+def _erase(args: Namespace) -> None:
+    lake = _lake(args)
+    for path in erasure.erase_customers(lake, lake.spark.read.csv(args.ids, "customer_id bigint", mode="FAILFAST")):
+        print(path)
 
 
 def _sql(args: Namespace) -> None:
@@ -192,8 +220,8 @@ def _compact(args: Namespace) -> None:
     lake = _lake(args)
     for table in [table for area in AREAS for table in lake.tables(area).values()]:
         table.compact()
-        for folder in table.unused_folders(max(table.version() - args.keep_versions + 1, 1)):
-            print(folder)
+        for path in table.unused_paths(max(table.version() - args.keep_versions + 1, 1)):
+            print(path)
 
 
 def _query(args: Namespace) -> None:
@@ -212,6 +240,10 @@ def _lake(args: Namespace) -> Lake:
     return Lake(build_session(), args.lake)
 
 
+def _database(args: Namespace) -> Database:
+    return Database(**json.loads(args.database.read_text()))
+
+
 def _retry(args: Namespace) -> refresh.Retry:
     return refresh.Retry(args.attempts, args.retry_pause)
 

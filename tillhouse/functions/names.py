@@ -1,7 +1,9 @@
 """Snake-case column names for sources whose keys follow no convention."""
 
+import hashlib
 import re
 from collections import defaultdict
+from collections.abc import Container
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,17 @@ def snake_case(name: str) -> str:
     return re.sub(_WORD_BREAK, "_", name.strip(" ")).lower()
 
 
+def unmistakable(raw: str) -> str:
+    """A snake-case name that other spellings of `raw` do not get."""
+    return snake_case(f"{snake_case(raw)}_{hashlib.md5(raw.encode()).hexdigest()[:8]}")
+
+
+def free_name(raw: str, taken: Container[str]) -> str:
+    """The snake-case name, made `unmistakable` if it is taken, empty, or starts like the library's own with '_'."""
+    name = snake_case(raw)
+    return name if name[:1].isalnum() and name not in taken else unmistakable(raw)
+
+
 def snake_case_of(name: Column) -> Column:
     """`snake_case` for names that are held as data."""
     return F.lower(F.regexp_replace(F.trim(name), _WORD_BREAK, "_"))

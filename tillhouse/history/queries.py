@@ -1,16 +1,15 @@
 """The history jobs, each run on an extract."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.history import lineage, versions
 from tillhouse.history.unsold import UnsoldHistory
-from tillhouse.plans import bronze
-from tillhouse.plans.silver import CLEANING
+from tillhouse.plans import bronze, silver
 from tillhouse.plans.views import RetailData
-from tillhouse.session import empty_frame
+from tillhouse.session import in_parallel
 from tillhouse.sources.extract import Extract, load_ids
 from tillhouse.storage import Lake
 
@@ -19,7 +18,7 @@ _ID_COLUMNS = {"customers": "customer_id", "products": "product_id", "stock": "o
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tells where each customer could be reached at any load, from the changes between full reads."""
-    feed = RetailData(spark, data_dir).cleaned("customers")
+    feed = RetailData(spark, data_dir, silver.DIRECT_CASE).cleaned("customers")
     return versions.version_history(feed, "customer_id", ["email", "region", "neighborhood"])
 
 
@@ -40,24 +39,29 @@ def source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each sale the region and category of its own load, for reports that must not change afterwards."""
-    data = RetailData(spark, data_dir)
+    data = RetailData(spark, data_dir, silver.DIRECT_CASE)
     return lineage.sales_as_of_load(data.sales, data.cleaned("customers"), data.cleaned("products"))
 
 
 def sale_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explains a mart row: when its sale came, which records describe it, and since when it could be shown."""
-    data = RetailData(spark, data_dir)
-    sales = CLEANING["sales"](bronze.raw_records("sales", data.sale_records))
-    return lineage.sale_lineage(sales, data.read("customer_feed"), data.read("product_feed"))
+    lake, sources = Lake.scratch(spark), Extract(spark, data_dir).sources("sales", "customers", "products")
+
+    def stored(name: str) -> DataFrame:
+        bronze.load(lake, name, sources[name])
+        silver.catch_up(lake, name)
+        return bronze.with_lineage(lake, name, lake.silver(name).read())
+
+    return lineage.sale_lineage(*in_parallel(spark, [partial(stored, name) for name in sources]))
 
 
 def unsold_products_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays the unsold list load by load, to show how long products wait for their first sale."""
-    data, stored = RetailData(spark, data_dir), Lake.scratch(spark).gold("unsold_products")
-    products = data.cleaned("products")
+    data, lake = RetailData(spark, data_dir), Lake.scratch(spark)
+    products, stored, archive = data.cleaned("products"), lake.gold("unsold_products"), lake.gold("unsold_history")
     history = UnsoldHistory(products, data.sale_records)
-    lists = [empty_frame(spark, "load_id bigint, product_id bigint, sku string, listed_load_id bigint")]
+    archive.create("load_id bigint, product_id bigint, sku string, listed_load_id bigint")
     for load_id in load_ids([products, data.sale_records]):
         stored.replace(bronze.as_load(history.after(load_id), load_id))
-        lists.append(stored.read())
-    return reduce(DataFrame.unionByName, lists)
+        archive.append(stored.read())
+    return archive.read()

@@ -1,19 +1,19 @@
 """The raw layer: every distinct source record, stored once under a hash of its content.
 
-Repeats collapse, an edited record is stored beside its old version, and nothing is ever dropped. This is the only
-layer that stamps lineage; the later ones pass it on unchanged.
+Repeats collapse, an edited record is stored beside its old version, and a stored record is never written again.
+Each time a record is seen goes into a narrow table of *sightings* instead, from which `with_lineage` tells how often
+and how recently it came. So deliveries may be split, repeated or late. This is the only layer that stamps lineage.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import record_hash
 from tillhouse.functions.names import normalize_columns
-from tillhouse.operators.running import number_rows
-from tillhouse.session import in_parallel
+from tillhouse.plans import new_fields
+from tillhouse.session import in_parallel, materialize
 from tillhouse.sources import documents, responses
 from tillhouse.sources.database import Database
 from tillhouse.sources.extract import Sources
@@ -21,46 +21,64 @@ from tillhouse.storage import Lake, Table
 
 HASH_KEY = ("hash_key",)
 
-# Columns that describe a delivery and are no part of the record. Only sources whose records change have the first.
-ARRIVAL = ("record_no", "load_id")
+# Columns that describe a delivery and are no part of the record. Sales have only the load. A feed numbers its records
+# across all loads. JSON deliveries number their answers or lines within a load, and records within those from 1.
+ARRIVAL = ("load_id", "record_no", "record_position")
 
 LINEAGE = ("hash_key", "row_id", "first_load_id", "last_load_id", "copies", "record_no")
 
 
 def run(lake: Lake, sources: Sources) -> int:
-    """The raw stage: merge each source into the raw table of its name. Returns the rows written."""
+    """The raw stage: merge each source into the raw table of its name. Returns the records that were new."""
     return sum(in_parallel(lake.spark, [partial(load, lake, name, rows) for name, rows in sources.items()]))
 
 
 def load(lake: Lake, name: str, delivered: DataFrame) -> int:
-    """Merge a delivery, which may span several loads, into one raw table."""
-    return merge(lake.bronze(name), raw_records(name, delivered))
-
-
-def load_deliveries(lake: Lake, answers: DataFrame, stock_lines: DataFrame, stock_load_id: int) -> int:
-    """Merge what arrives as JSON text: the stored answers of both endpoints and an export of the stock."""
-    jobs = [partial(load_responses, lake, endpoint, answers) for endpoint in responses.ENDPOINT_SCHEMAS]
-    return sum(in_parallel(lake.spark, [*jobs, partial(load_stock_export, lake, stock_lines, stock_load_id)]))
+    """Merge a delivery, which may span several loads and is read twice, into one raw table."""
+    table, delivered = lake.bronze(name), normalize_columns(delivered)
+    if name == "customers":
+        delivered = without_erased(lake, delivered)
+    delivered = new_fields.as_columns(delivered, table, reserved=ARRIVAL + LINEAGE)
+    records = raw_records(name, delivered).drop("last_load_id", "copies", "record_no")
+    # Records first, so that no sighting ever lacks its record.
+    added = table.insert_new(records, HASH_KEY, span="sale_id" if "sale_id" in records.columns else None)
+    sightings(lake, name).insert_new(_sightings_of(delivered), HASH_KEY + ARRIVAL, span="load_id")
+    return added
+
+
+def load_deliveries(
+    lake: Lake, answers: DataFrame, stock_lines: DataFrame, stock_load_id: int, other_keys: bool = False
+) -> int:
+    """Merge what arrives as JSON text: the stored answers of both endpoints and an export of the stock.
+
+    With `other_keys`, keys that are not declared are part of a record too; see `new_fields`.
+    """
+    jobs = [partial(load_responses, lake, endpoint, answers, other_keys) for endpoint in responses.ENDPOINT_SCHEMAS]
+    jobs.append(partial(load_stock_export, lake, stock_lines, stock_load_id, other_keys))
+    return sum(in_parallel(lake.spark, jobs))
 
 
-def load_responses(lake: Lake, endpoint: str, answers: DataFrame) -> int:
+def load_responses(lake: Lake, endpoint: str, answers: DataFrame, other_keys: bool = False) -> int:
     """Merge the records in one endpoint's stored answers into its raw table, and set failed answers aside."""
-    records, failed = responses.endpoint_records(answers, endpoint)
-    lake.rejected(f"{endpoint}_responses").insert_new(failed, ["response_id"])
-    numbered = with_arrival_numbers(lake.bronze(endpoint), records, ["response_id", "position"])
-    return load(lake, endpoint, numbered.drop("position", *set(answers.columns) - {"load_id"}))
+    records, failed = responses.endpoint_records(answers, endpoint, other_keys)
+    placed = as_placed(records, F.col("response_id"), F.col("position") + 1)
+    writes = [
+        partial(load, lake, endpoint, placed.drop("position", *set(answers.columns) - {"load_id"})),
+        partial(lake.rejected(f"{endpoint}_responses").insert_new, failed, ["response_id"]),
+    ]
+    return in_parallel(lake.spark, writes)[0]
 
 
-def load_stock_export(lake: Lake, lines: DataFrame, load_id: int) -> int:
+def load_stock_export(lake: Lake, lines: DataFrame, load_id: int, other_keys: bool = False) -> int:
     """Merge the numbered lines of a stock export into the raw stock table, and set bad lines aside."""
-    good, bad = documents.parse_documents(as_load(lines, load_id))
+    good, bad = documents.parse_documents(as_load(lines, load_id), other_keys=other_keys)
     lake.rejected("stock_lines").insert_new(bad, ["load_id", "line_no"])
-    return load(lake, "stock", with_arrival_numbers(lake.bronze("stock"), good, ["line_no"]).drop("line_no"))
+    return load(lake, "stock", as_placed(good, F.col("line_no"), F.lit(1)).drop("line_no"))
 
 
 def load_database_sales(lake: Lake, database: Database, table: str, load_id: int) -> int:
     """Merge a whole relational sales table into the raw sales table."""
-    return load(lake, "sales", as_load(database.read(lake.spark, table, split_by="sale_id"), load_id))
+    return load(lake, "sales", as_load(materialize(database.read(lake.spark, table, split_by="sale_id")), load_id))
 
 
 def as_load(rows: DataFrame, load_id: int) -> DataFrame:
@@ -68,19 +86,45 @@ def as_load(rows: DataFrame, load_id: int) -> DataFrame:
     return rows.withColumn("load_id", F.lit(load_id).cast("long"))
 
 
-def with_arrival_numbers(table: Table, delivered: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `record_no` to a delivery whose source has none, by load and then by `order`.
+def as_placed(rows: DataFrame, number: Column, position: Column) -> DataFrame:
+    """Mark where in their load the records of a source without arrival numbers stand."""
+    return rows.withColumns({"record_no": number, "record_position": position})
+
+
+def sightings(lake: Lake, name: str) -> Table:
+    """A `hash_key`, the `ARRIVAL` columns, 0 where the source has none, and the `copies` that were seen there."""
+    return lake.state(f"{name}_sightings")
+
+
+def arrival_order() -> Column:
+    """What orders sightings: a feed's by their number, and after them those of JSON deliveries by load and place."""
+    placed_load = F.when(F.col("record_position") > 0, F.col("load_id")).alias("placed_load")
+    return F.struct(placed_load, "record_no", "record_position", "load_id")
+
+
+def with_lineage(lake: Lake, name: str, records: DataFrame) -> DataFrame:
+    """Raw or clean records with their `copies`, lowest `first_load_id`, and latest `last_load_id` and `record_no`."""
+    last = F.max(arrival_order())
+    lineage = (
+        sightings(lake, name)
+        .read()
+        .groupBy("hash_key")
+        .agg(F.sum("copies"), F.min("load_id"), last["load_id"], last["record_no"])
+        .toDF("hash_key", "copies", "first_load_id", "last_load_id", "record_no")
+    )
+    return records.drop("first_load_id").join(lineage, "hash_key")
 
-    The numbers follow those in `table`, which makes these the current versions, unless it holds a later load.
-    """
-    start = 1
-    if table.exists():
-        stored = table.read().agg(F.min("record_no"), F.max("record_no"), F.max("last_load_id"))
-        lowest, highest, stored_load = stored.first()
-        rows, delivered_load = delivered.agg(F.count("*"), F.max("load_id")).first()
-        if rows and highest is not None:
-            start = lowest - rows if delivered_load < stored_load else highest + 1
-    return number_rows(delivered, ["load_id", *order], "record_no", start)
+
+def erased_customers(lake: Lake) -> Table:
+    """The `customer_id` of everyone whose records must never be stored again."""
+    return lake.state("erased_customers")
+
+
+def without_erased(lake: Lake, customers: DataFrame) -> DataFrame:
+    erased = erased_customers(lake)
+    if not erased.exists():
+        return customers
+    return customers.join(erased.read(), "customer_id", "left_anti").select(*customers.columns)
 
 
 def record_fields(rows: DataFrame) -> list[str]:
@@ -88,13 +132,8 @@ def record_fields(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ARRIVAL + LINEAGE]
 
 
-def holds_facts(rows: DataFrame) -> bool:
-    """Whether these are records like sales, of which none supersedes another, so that they need no arrival number."""
-    return "record_no" not in rows.columns
-
-
 def raw_records(name: str, delivered: DataFrame) -> DataFrame:
-    """The distinct records of a delivery, with snake-case column names and their lineage.
+    """The distinct records of a delivery, with snake-case column names and their lineage within it.
 
     Copies are collapsed first, so each record is hashed once however often it came.
     """
@@ -102,10 +141,10 @@ def raw_records(name: str, delivered: DataFrame) -> DataFrame:
     fields = [column for column in delivered.columns if column not in ARRIVAL]
     if reserved := set(fields) & set(LINEAGE):
         raise ValueError(f"Source {name} uses column names that are reserved for lineage: {sorted(reserved)}")
-    if holds_facts(delivered):
-        last_copy = [F.max("load_id").alias("last_load_id")]
-    else:
+    if "record_no" in delivered.columns:
         last_copy = [F.max_by("load_id", "record_no").alias("last_load_id"), F.max("record_no").alias("record_no")]
+    else:
+        last_copy = [F.max("load_id").alias("last_load_id")]
     return (
         delivered.groupBy(*fields)
         .agg(F.count("*").alias("copies"), F.min("load_id").alias("first_load_id"), *last_copy)
@@ -114,28 +153,8 @@ def raw_records(name: str, delivered: DataFrame) -> DataFrame:
     )
 
 
-def merge(table: Table, records: DataFrame) -> int:
-    """Merge `raw_records` into a raw table on their hash.
-
-    A fact is appended once and never touched again. Other records must remember their latest arrival, or an edit
-    from A to B and back would leave B looking current. Either way, `copies` counts within the delivery that wrote
-    the row.
-    """
-    if holds_facts(records):
-        return table.insert_new(records, HASH_KEY, span="sale_id" if "sale_id" in records.columns else None)
-    if table.exists():
-        records = _news_to(table.near(records, HASH_KEY), records)
-    return table.upsert(records, HASH_KEY)
-
-
-def _news_to(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The records that are new or widen a stored record's lineage, in whatever order deliveries arrive."""
-    known = stored.select("hash_key", F.struct("record_no", "first_load_id", "last_load_id").alias("known"))
-    later = F.col("known").isNull() | (F.col("record_no") > F.col("known.record_no"))
-    earlier = F.col("first_load_id") < F.col("known.first_load_id")
-    lineage = {
-        "record_no": F.greatest("record_no", "known.record_no"),
-        "first_load_id": F.least("first_load_id", "known.first_load_id"),
-        "last_load_id": F.when(later, F.col("last_load_id")).otherwise(F.col("known.last_load_id")),
-    }
-    return records.join(known, "hash_key", "left").where(later | earlier).withColumns(lineage).select(*records.columns)
+def _sightings_of(delivered: DataFrame) -> DataFrame:
+    """Equal sales of one load cannot be told from a repeated delivery, so they count within the first that has any."""
+    place = [(F.col(name) if name in delivered.columns else F.lit(0)).cast("long").alias(name) for name in ARRIVAL]
+    hashed = delivered.select(record_hash(record_fields(delivered)).alias("hash_key"), *place)
+    return hashed.groupBy(*hashed.columns).agg(F.count("*").alias("copies"))

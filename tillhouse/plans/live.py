@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators.running import number_rows
 from tillhouse.plans import bronze
 from tillhouse.plans.current import SALE_FIELDS
 from tillhouse.sale_entry.register import sales_table
@@ -15,8 +17,7 @@ from tillhouse.sources import documents, http, responses
 from tillhouse.sources.database import Database
 from tillhouse.storage import Lake
 
-# Where one load has two records for the same thing, the last in this order is the current one.
-_ANSWER_ORDER = ("url_no", "position")
+# Where one load has two stock counts for the same position, the last in this order is the current one.
 _STOCK_ORDER = ("last_update_timestamp", "object_id")
 
 
@@ -25,8 +26,9 @@ class LiveSources:
     """Where the systems are.
 
     `stock` is the path of an export, or a collection's `uri`, `database` and `collection`. Without a
-    `sales_database`, the sales are those that sale entry has registered in the lake. `extra_fields` declares keys
-    that the 'customers', 'products' or 'stock' have gained, such as 'loyaltyTier string'; they become new columns.
+    `sales_database`, the sales are those that sale entry has registered in the lake. Keys that the
+    'customers', 'products' or 'stock' gain become columns of JSON text, unless `extra_fields` has given them a type
+    beforehand, as in 'loyaltyTier string'. From a live collection, only declared keys are read.
     """
 
     customer_urls: Sequence[str]
@@ -53,22 +55,24 @@ class LiveSources:
 
     def _endpoint(self, lake: Lake, name: str, urls: Sequence[str], load_id: int) -> DataFrame:
         answers = http.fetch(lake.spark.createDataFrame(list(enumerate(urls)), "url_no bigint, url string"))
-        records = responses.read_records(answers, self._schema(name, responses.ENDPOINT_SCHEMAS[name])).strict()
-        numbered = bronze.with_arrival_numbers(lake.bronze(name), bronze.as_load(records, load_id), _ANSWER_ORDER)
-        return numbered.drop("position", *answers.columns)
+        schema = self._schema(name, responses.ENDPOINT_SCHEMAS[name])
+        records = bronze.as_load(responses.read_records(answers, schema, other_keys=True).strict(), load_id)
+        return bronze.as_placed(records, F.col("url_no"), F.col("position") + 1).drop("position", *answers.columns)
 
     def _stock(self, lake: Lake, load_id: int) -> DataFrame:
         schema = self._schema("stock", documents.STOCK_SCHEMA)
         if isinstance(self.stock, str):
-            records = documents.parse_documents(documents.read_export(lake.spark, self.stock), schema).strict()
+            lines = documents.read_export(lake.spark, self.stock)
+            records = documents.parse_documents(lines, schema, other_keys=True).strict()
         else:
             records = materialize(documents.read_collection(lake.spark, schema=schema, **self.stock))
-        return bronze.with_arrival_numbers(lake.bronze("stock"), bronze.as_load(records, load_id), _STOCK_ORDER)
+        numbered = number_rows(bronze.as_load(records, load_id), _STOCK_ORDER, "record_no")
+        return bronze.as_placed(numbered, F.col("record_no"), F.lit(1))
 
     def _sales(self, lake: Lake) -> DataFrame:
         if self.sales_database is None:
             return sales_table(lake).read().select(*SALE_FIELDS)
-        return self.sales_database.read(lake.spark, self.sales_table, split_by="sale_id")
+        return materialize(self.sales_database.read(lake.spark, self.sales_table, split_by="sale_id"))
 
     def _schema(self, name: str, usual_fields: str) -> str:
         return f"{usual_fields}, {self.extra_fields[name]}" if name in self.extra_fields else usual_fields

@@ -14,7 +14,7 @@ CUSTOMER_COLUMNS = ("customer_id", "customer", "gender", "region")
 PRODUCT_COLUMNS = ("sku", "product_id", "product", "category", "sub_category", "brand", "model_year")
 STOCK_PRODUCT_COLUMNS = ("product_id", "product", "category", "brand", "model_year")
 
-_SALE_LINEAGE = {"first_load_id": "load_id", "hash_key": "hash_key", "row_id": "row_id"}
+_SALE_LINEAGE = {"first_load_id": "load_id", "hash_key": "hash_key", "row_id": "row_id", "change_kind": "change_kind"}
 
 
 def sales_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

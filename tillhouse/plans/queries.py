@@ -7,8 +7,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.hashing import record_hash
 from tillhouse.operators.keyed import lookup_by
-from tillhouse.plans import bronze, current, custom, gold, marts, refresh, sale_types, silver, summaries, undeclared
-from tillhouse.plans.publish import publish
+from tillhouse.plans import (
+    bronze,
+    current,
+    custom,
+    erasure,
+    gold,
+    marts,
+    refresh,
+    sale_types,
+    silver,
+    summaries,
+    undeclared,
+)
+from tillhouse.plans.publish import MART_KEYS, publish, with_hashes
 from tillhouse.plans.run_log import BRONZE
 from tillhouse.plans.views import RetailData
 from tillhouse.session import in_parallel, materialize, write_through
@@ -31,6 +43,9 @@ FROM catalog LEFT JOIN sold ON sold.product_id = catalog.product_id
 GROUP BY brand, model_year
 """
 
+# The column by which each published mart is read back in parallel.
+_SPLIT_BY = {"sales": "merge_key", "stock": "merge_key", "unsold_products": "record_no"}
+
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds a whole lake in one logged pass, and returns each table's rows and units as a health check."""
@@ -44,10 +59,9 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     earlier, last = split_at_last_load(Extract(spark, data_dir).sources())
     refresh.raise_on_failure(refresh.refresh(lake, lambda: earlier))
-    versions = lake.gold("sales").version(), lake.silver("sales").version()
+    before = lake.gold("sales").version()
     refresh.raise_on_failure(refresh.refresh(lake, lambda: last))
-    changes = summaries.sales_mart_changes(lake, *versions)
-    return changes.select(*current.SALE_FIELDS, "region", "sku", "category", "change_kind")
+    return lake.gold("sales").changes(before).select(*current.SALE_FIELDS, "region", "sku", "category", "change_kind")
 
 
 def refresh_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +77,42 @@ def refresh_with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold("stock").read()
 
 
+def refresh_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carries undeclared keys into the clean layer, so that edits to them are kept, and lists their values."""
+    data, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    deliveries = _load_by_load(data.read("api_responses"))
+
+    def load_endpoint(endpoint: str) -> None:
+        for answers in deliveries:
+            bronze.load_responses(lake, endpoint, answers, other_keys=True)
+
+    load_stock = partial(bronze.load_stock_export, lake, data.read("stock_export"), load_id=1, other_keys=True)
+    in_parallel(spark, [partial(load_endpoint, "customers"), partial(load_endpoint, "products"), load_stock])
+    silver.run(lake)
+    return reduce(DataFrame.union, [summaries.new_field_values(lake, name) for name in lake.tables("silver")])
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erases the customers who have left the source, refreshes again, and shows what each layer still holds."""
+    data, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    feed = data.read("customer_feed")
+    last_seen = feed.dropna(subset="customer_id").groupBy("customer_id").agg(F.max("load_id").alias("load_id"))
+    refresh.raise_on_failure(refresh.refresh(lake, data.sources))
+    erasure.erase_customers(lake, last_seen.where(F.col("load_id") < last_load_id([feed])))
+    refresh.raise_on_failure(refresh.refresh(lake, data.sources))
+    return summaries.customer_traces(lake, last_seen.select("customer_id"))
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the four sources raw, and returns how much of each load was new."""
-    lake, sources = Lake.scratch(spark), Extract(spark, data_dir).sources()
-    bronze.run(lake, sources)
-    return summaries.raw_growth(lake, sources)
+    """Stores the four sources raw, one load after another, and returns how much of each load was new."""
+    lake = Lake.scratch(spark)
+
+    def ingest(name: str, rows: DataFrame) -> None:
+        for delivered in _load_by_load(rows):
+            bronze.load(lake, name, delivered)
+
+    in_parallel(spark, [partial(ingest, *source) for source in Extract(spark, data_dir).sources().items()])
+    return summaries.raw_growth(lake)
 
 
 def bronze_api_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +129,7 @@ def bronze_stock_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the good lines of a stock export, with every kind of document id turned into text."""
     lake = Lake.scratch(spark)
     bronze.load_stock_export(lake, Extract(spark, data_dir).read("stock_export"), load_id=1)
-    stored = lake.bronze("stock").read()
+    stored = bronze.with_lineage(lake, "stock", lake.bronze("stock").read())
     return stored.select(*bronze.record_fields(stored), "copies", "hash_key")
 
 
@@ -103,16 +148,15 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the endpoints' records with whatever keys they have, and returns how the columns developed."""
-    answers = undeclared.good_answers(Extract(spark, data_dir).read("api_responses"))
-    undeclared.store_endpoints(Lake.scratch(spark), answers)
-    return undeclared.schema_history(answers)
+    lake, answers = Lake.scratch(spark), undeclared.good_answers(Extract(spark, data_dir).read("api_responses"))
+    return undeclared.schema_history(lake, undeclared.store_endpoints(lake, answers))
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans a stored raw layer, and returns how many rows of each table needed it."""
     lake = Lake.scratch(spark)
     bronze.run(lake, Extract(spark, data_dir).sources())
-    silver.run(lake)
+    silver.run(lake, rules=silver.DIRECT_CASE)
     return summaries.cleaning_effect(lake)
 
 
@@ -193,25 +237,40 @@ def gold_stock_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores every record of the products that nobody has bought, as candidates for delisting."""
     data, mart = RetailData(spark, data_dir), Lake.scratch(spark).gold("unsold_products")
-    mart.replace(marts.unsold_products(data.sale_records, _product_records(data)))
+    mart.replace(marts.unsold_products(data.sale_records, _product_records(data.read("product_feed"))))
     return mart.read().drop("hash_key", "row_id")
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearses publishing: copies the marts to an in-process database and sums up what arrived there."""
-    data = RetailData(spark, data_dir)
-    rows = [
-        marts.sales_mart(bronze.raw_records("sales", data.sale_records), data.customers, data.products),
-        marts.stock_available(data.sales, data.products, data.stock),
-        marts.unsold_products(data.sale_records, _product_records(data)),
-    ]
-    tables = dict(zip(gold.MARTS, in_parallel(spark, [partial(write_through, mart) for mart in rows]), strict=True))
+    tables = _marts_of(spark, Extract(spark, data_dir).sources())
     with embedded_database(spark) as database:
-        publish(database, tables)
-        published = {name: database.read(spark, f"gold.{name}", split_by="product_id") for name in tables}
+        publish(database, tables, keys=MART_KEYS)
+        published = {name: database.read(spark, f"gold.{name}", _SPLIT_BY[name]) for name in tables}
         return materialize(summaries.category_figures(published))
 
 
+def publish_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearses a later publication, which writes only new and changed rows, and counts what it did in the database."""
+    sources = Extract(spark, data_dir).sources()
+    earlier, _ = split_at_last_load(sources)
+    first, second = in_parallel(spark, [partial(_marts_of, spark, rows) for rows in (earlier, sources)])
+    offered = {name: with_hashes(second[name], key) for name, key in MART_KEYS.items()}
+    with embedded_database(spark) as database:
+
+        def read_back(name: str) -> DataFrame:
+            return database.read(spark, f"gold.{name}", _SPLIT_BY[name])
+
+        def figures(name: str) -> DataFrame:
+            counted = summaries.publication_figures(read_back(name), before.get(name), offered.get(name))
+            return counted.select(F.lit(name).alias("table_name"), "*")
+
+        publish(database, first, keys=MART_KEYS)
+        before = {name: materialize(read_back(name).select("merge_key", "row_digest")) for name in MART_KEYS}
+        publish(database, second, keys=MART_KEYS)
+        return materialize(reduce(DataFrame.union, map(figures, gold.MARTS)))
+
+
 def sql_defined_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores a mart written in plain SQL, which tells how much of each brand's yearly range has sold at all."""
     lake = _with_clean_layer(spark, Extract(spark, data_dir).sources("sales", "products"))
@@ -226,7 +285,7 @@ def custom_table_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         return known.select("record_no", "customer_id", F.lower(F.trim("email")).alias("email"))
 
     lake, feed = Lake.scratch(spark), Extract(spark, data_dir).read("customer_feed")
-    deliveries = [feed.where(F.col("load_id") == load_id) for load_id in load_ids([feed])] or [feed]
+    deliveries = _load_by_load(feed)
 
     def keep_loaded(write_mode: str) -> DataFrame:
         declared = custom.DeclaredTable(f"emails_{write_mode}", emails, write_mode, key=["customer_id"])
@@ -240,7 +299,7 @@ def custom_table_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unpacked(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze.load_responses(lake, endpoint, Extract(spark, data_dir).read("api_responses"))
-    stored = lake.bronze(endpoint).read()
+    stored = bronze.with_lineage(lake, endpoint, lake.bronze(endpoint).read())
     return stored.select(*bronze.record_fields(stored), "copies", "first_load_id", "last_load_id", "hash_key")
 
 
@@ -248,20 +307,36 @@ def _cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     lake = Lake.scratch(spark)
     bronze.run(lake, Extract(spark, data_dir).sources(name))
     silver.catch_up(lake, name)
-    stored = lake.silver(name).read()
+    stored = bronze.with_lineage(lake, name, lake.silver(name).read())
     return stored.select("record_no", F.col("last_load_id").alias("load_id"), *bronze.record_fields(stored), "hash_key")
 
 
 def _with_clean_layer(spark: SparkSession, sources: Sources) -> Lake:
-    """A scratch lake that holds the clean tables of `sources`, without storing the raw ones on the way."""
+    """A scratch lake that holds the raw and clean tables of `sources`."""
     lake = Lake.scratch(spark)
-    raw = {name: bronze.raw_records(name, rows) for name, rows in sources.items()}
-    in_parallel(spark, [partial(silver.store, lake, name, records) for name, records in raw.items()])
+    bronze.run(lake, sources)
+    silver.run(lake)
     return lake
 
 
-def _product_records(data: Extract) -> DataFrame:
-    return silver.CLEANING["products"](bronze.raw_records("products", data.read("product_feed")))
+def _load_by_load(rows: DataFrame) -> list[DataFrame]:
+    return [rows.where(F.col("load_id") == load_id) for load_id in load_ids([rows])] or [rows]
+
+
+def _marts_of(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
+    """The three marts as they follow from `sources` alone."""
+    customers = silver.CLEANING["customers"](current.customers(sources["customers"]))
+    products = silver.CLEANING["products"](current.products(sources["products"]))
+    rows = [
+        marts.sales_mart(bronze.raw_records("sales", sources["sales"]), customers, products),
+        _stock_available(sources),
+        marts.unsold_products(sources["sales"], _product_records(sources["products"])),
+    ]
+    return dict(zip(gold.MARTS, in_parallel(spark, [partial(write_through, mart) for mart in rows]), strict=True))
+
+
+def _product_records(product_feed: DataFrame) -> DataFrame:
+    return silver.CLEANING["products"](bronze.raw_records("products", product_feed))
 
 
 def _stock_available(sources: Sources) -> DataFrame:

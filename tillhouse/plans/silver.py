@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import capitalize
 from tillhouse.functions.times import parse_date
-from tillhouse.plans import sale_types
-from tillhouse.plans.bronze import HASH_KEY, holds_facts
+from tillhouse.plans import bronze, dimensions, sale_types
+from tillhouse.plans.bronze import HASH_KEY
 from tillhouse.session import in_parallel
-from tillhouse.storage import Lake, Table
-from tillhouse.storage.commits import Progress
+from tillhouse.storage import Lake
 
 
 @dataclass(frozen=True)
@@ -45,37 +44,49 @@ CLEANING = {
     "sales": Cleaning(),
 }
 
+# The same without lower-casing a region first. It differs only for a leading dotted capital I, which stays one letter.
+DIRECT_CASE = CLEANING | {"customers": Cleaning(rules={**CLEANING["customers"].rules, "region": capitalize})}
 
-def run(lake: Lake, strict: bool = False) -> int:
-    """The cleaning stage: merge in, on the hash, what each raw table has gained. Returns the rows written.
+Rules = Mapping[str, Cleaning]
 
-    Sales that cannot be typed are set aside; with `strict` they fail the run before any sale is stored.
+
+def run(lake: Lake, strict: bool = False, rules: Rules = CLEANING) -> int:
+    """The cleaning stage: add what each raw table has gained, and note which records are current now.
+
+    Returns the clean rows written. Sales that cannot be typed are set aside; with `strict` they fail the run before
+    any sale is stored.
     """
-    if not any(lake.bronze(name).exists() for name in CLEANING):
+
+    def advance(name: str) -> int:
+        # Read first: the records of these sightings are then sure to be among those cleaned.
+        seen = bronze.sightings(lake, name).version()
+        written = catch_up(lake, name, strict, rules)
+        if name in dimensions.KEYS:
+            dimensions.catch_up(lake, name, seen)
+        return written
+
+    if not any(lake.bronze(name).exists() for name in rules):
         raise FileNotFoundError(f"There is no raw layer in {lake.root}")
-    return sum(in_parallel(lake.spark, [partial(catch_up, lake, name, strict) for name in CLEANING]))
+    return sum(in_parallel(lake.spark, [partial(advance, name) for name in rules]))
 
 
-def catch_up(lake: Lake, name: str, strict: bool = False) -> int:
+def catch_up(lake: Lake, name: str, strict: bool = False, rules: Rules = CLEANING) -> int:
     """Bring one clean table up to date with its stored raw table."""
     raw, table = lake.bronze(name), lake.silver(name)
     since, version = table.progress("bronze"), raw.version()
     if since == version:
         return 0
-    clean, progress = _cleaned(lake, name, raw.changes(since, version), strict), {"bronze": version}
-    if since and holds_facts(clean):
-        # The raw table has merged these on their hash already, so looking for them again would only rescan history.
-        return table.append(clean, progress)
-    return _merge(table, clean, progress)
+    clean, progress = _typed(lake, name, rules[name](raw.changes(since, version)), strict), {"bronze": version}
+    # The raw table has merged these on their hash already, so looking for them again would only rescan history.
+    return table.append(clean, progress) if since else table.insert_new(clean, HASH_KEY, progress)
 
 
 def store(lake: Lake, name: str, raw: DataFrame, strict: bool = False) -> int:
     """Clean raw records that are not stored themselves, and merge them into a clean table that follows no raw one."""
-    return _merge(lake.silver(name), _cleaned(lake, name, raw, strict))
+    return lake.silver(name).insert_new(_typed(lake, name, CLEANING[name](raw), strict), HASH_KEY)
 
 
-def _cleaned(lake: Lake, name: str, raw: DataFrame, strict: bool) -> DataFrame:
-    clean = CLEANING[name](raw)
+def _typed(lake: Lake, name: str, clean: DataFrame, strict: bool) -> DataFrame:
     if name != "sales" or not sale_types.untyped_columns(clean):
         return clean
     screened = sale_types.typed_sales(clean)
@@ -83,8 +94,3 @@ def _cleaned(lake: Lake, name: str, raw: DataFrame, strict: bool) -> DataFrame:
         return screened.strict()
     lake.rejected("sales").insert_new(screened.rejected, HASH_KEY)
     return screened.passed
-
-
-def _merge(table: Table, clean: DataFrame, progress: Progress | None = None) -> int:
-    merge = table.insert_new if holds_facts(clean) else table.upsert
-    return merge(clean, HASH_KEY, progress)

@@ -4,24 +4,21 @@ A key's type is that of all its values so far. Integers give way to 'double' whe
 mixture is a 'conflict' for good.
 """
 
-import hashlib
 import logging
-from collections.abc import Container
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from tillhouse.functions.names import snake_case, snake_case_of
+from tillhouse.functions.names import free_name, snake_case, snake_case_of, unmistakable
 from tillhouse.operators.keyed import lookup_by
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import empty_frame, in_parallel
 from tillhouse.sources import json_values, responses
 from tillhouse.storage import Lake, Table
 
-# The most keys that become columns. Any further ones are stored together in the map column `_other`.
-MAX_COLUMNS = 1000
-
 CONFLICT = "conflict"
 
 # In this order, so that the lowest and highest position of a key's kinds are enough to tell its type.
@@ -43,7 +40,7 @@ class _StoredKey(NamedTuple):
 
 def good_answers(answers: DataFrame) -> DataFrame:
     """The `endpoint`, `load_id` and `objects` of the answers that hold records, parsed once for all later steps."""
-    parsed = materialize(responses.with_objects(answers).select("endpoint", "load_id", "objects"))
+    parsed = json_values.parsed(responses.with_objects(answers).select("endpoint", "load_id", "objects"))
     return parsed.where(F.col("objects").isNotNull())
 
 
@@ -62,26 +59,23 @@ def key_names(answers: DataFrame) -> DataFrame:
     )
 
 
-def schema_history(answers: DataFrame) -> DataFrame:
-    """Each endpoint's columns after each load: their type, whether they are new, and how many records filled them."""
-    per_load = _fields(answers).groupBy("endpoint", "load_id", "field_name")
-    seen = materialize(per_load.agg(*_kind_range(), F.count("kind").alias("filled")))
-    filled = seen.where(F.col("filled") > 0)
-    first_values = filled.groupBy("endpoint", "field_name").agg(F.min("load_id").alias("since"))
-    columns = first_values.join(lookup_by(seen, ["endpoint", "load_id"]), "endpoint")
-    so_far = Window.partitionBy("endpoint", "field_name").orderBy("load_id")
-    return (
-        columns.where(F.col("load_id") >= F.col("since"))
-        .join(seen, ["endpoint", "load_id", "field_name"], "left")
-        .select(
-            "endpoint",
-            "load_id",
-            "field_name",
-            _data_type(F.min("lowest").over(so_far), F.max("highest").over(so_far)).alias("data_type"),
-            (F.col("load_id") == F.col("since")).alias("is_new"),
-            F.zeroifnull("filled").alias("filled"),
-        )
-    )
+def schema_history(lake: Lake, endpoints: Iterable[str]) -> DataFrame:
+    """Each stored endpoint's columns after each load: their type, whether they are new, and how often filled."""
+    described = "endpoint string, load_id bigint, field_name string, data_type string, is_new boolean"
+
+    def history(endpoint: str) -> DataFrame:
+        table, columns, known = lake.bronze(_table_name(endpoint)), [], {}
+        for version in range(1, table.version() + 1):
+            load_id, keys = table.progress("load_id", version), _stored_keys(table, version)
+            columns += [(endpoint, load_id, name, key.data_type, name not in known) for name, key in keys.items()]
+            known = keys
+        present = F.array(*[F.when(F.isnotnull(key.column), name) for name, key in known.items()]).cast("array<string>")
+        values = table.read().select("load_id", F.explode(F.array_compact(present)).alias("field_name"))
+        listed = lake.spark.createDataFrame(columns, described)
+        counted = listed.join(values.groupBy(*values.columns).count(), values.columns, "left")
+        return counted.select(*listed.columns, F.zeroifnull("count"))
+
+    return reduce(DataFrame.union, map(history, endpoints), empty_frame(lake.spark, f"{described}, filled bigint"))
 
 
 def store_endpoints(lake: Lake, answers: DataFrame) -> dict[str, list[str]]:
@@ -103,29 +97,28 @@ def store_endpoints(lake: Lake, answers: DataFrame) -> dict[str, list[str]]:
     return dict(in_parallel(lake.spark, [partial(store_endpoint, *endpoint_loads) for endpoint_loads in loads]))
 
 
-def store_load(table: Table, answers: DataFrame, load_id: int, max_columns: int = MAX_COLUMNS) -> None:
+def store_load(table: Table, answers: DataFrame, load_id: int) -> None:
     """Add one load's records to a table, unless it has that load. Older rows read null in the columns it gains."""
     if table.exists() and load_id <= table.progress("load_id"):
         return
     before = _stored_keys(table)
     after = dict(before)
-    for json_key, data_type in _key_types(answers, list(before), max_columns):
+    for json_key, data_type in _key_types(answers):
         if json_key in before:
             after[json_key] = before[json_key]._replace(data_type=_combined(before[json_key].data_type, data_type))
         else:
-            taken = {"load_id", "_other", "_version", *(key.column for key in after.values())}
-            after[json_key] = _StoredKey(_column_name(json_key, taken), json_key, data_type)
+            taken = {"load_id", *(key.column for key in after.values())}
+            after[json_key] = _StoredKey(free_name(json_key, taken), json_key, data_type)
 
-    rows = answers.select("load_id", F.explode("objects").alias("object")).select(
-        "load_id",
-        F.map_filter("object", lambda json_key, _: ~json_key.isin(list(after))).alias("_other"),
-        *[key.typed(F.try_element_at("object", F.lit(key.json_key))) for key in after.values()],
-    )
+    objects = answers.select("load_id", F.explode("objects").alias("_object"))
+    plain = F.transform_values("_object", lambda _, value: json_values.converted(value, VariantType()))
+    fields = [key.typed(F.col("_object")[key.json_key]) for key in after.values()]
+    rows = objects.withColumn("_object", plain).select("load_id", *fields)
     if all(key == after[json_key] for json_key, key in before.items()):
         table.append(rows, {"load_id": load_id})
     else:
         retyped = [after[json_key].typed(F.col(key.column)) for json_key, key in before.items()]
-        older = table.read().select("load_id", "_other", *retyped)
+        older = table.read().select("load_id", *retyped)
         table.replace(rows.unionByName(older, allowMissingColumns=True), {"load_id": load_id})
 
 
@@ -155,30 +148,17 @@ def _combined(stored: str, arriving: str) -> str:
     return "double" if {stored, arriving} == {"bigint", "double"} else CONFLICT
 
 
-def _key_types(answers: DataFrame, stored_keys: list[str], max_columns: int) -> list[tuple[str, str]]:
-    """The types in `answers` of the stored keys, and of as many new ones as there is room for."""
+def _key_types(answers: DataFrame) -> list[tuple[str, str]]:
+    """Every key that has a value in `answers`, with its type there. Each of them becomes a column."""
     kinds = _fields(answers).groupBy("field_name").agg(*_kind_range()).where(F.col("lowest").isNotNull())
-    types = kinds.select("field_name", _data_type(F.col("lowest"), F.col("highest")))
-    found = types.orderBy(~F.col("field_name").isin(stored_keys), "field_name").take(max_columns)
-    absent = len(set(stored_keys) - {row.field_name for row in found})
-    return [tuple(row) for row in found[: max_columns - absent]]
+    return sorted(kinds.select("field_name", _data_type(F.col("lowest"), F.col("highest"))).collect())
 
 
-def _stored_keys(table: Table) -> dict[str, _StoredKey]:
-    described = [column.metadata for column in table.read().schema if column.metadata] if table.exists() else []
+def _stored_keys(table: Table, version: int | None = None) -> dict[str, _StoredKey]:
+    described = [column.metadata for column in table.schema(version) if column.metadata]
     return {metadata["json_key"]: _StoredKey(**metadata) for metadata in described}
 
 
 def _table_name(endpoint: str) -> str:
     name = f"api_{endpoint}"
-    return name if name == snake_case(name) else _unmistakable(name)
-
-
-def _column_name(json_key: str, taken: Container[str]) -> str:
-    name = snake_case(json_key)
-    return name if name and name not in taken else _unmistakable(json_key)
-
-
-def _unmistakable(raw: str) -> str:
-    """A snake-case name that other spellings of `raw` do not get."""
-    return f"{snake_case(raw)}_{hashlib.md5(raw.encode()).hexdigest()[:8]}"
+    return name if name == snake_case(name) else unmistakable(name)

@@ -4,8 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import current, marts, run_log
-from tillhouse.plans.silver import CLEANING
+from tillhouse.plans import current, dimensions, marts, run_log
+from tillhouse.plans.silver import CLEANING, Rules
 from tillhouse.sources.extract import SOURCE_TABLES, Extract
 from tillhouse.storage import Lake
 
@@ -13,9 +13,13 @@ from tillhouse.storage import Lake
 class RetailData(Extract):
     """An extract, with the same rows that a refresh of it would make current in the clean layer and the marts."""
 
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = CLEANING):
+        super().__init__(spark, folder)
+        self._rules = rules
+
     def cleaned(self, source: str) -> DataFrame:
         """Every delivered record of 'customers', 'products' or 'stock' after cleaning."""
-        return CLEANING[source](self.read(SOURCE_TABLES[source]))
+        return self._rules[source](self.read(SOURCE_TABLES[source]))
 
     @cached_property
     def sale_records(self) -> DataFrame:
@@ -28,15 +32,15 @@ class RetailData(Extract):
 
     @cached_property
     def customers(self) -> DataFrame:
-        return CLEANING["customers"](current.customers(self.read("customer_feed")))
+        return self._rules["customers"](current.customers(self.read("customer_feed")))
 
     @cached_property
     def products(self) -> DataFrame:
-        return CLEANING["products"](current.products(self.read("product_feed")))
+        return self._rules["products"](current.products(self.read("product_feed")))
 
     @cached_property
     def stock(self) -> DataFrame:
-        return CLEANING["stock"](current.stock(self.read("stock_feed")))
+        return self._rules["stock"](current.stock(self.read("stock_feed")))
 
     @cached_property
     def sales_mart(self) -> DataFrame:
@@ -67,15 +71,15 @@ class StoredRetailData(RetailData):
 
     @cached_property
     def customers(self) -> DataFrame:
-        return current.customers(self._lake.silver("customers").read())
+        return dimensions.read(self._lake, "customers")
 
     @cached_property
     def products(self) -> DataFrame:
-        return current.products(self._lake.silver("products").read())
+        return dimensions.read(self._lake, "products")
 
     @cached_property
     def stock(self) -> DataFrame:
-        return current.stock(self._lake.silver("stock").read())
+        return dimensions.read(self._lake, "stock")
 
     @cached_property
     def sales_mart(self) -> DataFrame:
@@ -86,7 +90,7 @@ class StoredRetailData(RetailData):
         return run_log.table(self._lake).read()
 
 
-def retail_data(spark: SparkSession, folder: str) -> RetailData:
-    """The view of `folder`, which is an extract or the root of a refreshed lake."""
+def retail_data(spark: SparkSession, folder: str, rules: Rules = CLEANING) -> RetailData:
+    """The view of `folder`: an extract, to be cleaned by `rules`, or the root of a refreshed lake."""
     lake = Lake(spark, folder)
-    return StoredRetailData(lake) if lake.gold("sales").exists() else RetailData(spark, folder)
+    return StoredRetailData(lake) if lake.gold("sales").exists() else RetailData(spark, folder, rules)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.plans.silver import DIRECT_CASE
 from tillhouse.plans.views import retail_data
 from tillhouse.reports import allocation, baskets, customers, estimates, inventory, monthly, products, revenue
 from tillhouse.sources.extract import last_load_id
@@ -11,7 +12,7 @@ from tillhouse.storage import Lake
 
 def daily_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each region an unbroken daily revenue series and a weekly sum, ready to be charted."""
-    return revenue.daily_by_region(retail_data(spark, data_dir).sales_mart)
+    return revenue.daily_by_region(retail_data(spark, data_dir, DIRECT_CASE).sales_mart)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names the five products that moved most units in each region each month, for local assortments."""
-    data = retail_data(spark, data_dir)
+    data = retail_data(spark, data_dir, DIRECT_CASE)
     return revenue.top_products_by_region(data.sales_mart, data.products)
 
 

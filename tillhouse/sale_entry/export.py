@@ -1,7 +1,7 @@
 """The CSV export of all sales.
 
-Each export is a numbered subfolder that replaces the one before at the moment it is complete, so a download that
-is under way, or an export that fails, never leaves a reader with half a table.
+Each export is a numbered subfolder. Once it is complete, a pointer file `<number>.current` makes it replace the one
+before, so a download that is under way, or an export that fails, never leaves a reader with half a table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.running import number_file_rows
 from tillhouse.plans.current import SALE_FIELDS
 from tillhouse.session import shuffle_partitions
-from tillhouse.storage.files import Folder, numbered
+from tillhouse.storage.files import Folder, is_numbered, numbered
 
 SCHEMA = "sale_id bigint, customer_id bigint, product_id bigint, quantity bigint, price double, sale_date string"
 
@@ -30,25 +30,36 @@ _NEWEST_FIRST = ("sale_date", "sale_id", "customer_id", "product_id", "quantity"
 # Spark numbers its files with five digits, and any longer number would sort out of turn.
 _MOST_FILES = 100_000
 
+_POINTER = ".current"
+
 
 def export_sales(sales: DataFrame, folder: str) -> str:
     """Write the sales newest first, within each file and from file to file. Returns the folder of the files."""
     spark, order = sales.sparkSession, [F.desc_nulls_first(name) for name in _NEWEST_FIRST]
-    target = f"{folder}/{numbered(Folder(spark, folder).last_number() + 1)}"
+    exports = Folder(spark, folder)
+    name = numbered(max(exports.last_number(), exports.last_number(_POINTER)) + 1)
     file_limit = [_MOST_FILES] if shuffle_partitions(spark) > _MOST_FILES else []
     ordered = sales.select(*SALE_FIELDS).repartitionByRange(*file_limit, *order).sortWithinPartitions(*order)
-    ordered.write.options(**_DIALECT).csv(target, emptyValue="")
-    return target
+    ordered.write.options(**_DIALECT).csv(f"{folder}/{name}", emptyValue="")
+    exports.create_text(name + _POINTER, name)
+    return f"{folder}/{name}"
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
     """The folder of the latest complete export."""
-    number = Folder(spark, folder).last_number("/_SUCCESS")
+    number = Folder(spark, folder).last_number(_POINTER)
     if not number:
         raise FileNotFoundError(f"There is no complete export in {folder}")
     return f"{folder}/{numbered(number)}"
 
 
+def superseded_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The folders and pointers of all exports before the current one, for a retention job to remove."""
+    current = current_export(spark, folder)
+    paths = [f"{folder}/{name}" for name in Folder(spark, folder).names() if is_numbered(name.removesuffix(_POINTER))]
+    return [path for path in paths if path < current]
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the current export with their `row_position` in it."""
     scan = spark.read.csv(current_export(spark, folder), schema=SCHEMA, multiLine=True, mode="FAILFAST", **_DIALECT)

@@ -11,7 +11,7 @@ from tillhouse.plans.views import RetailData
 from tillhouse.sale_entry import export, list_care, register, requests, stock_check
 from tillhouse.sale_entry.lookups import Lookups
 from tillhouse.session import scratch_folder
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import Extract, last_load_id
 from tillhouse.storage import Lake
 
 
@@ -46,9 +46,11 @@ def register_first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the requests and refreshes, to show which new sales reach the mart and how they look there."""
     data, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    earlier = data.read("sale_records")
+    register.take_over(lake, earlier)
     register.register(lake, data.read("sale_requests"), Lookups.from_extract(data))
-    sales = register.registered_sales(lake)
-    sources = data.sources() | {"sales": bronze.as_load(sales.select(*SALE_FIELDS), load_id=1)}
+    sales, next_load = register.registered_sales(lake), (last_load_id([earlier]) or 0) + 1
+    sources = data.sources() | {"sales": earlier.unionByName(bronze.as_load(sales.select(*SALE_FIELDS), next_load))}
     refresh.raise_on_failure(refresh.refresh(lake, lambda: sources))
     shown = sales.select("request_id", "sale_id").join(lake.gold("sales").read(), "sale_id", "left")
     in_mart = F.col("hash_key").isNotNull().alias("in_mart")

@@ -1,59 +1,121 @@
-"""Strict JSON reading on top of Spark's variant type.
+"""Strict and exact JSON reading on top of Spark's variant type.
 
-`from_json` alone is too forgiving for a raw layer: it ignores whatever follows the first value, and it turns a
-value of the wrong type into the same null as a missing one.
+`from_json` alone is too forgiving for a raw layer: it ignores whatever follows the first value, turns a value of the
+wrong type into the same null as a missing one, and rounds numbers. Here a text is parsed once, into one variant per
+element, so an array may be of any size. A number that is not a short integer is first put into an envelope, as text,
+which keeps its digits; the functions below look inside.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
+
+from tillhouse.functions.evaluation import let
+from tillhouse.session import materialize, using_settings
+
+OBJECT = "map<string,variant>"
+OTHER_KEYS = "_other_keys"
 
 # The kinds of JSON value that a declared number type accepts.
 _ACCEPTED_KINDS = {LongType(): ("bigint",), DoubleType(): ("bigint", "double")}
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = "tillhouse_exact_number"
+_ENVELOPED = rf'\{{"{_ENVELOPE}":"([^"]*)"\}}'
+# From the end of one match, over punctuation, strings and short integers, to the next other number.
+_UP_TO_A_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+# No shorter text can be too large for the parser.
+_SAFE_BYTES = 8 << 20
+_PLAIN_DIGITS = 40
 
-def with_payload(frame: DataFrame, text: str) -> DataFrame:
-    """Add `payload`: the column `text` as a variant, or null unless it is exactly one valid JSON value.
 
-    Repeated keys are valid JSON, so this switches the session to accepting them; the last value counts.
+def with_elements(frame: DataFrame, text: str) -> DataFrame:
+    """Add `elements`: those of the array in the column `text`, or its one value. Run the result with `parsed`.
+
+    They are null unless the text is exactly one valid JSON value. A single element that is valid but too large for
+    Spark fails the job.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value. Only if the text holds nothing else is its hash the second element here.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("payload", "$[1]", "bigint") == seal
-    return frame.withColumn("payload", sealed).withColumn(
-        "payload", F.when(intact, F.variant_get("payload", "$[0]", "variant"))
-    )
+    source, seal = F.col(text), F.xxhash64(text)
+    exact = F.regexp_replace(source, _UP_TO_A_NUMBER, f'$1{{"{_ENVELOPE}":"$2"}}')
+    opening, closing = (F.when(is_array(source), "").otherwise(bracket) for bracket in "[]")
+    # The parser stops after one value. Only if the text holds nothing else does its hash come second here.
+    sealed = F.concat(F.lit("["), opening, exact, closing, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    lists, own = F.col("elements"), F.get("elements", 0)
+    intact = (F.get(F.get(lists, 1), 0).try_cast("long") == seal) & (is_array(source) | (F.size(own) == 1))
+    is_valid = F.json_array_length(F.concat(F.lit("["), source, F.lit("]"))) == 1
+    too_large = (F.octet_length(source) > _SAFE_BYTES) & is_valid
+    elements = F.when(intact, own).when(too_large, F.raise_error(f"A JSON value in {text} is too large to parse"))
+    with_lists = frame.withColumn("elements", F.from_json(sealed, "array<array<variant>>", _STRICT))
+    return with_lists.withColumn("elements", elements)
+
+
+def parsed(frame: DataFrame) -> DataFrame:
+    """Compute a frame that parses JSON. Repeated keys are valid, so Spark accepts them meanwhile; the last counts."""
+    with using_settings(frame.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(frame)
+
+
+def is_array(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+
+
+def as_object(value: Column) -> Column:
+    """A JSON object as a map from key to variant; null for any other value."""
+    return F.when(_digits(value).isNull(), F.try_variant_get(value, "$", OBJECT))
 
 
 def kind_of(value: Column) -> Column:
     """'bigint', 'double' (any other number), 'string', 'boolean' or 'nested' for a variant; null for a null."""
-    schema = F.regexp_replace(F.schema_of_variant(value), r"(?s)[(<].*", "")
-    kinds = {
-        "BIGINT": "bigint",
-        "DECIMAL": "double",
-        "DOUBLE": "double",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "OBJECT": "nested",
-        "ARRAY": "nested",
-    }
-    return F.try_element_at(F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair]), schema)
-
-
-def unchecked_schema(schema: StructType) -> StructType:
-    """The schema to parse with: numbers stay variants, so that their JSON type can be checked afterwards."""
-    return StructType(
-        [StructField(field.name, StringType() if field.dataType == StringType() else VariantType()) for field in schema]
-    )
+    kinds = {"BIG": "bigint", "STR": "string", "BOO": "boolean", "OBJ": "nested", "ARR": "nested"}
+    by_schema = F.create_map(*[F.lit(word) for pair in kinds.items() for word in pair])
+    plain = F.try_element_at(by_schema, F.substring(F.schema_of_variant(value), 1, 3))
+    digits = _digits(value)
+    return F.when(digits.isNull(), plain).when(digits.try_cast("long").isNotNull(), "bigint").otherwise("double")
+
+
+def kind_of_text(json: Column) -> Column:
+    """'string', 'boolean', 'nested' or 'number' for the JSON text of a value that is not null."""
+    first = F.substring(json, 1, 1)
+    named = F.when(first == '"', "string").when(first.isin("t", "f"), "boolean").when(first.isin("[", "{"), "nested")
+    return named.when(first.isNotNull(), "number")
+
+
+def json_text(value: Column) -> Column:
+    """Compact JSON with sorted keys, and with numbers as they were written."""
+    return F.regexp_replace(F.to_json(value), _ENVELOPED, "$1")
+
+
+def comparable_text(value: Column) -> Column:
+    """`json_text` with one spelling for each number, so that 5, 5.0 and 0.5e1 give the same text."""
+
+    def respelled(text: Column) -> Column:
+        numbers = F.transform(F.regexp_extract_all(text, F.lit(_ENVELOPED)), _plain_number)
+        pieces = F.zip_with(F.split(text, _ENVELOPED), numbers, lambda gap, number: F.concat_ws("", gap, number))
+        return F.array_join(pieces, "")
+
+    return let(F.to_json(value), respelled)
+
+
+def converted(value: Column, data_type: DataType) -> Column:
+    """A value in a declared type. As text, anything but a string or a null becomes its `json_text`."""
+    if data_type == StringType():
+        plain = value.cast("string")
+        is_nested = F.substring(plain, 1, 1).isin("[", "{") & (F.schema_of_variant(value) != "STRING")
+        return F.when(is_nested, json_text(value)).otherwise(plain)
+    if data_type in _ACCEPTED_KINDS:
+        return F.when(_digits(value).isNull(), value.try_cast(data_type)).otherwise(_digits(value).try_cast(data_type))
+    return F.when(~F.is_variant_null(value), F.parse_json(json_text(value)).try_cast(data_type))
 
 
 def fits(record: Column, schema: StructType) -> Column:
-    """Whether each number field of a record, parsed with `unchecked_schema`, is null or of its declared type."""
+    """Whether each number field of an object is null or of its declared type."""
     checks = [
         F.coalesce(kind_of(record[field.name]).isin(*_ACCEPTED_KINDS[field.dataType]), F.lit(True))
         for field in schema
@@ -63,5 +125,37 @@ def fits(record: Column, schema: StructType) -> Column:
 
 
 def typed_fields(record: Column, schema: StructType) -> list[Column]:
-    """The fields of a record that `fits`, in their declared types."""
-    return [record[field.name].try_cast(field.dataType).alias(field.name) for field in schema]
+    """The declared fields of an object that `fits`."""
+    return [converted(record[field.name], field.dataType).alias(field.name) for field in schema]
+
+
+def other_keys(record: Column, declared: Iterable[str]) -> Column:
+    """The column `OTHER_KEYS`: a map from each other key that has a value to its `comparable_text`."""
+    others = F.map_filter(record, lambda key, value: ~key.isin(*declared) & kind_of(value).isNotNull())
+    return F.transform_values(others, lambda _, value: comparable_text(value)).alias(OTHER_KEYS)
+
+
+def _digits(value: Column) -> Column:
+    return F.try_variant_get(value, f"$.{_ENVELOPE}", "string")
+
+
+def _plain_number(number: Column) -> Column:
+    """The shortest spelling of a number, without an exponent unless it would be very long. No digit is lost."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, r"(-?)([0-9]+)\.?([0-9]*)[eE]?(.*)", group) for group in range(1, 5)
+    )
+    significant = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+
+    def spelled(parts: Column) -> Column:
+        digits, point, size = parts["digits"], parts["point"], F.length(parts["digits"])
+        unsigned = (
+            F.when(F.abs(point) > _PLAIN_DIGITS, F.concat(digits, F.lit("e"), (point - size).cast("string")))
+            .when(point >= size, F.rpad(digits, point, "0"))
+            .when(point > 0, F.concat(F.left(digits, point), F.lit("."), F.right(digits, size - point)))
+            .otherwise(F.concat(F.lit("0."), F.lpad(digits, size - point, "0")))
+        )
+        return F.when(size == 0, "0").otherwise(F.coalesce(F.concat(sign, unsigned), number))
+
+    point = F.length(significant) - F.length(fraction) + shift
+    return let(F.struct(F.rtrim(significant, F.lit("0")).alias("digits"), point.alias("point")), spelled)

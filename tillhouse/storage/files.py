@@ -12,6 +12,10 @@ def numbered(number: int) -> str:
     return str(number).zfill(_DIGITS)
 
 
+def is_numbered(name: str) -> bool:
+    return len(name) == _DIGITS and name.isdecimal()
+
+
 class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
@@ -28,6 +32,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._path_class(self._path, name))
+
     def last_number(self, suffix: str = "") -> int:
         """The highest n for which `numbered(n)` followed by `suffix` exists here, or 0."""
         found = self._system.globStatus(self._path_class(self._path, "[0-9]" * _DIGITS + suffix))

@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.commits import Progress
+from tillhouse.session import materialize
+from tillhouse.storage.pointers import Progress
 from tillhouse.storage.table import Table
 
 Step = Callable[[DataFrame], DataFrame]
@@ -21,14 +22,17 @@ class IdMark(NamedTuple):
 
 def fold(table: Table, added: DataFrame, key: Sequence[str], combine: Step, progress: Progress | None = None) -> int:
     """For each key in `added`, replace its stored rows by `combine` of the stored and the added ones."""
-    together = added.unionByName(table.near(added, key)) if table.exists() else added
-    return table.upsert(combine(together), key, progress)
+    combined = combine(added)
+    if table.exists():
+        batch = materialize(combined)
+        combined = combine(batch.unionByName(table.near(batch, key)))
+    return table.upsert(combined, key, progress)
 
 
 def fold_changes(table: Table, source: Table, key: Sequence[str], summarize: Step, combine: Step) -> int:
     """`fold` in a summary of what the append-only table `source` has gained.
 
-    The position in `source` is committed with the result, so each row counts once whatever fails in between.
+    The position in `source` is published with the result, so each row counts once whatever fails in between.
     """
     since, version = table.progress("source"), source.version()
     if since and since == version:

@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 
 from tillhouse.session import scratch_folder
 from tillhouse.storage.files import Folder
-from tillhouse.storage.table import SMALL_TABLE_ROWS, Table
+from tillhouse.storage.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 AREAS = (*LAYERS, "shop", "rejected", "state", "log")
 
+# An edited customer's sales are looked up in these tables, and sorted files let Parquet skip all the others.
+_FILE_ORDER = {("silver", "sales"): ("customer_id",), ("gold", "sales"): ("customer_id",)}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -20,7 +23,6 @@ class Lake:
 
     spark: SparkSession
     root: str
-    small_table_rows: int = SMALL_TABLE_ROWS
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -30,7 +32,7 @@ class Lake:
     def table(self, area: str, name: str, partition_by: Sequence[str] = ()) -> Table:
         if area not in AREAS or not name.isidentifier():
             raise ValueError(f"{area}.{name} is no table name; it must be an identifier in one of {AREAS}")
-        return Table(self.spark, f"{self.root}/{area}/{name}", partition_by, self.small_table_rows)
+        return Table(self.spark, f"{self.root}/{area}/{name}", partition_by, _FILE_ORDER.get((area, name), ()))
 
     def tables(self, area: str) -> dict[str, Table]:
         """The tables that exist in an area, by name."""

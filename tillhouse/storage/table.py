@@ -1,25 +1,26 @@
-"""A Parquet table with the write modes that the layers need: append, insert if new, upsert and replace."""
+"""A Parquet table with the write modes that the layers need: append, insert if new, upsert, delete and replace.
+
+Each write fills a new folder and then switches a pointer, so every read is a plain scan.
+"""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace as amended
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.keyed import BROADCAST_IDS, lookup_by
 from tillhouse.session import empty_frame, materialize
-from tillhouse.storage.commits import Commit, Commits, Part, Progress
 from tillhouse.storage.files import Folder, numbered
+from tillhouse.storage.pointers import Pointer, Pointers, Progress
 
-# Up to this many rows, joining a whole table costs less than narrowing it first.
-SMALL_TABLE_ROWS = 1_000_000
-
-# This many folders of about the same size are gathered into one.
-GATHERED_PARTS = 20
+# A batch's keys are broadcast up to this size, which spares the stored rows a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 # Stored with every row: the version that wrote it.
 _VERSION = "_version"
@@ -37,211 +38,228 @@ class SchemaConflict(ValueError):
     """Incoming rows do not fit the stored columns."""
 
 
+class _Keys(NamedTuple):
+    """The keys of a batch, with their size in bytes and the range of the `span` column that goes with them."""
+
+    rows: DataFrame
+    span: str | None
+    size: int
+    low: object
+    high: object
+
+    @staticmethod
+    def measures(key: Sequence[str], span: str | None) -> list[Column]:
+        size = F.octet_length(F.concat_ws("", *[F.col(name).cast("string") for name in key])) + 16 * len(key)
+        spanned = F.col(span) if span else F.lit(0)
+        return [F.zeroifnull(F.sum(size)).alias("size"), F.min(spanned).alias("low"), F.max(spanned).alias("high")]
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: Sequence[str], span: str | None) -> "_Keys":
+        return cls(batch.select(*key), span, *batch.agg(*cls.measures(key, span)).first())
+
+    def found_in(self, stored: DataFrame) -> DataFrame:
+        if not self.size:
+            return stored.limit(0)
+        if self.span:
+            stored = stored.where(F.col(self.span).between(self.low, self.high) | F.col(self.span).isNull())
+        return self.joined_to(stored, "left_semi")
+
+    def joined_to(self, stored: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self.rows) if self.size <= BROADCAST_BYTES else self.rows.distinct()
+        return stored.join(keys, self.rows.columns, how).select(*stored.columns)
+
+
 class Table:
     """A stored table for one writer at a time. Writes create it, add new columns to it and return the rows they added.
 
-    A write may carry `progress`, the versions of other tables that it has taken in. That is committed together
+    A write may carry `progress`, the versions of other tables that it has taken in. That is published together
     with the rows, which lets a job read only the `changes` of its inputs and count each of them exactly once.
+
+    Where rows are looked up by key, `span` may name an id that follows from the key and that the files are ordered
+    by, through `sort_by` or because it rises over time. What lies outside the batch's range of it is not read.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), small_rows: int = SMALL_TABLE_ROWS
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition_by = tuple(partition_by)
-        self._small_rows = small_rows
-        self._commits = Commits(spark, self.path)
+        self._partition_by, self._sort_by = tuple(partition_by), tuple(sort_by)
+        self._pointers = Pointers(spark, self.path)
 
     def version(self) -> int:
         """The number of writes that changed the table, which is 0 while it does not exist."""
-        return self._commits.latest_version()
+        return self._pointers.latest_version()
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def progress(self, source: str) -> int:
+    def progress(self, source: str, version: int | None = None) -> int:
         """The version of `source` that this table has taken in, or 0."""
-        return self._commit().progress.get(source, 0)
+        return self._pointer(version).progress.get(source, 0)
 
     def has_taken_in(self, progress: Progress) -> bool:
         """Whether the table reflects exactly these versions of its inputs."""
-        return progress.items() <= self._commit().progress.items()
+        return progress.items() <= self._pointer().progress.items()
+
+    def schema(self, version: int | None = None) -> StructType:
+        """The columns, of which a missing table has none."""
+        return self._pointer(version).schema
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now or at an earlier version. Later writes do not affect the returned frame."""
-        return self._rows(self._existing_commit(version)).drop(_VERSION)
+        return self.changes(0, version)
 
     def changes(self, since: int, version: int | None = None) -> DataFrame:
         """Those rows of `read(version)` that were written after version `since`."""
-        return self._rows(self._existing_commit(version), since).drop(_VERSION)
-
-    def near(self, batch: DataFrame, key: Sequence[str], span: str | None = None) -> DataFrame:
-        """All stored rows of the keys in `batch`, and possibly all rows of some other keys.
+        pointer = self._existing_pointer(version)
+        rows = self._scan(pointer, [path for path in pointer.paths if path > _folder_prefix(since + 1)])
+        return (rows.where(F.col(_VERSION) > since) if since else rows).drop(_VERSION)
 
-        For a small batch, a large table is narrowed by hashes of the keys and so is never shuffled. `span` names an
-        id that follows from the key and rises over time; files with no id in the batch's range are not even read.
-        """
-        commit = self._existing_commit()
-        if commit.rows <= self._small_rows:
-            return self.read(commit.version)
-        rising = F.col(span) if span else F.lit(0)
-        size, low, high = batch.agg(F.count("*"), F.min(rising), F.max(rising)).first()
-        wanted = batch.select(F.xxhash64(*key).alias("_wanted"))
-
-        def narrowed(scan: DataFrame) -> DataFrame:
-            if not size:
-                return scan.limit(0)
-            in_range = scan.where(rising.between(low, high) | rising.isNull())
-            if size > BROADCAST_IDS:
-                return in_range
-            return in_range.join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
-
-        return self._rows(commit, key=tuple(key), narrowed=narrowed).drop(_VERSION)
+    def near(
+        self, batch: DataFrame, key: Sequence[str], span: str | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The stored rows whose key occurs in `batch`, which is read twice."""
+        return _Keys.of(batch, key, span).found_in(self.read(version))
 
     def create(self, schema: str) -> None:
         """Create the table without rows, unless it exists."""
-        commit = self._commit()
-        if not commit.version:
-            self._commits.publish(amended(commit, version=1, schema=empty_frame(self.spark, schema).schema))
+        pointer = self._pointer()
+        if not pointer.version:
+            self._switch(pointer, schema=empty_frame(self.spark, schema).schema)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        return self._write(self._commit(), rows, progress)
+        return self._write(self._pointer(), rows, progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make `rows` the whole table, even if there are none."""
-        return self._write(amended(self._commit(), schema=StructType(), parts=()), rows, progress)
+        return self._write(amended(self._pointer(), schema=StructType(), paths=()), rows, progress)
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None, span: str | None = None
     ) -> int:
-        """Append the rows whose key is not stored yet. `rows` must hold each key once; for `span`, see `near`."""
-        commit = self._commit()
-        if commit.rows:
-            rows = materialize(rows) if commit.rows > self._small_rows else rows
-            rows = rows.join(self.near(rows, key, span).select(*key), list(key), "left_anti").select(*rows.columns)
-        return self._write(commit, rows, progress, required=key)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> int:
+        """Append the rows whose key is not stored yet. `rows` must hold each key once."""
+        pointer = self._pointer()
+        if pointer.paths:
+            rows = materialize(rows)
+            keys = _Keys.of(rows, key, span)
+            known = keys.found_in(self._scan(pointer, pointer.paths)).select(*key)
+            # Each is stored once, so the known keys are no larger than the batch's own.
+            rows = keys._replace(rows=known).joined_to(rows, "left_anti")
+        return self._write(pointer, rows, progress, key)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None, span: str | None = None
+    ) -> int:
         """Put `rows` in the place of all stored rows with the same key, which must not be null.
 
-        Only the batch is written, as a patch. The table is rewritten once patches make up two thirds of it, so
-        over time the cost follows the batches and not the table.
+        Only the files that hold such rows are written again. All others, and so all untouched partitions, stay.
         """
-        commit = self._commit()
-        return self._write(commit, rows, progress, required=key, patch_key=tuple(key) if commit.rows else ())
+        return self._write(self._pointer(), rows, progress, key, span, replaces=True)
+
+    def delete(self, batch: DataFrame, key: Sequence[str]) -> None:
+        """Leave out the rows whose key occurs in `batch`. Their old files become `unused_paths`."""
+        pointer = self._existing_pointer()
+        self._switch(pointer, paths=self._paths_without(pointer, _Keys.of(batch, key, None)))
 
     def compact(self) -> None:
-        """Rewrite the table as one folder without patches, which makes it a plain scan to read. No row changes."""
-        commit = self._existing_commit()
-        if len(commit.parts) > 1:
-            self._commits.publish(self._compacted(amended(commit, version=commit.version + 1)))
-
-    def unused_folders(self, oldest_version: int) -> list[str]:
-        """Data folders that no version from `oldest_version` on needs, for a retention job to remove."""
-        needed = {part.folder for part in self._existing_commit(oldest_version).parts}
-        older = f"write={numbered(oldest_version + 1)}"
+        """Gather the files of many small writes into one folder. No row changes."""
+        pointer = self._existing_pointer()
+        if len(pointer.paths) > 1:
+            rows = self._scan(pointer, pointer.paths).hint("rebalance", *pointer.partition_by)
+            self._switch(pointer, paths=(self._save(pointer, rows),))
+
+    def unused_paths(self, oldest_version: int) -> list[str]:
+        """Folders and files that no version from `oldest_version` on needs, for a retention job to remove."""
+        pointer = self._existing_pointer(oldest_version)
         names = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name < older and name not in needed]
+        unused = {name for name in names if name < _folder_prefix(oldest_version + 1)}
+        partly_used = {path.partition("/")[0] for path in pointer.paths if "/" in path}
+        unused = (unused - partly_used | self._files(pointer, partly_used)).difference(pointer.paths)
+        return [f"{self.path}/data/{path}" for path in sorted(unused)]
 
-    def _commit(self, version: int | None = None) -> Commit:
+    def _pointer(self, version: int | None = None) -> Pointer:
         version = self.version() if version is None else version
         if version:
-            return self._commits.read(version)
-        if set(Folder(self.spark, self.path).names()) - {"commits", "data"}:
+            return self._pointers.read(version)
+        if set(Folder(self.spark, self.path).names()) - {"pointers", "data"}:
             raise FileExistsError(f"{self.path} holds files that are not a table")
-        return Commit(partition_by=self._partition_by)
+        return Pointer(partition_by=self._partition_by)
 
-    def _existing_commit(self, version: int | None = None) -> Commit:
-        commit = self._commit(version)
-        if not commit.version:
+    def _existing_pointer(self, version: int | None = None) -> Pointer:
+        pointer = self._pointer(version)
+        if not pointer.version:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return commit
+        return pointer
 
-    def _rows(
-        self,
-        commit: Commit,
-        since: int = 0,
-        key: tuple[str, ...] = (),
-        narrowed: Callable[[DataFrame], DataFrame] = lambda scan: scan,
-    ) -> DataFrame:
-        """The rows written after `since` that no patch hides. `narrowed` may leave out whole values of `key`."""
-        parts = [part for part in commit.parts if part.last_version > since]
-        rows = narrowed(self._scan(commit, parts))
-        oldest = min((part.first_version for part in parts), default=0)
-        patches = [part for part in parts if part.key and part.last_version > oldest]
-        for patch_key in sorted({part.key for part in patches}):
-            patched = self._scan(commit, [part for part in patches if part.key == patch_key])
-            patched = narrowed(patched) if patch_key == key else patched
-            newest = lookup_by(patched, patch_key, F.max(_VERSION).alias(_VERSION))
-            hidden = [rows[name] == newest[name] for name in patch_key] + [rows[_VERSION] < newest[_VERSION]]
-            rows = rows.join(newest, hidden, "left_anti")
-        return rows.where(F.col(_VERSION) > since) if since else rows
-
-    def _scan(self, commit: Commit, parts: Sequence[Part]) -> DataFrame:
-        schema = StructType(list(commit.schema)).add(_VERSION, "long")
-        if not parts:
+    def _switch(self, base: Pointer, **changed: object) -> None:
+        if amended(base, **changed) != base:
+            self._pointers.publish(amended(base, version=base.version + 1, **changed))
+
+    def _scan(self, pointer: Pointer, paths: Sequence[str]) -> DataFrame:
+        schema = StructType(list(pointer.schema)).add(_VERSION, "long")
+        if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema)
-        folders = [f"{self.path}/data/{part.folder}" for part in parts]
-        if commit.partition_by:
-            return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(*schema.names)
-        return reader.parquet(*folders)
+        reader, paths = self.spark.read.schema(schema), [f"{self.path}/data/{path}" for path in paths]
+        if pointer.partition_by:
+            return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths)
+
+    def _files(self, pointer: Pointer, folders: set[str]) -> set[str]:
+        return set(map(_inside_data, self._scan(pointer, sorted(folders)).inputFiles()))
 
     def _write(
         self,
-        base: Commit,
+        base: Pointer,
         rows: DataFrame,
         progress: Progress | None,
-        required: Sequence[str] = (),
-        patch_key: tuple[str, ...] = (),
+        key: Sequence[str] = (),
+        span: str | None = None,
+        replaces: bool = False,
     ) -> int:
-        """Write `rows` to a new folder and commit it on top of `base`, unless that would change nothing."""
-        version, schema = base.version + 1, _widened(base.schema, rows.schema)
-        keyless = reduce(or_, [F.col(name).isNull() for name in required], F.lit(False))
+        widened = amended(base, schema=_widened(base.schema, rows.schema))
+        keyless = F.count_if(reduce(or_, [F.col(name).isNull() for name in key], F.lit(False)))
+        measures = _Keys.measures(key, span) if replaces and base.paths else []
         observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"), F.count_if(keyless).alias("keyless"))
-        folder = self._save(counted.withColumn(_VERSION, F.lit(version).cast("long")), version, base.partition_by)
-        counts = observation.get
-        if counts["keyless"]:
-            raise ValueError(f"{counts['keyless']} rows for {self.path} have a null in the key {list(required)}")
-
-        added = (Part(folder, counts["rows"], version, version, patch_key),) if counts["rows"] else ()
-        commit = amended(base, schema=schema, parts=base.parts + added, progress={**base.progress, **(progress or {})})
-        if commit != base:
-            self._commits.publish(self._tidied(amended(commit, version=version)))
-        return counts["rows"]
-
-    def _tidied(self, commit: Commit) -> Commit:
-        """Keep a table that is written every few minutes from piling up patches and small folders."""
-        if 3 * sum(part.rows for part in commit.parts if part.key) > 2 * commit.rows:
-            return self._compacted(commit)
-        alike = [part for part in commit.parts if _size_class(part) == _size_class(commit.parts[-1])]
-        if len(alike) >= GATHERED_PARTS:
-            return self._tidied(self._rewritten(commit, alike, self._scan(commit, alike), alike[0].key))
-        return commit
-
-    def _compacted(self, commit: Commit) -> Commit:
-        return self._rewritten(commit, commit.parts, self._rows(commit), patch_key=())
-
-    def _rewritten(self, commit: Commit, parts: Sequence[Part], rows: DataFrame, patch_key: tuple[str, ...]) -> Commit:
-        """The commit with `parts` exchanged for one folder of `rows`, in well-sized files."""
-        observation = Observation()
-        counted = rows.hint("rebalance", *commit.partition_by).observe(observation, F.count("*").alias("rows"))
-        folder = self._save(counted, commit.version, commit.partition_by)
-        versions = min(part.first_version for part in parts), max(part.last_version for part in parts)
-        others = [part for part in commit.parts if part not in parts]
-        return amended(commit, parts=(*others, Part(folder, observation.get["rows"], *versions, patch_key)))
-
-    def _save(self, rows: DataFrame, version: int, partition_by: Sequence[str]) -> str:
-        folder = f"write={numbered(version)}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**_PARQUET_OPTIONS).parquet(f"{self.path}/data/{folder}", partitionBy=partition_by or None)
+        observed = rows.observe(observation, F.count("*").alias("rows"), keyless.alias("keyless"), *measures)
+        folder = self._save(base, observed.withColumn(_VERSION, F.lit(base.version + 1).cast("long")))
+        written, without_key, *measured = observation.get.values()
+        if without_key:
+            raise ValueError(f"{without_key} rows for {self.path} have a null in the key {list(key)}")
+
+        paths = base.paths
+        if measured:
+            paths = self._paths_without(widened, _Keys(self._scan(widened, [folder]).select(*key), span, *measured))
+        paths += (folder,) if written else ()
+        self._switch(base, schema=widened.schema, paths=paths, progress={**base.progress, **(progress or {})})
+        return written
+
+    def _paths_without(self, base: Pointer, keys: _Keys) -> tuple[str, ...]:
+        """Copy the other rows of the files that hold any of `keys`, and return the paths with that copy for those."""
+        if not (base.paths and keys.size):
+            return base.paths
+        stored = self._scan(base, base.paths).withColumn("_file", F.col("_metadata.file_path"))
+        # At most one row per file, of which Spark holds a list anyway.
+        touched = {_inside_data(file) for (file,) in keys.found_in(stored).select("_file").distinct().collect()}
+        if not touched:
+            return base.paths
+        copy = self._save(base, keys.joined_to(self._scan(base, sorted(touched)), "left_anti"))
+        opened = {file.partition("/")[0] for file in touched}.intersection(base.paths)
+        return *sorted((set(base.paths) - opened | self._files(base, opened)) - touched), copy
+
+    def _save(self, base: Pointer, rows: DataFrame) -> str:
+        folder = f"{_folder_prefix(base.version + 1)}-{uuid.uuid4().hex[:8]}"
+        if order := [name for name in self._sort_by if name in rows.columns]:
+            rows = rows.sortWithinPartitions(*base.partition_by, *order)
+        writer = rows.write.options(**_PARQUET_OPTIONS)
+        writer.parquet(f"{self.path}/data/{folder}", partitionBy=base.partition_by or None)
         return folder
 
 
-def _size_class(part: Part) -> tuple:
-    """Patches of one key can be concatenated, and so can plain folders, because each row carries its version."""
-    return part.key, len(str(part.rows))
+def _folder_prefix(version: int) -> str:
+    return f"write={numbered(version)}"
+
+
+def _inside_data(file_uri: str) -> str:
+    return "write=" + unquote(file_uri).rpartition("/data/write=")[2]
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.times import MICROS_PER_SECOND, seconds_between, time_slot
 from tillhouse.operators import running
 from tillhouse.sale_entry.requests import each_once
+from tillhouse.session import materialize
 from tillhouse.storage import Lake, Table
 from tillhouse.storage.incremental import fold_changes
 from tillhouse.streaming import runner
@@ -35,7 +36,7 @@ def start_double_submits(lake: Lake, requests: DataFrame, interval: Interval = I
     A request can only affect findings in its own slot of time and the next, and those depend on nothing before
     the slot ahead of it. A late one may shorten a gap but never widen it, so no finding is ever withdrawn.
     """
-    seen = lake.state("submit_requests")
+    seen, mart = lake.state("submit_requests"), lake.gold("double_submits")
 
     def handle(batch: DataFrame) -> None:
         slot = time_slot(F.col("requested_at"), DOUBLE_SUBMIT_SECONDS)
@@ -43,7 +44,11 @@ def start_double_submits(lake: Lake, requests: DataFrame, interval: Interval = I
         _remember(seen, slotted)
         around = slotted.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
         neighbours = seen.near(around, [*_PURCHASE, "slot"], span="slot")
-        lake.gold("double_submits").upsert(double_submits(neighbours), ["request_id"])
+        found = double_submits(neighbours)
+        if mart.exists():
+            found = materialize(found)
+            found = found.subtract(mart.near(found, ["request_id"], span="request_id"))
+        mart.upsert(found, ["request_id"], span="request_id")
 
     return runner.start(lake, "double_submits", requests, handle, interval)
 

@@ -18,7 +18,11 @@ from tillhouse.streaming.runner import INTERVAL, Interval
 
 
 def start_refresh(
-    lake: Lake, sources: Sources, interval: Interval = INTERVAL, retry: refresh.Retry = refresh.Retry()
+    lake: Lake,
+    sources: Sources,
+    interval: Interval = INTERVAL,
+    retry: refresh.Retry = refresh.Retry(),
+    rules: silver.Rules = silver.CLEANING,
 ) -> StreamingQuery:
     """Take each batch of the four sources through all three layers, logging each stage.
 
@@ -26,7 +30,7 @@ def start_refresh(
     """
 
     def handle(batch: Sources) -> None:
-        refresh.raise_on_failure(refresh.refresh(lake, lambda: batch, retry))
+        refresh.raise_on_failure(refresh.refresh(lake, lambda: batch, retry, rules))
 
     return runner.start_together(lake, "refresh", sources, handle, interval)
 
@@ -36,11 +40,13 @@ def start_raw_sales(lake: Lake, sale_records: DataFrame, interval: Interval = IN
     return runner.start(lake, "raw_sales", sale_records, partial(bronze.load, lake, "sales"), interval)
 
 
-def start_current_customers(lake: Lake, customer_feed: DataFrame, interval: Interval = INTERVAL) -> StreamingQuery:
+def start_current_customers(
+    lake: Lake, customer_feed: DataFrame, interval: Interval = INTERVAL, rules: silver.Rules = silver.CLEANING
+) -> StreamingQuery:
     """Keep each customer's latest record, cleaned, in the clean table `current_customers`."""
 
     def handle(batch: DataFrame) -> None:
-        cleaned = silver.CLEANING["customers"](batch)
+        cleaned = rules["customers"](bronze.without_erased(lake, batch))
         unnamed = batch.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("no_customer_id"))
         writes = [
             partial(fold, lake.silver("current_customers"), cleaned, ["customer_id"], current.customers),

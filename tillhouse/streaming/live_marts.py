@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import line_amount
 from tillhouse.plans import bronze, current, marts, silver
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.extract import Sources
 from tillhouse.storage import Lake, Table
 from tillhouse.storage.incremental import fold, fold_changes
@@ -73,20 +73,30 @@ def start_unsold_products(
 ) -> StreamingQuery:
     """Keep the products without a sale in the mart `live_unsold_products`.
 
-    One small row per product is all there is to remember, so this is a streaming aggregate in Spark's own state.
+    One small row per product is all there is to remember, so this is a streaming aggregate in Spark's own state. It
+    passes on the products that a batch has touched, and only those that enter, leave or differ are written.
     """
+    mart, key = lake.gold("live_unsold_products"), ["product_id"]
     events = product_feed.unionByName(sale_records.select("product_id"), allowMissingColumns=True)
     latest = [F.max_by(name, "record_no").alias(name) for name in ("sk_u", "product", "category")]
     is_sale = F.col("record_no").isNull()
     states = events.dropna(subset="product_id").groupBy("product_id").agg(*latest, F.bool_or(is_sale).alias("sold"))
-    unsold = silver.CLEANING["products"](states.where(~F.col("sold")).drop("sold"))
-    replace = lake.gold("live_unsold_products").replace
-    return runner.start(lake, "live_unsold_products", unsold, replace, interval, output_mode="complete")
+
+    def handle(batch: DataFrame) -> None:
+        touched = materialize(silver.CLEANING["products"](batch))
+        unsold = touched.where(~F.col("sold")).drop("sold")
+        if mart.exists():
+            mart.delete(touched.where("sold"), key)
+            unsold = unsold.subtract(mart.near(unsold, key))
+        mart.upsert(unsold.hint("rebalance"), key)
+
+    return runner.start(lake, "live_unsold_products", states, handle, interval, output_mode="update")
 
 
 def _count_once(seen: Table, sale_records: DataFrame, *columns: str) -> Table:
     """Append the sales that `seen` does not have yet, with just the columns that the job needs."""
-    bronze.merge(seen, bronze.raw_records("sales", sale_records).select(*bronze.HASH_KEY, "sale_id", *columns))
+    sales = bronze.raw_records("sales", sale_records).select(*bronze.HASH_KEY, "sale_id", *columns)
+    seen.insert_new(sales, bronze.HASH_KEY, span="sale_id")
     return seen
 
 

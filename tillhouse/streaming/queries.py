@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import bronze, current
+from tillhouse.plans.silver import DIRECT_CASE
 from tillhouse.plans.views import RetailData
 from tillhouse.sale_entry import register
 from tillhouse.sale_entry.lookups import Lookups
-from tillhouse.session import in_parallel, materialize, using_settings
+from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.extract import SOURCE_TABLES, Extract
 from tillhouse.storage import Lake
 from tillhouse.streaming import form_activity, layers, live_marts
@@ -20,8 +21,9 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the four sources through all layers without rereading history, and returns the sales mart."""
     lake = Lake.scratch(spark)
     streams = _replayed_all(Extract(spark, data_dir), *SOURCE_TABLES.values())
-    layers.start_refresh(lake, dict(zip(SOURCE_TABLES, streams, strict=True)), UNTIL_CAUGHT_UP).awaitTermination()
-    mart = lake.gold("sales").read()
+    sources = dict(zip(SOURCE_TABLES, streams, strict=True))
+    layers.start_refresh(lake, sources, UNTIL_CAUGHT_UP, rules=DIRECT_CASE).awaitTermination()
+    mart = lake.gold("sales").read().drop("change_kind")
     return mart.select(*bronze.record_fields(mart))
 
 
@@ -35,7 +37,7 @@ def stream_bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps an address book of each customer's newest record, in whatever order records arrive."""
     lake, feed = Lake.scratch(spark), replayed(Extract(spark, data_dir), "customer_feed")
-    layers.start_current_customers(lake, feed, UNTIL_CAUGHT_UP).awaitTermination()
+    layers.start_current_customers(lake, feed, UNTIL_CAUGHT_UP, DIRECT_CASE).awaitTermination()
     details = ["customer", "email", "gender", "birth_date", "region", "neighborhood"]
     return lake.silver("current_customers").read().select("customer_id", "record_no", *details)
 
@@ -70,10 +72,7 @@ def stream_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follows products and sales as they come, so that the unsold list never waits for a refresh."""
     lake = Lake.scratch(spark)
     products, sales = _replayed_all(Extract(spark, data_dir), "product_feed", "sale_records")
-    # State partitions are never coalesced, and each writes a file per batch, so take one per core.
-    with using_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        job = live_marts.start_unsold_products(lake, products, sales, UNTIL_CAUGHT_UP)
-    job.awaitTermination()
+    live_marts.start_unsold_products(lake, products, sales, UNTIL_CAUGHT_UP).awaitTermination()
     return lake.gold("live_unsold_products").read()
 
 
