@@ -6,6 +6,10 @@ places every suffix that is greater than its successor, and a sweep downwards al
 the priority queue puts the one before it in, ranked by its first symbol and the rank of the suffix that left. The
 valleys are put in order by the same two sweeps, which name the stretches between them, and by recursion on the names.
 
+Common prefixes travel in the tuples at every level. Two suffixes that follow each other into the queue with the same
+first symbol share it and then what their inducers share, and two valleys share at least the stretches whose names
+they share. Symbols are compared only for what is left open, and no further than a given depth.
+
 Tuples move a band of the queue at a time, so that NumPy does the work. The symbols are read through a memory map
 rather than carried in the tuples.
 """
@@ -14,15 +18,15 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tillhouse.llm.arrays import changes, offsets_of, run_starts
+from tillhouse.llm.arrays import changes, offsets_of
 from tillhouse.llm.packets import records_of
 from tillhouse.llm.spill import BandQueue, Space, Spool
 
 MAX_DEPTH = 254
 
 _UP, _DOWN = 1, -1
+_UNKNOWN = -1
 
 
 def sorted_suffixes(text: np.ndarray, depth: int, space: Space) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,14 +52,14 @@ class _Level:
         self._index = np.int32 if self._size < 1 << 30 else np.int64
         self._tuple = np.dtype([(name, self._index) for name in ("position", "priority", "order", "common")])
 
-    def suffixes(self, depth: int = 0) -> Iterator[np.ndarray]:
-        """All suffix tuples in descending order, with common prefixes if a `depth` is given."""
-        valleys = self._sorted_valleys()
+    def suffixes(self, depth: int) -> Iterator[np.ndarray]:
+        """All suffix tuples in descending order, with their common prefixes up to `depth` symbols."""
+        valleys, at_least = self._sorted_valleys(depth)
 
         def seeds() -> Iterator[np.ndarray]:
             for part in self._space.chunks(len(valleys)):
-                with_previous = np.append(valleys[max(part.start - 1, 0)], valleys[part])
-                common = _compare_neighbours(self._symbols, with_previous, depth) if depth else 0
+                previous = np.append(valleys[part.start - 1], valleys[part][:-1])
+                common = self._compared(previous, valleys[part], at_least[part], depth)
                 yield self._seeds(_UP, valleys[part], np.arange(part.start, part.stop), common)
 
         return self._induce(seeds(), depth)
@@ -68,23 +72,30 @@ class _Level:
             rises = self._symbols[steps] > self._symbols[steps - 1]
             yield steps[:-1][~rises[:-1] & rises[1:]]
 
-    def _sorted_valleys(self) -> np.ndarray:
+    def _sorted_valleys(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The valleys in ascending order, and how many symbols each is known to share with the one before it."""
         space = self._space
         valleys = space.gathered(self._valleys(), self._index)
         if len(valleys) < 2:
-            return valleys
+            return valleys, np.zeros_like(valleys)
         positions, names = self._named_stretches(valleys)
         distinct = int(names[-1])
-        if distinct < len(valleys):
-            # Valleys are never neighbours, so half a position is a slot of its own.
-            slots = space.filled(self._size // 2 + 1, 0, self._index)
-            for part in space.chunks(len(valleys)):
-                slots[positions[part] // 2] = distinct - names[part]
-            reduced = space.gathered((slots[valleys[part] // 2] for part in space.chunks(len(valleys))), self._index)
-            inner = _Level(reduced, np.union1d(distinct - names[:: space.chunk], [0]), space)
-            del slots, positions, names
-            positions = space.gathered((valleys[batch["position"]] for batch in inner.suffixes()), self._index)
-        return positions[::-1]
+        if distinct == len(valleys):
+            return positions[::-1], np.broadcast_to(0, distinct)
+
+        # Valleys are never neighbours, so half a position is a slot of its own, and half the depth in names is enough.
+        slots = space.filled(self._size // 2 + 1, 0, self._index)
+        for part in space.chunks(len(valleys)):
+            slots[positions[part] // 2] = distinct - names[part]
+        reduced = space.gathered((slots[valleys[part] // 2] for part in space.chunks(len(valleys))), self._index)
+        inner = _Level(reduced, np.union1d(distinct - names[:: space.chunk], [0]), space)
+        del slots, positions, names
+        descending, shared = Spool(space, self._index), Spool(space, self._index)
+        for batch in inner.suffixes((depth + 1) // 2):
+            descending.append(starts := valleys.take(batch["position"]))
+            shared.append(valleys.take(batch["position"] + batch["common"]) - starts)
+        shared.append(np.zeros(1))
+        return descending.finish()[::-1], shared.finish()[:0:-1]
 
     def _named_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The valleys in descending order of the text up to the next one, and a number from 1 that equal ones share."""
@@ -113,15 +124,17 @@ class _Level:
             yield self._seeds(_DOWN, tuples["position"][part], self._size - tuples["order"][part], common)
 
     def _sweep(self, direction: int, seeds: Iterable[np.ndarray], depth: int) -> Iterator[np.ndarray]:
-        """The seeds and all that they induce, in order, with `order` turned into a rank that only ties share."""
+        """The seeds and all that they induce, in order, with `order` turned into a rank that only ties share.
+
+        With a `depth` of 0, common prefixes are left out.
+        """
         edges = np.unique(2 * direction * self._splitters[:, None] + np.arange(3))
-        prefixes = _CommonPrefixes(self._symbols, depth) if depth else None
         with closing(BandQueue(self._space, self._tuple, edges)) as queue:
             if direction == _UP:
                 queue.push(self._tuples(_UP, np.array([self._size - 1]), 0, 0))
             for batch in seeds:
                 queue.push(batch)
-            last_rank, last_key = 0, None
+            last_rank, last_key, last_position = 0, None, self._size
             while queue:
                 low, high, batch = queue.pop()
                 lowest_left = low
@@ -135,7 +148,11 @@ class _Level:
 
                 before = batch["position"].astype(np.intp) - 1
                 inducing = np.flatnonzero((before >= 0) & (self._priorities(direction, before) >= lowest_left))
-                inducing, common = prefixes.pass_on(batch, inducing) if prefixes else (inducing, 0)
+                common = 0
+                if depth:
+                    self._complete_prefixes(batch, last_position, depth)
+                    inducing, common = self._induced_prefixes(batch, inducing, depth)
+                    last_position = batch["position"][-1]
                 if len(inducing):
                     queue.push(self._tuples(direction, before[inducing], batch["order"][inducing], common))
                 yield batch
@@ -165,8 +182,37 @@ class _Level:
             undecided = slice(generations[reach], None)
             rank[undecided] = _refined(rank[undecided], rank[undecided] * total + rank[inducer[undecided]])
             inducer[undecided], reach = inducer[inducer[undecided]], 2 * reach
-        by_rank = np.argsort(rank)
-        return records_of(self._tuple, position=position, priority=priority, order=rank, common=0).take(by_rank)
+        common = np.append(batch["common"], np.full(total - len(batch), _UNKNOWN))
+        settled = records_of(self._tuple, position=position, priority=priority, order=rank, common=common)
+        return settled.take(np.argsort(rank))
+
+    def _complete_prefixes(self, batch: np.ndarray, last_position: int, depth: int) -> None:
+        """Fill in what tuples could not bring along, such as the first of each priority."""
+        unknown = np.flatnonzero(changes(batch["priority"]) | (batch["common"] == _UNKNOWN))
+        previous = np.append(last_position, batch["position"][unknown[1:] - 1])
+        batch["common"][unknown] = self._compared(previous, batch["position"][unknown], np.zeros_like(unknown), depth)
+
+    def _induced_prefixes(self, batch: np.ndarray, inducing: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The inducing tuples by the symbol before them, and the common prefix that each hands on."""
+        targets = self._symbols.take(batch["position"][inducing] - 1)
+        by_target = np.argsort(targets, kind="stable")
+        inducing, common = inducing[by_target], np.full(len(inducing), _UNKNOWN)
+        following = np.flatnonzero(~changes(targets[by_target]))
+        between = _range_minima(batch["common"].astype(np.uint8), inducing[following - 1] + 1, inducing[following] + 1)
+        common[following] = np.minimum(between + 1, depth)
+        return inducing, common
+
+    def _compared(self, one: np.ndarray, other: np.ndarray, at_least: np.ndarray, depth: int) -> np.ndarray:
+        """The common prefixes of pairs of suffixes, by comparing on from what they are known to share."""
+        limit = np.minimum(depth, self._size - np.maximum(one, other))
+        common = np.minimum(at_least, limit, dtype=np.intp)
+        going = np.flatnonzero(common < limit)
+        while len(going):
+            reached = common[going]
+            going = going[self._symbols.take(one[going] + reached) == self._symbols.take(other[going] + reached)]
+            common[going] += 1
+            going = going[common[going] < limit[going]]
+        return common
 
     def _priorities(self, direction: int, positions: np.ndarray) -> np.ndarray:
         return self._symbols.take(positions) * self._index(2 * direction)
@@ -181,39 +227,6 @@ class _Level:
         return seeds
 
 
-class _CommonPrefixes:
-    """Induces common prefixes during a sweep over bytes.
-
-    Two suffixes that follow each other into a band share their first byte and then what their inducers share, which
-    is the least value among the tuples that left the queue between those two.
-    """
-
-    def __init__(self, text: np.ndarray, depth: int):
-        self._text, self._depth = text, depth
-        self._least_since = np.zeros(256, np.uint8)
-        self._last_position = len(text)
-
-    def pass_on(self, batch: np.ndarray, inducing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Complete a batch's first value. Returns the inducing tuples by target, and the values that they hand on."""
-        batch["common"][0] = _compare(self._text, self._last_position, batch["position"][0], self._depth)
-        self._last_position = batch["position"][-1]
-        common = np.append(batch["common"], self._depth).astype(np.uint8)
-        least_before = self._least_since
-        self._least_since = np.minimum(least_before, common.min())
-        if not len(inducing):
-            return inducing, inducing
-
-        targets = self._text.take(batch["position"][inducing] - 1)
-        by_target = np.argsort(targets, kind="stable")
-        inducing, targets = inducing[by_target], targets[by_target]
-        firsts = run_starts(targets)
-        lasts = np.append(firsts[1:], len(targets)) - 1
-        shared = np.roll(np.minimum.reduceat(common, inducing + 1), 1)
-        shared[firsts] = np.minimum(least_before[targets[firsts]], np.minimum.accumulate(common)[inducing[firsts]])
-        self._least_since[targets[lasts]] = np.minimum.accumulate(common[::-1])[::-1][inducing[lasts] + 1]
-        return inducing, np.minimum(shared + 1, self._depth)
-
-
 def _refined(rank: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Break the ties of `rank`, the number of smaller items, by `keys` that sort in line with it."""
     by_key, places = np.argsort(keys), np.arange(len(keys))
@@ -224,19 +237,12 @@ def _refined(rank: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return refined
 
 
-def _compare(text: np.ndarray, one: int, other: int, depth: int) -> int:
-    size = min(depth, len(text) - max(one, other))
-    return int(np.append(text[one : one + size] != text[other : other + size], True).argmax())
-
-
-def _compare_neighbours(text: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
-    """How many bytes each suffix after the first shares with the one before it."""
-    depth = min(depth, len(text))
-    last_whole = len(text) - depth
-    heads = sliding_window_view(text, depth)[np.minimum(positions, last_whole)]
-    differs = np.ones((len(positions) - 1, depth + 1), bool)
-    np.not_equal(heads[1:], heads[:-1], out=differs[:, :-1])
-    common = differs.argmax(axis=1)
-    for pair in np.flatnonzero(np.maximum(positions[1:], positions[:-1]) > last_whole):
-        common[pair] = _compare(text, positions[pair], positions[pair + 1], depth)
-    return common
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The minimum of each range, as that of two overlapping ones whose width is a power of two."""
+    minima, going, width = np.empty(len(starts), values.dtype), np.arange(len(starts)), 1
+    while len(going):
+        is_wider = ends[going] - starts[going] >= 2 * width
+        done, going = going[~is_wider], going[is_wider]
+        minima[done] = np.minimum(values[starts[done]], values[ends[done] - width])
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return minima
