@@ -29,7 +29,11 @@ ID_BYTES = 4
 _TRIE_TEXT_BYTES = 8 << 20
 _DECODED_ID_BYTES = 2 << 20
 
-_NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZER = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 def default_tokenizer() -> str:

@@ -51,7 +51,8 @@ def logits_with_gradients(
         gradients["output_bias"] += d_logits.sum()
         gradients["output"] += np.einsum("tb,thb->h", d_values, states)
         gradients["attention"] += np.einsum("tb,thb->h", d_scores, states)
-        d_states = d_values[:, None] * parameters["output"][:, None] + d_scores[:, None] * parameters["attention"][:, None]
+        d_states = d_values[:, None] * parameters["output"][:, None]
+        d_states += d_scores[:, None] * parameters["attention"][:, None]
 
         d_inputs, carried = np.zeros_like(inputs), [0, 0]
         for side, step, before, reset, update, candidate, recalled in reversed(trace):

@@ -77,7 +77,9 @@ def _labelled(documents: DataFrame, groups: DataFrame, key: str, text: str) -> D
     return rows.withColumns({"component_id": component_id, "kept": component_id.eqNullSafe(F.col("own_id"))})
 
 
-def _groups(documents: DataFrame, shingle_words: int, percent: int, key: str, text: str, tile_members: int) -> DataFrame:
+def _groups(
+    documents: DataFrame, shingle_words: int, percent: int, key: str, text: str, tile_members: int
+) -> DataFrame:
     """For each distinct text: `n_shingles`, its `component`, that one's `smallest_id`, and whether rows tie for it."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs a word, and percent must be above 0 and at most 100")
@@ -120,7 +122,8 @@ def _profile(shingle_words: int) -> Column:
     @F.arrow_udf("sketch binary, shingles binary")
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for hashes, offsets, registers in _sketched(batches, shingle_words):
-            columns = [pa.array(map(bytes, registers), pa.binary()), arrays.pieces_of(hashes.view(np.uint8), 8 * offsets)]
+            shingles = arrays.pieces_of(hashes.view(np.uint8), hashes.itemsize * offsets)
+            columns = [pa.array(map(bytes, registers), pa.binary()), shingles]
             yield pa.StructArray.from_arrays(columns, ["sketch", "shingles"])
 
     return profile("text")
@@ -165,7 +168,8 @@ def _meetings_in_tiles(members: DataFrame, tile_members: int) -> DataFrame:
     outer_tiles = F.ceil((F.sum("weight") - F.max("weight")) / tile_members)
     inner_tiles = F.ceil(F.max("weight") / tile_members)
     largest = F.max(F.struct("weight", "component"))["component"]
-    layouts = lookup_by(weights, ["bucket"], outer_tiles.alias("outer"), inner_tiles.alias("inner"), largest.alias("largest"))
+    layout = outer_tiles.alias("outer"), inner_tiles.alias("inner"), largest.alias("largest")
+    layouts = lookup_by(weights, ["bucket"], *layout)
 
     outer, inner, is_inside = F.col("outer"), F.col("inner"), F.col("component") == F.col("largest")
     draw = F.xxhash64("node")

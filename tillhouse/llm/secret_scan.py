@@ -40,13 +40,18 @@ class Rule:
 
 # Generic shapes of credentials: an assignment to a telling name, a cloud access key id, and a long hex string.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Published formats: PEM private keys, JSON web tokens, two kinds of prefixed tokens, and a password in a URL.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]*+-----END \1-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     Rule("prefixed_token", r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1),
@@ -148,7 +153,8 @@ def _scanned(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     listed = blobs.select("blob", "rule_versions", F.inline_outer(matches))
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     ended = listed.withColumns({"end": F.sum("advance").over(so_far), "byte_end": F.sum("byte_advance").over(so_far)})
-    placed = ended.withColumns({"start": F.col("end") - F.col("size"), "byte_start": F.col("byte_end") - F.col("bytes")})
+    starts = {"start": F.col("end") - F.col("size"), "byte_start": F.col("byte_end") - F.col("bytes")}
+    placed = ended.withColumns(starts)
     finding = F.when(F.col("long_enough"), F.struct("rule_version", *_PLACES))
     return placed.groupBy("blob", "rule_versions").agg(F.collect_list(finding).alias("findings"))
 

@@ -115,7 +115,8 @@ def _shard_scan(scan: DataFrame, shards: int, seed: int) -> DataFrame:
 
     sent = set_aside(scan, to=destination(F.xxhash64(origin["file_path"]), origin["row_index"]))
     segment = Window.partitionBy("to.shard", "to.first_slot").orderBy(F.xxhash64(F.lit(seed), "to.number"), "to.number")
-    return take_back(sent, scan, shard=F.col("to.shard"), slot=F.col("to.first_slot") + F.row_number().over(segment) - 1)
+    slot = F.col("to.first_slot") + F.row_number().over(segment) - 1
+    return take_back(sent, scan, shard=F.col("to.shard"), slot=slot)
 
 
 def _even_sizes(total: int, parts: int) -> np.ndarray:

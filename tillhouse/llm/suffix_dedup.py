@@ -130,7 +130,8 @@ class _Shard:
             yield located(edges[::2], edges[1::2] + self._length - 1)
             firsts = part.start + np.flatnonzero(states[part] == _SPLIT_STRING)
             strings = sliding_window_view(text, self._length)[firsts].ravel()
-            yield located(firsts, firsts + self._length, arrays.pieces_of(strings, np.arange(len(firsts) + 1) * self._length))
+            bounds = np.arange(len(firsts) + 1) * self._length
+            yield located(firsts, firsts + self._length, arrays.pieces_of(strings, bounds))
 
     def _repeated_positions(self, text: np.ndarray) -> Iterator[np.ndarray]:
         """Where a string starts that an earlier document has. Equal strings are one interval of the suffix array."""

@@ -69,7 +69,8 @@ class Features(NamedTuple):
         for first in range(0, len(known), _EMBEDDED_WORDS):
             words = known[first : first + _EMBEDDED_WORDS]
             start, end = self.offsets[words[0]], self.offsets[words[-1] + 1]
-            vectors[words] = np.add.reduceat(embeddings.take(self.values[start:end], axis=0), self.offsets[words] - start)
+            rows = embeddings.take(self.values[start:end], axis=0)
+            vectors[words] = np.add.reduceat(rows, self.offsets[words] - start)
         return vectors
 
 
@@ -91,7 +92,8 @@ class ToxicityModel(NamedTuple):
         vectors = features.summed(self.embeddings)
         padded = np.pad(windows, [(0, -len(windows) % _SCORED_WINDOWS), (0, 0)], constant_values=_NO_WORD)
         batches = padded.reshape(-1, _SCORED_WINDOWS, WINDOW_WORDS)
-        return np.concatenate([gru.logits(self.parameters, *_inputs(vectors, batch)) for batch in batches])[: len(windows)]
+        logits = [gru.logits(self.parameters, *_inputs(vectors, batch)) for batch in batches]
+        return np.concatenate(logits)[: len(windows)]
 
     def save(self, path: str) -> None:
         with open(path, "xb") as file:
@@ -192,7 +194,7 @@ def _chances(logits: np.ndarray, window_counts: np.ndarray) -> np.ndarray:
 
 
 def _without_near_copies(texts: pa.Array) -> np.ndarray:
-    """The texts whose smallest shingle hashes are mostly new. Copies of a toxic text would make all its words suspect."""
+    """The texts whose smallest shingle hashes are mostly new. Copies of a toxic one make all its words look suspect."""
     originals, seen = [], set()
     for rows in arrays.portions(texts, 1 << 20):
         hashes, offsets = shingle_sets(texts[rows], 3)

@@ -40,7 +40,9 @@ _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 1 << 10
 
 
-def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000, captured_at: datetime | None = None) -> int:
+def write_archives(
+    pages: DataFrame, folder: str, revisit_bytes: int = 1000, captured_at: datetime | None = None
+) -> int:
     """Write a record for each row (`page_id`, `url`, `html`) into an empty shared folder, and return their number.
 
     Among equal payloads of `revisit_bytes` or more, the page with the largest id is stored as the response and the
@@ -89,7 +91,8 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     originals = lookup_by(responses, ["source"], F.first("original").alias("original"))
     # A response looks up itself rather than null, which would be one hot key.
     joined = records.join(originals, F.coalesce("refers_to", "record_id") == originals["source"], "left")
-    return joined.select(*records.columns, F.when(F.col("record_type") == "revisit", F.col("original")).alias("original"))
+    original = F.when(F.col("record_type") == "revisit", F.col("original"))
+    return joined.select(*records.columns, original.alias("original"))
 
 
 def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
