@@ -50,7 +50,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10, text: str = "text") -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, text: str = "text"
+) -> DataFrame:
     """The documents in which `find_contamination` finds no hit."""
     hits = _hits(documents, benchmark, window_words, text)
     return take_back(set_aside(documents, blob=content_id(text)).join(hits, "blob", "left_anti"), documents)
@@ -90,15 +92,16 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window_words: int, text: s
 
         context_start = F.greatest(F.col("position") - window_words + 1, F.lit(0))
         context = F.slice("words", context_start + 1, 2 * window_words - 1)
-        anchors = fingerprints.select("blob", "hash", "position", context_start.alias("first"), context.alias("context"))
+        anchors = fingerprints.withColumns({"first": context_start, "context": context}).drop("words")
         # However many items share a fingerprint, their windows can lie around it in only so many ways.
         shapes = lookup_by(windows, ["hash"], F.collect_set(F.struct("lead", "size")).alias("shapes"))
         extended = anchors.join(shapes, "hash").select("blob", "position", "first", "context", F.inline("shapes"))
         start = F.col("position") - F.col("lead")
+        spelled = F.array_join(F.slice("context", start - F.col("first") + 1, F.col("size")), " ")
         candidates = extended.select(
             "blob",
             F.struct(start.alias("start"), (start + F.col("size")).alias("end")).alias("span"),
-            F.array_join(F.slice("context", start - F.col("first") + 1, F.col("size")), " ").alias("window"),
+            F.when(start >= 0, spelled).alias("window"),
         )
         confirmed = candidates.join(windows.select("window", "item_id"), "window").groupBy("blob")
         gathered = confirmed.agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("items"))
