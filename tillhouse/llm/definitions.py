@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-_FOLDER = Path(__file__).with_name("sql")
+_FOLDER = Path(__file__).parent
 
 REVISITED_PAGES = (_FOLDER / "revisited_pages.sql").read_text(encoding="utf-8")
 BENCHMARK_HITS = (_FOLDER / "benchmark_hits.sql").read_text(encoding="utf-8")
