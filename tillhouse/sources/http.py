@@ -17,7 +17,7 @@ TIMEOUT_SECONDS = 30
 # From an address to its HTTP status and body; both are None if nothing answered.
 Transport = Callable[[str], tuple[int | None, str | None]]
 
-# This is the only module that runs on executors, so sending it along spares them an installation.
+# No other module of the retail jobs runs on executors, so sending it along spares them an installation.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -165,7 +165,7 @@ class Table:
         pointer = self._existing_pointer()
         if len(pointer.paths) > 1:
             rows = self._scan(pointer, pointer.paths).hint("rebalance", *pointer.partition_by)
-            self._switch(pointer, paths=(self._save(pointer, rows),))
+            self._switch(pointer, paths=self._save(pointer, rows)[0])
 
     def unused_paths(self, oldest_version: int) -> list[str]:
         """Folders and files that no version from `oldest_version` on needs, for a retention job to remove."""
@@ -218,18 +218,15 @@ class Table:
         widened = amended(base, schema=_widened(base.schema, rows.schema))
         keyless = F.count_if(reduce(or_, [F.col(name).isNull() for name in key], F.lit(False)))
         measures = _Keys.measures(key, span) if replaces and base.paths else []
-        observation = Observation()
-        observed = rows.observe(observation, F.count("*").alias("rows"), keyless.alias("keyless"), *measures)
-        folder = self._save(base, observed.withColumn(_VERSION, F.lit(base.version + 1).cast("long")))
-        written, without_key, *measured = observation.get.values()
+        stamped = rows.withColumn(_VERSION, F.lit(base.version + 1).cast("long"))
+        added, written, without_key, *measured = self._save(base, stamped, keyless.alias("keyless"), *measures)
         if without_key:
             raise ValueError(f"{without_key} rows for {self.path} have a null in the key {list(key)}")
 
         paths = base.paths
         if measured:
-            paths = self._paths_without(widened, _Keys(self._scan(widened, [folder]).select(*key), span, *measured))
-        paths += (folder,) if written else ()
-        self._switch(base, schema=widened.schema, paths=paths, progress={**base.progress, **(progress or {})})
+            paths = self._paths_without(widened, _Keys(self._scan(widened, added).select(*key), span, *measured))
+        self._switch(base, schema=widened.schema, paths=paths + added, progress={**base.progress, **(progress or {})})
         return written
 
     def _paths_without(self, base: Pointer, keys: _Keys) -> tuple[str, ...]:
@@ -241,17 +238,19 @@ class Table:
         touched = {_inside_data(file) for (file,) in keys.found_in(stored).select("_file").distinct().collect()}
         if not touched:
             return base.paths
-        copy = self._save(base, keys.joined_to(self._scan(base, sorted(touched)), "left_anti"))
+        copy, _ = self._save(base, keys.joined_to(self._scan(base, sorted(touched)), "left_anti"))
         opened = {file.partition("/")[0] for file in touched}.intersection(base.paths)
-        return *sorted((set(base.paths) - opened | self._files(base, opened)) - touched), copy
+        return *sorted((set(base.paths) - opened | self._files(base, opened)) - touched), *copy
 
-    def _save(self, base: Pointer, rows: DataFrame) -> str:
-        folder = f"{_folder_prefix(base.version + 1)}-{uuid.uuid4().hex[:8]}"
+    def _save(self, base: Pointer, rows: DataFrame, *measures: Column) -> tuple:
+        """Write a new folder. Returns the paths to list for it, none if it is empty, its rows and the `measures`."""
+        folder, observation = f"{_folder_prefix(base.version + 1)}-{uuid.uuid4().hex[:8]}", Observation()
+        rows = rows.observe(observation, F.count("*").alias("rows"), *measures)
         if order := [name for name in self._sort_by if name in rows.columns]:
             rows = rows.sortWithinPartitions(*base.partition_by, *order)
         writer = rows.write.options(**_PARQUET_OPTIONS)
         writer.parquet(f"{self.path}/data/{folder}", partitionBy=base.partition_by or None)
-        return folder
+        return (folder,) if observation.get["rows"] else (), *observation.get.values()
 
 
 def _folder_prefix(version: int) -> str:
