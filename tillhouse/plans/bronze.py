@@ -112,7 +112,8 @@ def with_lineage(lake: Lake, name: str, records: DataFrame) -> DataFrame:
         .agg(F.sum("copies"), F.min("load_id"), last["load_id"], last["record_no"])
         .toDF("hash_key", "copies", "first_load_id", "last_load_id", "record_no")
     )
-    return records.drop("first_load_id").join(lineage, "hash_key")
+    # As a left join, which the optimiser leaves out if none of its columns is used.
+    return records.drop("first_load_id").join(lineage, "hash_key", "left")
 
 
 def erased_customers(lake: Lake) -> Table:

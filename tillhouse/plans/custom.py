@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.keyed import last_per_key
+from tillhouse.plans import bronze
 from tillhouse.storage import Lake, Table
 from tillhouse.storage.lake import LAYERS
 
@@ -46,10 +47,17 @@ class DeclaredTable:
 def query_layers(lake: Lake, sql: str) -> DataFrame:
     """Run a query in which each stored table goes by `<layer>_<name>`, such as `silver_sales`.
 
-    The text is run as a subquery, where Spark accepts nothing that could change data or settings.
+    Raw and clean records come with their lineage. The text is run as a subquery, where Spark accepts nothing that
+    could change data or settings.
     """
-    tables = {f"{layer}_{name}": table for layer in LAYERS for name, table in lake.tables(layer).items()}
-    used = {name: table.read() for name, table in tables.items() if name.lower() in sql.lower()}
+
+    def rows_of(layer: str, name: str) -> DataFrame:
+        rows = lake.table(layer, name).read()
+        has_lineage = layer != "gold" and bronze.sightings(lake, name).exists()
+        return bronze.with_lineage(lake, name, rows) if has_lineage else rows
+
+    tables = {f"{layer}_{name}": (layer, name) for layer in LAYERS for name in lake.tables(layer)}
+    used = {name: rows_of(*table) for name, table in tables.items() if name.lower() in sql.lower()}
     names = "WITH " + ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used) if used else ""
     body = sql.strip().removesuffix(";")
     if used:
