@@ -1,5 +1,6 @@
 """The pipeline's stages take effect one after another. The credential in the odd corpus is made up."""
 
+import re
 import struct
 from itertools import pairwise
 
@@ -35,15 +36,17 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_extract):
     assert all(schema == schemas[0] for schema in schemas)
     assert all(after.items() < before.items() for before, after in pairwise(texts[:4]))
     assert texts[3].keys() == texts[4].keys() == {row.doc_id for row in result.collect()}
-    assert ["AKIA" in "".join(stage_texts.values()) for stage_texts in texts[3:]] == [True, False]
+    before, after = (" ".join(stage_texts.values()) for stage_texts in texts[3:])
+    assert re.search("[0-9a-f]{24}", before) and not re.search("[0-9a-f]{24}", after) and "<SECRET>" in after
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_and_empty_corpora_pass_through(spark, tmp_path, is_empty):
-    staying = [*enumerate(ODD_TEXTS), (None, prose(1, 20_000)), (20, prose(2, 50)), (21, "password=made-up-value")]
+    staying = [*enumerate(ODD_TEXTS), (20, prose(2, 50)), (21, "password=made-up-value"), (None, prose(1, 20_000))]
     leaving = [(20, prose(2, 50)), (22, prose(2, 51)), (23, f"so {prose(9, 10)}")]
     data_dir = _write_corpus(spark, tmp_path, [] if is_empty else staying + leaving)
     found = in_place(corpus_pipeline.run(spark, data_dir))
+    found.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"]))
 
     library = Tokenizer.from_file(bpe.default_tokenizer())
     for row, (doc_id, text) in zip(found, [] if is_empty else staying, strict=True):

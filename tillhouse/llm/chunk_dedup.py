@@ -38,6 +38,7 @@ def remove_repeated_chunks(
     A chunk is a repeat if such a document has the same chunk. Runs of repeats go if they are `min_run_bytes` or
     longer, so stock phrases stay. Chunks are longer than `radius` and about twice as long on average; they end
     between words where there are any, and never inside a character. About a chunk stays at each end of a passage.
+    Text that repeats itself within `radius` bytes, like one word over and over, has no cuts and is one chunk.
 
     A null text is kept as an empty one. Documents with equal ids take nothing from each other, and neither does a
     document from itself. One with a null id stays whole and is not compared with.
