@@ -139,8 +139,9 @@ class Table:
         """Append the rows whose key is not stored yet. `rows` must hold each key once."""
         pointer = self._pointer()
         if pointer.paths:
-            rows = materialize(rows)
-            keys = _Keys.of(rows, key, span)
+            observation = Observation()
+            rows = materialize(rows.observe(observation, *_Keys.measures(key, span)))
+            keys = _Keys(rows.select(*key), span, *observation.get.values())
             known = keys.found_in(self._scan(pointer, pointer.paths)).select(*key)
             # Each is stored once, so the known keys are no larger than the batch's own.
             rows = keys._replace(rows=known).joined_to(rows, "left_anti")
