@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import extracts
 from tests.shop import customer, product, sale, sources, stock_count
 from tests.support import frame, rows_of, values_of
+from tillhouse.audit import queries as audit_queries
 from tillhouse.plans import bronze, dimensions, erasure, gold, new_fields, refresh, run_log, sale_types, silver
 from tillhouse.sources.screening import BadInput
 from tillhouse.storage import Lake
@@ -226,3 +228,9 @@ def test_ids_held_as_floats_are_typed_unless_they_have_a_fraction(spark):
     floats = spark.range(1).select(F.explode(F.lit([7.0, 1e15, float("nan"), 2.5])).alias("sale_id"))
     typed, rejected = sale_types.typed_sales(floats)
     assert (values_of(typed, "sale_id"), values_of(rejected, "sale_id")) == ([None, 7, 10**15], [2.5])
+
+
+def test_a_repeated_bad_sale_is_counted_once_as_it_is_set_aside_once(spark, tmp_path):
+    bad = ("1", "1", "1", "two", "2.5", None)
+    counted = audit_queries.rejected_input(spark, extracts.write(tmp_path, {"sale_texts": [(1, *bad), (2, *bad)]}))
+    assert rows_of(counted) == [("sales", "quantity: not_a_number", 1)]

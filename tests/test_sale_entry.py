@@ -4,9 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests import extracts
 from tests.shop import NOON, lookups, request, sale, stock_count
 from tests.support import frame, rows_of
-from tillhouse.sale_entry import export, list_care, register, stock_check
+from tillhouse.sale_entry import export, list_care, queries, register, stock_check
 from tillhouse.sale_entry.database_sales import register_in_database
 from tillhouse.sale_entry.lookups import Lookups, first_match
 from tillhouse.sources.database import Database, embedded_database
@@ -121,3 +122,14 @@ def test_an_unfinished_export_is_not_served(spark, tmp_path):
     complete = export.export_sales(frame(spark, "sale_records", sale(1)), str(tmp_path))
     (tmp_path / "0000000002").mkdir()
     assert export.current_export(spark, str(tmp_path)) == complete
+
+
+def test_refreshed_registrations_get_ids_after_the_earlier_sales(spark, tmp_path):
+    tables = {
+        "sale_records": [sale(4000)],
+        "sale_requests": [request(1)],
+        "customer_list": [(1, 7, "Ona")],
+        "price_list": [(1, 3, "Kite", 2.5)],
+    }
+    refreshed = queries.register_and_refresh(spark, extracts.write(tmp_path, tables))
+    assert rows_of(refreshed, "request_id", "sale_id", "in_mart") == [(1, 4001, False)]
