@@ -17,7 +17,12 @@ def _ids(packed: bytes) -> list[int]:
     return [number for (number,) in struct.iter_unpack("<I", packed)]
 
 
-def test_ids_and_decoded_texts_equal_those_of_the_library(spark, small_extract):
+def _one_after_the_other(texts):
+    return bpe.decode(bpe.encode(texts))
+
+
+@pytest.mark.parametrize("round_trip", [_one_after_the_other, bpe.encode_and_decode])
+def test_ids_and_decoded_texts_equal_those_of_the_library(spark, small_extract, round_trip):
     chance = random.Random(1)
     codes = [*range(0x600), *chance.sample(range(0x600, 0xD800), 3000), *chance.sample(range(0xE000, 0x20000), 3000)]
     texts = [
@@ -29,7 +34,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, small_extract):
         prose(2, 30_000),
     ]
     rows = [*enumerate(texts), (None, "no id"), (1, "same id"), (1, "same id")]
-    result = bpe.decode(bpe.encode(documents(spark, rows)))
+    result = round_trip(documents(spark, rows))
     library = Tokenizer.from_file(bpe.default_tokenizer())
     for row, (_, text) in zip(in_place(result), rows, strict=True):
         expected = library.encode(text or "", add_special_tokens=False).ids

@@ -7,7 +7,7 @@ packed as little-endian unsigned 32-bit integers, the form in which training job
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,8 +26,8 @@ from tillhouse.llm.frames import set_aside, take_back
 ID_BYTES = 4
 
 # The words of this much text share one trie.
-_TRIE_TEXT_BYTES = 8 << 20
-_DECODED_ID_BYTES = 2 << 20
+_TRIE_TEXT_BYTES = 4 << 20
+_DECODED_ID_BYTES = 1 << 20
 
 _NORMALIZER = [
     {"type": "NFC"},
@@ -35,6 +35,8 @@ _NORMALIZER = [
     {"type": "Lowercase"},
 ]
 
+_Step = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -46,36 +48,57 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, text: str =
     Nothing is added, cut or padded, and a special token that is spelled out in a text becomes its id. A null,
     empty or blank text has no tokens. Ids and other columns play no part, so they may be null or repeated.
     """
+    token_ids = F.arrow_udf(_encoding(documents.sparkSession, _definition(tokenizer_path)), "binary")
+    encoded = set_aside(documents, ids=token_ids(text))
+    return take_back(encoded, documents, token_ids=F.col("ids"), n_tokens=_count(F.col("ids")))
+
+
+def decode(encoded: DataFrame, tokenizer_path: str | None = None, token_ids: str = "token_ids") -> DataFrame:
+    """Add `decoded`: the tokens, word-end marks included, joined by spaces. Unknown ids are skipped; null is empty."""
+    decoded = F.arrow_udf(_decoding(encoded.sparkSession, _definition(tokenizer_path)), "string")
+    return take_back(set_aside(encoded, decoded=decoded(token_ids)), encoded, decoded=F.col("decoded"))
+
+
+def encode_and_decode(documents: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
+    """`decode` of `encode` with one Python worker per task, where chaining the two would keep two busy."""
     definition = _definition(tokenizer_path)
+    encoding, decoding = (step(documents.sparkSession, definition) for step in (_encoding, _decoding))
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for packed in encoding(batches):
+            for decoded in decoding(iter([packed])):
+                yield pa.StructArray.from_arrays([packed[: len(decoded)], decoded], ["ids", "decoded"])
+                packed = packed[len(decoded) :]
+
+    done, ids = set_aside(documents, both=both(text)), F.col("both.ids")
+    return take_back(done, documents, token_ids=ids, n_tokens=_count(ids), decoded=F.col("both.decoded"))
+
+
+def _encoding(spark: SparkSession, definition: dict) -> _Step:
     model = definition["model"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-    context = documents.sparkSession.sparkContext
-    tables = context.broadcast(merge_tables(model["vocab"], merges, model["end_of_word_suffix"]))
+    tables = spark.sparkContext.broadcast(merge_tables(model["vocab"], merges, model["end_of_word_suffix"]))
     text_rules = definition | {"model": model | {"vocab": {}, "merges": []}}
 
-    @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = TextEncoder(text_rules, TrieEncoder(**tables.value))
         for texts in batches:
             yield from (encoder.encode(texts[rows]) for rows in portions(texts, _TRIE_TEXT_BYTES))
 
-    encoded = set_aside(documents, ids=token_ids(text))
-    return take_back(encoded, documents, token_ids=F.col("ids"), n_tokens=_count(F.col("ids")))
+    return token_ids
 
 
-def decode(encoded: DataFrame, tokenizer_path: str | None = None, token_ids: str = "token_ids") -> DataFrame:
-    """Add `decoded`: the tokens, word-end marks included, joined by spaces. Unknown ids are skipped; null is empty."""
-    definition = _definition(tokenizer_path)
+def _decoding(spark: SparkSession, definition: dict) -> _Step:
     ids = definition["model"]["vocab"] | {token["content"]: token["id"] for token in definition["added_tokens"]}
     by_id = {number: name for name, number in ids.items()}
-    names = encoded.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 2)), pa.string()))
+    names = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 2)), pa.string()))
 
-    @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
             yield from (_spell(packed[rows], names.value) for rows in portions(packed, _DECODED_ID_BYTES))
 
-    return take_back(set_aside(encoded, decoded=decoded(token_ids)), encoded, decoded=F.col("decoded"))
+    return decoded
 
 
 class TextEncoder:

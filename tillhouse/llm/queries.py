@@ -46,7 +46,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to token ids and decode them again."""
-    return bpe.decode(bpe.encode(_documents(spark, data_dir))).select(
+    return bpe.encode_and_decode(_documents(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

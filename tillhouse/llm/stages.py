@@ -39,7 +39,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its `token_ids` and `n_tokens`, and add the SHA-256 of what they decode to."""
-    decoded = bpe.decode(bpe.encode(docs).drop("text"))
+    decoded = bpe.encode_and_decode(docs).drop("text")
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
