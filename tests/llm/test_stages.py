@@ -21,7 +21,7 @@ def _write_corpus(spark, folder, rows: list[tuple]) -> str:
     return str(folder)
 
 
-def test_each_stage_works_on_what_the_one_before_kept(spark, small_extract):
+def test_each_stage_works_on_what_the_one_before_kept(spark, medium_extract):
     inputs = []
 
     def watched(stage: stages.Stage) -> stages.Stage:
@@ -31,7 +31,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, small_extract):
 
         return run
 
-    result = stages.run_stages(spark, small_extract, [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    named = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    result = stages.run_stages(spark, medium_extract, named)
     schemas, texts = zip(*inputs, strict=True)
     assert all(schema == schemas[0] for schema in schemas)
     assert all(after.items() < before.items() for before, after in pairwise(texts[:4]))
