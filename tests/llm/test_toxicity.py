@@ -73,10 +73,9 @@ def test_filtering_scores_each_text_once_and_keeps_the_columns(spark, model):
     assert [(row["doc_id"], row["predicted"]) for row in in_place(kept)] == [(1, "own")]
 
 
-def test_a_saved_model_scores_alike(model, tmp_path):
-    model.save(str(tmp_path / "model.npz"))
+def test_a_saved_model_scores_alike(model):
     texts = pa.array([_text(1), _text(2, "a")])
-    assert ToxicityModel.load(str(tmp_path / "model.npz")).scores(texts).tolist() == model.scores(texts).tolist()
+    assert ToxicityModel.from_bytes(model.to_bytes()).scores(texts).tolist() == model.scores(texts).tolist()
 
 
 def test_without_labels_everything_is_harmless(spark):

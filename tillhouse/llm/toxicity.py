@@ -1,7 +1,9 @@
 """Score documents for toxicity with a recurrent network that is trained on a bounded sample of labelled ones."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import accumulate, takewhile
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ def train(
 
     The sample has at most `rows_per_label` whole texts and `bytes_per_label` bytes for each label, chosen by a hash,
     so it does not depend on partitioning. Rows with a null id or label teach nothing, repeated rows count once, and
-    an id with both labels counts as toxic.
+    an id with both labels counts as toxic. One task fits the sample, and only the model is collected.
     """
     valid = labels.select(F.col(key).alias("id"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     verdicts = lookup_by(valid, ["id"], F.max("toxic").alias("label"))
@@ -46,10 +48,19 @@ def train(
             fitting = list(takewhile(lambda total: total <= bytes_per_label, accumulate(row.size for row in drawn)))
             label_of |= {row.draw: label for row in drawn[: len(fitting)]}
 
-    chosen = documents.sparkSession.createDataFrame(pa.table({"draw": pa.array(label_of, pa.int64())}))
-    sample = texts.join(F.broadcast(chosen), "draw").select("draw", "text").distinct().toArrow().sort_by("draw")
-    sample_labels = np.array([label_of[draw] for draw in sample["draw"].to_pylist()], np.int64)
-    return toxicity_model.fit(sample["text"].combine_chunks(), sample_labels, training or Training())
+    fit = partial(_fitted, training or Training())
+    if not label_of:
+        return ToxicityModel.from_bytes(next(fit([]))["model"][0].as_py())
+    chosen = documents.sparkSession.createDataFrame(pa.table({"draw": [*label_of], "label": [*label_of.values()]}))
+    sample = texts.join(F.broadcast(chosen), "draw").select("draw", "label", "text").distinct()
+    ((packed,),) = sample.repartition(1).mapInArrow(fit, "model binary").collect()
+    return ToxicityModel.from_bytes(packed)
+
+
+def _fitted(training: Training, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("draw"))
+    texts, labels = pa.array([row["text"] for row in sample], pa.string()), [row["label"] for row in sample]
+    yield pa.record_batch({"model": [toxicity_model.fit(texts, np.array(labels, np.int64), training).to_bytes()]})
 
 
 def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

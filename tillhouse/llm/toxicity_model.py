@@ -5,6 +5,7 @@ as growing prefixes, so unseen inflections of a known stem are recognised. The n
 words, and the evidence of a text's few worst windows adds up, so that one doubtful word need not condemn it.
 """
 
+import io
 import math
 from dataclasses import dataclass
 from itertools import pairwise
@@ -95,13 +96,15 @@ class ToxicityModel(NamedTuple):
         logits = [gru.logits(self.parameters, *_inputs(vectors, batch)) for batch in batches]
         return np.concatenate(logits)[: len(windows)]
 
-    def save(self, path: str) -> None:
-        with open(path, "xb") as file:
-            np.savez(file, vocabulary=self.vocabulary, embeddings=self.embeddings, **self.parameters)
+    def to_bytes(self) -> bytes:
+        """The model as the content of a NumPy archive."""
+        archive = io.BytesIO()
+        np.savez(archive, vocabulary=self.vocabulary, embeddings=self.embeddings, **self.parameters)
+        return archive.getvalue()
 
     @classmethod
-    def load(cls, path: str) -> "ToxicityModel":
-        with np.load(path) as stored:
+    def from_bytes(cls, archive: bytes) -> "ToxicityModel":
+        with np.load(io.BytesIO(archive)) as stored:
             parameters = dict(stored)
         return cls(parameters.pop("vocabulary"), parameters.pop("embeddings"), parameters)
 
