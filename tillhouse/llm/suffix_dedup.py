@@ -22,6 +22,7 @@ from tillhouse.llm.locations import mounted_path
 from tillhouse.llm.packets import records_of
 from tillhouse.llm.spill import Space, Spool
 from tillhouse.llm.suffix_shards import routed_passages
+from tillhouse.operators.keyed import lookup_by
 from tillhouse.session import shared_folder, write_through
 
 # A verdict without a string is a repeat. One with a string is the first of its kind in one of several shards.
@@ -62,18 +63,20 @@ def remove_repeated_strings(
     with working_tables(spark) as steps:
         passages, total_bytes = routed_passages(spans.identified_texts(documents, key, text), length, crowd, steps)
         shards = passages.repartition(parts_for(spark, total_bytes, corpus_bytes_per_shard), "route").distinct()
-        ordered = shards.withColumn("is_copy", _has_earlier("route", "passage")).sortWithinPartitions("doc_id")
+        is_copy = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("route", "passage"))
+        ordered = shards.withColumn("is_copy", is_copy).sortWithinPartitions("doc_id")
         verdicts = steps.write(ordered.mapInArrow(partial(_judge_shard, length, space), _VERDICTS))
-
-        firsts = verdicts.where(F.col("string").isNotNull()).withColumn("is_copy", _has_earlier("string"))
-        repeats = verdicts.where(F.col("string").isNull()).union(firsts.where("is_copy").drop("is_copy"))
-        runs = write_through(spans.runs_per_text(repeats))
+        runs = write_through(spans.runs_per_text(_repeats(verdicts)))
     cut = spans.with_runs(documents, runs, key, text)
     return take_back(cut, documents, kept_bytes=F.col("kept"), removed=F.col("removed"))
 
 
-def _has_earlier(*equal_in: str):
-    return F.col("doc_id") > F.min("doc_id").over(Window.partitionBy(*equal_in))
+def _repeats(verdicts: DataFrame) -> DataFrame:
+    """What the shards found, and those of their first occurrences that another shard has an earlier one for."""
+    firsts = verdicts.where(F.col("string").isNotNull())
+    compared = firsts.join(lookup_by(firsts, ["string"], F.min("doc_id").alias("earliest")), "string")
+    beaten = compared.where(F.col("doc_id") > F.col("earliest")).select(*verdicts.columns)
+    return verdicts.where(F.col("string").isNull()).union(beaten)
 
 
 def _judge_shard(length: int, space: Space, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
