@@ -4,6 +4,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_place, prose
 from tillhouse.llm import arrays, chunk_dedup
@@ -34,6 +35,22 @@ def test_chunks_hold_whole_characters_and_ignore_neighbouring_texts():
     assert "".join(chunk.decode() for chunk in chunks) == "".join(filter(None, texts))
 
 
+@pytest.mark.parametrize("period", ["a", "spam ", "buy it now ", "日本"])
+def test_periodic_text_has_small_chunks_but_few_records(period):
+    text = period * 5000
+    assert all(16 < len(chunk) <= 48 for chunk in _chunks(text)[1:-1]) and len(_chunks(text)) > 100
+    records = chunk_dedup._chunks(pa.record_batch({"doc_id": [1], "text_hash": [1], "text": [text]}), radius=16)
+    assert len(records) <= 4 and sum(records["end"] - records["start"]) == len(text.encode())
+
+
+def test_a_periodic_passage_is_found_at_any_shift(spark):
+    rows = [(seed, f"{prose(seed, 20 + seed)} {'spam ' * 60}{prose(seed + 100, 20)}") for seed in range(12)]
+    rows.append((20, "eggs " * 60))
+    found = in_place(chunk_dedup.remove_repeated_chunks(documents(spark, rows)))
+    assert [row["doc_id"] for row in found if row["removed"]] == list(range(1, 12))
+    assert all(row["kept_text"].count("spam") < 20 for row in found[1:12])
+
+
 def test_removal_equals_brute_force_and_catches_shifted_passages(spark, many_partitions):
     passage, long = prose(1, 51), prose(2, 100_000)
     notice = "All rights reserved."

@@ -38,7 +38,7 @@ def remove_repeated_chunks(
     A chunk is a repeat if such a document has the same chunk. Runs of repeats go if they are `min_run_bytes` or
     longer, so stock phrases stay. Chunks are longer than `radius` and about twice as long on average; they end
     between words where there are any, and never inside a character. About a chunk stays at each end of a passage.
-    Text that repeats itself within `radius` bytes, like one word over and over, has no cuts and is one chunk.
+    Text that repeats itself within `radius` bytes, like one word over and over, is cut every few periods.
 
     A null text is kept as an empty one. Documents with equal ids take nothing from each other, and neither does a
     document from itself. One with a null id stays whole and is not compared with.
@@ -72,11 +72,20 @@ def chunk_offsets(data: np.ndarray, text_offsets: np.ndarray, radius: int) -> np
     # Neither a hash nor a neighbourhood may reach from one text into another.
     costs[arrays.ranges(text_offsets[:-1], np.minimum(np.diff(text_offsets), max(GEAR_BYTES, radius)))] = _NO_CUT
     lowest = arrays.sliding_min(padded, radius)
-    is_cut = np.append((costs < lowest[: len(data)]) & (costs <= lowest[radius + 1 : -1]), True)
-    is_cut[text_offsets] = True
+    is_lowest = (costs <= lowest[: len(data)]) & (costs <= lowest[radius + 1 : -1]) & (costs < _NO_CUT)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[_spaced(np.flatnonzero(is_lowest), radius)] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
+def _spaced(minima: np.ndarray, radius: int) -> np.ndarray:
+    """Minima lie within `radius` of each other only where they tie, once a period. Of those, keep every few."""
+    gaps = np.diff(minima, prepend=-radius - 1)
+    places = np.arange(len(minima))
+    periods = places + 1 - arrays.per_run(np.minimum, places, arrays.run_starts(gaps))
+    return minima[periods % (radius // gaps + 1) == 0]
+
+
 def _chunk_packets(radius: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send chunks to the bucket of their digest, but spread those already known to be repeats.
 
@@ -89,14 +98,18 @@ def _chunk_packets(radius: int, buckets: int, batches: Iterator[pa.RecordBatch])
 
 
 def _chunks(texts: pa.RecordBatch, radius: int) -> np.ndarray:
+    """Equal chunks in a row share one record, so that periodic text does not flood the bucket of its digest."""
     identities = np.column_stack([texts["doc_id"].to_numpy(), texts["text_hash"].to_numpy()])
     identities, distinct_rows = np.unique(identities, axis=0, return_index=True)
     data, text_offsets = arrays.joined_bytes(texts["text"].take(distinct_rows))
     offsets = chunk_offsets(data, text_offsets, radius)
     owners = np.searchsorted(text_offsets, offsets[:-1], "right") - 1
+    digests = arrays.digests(arrays.pieces_of(data, offsets))
+    is_new = arrays.changes(owners, digests)
+    owners, offsets = owners[is_new], offsets[np.append(is_new, True)]
     return records_of(
         _CHUNK,
-        digest=arrays.digests(arrays.pieces_of(data, offsets)),
+        digest=digests[is_new],
         doc_id=identities[owners, 0],
         text_hash=identities[owners, 1],
         start=offsets[:-1] - text_offsets[owners],
