@@ -4,7 +4,9 @@ import json
 import random
 import struct
 from itertools import pairwise, product
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -42,6 +44,19 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, small_extract,
         assert row["decoded"] == library.decode(expected, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize(("remembered_bytes", "last_trie"), [(0, {"the", "shop", "opens"}), (1 << 20, {"opens"})])
+def test_remembering_runs_spares_work_and_changes_no_id(remembered_bytes, last_trie):
+    library = Tokenizer.from_file(bpe.default_tokenizer())
+    definition = json.loads(library.to_str())
+    tables = bpe_trie.merge_tables(*map(definition["model"].get, ("vocab", "merges", "end_of_word_suffix")))
+    trie = Mock(wraps=bpe_trie.TrieEncoder(**tables))
+    encoder = bpe.TextEncoder(definition, trie, remembered_bytes)
+    for texts in ([None], ["the shop closes", *ODD_TEXTS], ODD_TEXTS[::-1], [""], ["opens the shop"]):
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert list(map(_ids, encoder.encode(pa.array(texts, pa.string())).to_pylist())) == expected
+    trie.encode.assert_called_with(last_trie)
+
+
 def test_an_empty_table_stays_empty_and_nothing_is_shuffled(spark):
     result = bpe.decode(bpe.encode(frame(spark, "text string, N_TOKENS string")))
     assert (result.columns, result.count()) == (["text", "token_ids", "n_tokens", "decoded"], 0)

@@ -28,6 +28,8 @@ ID_BYTES = 4
 # The words of this much text share one trie.
 _TRIE_TEXT_BYTES = 4 << 20
 _DECODED_ID_BYTES = 1 << 20
+# An encoder forgets the encodings that it has made once they take more than this.
+_REMEMBERED_BYTES = 48 << 20
 
 _NORMALIZER = [
     {"type": "NFC"},
@@ -80,9 +82,13 @@ def _encoding(spark: SparkSession, definition: dict) -> _Step:
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     tables = spark.sparkContext.broadcast(merge_tables(model["vocab"], merges, model["end_of_word_suffix"]))
     text_rules = definition | {"model": model | {"vocab": {}, "merges": []}}
+    # A Python worker unpacks a broadcast once, so its copy of this carries its encoder from task to task.
+    per_worker = spark.sparkContext.broadcast({})
 
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(text_rules, TrieEncoder(**tables.value))
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = TextEncoder(text_rules, TrieEncoder(**tables.value))
+        encoder = per_worker.value["encoder"]
         for texts in batches:
             yield from (encoder.encode(texts[rows]) for rows in portions(texts, _TRIE_TEXT_BYTES))
 
@@ -102,10 +108,14 @@ def _decoding(spark: SparkSession, definition: dict) -> _Step:
 
 
 class TextEncoder:
-    """Encodes a batch of texts, working on each distinct run of non-space characters once."""
+    """Encodes batches of texts, working on each distinct run of non-space characters once.
 
-    def __init__(self, definition: dict, words: TrieEncoder):
-        self._words = words
+    Runs are remembered from batch to batch, up to `remembered_bytes`, so a batch's trie holds only words of new ones.
+    """
+
+    def __init__(self, definition: dict, words: TrieEncoder, remembered_bytes: int = _REMEMBERED_BYTES):
+        self._words, self._remembered_bytes = words, remembered_bytes
+        self._forget()
         self._special = {t["content"]: t["id"].to_bytes(ID_BYTES, "little") for t in definition["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)"
         self._split_special = re.compile(f"({longest_first})").split
@@ -116,15 +126,34 @@ class TextEncoder:
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer[0].pre_tokenize_str
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        if self._runs.nbytes + self._ids.nbytes > self._remembered_bytes:
+            self._forget()
         runs = split_words(texts)
+        places = self._remember(runs.distinct.cast(pa.large_string()))
+        packed, offsets = joined_bytes(self._ids.take(places[runs.codes]))
+        return pieces_of(packed, offsets[runs.offsets])
+
+    def _forget(self) -> None:
+        self._runs, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _remember(self, runs: pa.Array) -> np.ndarray:
+        """Encode those of the distinct `runs` that are new, and return where each is remembered."""
+        known = pc.index_in(self._runs, runs).fill_null(-1).to_numpy()
+        places = np.full(len(runs), -1)
+        places[known[known >= 0]] = np.flatnonzero(known >= 0)
+        new = runs.filter(places < 0)
+        places[places < 0] = len(self._runs) + np.arange(len(new))
+        ids = self._encode_runs(new)
+        self._runs, self._ids = pa.concat_arrays([self._runs, new]), pa.concat_arrays([self._ids, ids])
+        return places
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
         words_of_runs = [
             self._split_any(run) if self._needs_library(run) else self._split_latin(run.lower())
-            for run in runs.distinct.to_numpy(zero_copy_only=False)
+            for run in runs.to_numpy(zero_copy_only=False)
         ]
         ids = self._words.encode(set(chain.from_iterable(words_of_runs)).difference(self._special)) | self._special
-        ids_of_runs = pa.array([b"".join(map(ids.get, words)) for words in words_of_runs], pa.large_binary())
-        packed, offsets = joined_bytes(ids_of_runs.take(runs.codes))
-        return pieces_of(packed, offsets[runs.offsets])
+        return pa.array([b"".join(map(ids.get, words)) for words in words_of_runs], pa.large_binary())
 
     def _split_any(self, run: str) -> list[str]:
         words = []
