@@ -27,6 +27,16 @@ def test_upsert_replaces_matching_rows_whole_and_keeps_the_others(spark, table):
     assert rows_of(table.read(version=1)) == [(1, "a"), (2, "b")]
 
 
+def test_staged_rows_appear_only_when_published_and_never_over_a_later_write(spark, table):
+    table.append(frame(spark, PAIR, (1, "a")))
+    first, second = (table.stage_new(frame(spark, PAIR, (1, "x"), (2, value)), ["id"]) for value in "bc")
+    assert rows_of(table.read()) == [(1, "a")]
+    assert first.publish() == 1
+    with pytest.raises(FileExistsError):
+        second.publish()
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+
+
 def test_a_batch_with_a_null_key_is_refused_whole(spark, table):
     table.upsert(frame(spark, PAIR, (1, "a")), ["id"])
     with pytest.raises(ValueError, match="null in the key"):

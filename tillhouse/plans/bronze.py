@@ -40,10 +40,12 @@ def load(lake: Lake, name: str, delivered: DataFrame) -> int:
         delivered = without_erased(lake, delivered)
     delivered = new_fields.as_columns(delivered, table, reserved=ARRIVAL + LINEAGE)
     records = raw_records(name, delivered).drop("last_load_id", "copies", "record_no")
-    add = partial(table.insert_new, records, HASH_KEY, span="sale_id" if "sale_id" in records.columns else None)
-    note = partial(sightings(lake, name).insert_new, _sightings_of(delivered), HASH_KEY + ARRIVAL, span="load_id")
-    # Where sightings decide which record is current, none may be stored before its record.
-    added, _ = (add(), note()) if "record_no" in delivered.columns else in_parallel(lake.spark, [add, note])
+    add = partial(table.stage_new, records, HASH_KEY, span="sale_id" if "sale_id" in records.columns else None)
+    note = partial(sightings(lake, name).stage_new, _sightings_of(delivered), HASH_KEY + ARRIVAL, span="load_id")
+    new_records, new_sightings = in_parallel(lake.spark, [add, note])
+    # Sightings decide which record is current, so none may appear before its record.
+    added = new_records.publish()
+    new_sightings.publish()
     return added
 
 

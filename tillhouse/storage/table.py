@@ -4,7 +4,7 @@ Each write fills a new folder and then switches a pointer, so every read is a pl
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace as amended
 from functools import reduce
 from operator import or_
@@ -38,6 +38,12 @@ class SchemaConflict(ValueError):
     """Incoming rows do not fit the stored columns."""
 
 
+class StagedWrite(NamedTuple):
+    """Files that no reader sees until `publish` is called, which returns the rows added."""
+
+    publish: Callable[[], int]
+
+
 class _Keys(NamedTuple):
     """The keys of a batch, with their size in bytes and the range of the `span` column that goes with them."""
 
@@ -127,16 +133,22 @@ class Table:
             self._switch(pointer, schema=empty_frame(self.spark, schema).schema)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        return self._write(self._pointer(), rows, progress)
+        return self._stage(self._pointer(), rows, progress).publish()
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Make `rows` the whole table, even if there are none."""
-        return self._write(amended(self._pointer(), schema=StructType(), paths=()), rows, progress)
+        return self._stage(amended(self._pointer(), schema=StructType(), paths=()), rows, progress).publish()
 
     def insert_new(
         self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None, span: str | None = None
     ) -> int:
         """Append the rows whose key is not stored yet. `rows` must hold each key once."""
+        return self.stage_new(rows, key, progress, span).publish()
+
+    def stage_new(
+        self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None, span: str | None = None
+    ) -> StagedWrite:
+        """Prepare `insert_new`, so that several tables can be written side by side and then appear in order."""
         pointer = self._pointer()
         if pointer.paths:
             observation = Observation()
@@ -145,7 +157,7 @@ class Table:
             known = keys.found_in(self._scan(pointer, pointer.paths)).select(*key)
             # Each is stored once, so the known keys are no larger than the batch's own.
             rows = keys._replace(rows=known).joined_to(rows, "left_anti")
-        return self._write(pointer, rows, progress, key)
+        return self._stage(pointer, rows, progress, key)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None, span: str | None = None
@@ -154,7 +166,7 @@ class Table:
 
         Only the files that hold such rows are written again. All others, and so all untouched partitions, stay.
         """
-        return self._write(self._pointer(), rows, progress, key, span, replaces=True)
+        return self._stage(self._pointer(), rows, progress, key, span, replaces=True).publish()
 
     def delete(self, batch: DataFrame, key: Sequence[str]) -> None:
         """Leave out the rows whose key occurs in `batch`. Their old files become `unused_paths`."""
@@ -207,7 +219,7 @@ class Table:
     def _files(self, pointer: Pointer, folders: set[str]) -> set[str]:
         return set(map(_inside_data, self._scan(pointer, sorted(folders)).inputFiles()))
 
-    def _write(
+    def _stage(
         self,
         base: Pointer,
         rows: DataFrame,
@@ -215,7 +227,7 @@ class Table:
         key: Sequence[str] = (),
         span: str | None = None,
         replaces: bool = False,
-    ) -> int:
+    ) -> StagedWrite:
         widened = amended(base, schema=_widened(base.schema, rows.schema))
         keyless = F.count_if(reduce(or_, [F.col(name).isNull() for name in key], F.lit(False)))
         measures = _Keys.measures(key, span) if replaces and base.paths else []
@@ -227,8 +239,13 @@ class Table:
         paths = base.paths
         if measured:
             paths = self._paths_without(widened, _Keys(self._scan(widened, added).select(*key), span, *measured))
-        self._switch(base, schema=widened.schema, paths=paths + added, progress={**base.progress, **(progress or {})})
-        return written
+        taken_in = {**base.progress, **(progress or {})}
+
+        def publish() -> int:
+            self._switch(base, schema=widened.schema, paths=paths + added, progress=taken_in)
+            return written
+
+        return StagedWrite(publish)
 
     def _paths_without(self, base: Pointer, keys: _Keys) -> tuple[str, ...]:
         """Copy the other rows of the files that hold any of `keys`, and return the paths with that copy for those."""
