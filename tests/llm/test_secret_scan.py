@@ -83,6 +83,18 @@ def test_an_empty_table_has_no_findings(spark, ledger):
 def test_the_query_lists_base_spans_apart_from_the_added_ones(spark, tmp_path):
     rows = frame(spark, "doc_id bigint, text string", (1, f"token={HEX} a://b:c@d"))
     rows.write.parquet(str(tmp_path / "documents.parquet"))
-    base = "assign:6:30,hex:6:30"
+    base = "assign:0:30,hex:6:30"
     expected = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:37:38")
     assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [expected]
+
+
+def test_an_assignment_is_listed_from_its_name_on_and_ordered_by_that(spark, tmp_path):
+    # Made-up credentials. In the second text the hex run ends with the first letter of the name.
+    spans = {
+        "é\U0001f511 PassWord' : 'abcdef' token=abcde": "assign:3:22",
+        f"{HEX}api_key={ACCESS}": "hex:0:25,assign:24:52,access:32:52",
+        f"secret={HEX[:5]} {ACCESS}TOKEN=abcdef": "access:13:38,assign:33:45",
+    }
+    frame(spark, "doc_id bigint, text string", *enumerate(spans)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, listed, hashlib.sha256(listed.encode()).hexdigest()) for n, listed in enumerate(spans.values())]
+    assert rows_of(queries.secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected

@@ -81,13 +81,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, from a first scan into a new ledger."""
+    """Where each document holds credentials, from a first scan into a new ledger. A base span is a whole match."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(one: Column) -> Column:
+        start = F.when(one.kind.isin(*base), one.match_start).otherwise(one.start)
+        rank = F.array_position(F.lit([rule.kind for rule in secret_scan.RULES]), one.kind)
+        return F.struct(start.alias("start"), rank.alias("rank"), one.end.alias("end"), one.kind.alias("kind"))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        ordered = F.sort_array(F.transform(findings, span))
+        return F.array_join(F.transform(ordered, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     base = [rule.kind for rule in secret_scan.BASE_RULES]
     ledger = secret_scan.Ledger(spark, scratch_folder(spark, "ledger"))
