@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import frame, rows_of
+from tillhouse.plans import bronze
 from tillhouse.session import using_settings
 from tillhouse.storage import table as storage
 
@@ -33,6 +34,12 @@ def _hashed(spark, count: int, step: int = 1) -> DataFrame:
     return spark.range(0, count, step, 4).withColumn("hash_key", F.md5(F.col("id").cast("string")))
 
 
+def _sales(spark, count: int) -> DataFrame:
+    ids = ["id AS sale_id", "id % 50 AS customer_id", "id % 20 AS product_id"]
+    rest = ["1L AS quantity", "2.5D AS price", "'2025-01-05 10:00:00' AS sale_date", "1L AS load_id"]
+    return spark.range(count, numPartitions=4).selectExpr(*ids, *rest)
+
+
 @pytest.mark.parametrize("partition_by", [(), ("shelf",)])
 def test_a_large_upsert_shuffles_keys_but_not_the_rows_that_stay(spark, lake, stages_of, monkeypatch, partition_by):
     def rows(step: int, edition: str) -> DataFrame:
@@ -47,3 +54,16 @@ def test_a_large_upsert_shuffles_keys_but_not_the_rows_that_stay(spark, lake, st
     stages = stages_of(lambda: table.upsert(rows(4, "new"), ["hash_key"]))
     assert rows_of(table.read()) == rows_of(rows(1, "old").where("id % 4 > 0").union(rows(4, "new")))
     assert _shuffled_bytes(stages) < 60 * 20_000
+
+
+def test_a_large_repeated_delivery_is_recognised_in_one_join(spark, lake, stages_of):
+    bronze.load(lake, "sales", _sales(spark, 120_000))
+    stages = stages_of(lambda: bronze.load(lake, "sales", _sales(spark, 120_010)))
+    assert lake.bronze("sales").read().count() == bronze.sightings(lake, "sales").read().count() == 120_010
+    assert sum(stage.inputBytes() for stage in stages) < 60 * 120_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.1 * 120_000
+
+
+def test_a_price_of_minus_zero_is_stored_once_however_often_it_comes(spark, lake):
+    sales = [frame(spark, "sale_records", (1, 1, 1, 1, -0.0, None, load_id)) for load_id in (1, 2, 2)]
+    assert [bronze.load(lake, "sales", delivered) for delivered in sales] == [1, 0, 0]
