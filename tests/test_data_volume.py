@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from tillhouse.plans import bronze
+from tillhouse.reports import baskets
 from tillhouse.session import using_settings
 from tillhouse.storage import table as storage
 
@@ -67,3 +68,11 @@ def test_a_large_repeated_delivery_is_recognised_in_one_join(spark, lake, stages
 def test_a_price_of_minus_zero_is_stored_once_however_often_it_comes(spark, lake):
     sales = [frame(spark, "sale_records", (1, 1, 1, 1, -0.0, None, load_id)) for load_id in (1, 2, 2)]
     assert [bronze.load(lake, "sales", delivered) for delivered in sales] == [1, 0, 0]
+
+
+def test_the_partners_of_a_best_seller_are_not_tried_with_each_other(spark, stages_of):
+    bought = spark.range(2000).selectExpr("id AS customer_id", "0 AS sale_day", "explode(array(0, id % 1000 + 1)) item")
+    found = []
+    stages = stages_of(lambda: found.extend(rows_of(baskets.frequent_sets(bought, min_baskets=2))))
+    assert found == sorted((f"0,{partner}", 2, 2) for partner in range(1, 1001))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 20_000

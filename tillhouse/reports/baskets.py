@@ -57,7 +57,7 @@ def frequent_sets(baskets: DataFrame, min_baskets: int = 10) -> DataFrame:
         sets = upward.select(*as_set)
         occurrences = steps.write(cooccurrence.occurrences(paired, BASKET, upward).select(*BASKET, *as_set))
         while True:
-            grown = _grown_by_one(occurrences, sets, pairs)
+            grown = _grown_by_one(occurrences, sets, upward)
             counts = grown.groupBy("head", "item").agg(F.count("*").alias("baskets"))
             sets = steps.write(counts.where(F.col("baskets") >= min_baskets))
             if sets.isEmpty():
@@ -93,11 +93,14 @@ def _upward(pairs: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") < F.col("other_rank")).select("item", "other")
 
 
-def _grown_by_one(occurrences: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The occurrences of the candidates that frequent `sets`, each a `head` and a last `item`, give rise to."""
-    as_low, as_high = {"item": "low"}, {"item": "high"}
-    partnered = sets.select("head", "item").withColumnsRenamed(as_low).join(pairs.select("low", "high"), "low")
-    candidates = partnered.join(sets.withColumnsRenamed(as_high), ["head", "high"], "left_semi")
-    tried = occurrences.withColumnsRenamed(as_low).join(candidates, ["head", "low"])
-    held = tried.join(occurrences.withColumnsRenamed(as_high), [*BASKET, "head", "high"], "left_semi")
-    return held.select(*BASKET, F.array_append("head", F.col("low")).alias("head"), F.col("high").alias("item"))
+def _grown_by_one(occurrences: DataFrame, sets: DataFrame, upward: DataFrame) -> DataFrame:
+    """The occurrences of the candidates that frequent `sets`, each a `head` and a last `item`, give rise to.
+
+    Sets grow only `upward`, so the many that end in a best seller are not each tried with all its partners.
+    """
+    as_other = {"item": "other"}
+    partnered = sets.select("head", "item").join(upward, "item")
+    candidates = partnered.join(sets.withColumnsRenamed(as_other), ["head", "other"], "left_semi")
+    tried = occurrences.join(candidates, ["head", "item"])
+    held = tried.join(occurrences.withColumnsRenamed(as_other), [*BASKET, "head", "other"], "left_semi")
+    return held.select(*BASKET, F.array_append("head", F.col("item")).alias("head"), F.col("other").alias("item"))
