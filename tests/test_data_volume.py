@@ -1,5 +1,7 @@
 """How much the jobs shuffle, store and hold in one task, on rows that are made up for the test."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,3 +78,12 @@ def test_the_partners_of_a_best_seller_are_not_tried_with_each_other(spark, stag
     stages = stages_of(lambda: found.extend(rows_of(baskets.frequent_sets(bought, min_baskets=2))))
     assert found == sorted((f"0,{partner}", 2, 2) for partner in range(1, 1001))
     assert max(stage.shuffleWriteRecords() for stage in stages) < 20_000
+
+
+def test_a_hash_is_stored_once_and_every_row_id_comes_back(spark, lake):
+    usual = _hashed(spark, 20_000).select("hash_key", F.concat(F.lit("sales:"), "hash_key").alias("row_id"))
+    odd = [("a", "b"), ("é", "üé"), ("a", "a"), ("", "x"), (None, "x"), ("a", None), (None, None)]
+    rows, table = usual.union(frame(spark, "hash_key string, row_id string", *odd)), lake.bronze("sales")
+    table.append(rows)
+    assert rows_of(table.read()) == rows_of(rows)
+    assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 25 * 20_000
