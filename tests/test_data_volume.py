@@ -87,3 +87,12 @@ def test_a_hash_is_stored_once_and_every_row_id_comes_back(spark, lake):
     table.append(rows)
     assert rows_of(table.read()) == rows_of(rows)
     assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 25 * 20_000
+
+
+def test_lineage_is_looked_up_without_shuffling_hex_digits(spark, lake, stages_of):
+    bronze.load(lake, "sales", _sales(spark, 20_000))
+    records, found = lake.bronze("sales").read().select("hash_key", "row_id"), []
+    traced = bronze.with_lineage(lake, "sales", records)
+    stages = stages_of(lambda: found.extend(rows_of(traced, "hash_key", "row_id", "copies")))
+    assert found == rows_of(records.withColumn("copies", F.lit(1)))
+    assert _shuffled_bytes(stages) < 60 * 20_000
