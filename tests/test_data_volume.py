@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from tillhouse.plans import bronze
+from tillhouse.plans import bronze, marts
 from tillhouse.reports import baskets
 from tillhouse.session import using_settings
 from tillhouse.storage import table as storage
@@ -96,3 +96,16 @@ def test_lineage_is_looked_up_without_shuffling_hex_digits(spark, lake, stages_o
     stages = stages_of(lambda: found.extend(rows_of(traced, "hash_key", "row_id", "copies")))
     assert found == rows_of(records.withColumn("copies", F.lit(1)))
     assert _shuffled_bytes(stages) < 60 * 20_000
+
+
+def test_lineage_adds_little_more_than_its_sixteen_bytes_to_each_join_of_the_mart(spark, lake, stages_of):
+    def things(key: str, columns: tuple[str, ...]) -> DataFrame:
+        return spark.range(50).select(*[(F.col("id") if name == key else F.lit("x")).alias(name) for name in columns])
+
+    bronze.load(lake, "sales", _sales(spark, 20_000))
+    sales = lake.bronze("sales").read()
+    described = things("customer_id", marts.CUSTOMER_COLUMNS), things("product_id", marts.PRODUCT_COLUMNS)
+    full, bare = (marts.sales_mart(rows, *described) for rows in (sales, sales.drop("hash_key", "row_id")))
+    added = _shuffled_bytes(stages_of(full.toArrow)) - _shuffled_bytes(stages_of(bare.toArrow))
+    assert rows_of(full, "sale_id", "hash_key", "row_id") == rows_of(sales, "sale_id", "hash_key", "row_id")
+    assert added < 2 * 24 * 20_000

@@ -7,6 +7,7 @@ of hot products. Wherever a mart needs only totals, sales are reduced to one row
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import pack_lineage, unpack_lineage
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.keyed import last_per_key, lookup_by, with_own_shuffle
 
@@ -21,8 +22,10 @@ def sales_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     """Every sale that has a customer and a product, with both, its `amount` of money and whatever lineage it has."""
     lineage = [F.col(name).alias(shown) for name, shown in _SALE_LINEAGE.items() if name in sales.columns]
     return (
-        sales.join(customers.select(*CUSTOMER_COLUMNS), "customer_id")
+        pack_lineage(sales)
+        .join(customers.select(*CUSTOMER_COLUMNS), "customer_id")
         .join(products.select(*PRODUCT_COLUMNS), "product_id")
+        .transform(unpack_lineage)
         .transform(with_own_shuffle, ["customer_id", "product_id"])
         .withColumn("amount", line_amount())
         .select("sale_id", *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, "quantity", "price", "amount", "sale_date", *lineage)
