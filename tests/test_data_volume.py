@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tillhouse.audit.sales import orphans
 from tillhouse.plans import bronze, marts
 from tillhouse.reports import baskets
 from tillhouse.session import using_settings
@@ -109,3 +110,11 @@ def test_lineage_adds_little_more_than_its_sixteen_bytes_to_each_join_of_the_mar
     added = _shuffled_bytes(stages_of(full.toArrow)) - _shuffled_bytes(stages_of(bare.toArrow))
     assert rows_of(full, "sale_id", "hash_key", "row_id") == rows_of(sales, "sale_id", "hash_key", "row_id")
     assert added < 2 * 24 * 20_000
+
+
+def test_only_orphans_are_shuffled_to_find_them(spark, stages_of):
+    known, found = (spark.range(49).toDF("customer_id"), spark.range(20).toDF("product_id")), []
+    columns = ["sale_id", "customer_state", "product_state"]
+    stages = stages_of(lambda: found.extend(rows_of(orphans(_sales(spark, 20_000), *known), *columns)))
+    assert found == [(sale_id, "unknown", "ok") for sale_id in range(49, 20_000, 50)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2000

@@ -7,7 +7,7 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import line_amount
 from tillhouse.functions.times import SHOP_ZONE, parse_local_time, to_utc, wall_clock_kind
 from tillhouse.operators import running
-from tillhouse.operators.keyed import lookup_by, with_own_shuffle
+from tillhouse.operators.keyed import broadcast_if_few, lookup_by, with_own_shuffle
 from tillhouse.plans import current
 from tillhouse.plans.current import SALE_FIELDS
 from tillhouse.session import materialize, write_through
@@ -99,10 +99,14 @@ def price_outliers(sale_records: DataFrame, factor: float = 3) -> DataFrame:
 
 
 def _with_states(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales are joined to the unknown ids rather than the known ones. While those are few, no sale is shuffled."""
+    stated = sales
     for thing, known in (("customer", customers), ("product", products)):
         id_column, state = f"{thing}_id", f"{thing}_state"
-        unmatched = F.when(F.col(id_column).isNull(), "missing").otherwise("unknown")
-        matched = sales.join(known.select(id_column, F.lit("ok").alias(state)), id_column, "left")
-        sales = matched.withColumn(state, F.coalesce(state, unmatched))
+        named = lookup_by(sales.dropna(subset=id_column), [id_column])
+        unknown = broadcast_if_few(materialize(named.join(known.select(id_column), id_column, "left_anti")))
+        matched = stated.join(unknown.withColumn(state, F.lit("unknown")), id_column, "left")
+        unmatched = F.when(F.col(id_column).isNull(), "missing").otherwise("ok")
+        stated = matched.withColumn(state, F.coalesce(state, unmatched))
     in_mart = (F.col("customer_state") == "ok") & (F.col("product_state") == "ok")
-    return with_own_shuffle(sales, ["customer_id", "product_id"]).withColumn("in_mart", in_mart)
+    return with_own_shuffle(stated, ["customer_id", "product_id"]).withColumn("in_mart", in_mart)
