@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillhouse.audit.sales import orphans
 from tillhouse.plans import bronze, marts
-from tillhouse.reports import baskets
+from tillhouse.reports import baskets, revenue
 from tillhouse.session import using_settings
 from tillhouse.storage import table as storage
 
@@ -118,3 +118,14 @@ def test_only_orphans_are_shuffled_to_find_them(spark, stages_of):
     stages = stages_of(lambda: found.extend(rows_of(orphans(_sales(spark, 20_000), *known), *columns)))
     assert found == [(sale_id, "unknown", "ok") for sale_id in range(49, 20_000, 50)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2000
+
+
+def test_a_larger_mart_is_rolled_up_in_more_tasks(spark, tmp_path, stages_of, many_partitions):
+    padding = F.concat(*[F.sha2(F.concat("hash_key", F.lit(salt)), 512) for salt in "abcdefgh"]).alias("padding")
+    columns = ["'c' category", "'s' sub_category", "'b' brand", "id % 70 customer_id", "2L quantity", "0.5D amount"]
+    _hashed(spark, 30_000).select(*map(F.expr, columns), padding).write.parquet(str(tmp_path / "a [mart]"))
+    mart, found = spark.read.parquet(str(tmp_path / "a *")), []
+    stages = stages_of(lambda: found.extend(rows_of(revenue.rollup(mart), "group_level", "buyers", "units", "revenue")))
+    assert found == [(level, 70, 60_000, 15_000.0) for level in range(4)]
+    reducers = max(stage.numTasks() for stage in stages if stage.shuffleReadRecords())
+    assert reducers > int(spark.conf.get("spark.sql.shuffle.partitions"))

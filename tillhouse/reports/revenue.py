@@ -7,7 +7,7 @@ from tillhouse.functions.aggregates import sum_or_zero
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.keyed import with_own_shuffle
 from tillhouse.plans.current import dated
-from tillhouse.session import materialize
+from tillhouse.session import in_small_tasks, materialize
 
 _HIERARCHY = ("category", "sub_category", "brand")
 
@@ -47,7 +47,7 @@ def rollup(mart: DataFrame) -> DataFrame:
         sum_or_zero("quantity").alias("units"),
         sum_or_zero("amount").alias("revenue"),
     )
-    return totals.select("group_level", *_HIERARCHY, "sale_count", "buyers", "units", "revenue")
+    return in_small_tasks(totals.select("group_level", *_HIERARCHY, "sale_count", "buyers", "units", "revenue"))
 
 
 def top_products_by_region(mart: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
