@@ -129,3 +129,11 @@ def test_a_larger_mart_is_rolled_up_in_more_tasks(spark, tmp_path, stages_of, ma
     assert found == [(level, 70, 60_000, 15_000.0) for level in range(4)]
     reducers = max(stage.numTasks() for stage in stages if stage.shuffleReadRecords())
     assert reducers > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_rows_that_stay_are_copied_without_being_sorted_again(spark, lake, stages_of):
+    mart = lake.gold("sales")
+    mart.append(_sales(spark, 20_000))
+    stages = stages_of(lambda: mart.delete(spark.range(1).toDF("sale_id"), ["sale_id"]))
+    assert rows_of(mart.read()) == rows_of(_sales(spark, 20_000).where("sale_id > 0"))
+    assert max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords()) < 2 << 20
