@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_place, prose, run_sql
 from tillhouse.llm import suffix_dedup
 from tillhouse.llm.induced_sort import sorted_suffixes
 from tillhouse.llm.spill import BandQueue, Space
+from tillhouse.session import Steps
 
 
 def _brute_force(rows: list[tuple], length: int) -> list[tuple[bytes, list[dict]]]:
@@ -96,3 +97,18 @@ def test_removal_equals_brute_force_on_a_corpus(spark, small_extract):
 
 def test_an_empty_table_stays_empty(spark):
     _assert_exact(spark, [], 50)
+
+
+def test_a_crowded_passage_leaves_its_shards_in_pieces_and_not_string_by_string(spark, monkeypatch):
+    sizes, write = [], Steps.write
+
+    def counted(steps: Steps, frame):
+        table = write(steps, frame)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Steps, "write", counted)
+    # Made-up text without inner repeats, which forty documents share.
+    passage = "".join(random.Random(1).choices("abcdefghijklmnop ", k=3000))
+    _assert_exact(spark, [(doc_id, f"{doc_id} {passage}") for doc_id in range(40)], 50, crowd=4)
+    assert max(sizes) < len(passage)
