@@ -39,6 +39,22 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def stages_of(spark):
+    """Run a job as if no table were small, and return Spark's figures for each of its stages."""
+    context = spark._jsc.sc()
+
+    def measured(job) -> list:
+        first = context.dagScheduler().nextStageId()
+        with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job()
+        context.listenerBus().waitUntilEmpty()
+        last = context.dagScheduler().nextStageId()
+        return [context.statusStore().lastStageAttempt(stage) for stage in range(first, last)]
+
+    return measured
+
+
 @pytest.fixture(scope="session")
 def small_extract() -> str:
     return _given_extract("sf0.001")

@@ -7,29 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tillhouse import session
 from tillhouse.audit.sales import orphans
 from tillhouse.plans import bronze, marts
 from tillhouse.reports import baskets, revenue
-from tillhouse.session import using_settings
 from tillhouse.storage import table as storage
 
 
-@pytest.fixture
-def stages_of(spark):
-    """Run a job as if no table were small, and return Spark's figures for each of its stages."""
-    context = spark._jsc.sc()
-
-    def measured(job) -> list:
-        first = context.dagScheduler().nextStageId()
-        with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            job()
-        context.listenerBus().waitUntilEmpty()
-        last = context.dagScheduler().nextStageId()
-        return [context.statusStore().lastStageAttempt(stage) for stage in range(first, last)]
-
-    return measured
-
-
 def _shuffled_bytes(stages: list) -> int:
     return sum(stage.shuffleWriteBytes() for stage in stages)
 
@@ -137,3 +121,17 @@ def test_rows_that_stay_are_copied_without_being_sorted_again(spark, lake, stage
     stages = stages_of(lambda: mart.delete(spark.range(1).toDF("sale_id"), ["sale_id"]))
     assert rows_of(mart.read()) == rows_of(_sales(spark, 20_000).where("sale_id > 0"))
     assert max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords()) < 2 << 20
+
+
+def test_a_larger_delivery_is_merged_in_more_tasks(spark, lake, tmp_path, stages_of, monkeypatch, many_partitions):
+    def most_rows_in_a_task(count: int) -> float:
+        folder = str(tmp_path / str(count))
+        _hashed(spark, count).toDF("sale_id", "note").withColumn("load_id", F.lit(1)).write.parquet(folder)
+        stages = stages_of(lambda: bronze.load(lake, f"sales_{count}", spark.read.parquet(folder)))
+        assert lake.bronze(f"sales_{count}").read().count() == count
+        return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+    monkeypatch.setattr(session, "_TASK_BYTES", 32 << 10, raising=False)
+    partitions = session.shuffle_partitions(spark)
+    assert most_rows_in_a_task(30_000) < 1.3 * most_rows_in_a_task(10_000)
+    assert session.shuffle_partitions(spark) == partitions

@@ -9,7 +9,7 @@ from tillhouse.plans.silver import DIRECT_CASE
 from tillhouse.plans.views import RetailData
 from tillhouse.sale_entry import register
 from tillhouse.sale_entry.lookups import Lookups
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import in_parallel, materialize, sized_tasks
 from tillhouse.sources.extract import SOURCE_TABLES, Extract
 from tillhouse.storage import Lake
 from tillhouse.streaming import form_activity, layers, live_marts
@@ -19,10 +19,11 @@ from tillhouse.streaming.runner import UNTIL_CAUGHT_UP
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the four sources through all layers without rereading history, and returns the sales mart."""
-    lake = Lake.scratch(spark)
-    streams = _replayed_all(Extract(spark, data_dir), *SOURCE_TABLES.values())
+    data, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    streams = _replayed_all(data, *SOURCE_TABLES.values())
     sources = dict(zip(SOURCE_TABLES, streams, strict=True))
-    layers.start_refresh(lake, sources, UNTIL_CAUGHT_UP, rules=DIRECT_CASE).awaitTermination()
+    with sized_tasks(data.read("sale_records")):
+        layers.start_refresh(lake, sources, UNTIL_CAUGHT_UP, rules=DIRECT_CASE).awaitTermination()
     mart = lake.gold("sales").read().drop("change_kind")
     return mart.select(*bronze.record_fields(mart))
 
