@@ -11,6 +11,7 @@ from tillhouse import session
 from tillhouse.audit.sales import orphans
 from tillhouse.plans import bronze, marts
 from tillhouse.reports import baskets, revenue
+from tillhouse.sale_entry import register
 from tillhouse.storage import table as storage
 
 
@@ -135,3 +136,13 @@ def test_a_larger_delivery_is_merged_in_more_tasks(spark, lake, tmp_path, stages
     partitions = session.shuffle_partitions(spark)
     assert most_rows_in_a_task(30_000) < 1.3 * most_rows_in_a_task(10_000)
     assert session.shuffle_partitions(spark) == partitions
+
+
+def test_registered_sales_are_found_without_shuffling_the_earlier_ones(spark, lake, stages_of):
+    lake.gold("sales").append(_sales(spark, 20_000))
+    assert rows_of(register.registered_in_mart(lake)) == []
+    register.sales_table(lake).append(frame(spark, "request_id long, sale_id long", (1, 19_999), (2, 20_000)))
+    found = []
+    stages = stages_of(lambda: found.extend(rows_of(register.registered_in_mart(lake), "request_id", "customer_id")))
+    assert found == [(1, 49), (2, None)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
