@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillhouse import session
 from tillhouse.audit.sales import orphans
-from tillhouse.plans import bronze, marts
+from tillhouse.plans import bronze, dimensions, marts, silver
 from tillhouse.reports import baskets, revenue
 from tillhouse.sale_entry import register
 from tillhouse.storage import table as storage
@@ -146,3 +146,13 @@ def test_registered_sales_are_found_without_shuffling_the_earlier_ones(spark, la
     stages = stages_of(lambda: found.extend(rows_of(register.registered_in_mart(lake), "request_id", "customer_id")))
     assert found == [(1, 49), (2, None)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
+def test_current_records_are_chosen_without_shuffling_hex_digits(spark, lake, stages_of):
+    feed = spark.range(20_000, numPartitions=4).selectExpr("id record_no", "1L load_id", "id % 19000 product_id")
+    bronze.load(lake, "products", feed.withColumn("model_year", F.floor(F.col("record_no") / 19_000)))
+    silver.catch_up(lake, "products")
+    stages = stages_of(lambda: dimensions.catch_up(lake, "products", 1))
+    latest = lake.silver("products").read().where("model_year = 1 OR product_id >= 1000")
+    assert rows_of(dimensions.read(lake, "products")) == rows_of(latest)
+    assert _shuffled_bytes(stages) < 140 * 20_000
