@@ -156,3 +156,17 @@ def test_current_records_are_chosen_without_shuffling_hex_digits(spark, lake, st
     latest = lake.silver("products").read().where("model_year = 1 OR product_id >= 1000")
     assert rows_of(dimensions.read(lake, "products")) == rows_of(latest)
     assert _shuffled_bytes(stages) < 140 * 20_000
+
+
+def test_a_hash_that_follows_from_its_sale_stays_out_of_the_joins_and_any_other_is_kept(spark, lake, stages_of):
+    def things(key: str, columns: tuple[str, ...]) -> DataFrame:
+        return spark.range(50).select(*[(F.col("id") if name == key else F.lit("x")).alias(name) for name in columns])
+
+    bronze.load(lake, "sales", _sales(spark, 20_000))
+    odd = F.expr("CASE sale_id WHEN 0 THEN NULL WHEN 1 THEN '' WHEN 2 THEN md5('as text') ELSE hash_key END")
+    sales = lake.bronze("sales").read().withColumn("hash_key", odd)
+    described = things("customer_id", marts.CUSTOMER_COLUMNS), things("product_id", marts.PRODUCT_COLUMNS)
+    full, bare = (marts.sales_mart(rows, *described) for rows in (sales, sales.drop("hash_key", "row_id")))
+    added = _shuffled_bytes(stages_of(full.toArrow)) - _shuffled_bytes(stages_of(bare.toArrow))
+    assert rows_of(full, "sale_id", "hash_key", "row_id") == rows_of(sales, "sale_id", "hash_key", "row_id")
+    assert added < 2 * 4 * 20_000

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.hashing import pack_lineage, unpack_lineage
 from tillhouse.functions.money import line_amount
 from tillhouse.operators.keyed import last_per_key, lookup_by, with_own_shuffle
+from tillhouse.plans.current import SALE_FIELDS
 
 CUSTOMER_COLUMNS = ("customer_id", "customer", "gender", "region")
 PRODUCT_COLUMNS = ("sku", "product_id", "product", "category", "sub_category", "brand", "model_year")
@@ -21,11 +22,12 @@ _SALE_LINEAGE = {"first_load_id": "load_id", "hash_key": "hash_key", "row_id": "
 def sales_mart(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale that has a customer and a product, with both, its `amount` of money and whatever lineage it has."""
     lineage = [F.col(name).alias(shown) for name, shown in _SALE_LINEAGE.items() if name in sales.columns]
+    fields = [name for name in SALE_FIELDS if name in sales.columns]
     return (
-        pack_lineage(sales)
+        pack_lineage(sales, fields)
         .join(customers.select(*CUSTOMER_COLUMNS), "customer_id")
         .join(products.select(*PRODUCT_COLUMNS), "product_id")
-        .transform(unpack_lineage)
+        .transform(unpack_lineage, fields)
         .transform(with_own_shuffle, ["customer_id", "product_id"])
         .withColumn("amount", line_amount())
         .select("sale_id", *CUSTOMER_COLUMNS, *PRODUCT_COLUMNS, "quantity", "price", "amount", "sale_date", *lineage)
