@@ -170,3 +170,10 @@ def test_a_hash_that_follows_from_its_sale_stays_out_of_the_joins_and_any_other_
     added = _shuffled_bytes(stages_of(full.toArrow)) - _shuffled_bytes(stages_of(bare.toArrow))
     assert rows_of(full, "sale_id", "hash_key", "row_id") == rows_of(sales, "sale_id", "hash_key", "row_id")
     assert added < 2 * 4 * 20_000
+
+
+def test_a_first_delivery_is_shuffled_once_and_its_copies_are_counted(spark, lake, stages_of):
+    stages = stages_of(lambda: bronze.load(lake, "sales", _sales(spark, 20_000).union(_sales(spark, 3))))
+    traced = bronze.with_lineage(lake, "sales", lake.bronze("sales").read())
+    assert rows_of(traced, "sale_id", "copies") == [(sale_id, 1 + (sale_id < 3)) for sale_id in range(20_000)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * 20_000
