@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tillhouse import session
 from tillhouse.audit.sales import orphans
+from tillhouse.functions.hashing import record_hash
 from tillhouse.plans import bronze, dimensions, marts, silver
 from tillhouse.reports import baskets, revenue
 from tillhouse.sale_entry import register
@@ -177,3 +178,25 @@ def test_a_first_delivery_is_shuffled_once_and_its_copies_are_counted(spark, lak
     traced = bronze.with_lineage(lake, "sales", lake.bronze("sales").read())
     assert rows_of(traced, "sale_id", "copies") == [(sale_id, 1 + (sale_id < 3)) for sale_id in range(20_000)]
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * 20_000
+
+
+def test_a_later_part_of_a_load_is_merged_without_shuffling_its_hashes(spark, lake, stages_of, monkeypatch):
+    monkeypatch.setattr(storage, "BROADCAST_KEYS", 0)
+    free = frame(spark, "sale_records", (None, 1, 1, 1, -0.0, None, 1), (None, 1, 1, 1, -0.0, None, 2))
+    bronze.load(lake, "sales", _sales(spark, 100).union(free.where("load_id = 1")))
+    delivered = _sales(spark, 20_000).union(free)
+    stages = stages_of(lambda: bronze.load(lake, "sales", delivered))
+    stored = lake.bronze("sales").read()
+    assert rows_of(stored) == rows_of(bronze.raw_records("sales", delivered), *stored.columns)
+    assert bronze.sightings(lake, "sales").read().count() == 20_002
+    assert max(stage.shuffleWriteBytes() for stage in stages) < 26 * 20_000
+
+
+def test_records_whose_hashes_share_their_four_bytes_are_told_apart(spark, lake, monkeypatch):
+    monkeypatch.setattr(storage, "BROADCAST_KEYS", 0)
+    records, table = spark.range(300_000).withColumn("hash_key", record_hash(["id"])), lake.bronze("sales")
+    alike = records.groupBy(F.hash(F.unhex("hash_key"))).agg(F.min("id").alias("one"), F.max("id").alias("other"))
+    one, other = rows_of(alike.where("one < other"), "one", "other")[0]
+    table.append(records.where(F.col("id") == one))
+    lacking = table.lacking(records.where(F.col("id").isin(one, other)), ["hash_key"], hashed=["id"])
+    assert rows_of(lacking, "id") == [(other,)]

@@ -30,8 +30,9 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams sales into the raw layer, where a copy is recognised no matter how much later it comes."""
-    lake = Lake.scratch(spark)
-    layers.start_raw_sales(lake, replayed(Extract(spark, data_dir), "sale_records"), UNTIL_CAUGHT_UP).awaitTermination()
+    data, lake = Extract(spark, data_dir), Lake.scratch(spark)
+    with sized_tasks(data.read("sale_records")):
+        layers.start_raw_sales(lake, replayed(data, "sale_records"), UNTIL_CAUGHT_UP).awaitTermination()
     return lake.bronze("sales").read().select(*current.SALE_FIELDS, "hash_key")
 
 
