@@ -10,7 +10,7 @@ from tests.support import frame, rows_of
 from tillhouse import session
 from tillhouse.audit.sales import orphans
 from tillhouse.functions.hashing import record_hash
-from tillhouse.plans import bronze, dimensions, marts, silver
+from tillhouse.plans import bronze, dimensions, marts, silver, summaries
 from tillhouse.reports import baskets, revenue
 from tillhouse.sale_entry import register
 from tillhouse.storage import table as storage
@@ -200,3 +200,14 @@ def test_records_whose_hashes_share_their_four_bytes_are_told_apart(spark, lake,
     table.append(records.where(F.col("id") == one))
     lacking = table.lacking(records.where(F.col("id").isin(one, other)), ["hash_key"], hashed=["id"])
     assert rows_of(lacking, "id") == [(other,)]
+
+
+def test_a_larger_clean_layer_is_summed_up_in_more_tasks(spark, lake, stages_of, monkeypatch, many_partitions):
+    sizes, found = dict.fromkeys(silver.CLEANING, 1) | {"sales": 30_000}, []
+    for name, size in sizes.items():
+        for table in (lake.bronze(name), lake.silver(name)):
+            table.append(_hashed(spark, size))
+    monkeypatch.setattr(session, "_TASK_BYTES", 32 << 10, raising=False)
+    stages = stages_of(lambda: found.extend(rows_of(summaries.cleaning_effect(lake))))
+    assert found == sorted((name, size, 0, size) for name, size in sizes.items())
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) < 2500
