@@ -112,3 +112,20 @@ def test_a_crowded_passage_leaves_its_shards_in_pieces_and_not_string_by_string(
     passage = "".join(random.Random(1).choices("abcdefghijklmnop ", k=3000))
     _assert_exact(spark, [(doc_id, f"{doc_id} {passage}") for doc_id in range(40)], 50, crowd=4)
     assert max(sizes) < len(passage)
+
+
+def test_the_strings_of_crowded_passages_do_not_become_rows(spark, stages_of):
+    # Made-up text without inner repeats, which four documents share.
+    passage = "".join(random.Random(1).choices("abcdefghijklmnop ", k=20_000))
+    rows = [(doc_id, f"{doc_id} {passage}") for doc_id in range(4)]
+    stages = stages_of(lambda: _assert_exact(spark, rows, 50, crowd=2))
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(passage) / 4
+
+
+@pytest.mark.parametrize("length", [8, 50])
+def test_a_crowded_phrase_in_many_different_surroundings_is_judged_exactly(spark, length):
+    # Made-up texts of two letters around one phrase, so that the surroundings agree for any number of bytes.
+    chance, phrase = random.Random(1), prose(1, 30)[:46]
+    sides = [["".join(chance.choices("ab", k=12)) for _ in range(2)] for _ in range(150)]
+    rows = [(doc_id, phrase.join(pair)) for doc_id, pair in enumerate(sides)]
+    _assert_exact(spark, rows, length, crowd=3, corpus_bytes_per_shard=8 << 10)

@@ -42,28 +42,41 @@ class Anchored(NamedTuple):
     owners: np.ndarray
 
 
-def routed_passages(texts: DataFrame, length: int, crowd: int, steps: Steps) -> tuple[DataFrame, int]:
+def anchor_sizes(length: int) -> list[int]:
+    """The bytes of the usual anchor for strings of `length`, and of ever longer ones up to the whole string."""
+    sizes = [min(length // 8, 3) * 8]
+    while sizes[-1] < length:
+        sizes.append(length - (length - sizes[-1]) // 3)
+    # Only a later pass may leave a crowd whole, so there is always one.
+    return sizes if len(sizes) > 1 else sizes * 2
+
+
+def routed_passages(
+    texts: DataFrame, length: int, anchor_bytes: int, crowd: int | None, steps: Steps
+) -> tuple[DataFrame, int]:
     """The `PASSAGES` that hold every string which may occur in two texts, and the corpus's size in bytes.
 
+    Each `text` lies at `start` in its document. Longer anchors change more often, and sizes count that many times over.
+
     Equal strings have the same `route`, unless over `crowd` texts share their anchor: those are spread over routes
     of about that many, and marked `is_split`. Each block reports an anchor once, so no anchor is a hot key.
     """
-    sized = texts.withColumn("size", F.octet_length("text")).where(F.col("size") >= length)
+    size, weight = F.octet_length("text"), (length - anchor_sizes(length)[0] + 2) // (length - anchor_bytes + 2)
+    sized = texts.where(size >= length).withColumn("size", size * weight)
     blocks = steps.write(sized.withColumn("block", F.arrow_udf(_block_numbers, "long").asNondeterministic()("size")))
     total_bytes = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = parts_for(texts.sparkSession, total_bytes, _BUCKET_TEXT_BYTES)
-    sightings = blocks.select("block", "text").mapInArrow(partial(_sightings, length, buckets), PACKETS)
+    sightings = blocks.select("block", "text").mapInArrow(partial(_sightings, length, anchor_bytes, buckets), PACKETS)
     shared = steps.write(sightings.groupBy("target").applyInArrow(_shared_anchors, PACKETS))
 
     def passages(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _passages(block, unpack(answers, _SIGHTING), length, crowd)
+        return _passages(block, unpack(answers, _SIGHTING), length, anchor_bytes, crowd)
 
     return blocks.groupBy("block").cogroup(shared.groupBy("target")).applyInArrow(passages, PASSAGES), total_bytes
 
 
-def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchored:
+def anchored(data: np.ndarray, offsets: np.ndarray, length: int, anchor_bytes: int) -> Anchored:
     """The anchors of all strings of `length` bytes in texts that lie end to end and are each at least that long."""
-    anchor_bytes = min(length // 8, 3) * 8
     choices = length - anchor_bytes + 1
     quads, octets = (np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=(1,)) for size in (4, 8))
     chosen = np.empty(len(data) - length + 1, np.int32)
@@ -79,7 +92,7 @@ def anchored(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchored:
     starts, anchors = edges[inside], np.zeros(len(inside), np.uint64)
     positions = chosen[starts].astype(np.intp)
     for part in range(0, anchor_bytes, 8):
-        anchors = arrays.mix(anchors ^ octets[positions + part])
+        anchors = arrays.mix(anchors ^ octets[positions + min(part, anchor_bytes - 8)])
     return Anchored(starts, edges[inside + 1], anchors, np.searchsorted(offsets, starts, "right") - 1)
 
 
@@ -92,12 +105,14 @@ def _block_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(first_block + offsets[:-1] // _BLOCK_BYTES)
 
 
-def _sightings(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sightings(
+    length: int, anchor_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = batch["block"].to_numpy()
         firsts = arrays.run_starts(blocks)
         for first, size in zip(firsts, np.diff(firsts, append=len(blocks)), strict=True):
-            runs = anchored(*arrays.joined_bytes(batch["text"].slice(first, size)), length)
+            runs = anchored(*arrays.joined_bytes(batch["text"].slice(first, size)), length, anchor_bytes)
             order = np.argsort(runs.anchors)
             groups = arrays.run_starts(runs.anchors[order])
             owners = runs.owners[order]
@@ -125,15 +140,15 @@ def _shared_anchors(packets: pa.Table) -> pa.Table:
     return pa.Table.from_batches([pack(sightings.compress(is_shared), senders[is_shared])])
 
 
-def _passages(block: pa.Table, shared: np.ndarray, length: int, crowd: int) -> pa.Table:
+def _passages(block: pa.Table, shared: np.ndarray, length: int, anchor_bytes: int, crowd: int | None) -> pa.Table:
     data, offsets = arrays.joined_bytes(block["text"].combine_chunks())
-    runs = anchored(data, offsets, length)
+    runs = anchored(data, offsets, length, anchor_bytes)
     answers = arrays.places_in(shared["anchor"], runs.anchors)
     starts, ends, _, owners = (column[answers >= 0] for column in runs)
     shared = shared.take(answers[answers >= 0])
 
     # A power of two, so that the anchors along one passage mostly agree on it.
-    splits = (2 ** np.ceil(np.log2(np.ceil(shared["texts"] / crowd)))).astype(np.uint64)
+    splits = (2 ** np.ceil(np.log2(np.ceil(shared["texts"] / (crowd or shared["texts"]))))).astype(np.uint64)
     salts = arrays.mix(owners + (block["block"][0].as_py() << 20)) % splits
     routes = (arrays.mix(shared["home"]) + salts).view(np.int64)
 
@@ -148,7 +163,7 @@ def _passages(block: pa.Table, shared: np.ndarray, length: int, crowd: int) -> p
             "is_split": splits[opens] > 1,
             "doc_id": block["doc_id"].take(owners[opens]),
             "text_hash": block["text_hash"].take(owners[opens]),
-            "start": starts[opens] - offsets[owners[opens]],
+            "start": starts[opens] + (block["start"].to_numpy() - offsets[:-1])[owners[opens]],
             "passage": pa.array(pieces, pa.binary()),
         }
     )
