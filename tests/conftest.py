@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # `stages_of` needs every stage of a job. By default Spark keeps 1,000 and forgets skipped ones first.
+            "spark.ui.retainedStages": "1000000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Neither UTC nor the shop's zone, and with daylight saving of its own: no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
